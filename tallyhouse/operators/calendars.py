@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, named
 from tallyhouse.functions.dates import date_array, epoch_micros, first_on_or_after, in_micros, period_number
-from tallyhouse.operators.dedup import per_key
+from tallyhouse.operators.dedup import by_key
 from tallyhouse.operators.versions import in_effect
 
 
 def until_superseded(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Turn one row per key and day into versions, each in effect until the day before the key's next row."""
-    next_day = F.lead(day).over(per_key(*keys).orderBy(day))
+    next_day = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
     return rows.withColumns({"effective_start_date": F.col(day), "effective_end_date": F.date_sub(next_day, 1)})
 
 
@@ -62,7 +62,8 @@ def trailing_activity(
         }
     )
     # Frames with an open start take one pass, whereas Spark sums a sliding frame anew for every row.
-    period, start, reach = per_key(*keys, "_period"), Window.unboundedPreceding, in_micros(span)
+    periods, period = by_key(periods, [*keys, "_period"])
+    start, reach = Window.unboundedPreceding, in_micros(span)
     so_far = period.orderBy("_micros").rangeBetween(start, 0)
     too_old = period.orderBy("_micros").rangeBetween(start, -reach - 1)
     recent_enough = period.orderBy(F.desc("_micros")).rangeBetween(start, reach)

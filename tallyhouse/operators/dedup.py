@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName
 
+KEY_HASH = "_key_hash"
 
-def per_key(*keys: ColumnOrName) -> WindowSpec:
-    """A window over the rows that share `keys`; nulls are equal to each other.
+
+def by_key(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, WindowSpec]:
+    """The rows with column `KEY_HASH`, and a window over those that share `keys` (nulls are equal).
 
     Spark's sort looks at the first eight bytes of the first column before it compares whole rows, and ids
-    mostly share those. Leading with a hash of the keys lets that quick comparison decide.
+    mostly share those. Leading with a hash of the keys lets that quick comparison decide. The hash has to be
+    a column: as an expression in the window, it would cause a new shuffle each time the window is used.
     """
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    return rows.withColumn(KEY_HASH, F.xxhash64(*keys)), Window.partitionBy(KEY_HASH, *keys)
 
 
 def newest_first() -> list[Column]:
@@ -30,8 +33,8 @@ def top_per_key(
     Spark applies such a limit on both sides of the shuffle (WindowGroupLimit), so even a key that holds
     most of the table sends only `limit` rows per input partition.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(per_key(*keys).orderBy(*order)))
-    return ranked.where(F.col(rank) <= limit)
+    hashed, group = by_key(rows, keys)
+    return hashed.withColumn(rank, F.row_number().over(group.orderBy(*order))).where(f"{rank} <= {limit}").drop(KEY_HASH)
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:

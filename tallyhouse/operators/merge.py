@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import newest_first, per_key
+from tallyhouse.operators.dedup import KEY_HASH, by_key, newest_first
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
@@ -24,7 +24,13 @@ def timeline(stored: DataFrame, batches: DataFrame, key: str) -> tuple[DataFrame
     rows = batches.withColumn(STORED, F.lit(False)).unionByName(
         stored.withColumn(STORED, F.lit(True)), allowMissingColumns=True
     )
-    return rows, per_key(key).orderBy(F.desc(STORED), "load_date", *newest_first())
+    hashed, group = by_key(rows, [key])
+    return hashed, group.orderBy(F.desc(STORED), "load_date", *newest_first())
+
+
+def next_non_null(name: str, history: WindowSpec) -> Column:
+    """The column's first value after the current row that is not null."""
+    return F.expr(f"lead({name}) ignore nulls").over(history)
 
 
 def merge_upsert(stored: DataFrame, batches: DataFrame, key: str, fingerprint: Column) -> DataFrame:
@@ -32,7 +38,7 @@ def merge_upsert(stored: DataFrame, batches: DataFrame, key: str, fingerprint: C
 
     A new or null key is inserted. A stored row is replaced only when both fingerprints exist and differ,
     even by an older version; `replaced_fingerprint` is then the stored one. A row that was stored without
-    a fingerprint is therefore never replaced.
+    a fingerprint is therefore never replaced. `superseded` marks rows that a later batch replaces in turn.
     """
     rows, history = timeline(
         stored.select(key, fingerprint.alias("_fingerprint")), batches.withColumn("_fingerprint", fingerprint), key
@@ -46,20 +52,24 @@ def merge_upsert(stored: DataFrame, batches: DataFrame, key: str, fingerprint: C
         }
     )
     replaces = ~F.col("_is_new") & (F.col("_held") != F.col("_fingerprint"))
-    labelled = compared.where(~F.col(STORED)).withColumns(
-        {
-            "change_type": F.when(F.col("_is_new"), INSERT).when(replaces, UPDATE),
-            "replaced_fingerprint": F.when(replaces, F.col("_held")),
-        }
+    return (
+        compared.where(~F.col(STORED))
+        .withColumn("change_type", F.when(F.col("_is_new"), INSERT).when(replaces, UPDATE))
+        .withColumns(
+            {
+                "replaced_fingerprint": F.when(replaces, F.col("_held")),
+                "superseded": F.isnotnull(key) & next_non_null("change_type", history).isNotNull(),
+            }
+        )
+        .drop(STORED, KEY_HASH, "_fingerprint", "_is_new", "_held")
     )
-    return labelled.drop(STORED, "_fingerprint", "_is_new", "_held")
 
 
 def mark_new(stored: DataFrame, batches: DataFrame, key: str) -> DataFrame:
     """Add `is_new` for an insert-only table: true the first time a key comes, and for every null key."""
     rows, history = timeline(stored.select(key), batches, key)
     marked = rows.withColumn("is_new", F.isnull(key) | (F.row_number().over(history) == 1))
-    return marked.where(~F.col(STORED)).drop(STORED)
+    return marked.where(~F.col(STORED)).drop(STORED, KEY_HASH)
 
 
 def insert_new_only(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

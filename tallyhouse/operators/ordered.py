@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, all_of, named
-from tallyhouse.operators.dedup import per_key
 from tallyhouse.session import checkpoint
 
 _SLICE = "_slice"
+_PART = "_part_hash"
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -49,11 +49,11 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         # Range boundaries come from a sample, so the slices are stored before anything reads them twice.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced), keys, order)
+        return cls(checkpoint(sliced).withColumn(_PART, F.xxhash64(*keys, _SLICE)), keys, order)
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
+        return self.sliced.drop(_SLICE, _PART)
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         return replace(self, sliced=self.sliced.withColumns(columns))
@@ -92,6 +92,7 @@ class OrderedGroups:
             *self.order,
             *keep,
             _SLICE,
+            _PART,
             *named(
                 _factor=factor.cast("double"),
                 _term=term.cast("double"),
@@ -108,7 +109,7 @@ class OrderedGroups:
         return replace(self, sliced=solved.drop("_factor", "_term", "_step", "_is_last", "_start"))
 
     def _within_slice(self) -> WindowSpec:
-        return per_key(*self.keys, _SLICE).orderBy(*self.order)
+        return Window.partitionBy(_PART, *self.keys, _SLICE).orderBy(*self.order)
 
     def _crossing(self, per_slice: DataFrame) -> DataFrame:
         """Of one row per group and slice, those whose group lies in several slices."""

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, column
-from tallyhouse.operators.merge import STORED, timeline
+from tallyhouse.operators.dedup import KEY_HASH
+from tallyhouse.operators.merge import STORED, next_non_null, timeline
 
 OPENED = "OPENED"
 ENDED = "ENDED"
@@ -27,7 +28,7 @@ def merge_versions(current: DataFrame, batches: DataFrame, key: str) -> DataFram
     repeated = keyed & F.equal_null(F.lag("load_date").over(history), "load_date") & ~F.col(STORED)
     previous_hash = F.when(keyed, F.lag("record_hash").over(history))
     opens = ~F.col(STORED) & ~F.equal_null("_previous_hash", "record_hash")
-    next_opening = F.when(keyed, F.expr("lead(_opened_on) ignore nulls").over(history))
+    next_opening = F.when(keyed, next_non_null("_opened_on", history))
     dated = (
         rows.withColumn("_repeated", repeated)
         .where(~F.col("_repeated"))
@@ -43,7 +44,7 @@ def merge_versions(current: DataFrame, batches: DataFrame, key: str) -> DataFram
             "replaces": opens & F.isnotnull("_previous_hash"),
         }
     )
-    return labelled.drop(STORED, "_repeated", "_previous_hash", "_opened_on")
+    return labelled.drop(STORED, KEY_HASH, "_repeated", "_previous_hash", "_opened_on")
 
 
 def assign_surrogate_keys(rows: DataFrame, name: str, last_key: int) -> DataFrame:

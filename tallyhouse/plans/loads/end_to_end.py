@@ -16,7 +16,7 @@ from tallyhouse.plans.loads.landing import restored_landing
 from tallyhouse.sources.history import read_landing_records
 from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
-from tallyhouse.warehouse.bronze import bronze_table
+from tallyhouse.warehouse.bronze import read_bronze
 from tallyhouse.warehouse.core import Warehouse
 from tallyhouse.warehouse.dimensions import DIMENSIONS, dimension_table
 from tallyhouse.warehouse.facts import FACTS, fact_table
@@ -38,7 +38,7 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     tables |= {("GOLD", dimension.name): dimension_table(warehouse, dimension).read() for dimension in DIMENSIONS}
     tables |= {("GOLD", fact.name): fact_table(warehouse, fact).read() for fact in FACTS}
     for feed in FEEDS:
-        tables["BRONZE", feed.name] = bronze_table(warehouse, feed).read()
+        tables["BRONZE", feed.name] = read_bronze(warehouse, feed)
         tables["SILVER", feed.name] = read_silver(warehouse, feed)
         tables["REJECTED", feed.name] = rejected_table(warehouse, feed).read()
     return union_all(

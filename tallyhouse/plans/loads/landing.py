@@ -19,7 +19,7 @@ from tallyhouse.sources.csv_files import parse_typed, read_landing_csv, split_fi
 from tallyhouse.sources.history import read_history, read_job_events, read_landing_records
 from tallyhouse.sources.landing import FILE_IDENTITY, delivered_files, first_deliveries, list_landing_files, new_files
 from tallyhouse.warehouse.audit import NEVER_LOADED, fold_job_events, load_watermark
-from tallyhouse.warehouse.bronze import bronze_table, upsert_batches, with_lineage
+from tallyhouse.warehouse.bronze import bronze_table, read_bronze, upsert_batches, with_lineage
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.refresh import ingest
 
@@ -45,7 +45,7 @@ def bronze_load(spark: SparkSession, data_dir: str, feed: Feed, warehouse_dir: s
     warehouse = open_warehouse(spark, warehouse_dir)
     landing_dir, last_day = restored_landing(records_of(read_landing_records(spark, data_dir), feed))
     ingest(warehouse, list_landing_files(spark, landing_dir), last_day, [feed])
-    return bronze_table(warehouse, feed).read().select(*feed.fields, *LINEAGE, "record_hash", "load_date")
+    return read_bronze(warehouse, feed).select(*feed.fields, *LINEAGE, "record_hash", "load_date")
 
 
 def bronze_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,12 +123,11 @@ def _parse_outcomes(records: DataFrame) -> DataFrame:
     )
 
 
-def landing_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per feed and landing day: the files that load, their good and failed records, and their first errors."""
-    records = read_landing_records(spark, data_dir)
+def file_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file that has records: how many are `good` and `failed`, and the field at which the first fails."""
     failed = F.isnotnull("error_field")
-    per_file = (
-        _parse_outcomes(records)
+    return (
+        _parse_outcomes(read_landing_records(spark, data_dir))
         .groupBy("relative_path")
         .agg(
             *named(
@@ -138,9 +137,13 @@ def landing_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
+
+
+def landing_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and landing day: the files that load, their good and failed records, and their first errors."""
     return (
-        first_deliveries(delivered_files(records))
-        .join(per_file, "relative_path", "left")
+        first_deliveries(delivered_files(read_landing_records(spark, data_dir)))
+        .join(file_parse_counts(spark, data_dir), "relative_path", "left")
         .groupBy("feed", day_of("landing_time").alias("landing_day"))
         .agg(
             *named(
@@ -172,13 +175,13 @@ def bronze_upsert_delta(spark: SparkSession, data_dir: str, warehouse_dir: str |
         if not table.commits():
             newest = dedup_latest(read_history(spark, data_dir, TRADES).where(has_id), [TRADES.key])
             unknown = dict.fromkeys(("record_hash", "load_batch_id", "audit_job_id"), F.lit(None))
-            table.replace(newest.withColumns(unknown | {"change_type": F.lit(INSERT)}), Run().id)
+            table.replace(newest.withColumns(unknown | {"change_type": F.lit(INSERT), "superseded": F.lit(False)}), Run().id)
         landing_dir, last_day = restored_landing(records_of(read_landing_records(spark, data_dir), TRADES))
         files = new_files(delivered_files(list_landing_files(spark, landing_dir)), loaded_files(spark, data_dir, (TRADES,)))
         parsed = parse_typed(read_landing_csv(stage(files.select("source_file_name", "pieces")), TRADES), TRADES)
         delta = stage(with_lineage(parsed, run, job.job_id).withColumn("load_date", F.lit(last_day)))
-        before = table.read(matching=delta.select(TRADES.key))
-        merged = upsert_batches(table, delta.where(has_id & F.isnull("error_field")), run, version_stamp())
+        before = read_bronze(warehouse, TRADES, matching=delta.select(TRADES.key))
+        merged = upsert_batches(warehouse, TRADES, delta.where(has_id & F.isnull("error_field")), run, version_stamp())
         job.count(delta.count(), merged["inserted"], merged["updated"])
     old = before.select(TRADES.key, *named(old_trade_status=F.col("trade_status"), old_updated_at=F.col("updated_at")))
     shown = (TRADES.key, "change_type", "trade_status", "quantity", "trade_price", "updated_at", *LINEAGE)

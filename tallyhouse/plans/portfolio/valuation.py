@@ -4,7 +4,7 @@ import calendar
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import PRICE, PRICES, TOTAL, TRADES
@@ -13,7 +13,6 @@ from tallyhouse.functions.amounts import signed_quantity
 from tallyhouse.functions.dates import date_array, day_of, timestamp, weekday_number, weekdays
 from tallyhouse.functions.decimals import ZERO, rounded_product, total
 from tallyhouse.operators.calendars import on_each_day, totals_through, until_superseded
-from tallyhouse.operators.dedup import per_key
 from tallyhouse.operators.groups import totals_for_join
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
@@ -106,7 +105,7 @@ def daily_account_value(
     days = weekdays(first_day, as_of)
     # The place in `days` of the first one on which a trade counts.
     place = F.greatest(weekday_number(F.date_sub(day_of("trade_date"), 1)) + 1 - weekday_number(F.lit(days[0])), F.lit(0))
-    in_order = per_key(*_HOLDING).orderBy("first")
+    in_order = Window.partitionBy(*_HOLDING).orderBy("first")
     spells = (
         valid(spark, data_dir, TRADES)
         .groupBy(*_HOLDING, place.alias("first"))

@@ -1,0 +1 @@
+SELECT account_id, security_id, adjusted_close_price, fx_rate_to_base, price_currency FROM priced_holdings

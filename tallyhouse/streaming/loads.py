@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions.dates import day_of
-from tallyhouse.operators.quality import is_valid
 from tallyhouse.sources.landing import watch_landing_files
 from tallyhouse.streaming.batches import for_each_run
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import Dimension, load_dimension
 from tallyhouse.warehouse.refresh import ingest, refresh_from_listing
-from tallyhouse.warehouse.replay import cleanse_daily
+from tallyhouse.warehouse.replay import valid_batches
 from tallyhouse.warehouse.silver import load_silver
 
 
@@ -53,6 +52,6 @@ def maintain_dimension(warehouse: Warehouse, dimension: Dimension, changes: Data
     """Cleanse each load day of a stream and merge it into the dimension. Days must arrive in order."""
 
     def handle(rows: DataFrame, run: Run) -> None:
-        load_dimension(warehouse, dimension, cleanse_daily(rows, dimension).where(is_valid()), run)
+        load_dimension(warehouse, dimension, valid_batches(rows, dimension), run)
 
     return for_each_run(changes, warehouse, dimension.name, handle)

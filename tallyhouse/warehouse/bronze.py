@@ -19,10 +19,16 @@ _LOAD_COLUMNS = {"load_batch_id": "string", "audit_job_id": "string", "load_time
 
 def bronze_table(warehouse: Warehouse, feed: Feed) -> Table:
     """A run's commit holds exactly the rows it inserted or replaced, which are silver's next batch."""
-    columns = {**feed.fields, **LINEAGE, "record_hash": "string", **_LOAD_COLUMNS, "change_type": "string"}
+    change = {"change_type": "string", "superseded": "boolean"}
+    columns = {**feed.fields, **LINEAGE, "record_hash": "string", **_LOAD_COLUMNS, **change}
     return warehouse.table(f"bronze.{feed.name}", columns, key=[feed.key])
 
 
+def read_bronze(warehouse: Warehouse, feed: Feed, matching: DataFrame | None = None) -> DataFrame:
+    """The current rows. A run that spans several days also stores those it replaced itself, for silver."""
+    return bronze_table(warehouse, feed).read(matching).where(~F.col("superseded")).drop("change_type", "superseded")
+
+
 def unparsable_table(warehouse: Warehouse, feed: Feed) -> Table:
     """Where each skipped record is, and why it was skipped."""
     columns = {**LINEAGE, "error_field": "string", "error_value": "string", "bad_fields": "int", **_LOAD_COLUMNS}
@@ -69,16 +75,15 @@ def with_lineage(rows: DataFrame, run: Run, job_id: str) -> DataFrame:
     )
 
 
-def upsert_batches(table: Table, batches: DataFrame, run: Run, fingerprint: Column) -> dict:
+def upsert_batches(warehouse: Warehouse, feed: Feed, batches: DataFrame, run: Run, fingerprint: Column) -> dict:
     """Merge each load day's newest row per id into a bronze table; returns `inserted` and `updated`.
 
     Only the stored rows of the batches' ids are looked at, and only changed rows are written.
     """
-    (key,) = table.key
-    stored = table.read(matching=batches.select(key))
-    merged = merge_upsert(stored, dedup_latest(batches, [key, "load_date"]), key, fingerprint)
+    stored = read_bronze(warehouse, feed, matching=batches.select(feed.key))
+    merged = merge_upsert(stored, dedup_latest(batches, [feed.key, "load_date"]), feed.key, fingerprint)
     change = F.col("change_type")
-    return table.upsert(
+    return bronze_table(warehouse, feed).upsert(
         merged.where(change.isNotNull()), run.id, inserted=F.count_if(change == INSERT), updated=F.count_if(change == UPDATE)
     )
 
@@ -102,5 +107,5 @@ def load_bronze(warehouse: Warehouse, feed: Feed, run: Run) -> None:
                 f"{staged}/failed=true", run.id, APPEND, {"row_count": counts["failed"]}
             )
             batches = warehouse.spark.read.schema(ddl({**table.columns, "failed": "boolean"})).parquet(staged)
-            merged = upsert_batches(table, batches.where(~F.col("failed")), run, F.col("record_hash"))
+            merged = upsert_batches(warehouse, feed, batches.where(~F.col("failed")), run, F.col("record_hash"))
         job.count(counts["row_count"], merged["inserted"], merged["updated"], counts["failed"])

@@ -26,6 +26,11 @@ def cleanse_daily(history: DataFrame, target: Dimension | Fact) -> DataFrame:
     return cleanse(history, target.feed, DAILY)
 
 
+def valid_batches(history: DataFrame, target: Dimension | Fact) -> DataFrame:
+    """The valid rows of each load day."""
+    return cleanse_daily(history, target).where(is_valid())
+
+
 def replay_dimension(warehouse: Warehouse, dimension: Dimension, history: DataFrame) -> Table:
     """Load the days of `history` that the stored dimension lacks."""
     table = dimension_table(warehouse, dimension)
@@ -43,13 +48,13 @@ def replay_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> Table:
 def _pending_batches(history: DataFrame, target: Dimension | Fact, table: Table) -> DataFrame:
     if loaded_through := table.summary().get("loaded_through"):
         history = history.where(F.col("load_date") > F.lit(loaded_through).cast("date"))
-    return cleanse_daily(history, target).where(is_valid())
+    return valid_batches(history, target)
 
 
 def replayed_outcomes(dimension: Dimension, history: DataFrame) -> DataFrame:
     """What a replay into an empty dimension makes of each valid row. Nothing is stored."""
     nothing = empty_frame(history.sparkSession, dimension.columns)
-    return version_outcomes(dimension, nothing, cleanse_daily(history, dimension).where(is_valid()))
+    return version_outcomes(dimension, nothing, valid_batches(history, dimension))
 
 
 def replayed_versions(dimension: Dimension, history: DataFrame) -> DataFrame:
@@ -59,5 +64,5 @@ def replayed_versions(dimension: Dimension, history: DataFrame) -> DataFrame:
 
 def replayed_arrivals(fact: Fact, history: DataFrame) -> DataFrame:
     """Each day's valid rows, with `is_new` on those that a replay inserts. Nothing is stored."""
-    batches = cleanse_daily(history, fact).where(is_valid()).withColumns(fill_defaults(fact.defaults))
+    batches = valid_batches(history, fact).withColumns(fill_defaults(fact.defaults))
     return mark_new(empty_frame(history.sparkSession, fact.columns), batches, fact.feed.key)
