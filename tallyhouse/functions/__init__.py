@@ -1,9 +1,10 @@
 """Column expressions. All are built from Spark's own functions, so no row passes through Python."""
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable
+from functools import cache, reduce, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +21,17 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def named(**expressions: Column) -> list[Column]:
     """The expressions under their keyword names, for `select` and `agg`."""
     return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def built_once(builder: Callable) -> Callable:
+    """Keep the expressions that `builder` returns, per Spark context; each node costs calls into the JVM."""
+    in_context = cache(lambda _, *arguments: builder(*arguments))
+    return wraps(builder)(lambda *arguments: in_context(SparkContext.getOrCreate(), *arguments))

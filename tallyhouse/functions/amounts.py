@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import AMOUNT
-from tallyhouse.functions import ColumnOrName, column
+from tallyhouse.functions import ColumnOrName, built_once, column
 from tallyhouse.functions.decimals import ZERO, Unrounded
 
 # Cash transaction types by the direction in which they move money.
@@ -51,6 +51,7 @@ def net_trade_amount() -> Column:
     return F.when(is_buy() | is_sell(), net.rounded(AMOUNT)).otherwise(F.lit(ZERO))
 
 
+@built_once
 def trade_amounts() -> dict[str, Column]:
     """A trade's measures, each rounded once from unrounded inputs; null if too large for its type."""
     return {

@@ -1,6 +1,6 @@
 """Standardising text and filling in missing values. Trimming removes spaces only, not tabs."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,10 +17,11 @@ def normalize_text(text: ColumnOrName, case: str = "upper") -> Column:
     return {"upper": F.upper, "lower": F.lower}[case](F.trim(text))
 
 
-def normalize_domain(text: ColumnOrName, allowed: Iterable[str], fallback: str = UNKNOWN) -> Column:
+def normalize_domain(text: ColumnOrName, allowed: Collection[str], fallback: str = UNKNOWN) -> Column:
     """The upper-cased code if it is allowed; anything else, null included, becomes `fallback`."""
-    code = normalize_text(text)
-    return F.when(code.isin(*allowed), code).otherwise(fallback)
+    text, code = column(text), normalize_text(text)
+    # Nearly all codes come clean, and comparing is much cheaper than changing case.
+    return F.when(text.isin(*allowed), text).when(code.isin(*allowed), code).otherwise(fallback)
 
 
 def clean_phone(phone: ColumnOrName) -> Column:

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -78,10 +77,18 @@ class Unrounded:
         return (F.round(self.shifted, scale - _SHIFT) * _power_of_ten(-_SHIFT)).try_cast(sql_type)
 
 
-def rounded_product(first: ColumnOrName, *others: ColumnOrName) -> Column:
-    """A product rounded once to four decimals. From 10^20 on, Spark's own product is used."""
-    exact = reduce(Unrounded.__mul__, others, Unrounded.of(first)).rounded(TOTAL)
-    return F.coalesce(exact, reduce(F.try_multiply, others, first).try_cast(TOTAL))
+def rounded_product(quantity: ColumnOrName, unit_value: ColumnOrName) -> Column:
+    """A quantity times a value of up to 14 decimals, rounded once to four.
+
+    Ordinary operands fit types whose product Spark keeps exact. Otherwise the unit value's whole part, which
+    needs no rounding, is multiplied apart from its fraction.
+    """
+    quantity, unit_value = column(quantity), column(unit_value)
+    ordinary = quantity.try_cast("decimal(16,4)") * unit_value.try_cast("decimal(21,14)")
+    fraction = (unit_value % 1).cast("decimal(14,14)")
+    whole = F.try_multiply(quantity, (unit_value - fraction).cast("decimal(24,0)"))
+    huge = F.try_add(whole, (quantity.try_cast("decimal(23,4)") * fraction).cast(TOTAL))
+    return F.coalesce(ordinary.cast(TOTAL), huge)
 
 
 def total(amount: ColumnOrName, where: Column | None = None) -> Column:

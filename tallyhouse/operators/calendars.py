@@ -11,6 +11,8 @@ from tallyhouse.functions.dates import date_array, epoch_micros, first_on_or_aft
 from tallyhouse.operators.dedup import by_key
 from tallyhouse.operators.versions import in_effect
 
+_SPANS_PER_PERIOD = 4
+
 
 def until_superseded(rows: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
     """Turn one row per key and day into versions, each in effect until the day before the key's next row."""
@@ -48,18 +50,17 @@ def trailing_activity(
     """For each key and time in `rows`, sum up the `counted` rows from `span` earlier to then, both included.
 
     Returns the keys and time with `events`, `event_total`, `first_event_time` and `last_event_time`, where
-    there is any event. Rows are first summed per instant, and a key's instants are then cut into periods of
-    one span, each of which borrows the period before it. So no pairs are formed and no task sees a whole key.
+    there is any event. Rows are first summed per instant, and a key's instants are then cut into periods,
+    each of which borrows the last span of the one before. No pairs are formed and no task sees a whole key.
     """
     instants = rows.groupBy(*keys, time).agg(
         *named(_events=F.count_if(counted), _total=F.sum(F.when(counted, F.col(amount))))
     )
-    periods = instants.withColumn("_borrowed", F.explode(F.lit([0, 1]))).withColumns(
-        {
-            "_period": period_number(time, span) + F.col("_borrowed"),
-            "_micros": epoch_micros(time),
-            "_event_time": F.when(F.col("_events") > 0, F.col(time)),
-        }
+    own, reached = (period_number(at, span * _SPANS_PER_PERIOD) for at in (time, F.col(time) + F.lit(span)))
+    periods = instants.select(
+        "*",
+        F.posexplode(F.sequence(own, reached)).alias("_borrowed", "_period"),
+        *named(_micros=epoch_micros(time), _event_time=F.when(F.col("_events") > 0, F.col(time))),
     )
     # Frames with an open start take one pass, whereas Spark sums a sliding frame anew for every row.
     periods, period = by_key(periods, [*keys, "_period"])

@@ -49,7 +49,10 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         # Range boundaries come from a sample, so the slices are stored before anything reads them twice.
         sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        return cls(checkpoint(sliced).withColumn(_PART, F.xxhash64(*keys, _SLICE)), keys, order)
+        stored = checkpoint(sliced)
+        # Windows need to know that a slice lies in one partition; hashing could put several in the same.
+        placed = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE)
+        return cls(placed.withColumn(_PART, F.xxhash64(*keys, _SLICE)), keys, order)
 
     @property
     def rows(self) -> DataFrame:

@@ -21,6 +21,7 @@ def valid(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def completed_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current valid trades that have been carried out."""
     return valid(spark, data_dir, TRADES).where(F.col("trade_status") == "COMPLETED")
 
 

@@ -29,7 +29,7 @@ def base_currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     trades = completed_trades(spark, data_dir).withColumns({"currency": F.col("trade_currency"), "day": day_of("trade_date")})
     return (
         lookup_version(trades, rates, "currency", "day", rate="rate")
-        .withColumn("base_amount", rounded_product("rate", "trade_price", "quantity"))
+        .withColumn("base_amount", rounded_product("quantity", F.col("trade_price") * F.col("rate")))
         .groupBy("account_id", month_start("day").alias("month_start"))
         .agg(
             *named(

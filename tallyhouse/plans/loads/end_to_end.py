@@ -5,24 +5,18 @@ from contextlib import suppress
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS, Columns
-from tallyhouse.functions import named
-from tallyhouse.operators import union_all
+from tallyhouse.feeds import Columns
 from tallyhouse.plans.inputs import open_warehouse
 from tallyhouse.plans.loads.gold import in_business_terms
 from tallyhouse.plans.loads.landing import restored_landing
 from tallyhouse.sources.history import read_landing_records
 from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
-from tallyhouse.warehouse.bronze import read_bronze
 from tallyhouse.warehouse.core import Warehouse
-from tallyhouse.warehouse.dimensions import DIMENSIONS, dimension_table
-from tallyhouse.warehouse.facts import FACTS, fact_table
-from tallyhouse.warehouse.positions import FACT_POSITION, position_table
+from tallyhouse.warehouse.housekeeping import table_sizes
+from tallyhouse.warehouse.positions import position_table
 from tallyhouse.warehouse.refresh import refresh, refresh_from_listing
-from tallyhouse.warehouse.silver import read_silver, rejected_table
 
 
 def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -32,21 +26,6 @@ def refresh_warehouse(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return in_business_terms(position_table(warehouse).read())
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of current rows in each of the warehouse's 24 data tables."""
-    tables = {("GOLD", FACT_POSITION): position_table(warehouse).read()}
-    tables |= {("GOLD", dimension.name): dimension_table(warehouse, dimension).read() for dimension in DIMENSIONS}
-    tables |= {("GOLD", fact.name): fact_table(warehouse, fact).read() for fact in FACTS}
-    for feed in FEEDS:
-        tables["BRONZE", feed.name] = read_bronze(warehouse, feed)
-        tables["SILVER", feed.name] = read_silver(warehouse, feed)
-        tables["REJECTED", feed.name] = rejected_table(warehouse, feed).read()
-    return union_all(
-        rows.select(*named(layer=F.lit(layer), table_name=F.lit(name), row_count=F.count("*")))
-        for (layer, name), rows in tables.items()
-    )
-
-
 class DrillOutage(OSError):
     """The failure with which a recovery drill stops a run."""
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, FEEDS, LINEAGE, PRICES, SECURITIES, TRADES, Feed
 from tallyhouse.functions import named
+from tallyhouse.functions.checks import check_required
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.functions.hashing import version_stamp
 from tallyhouse.operators import union_all
@@ -15,9 +16,9 @@ from tallyhouse.operators.merge import INSERT
 from tallyhouse.plans.inputs import open_warehouse
 from tallyhouse.session import scratch_folder, stage
 from tallyhouse.sources.archive import number_records, records_of, restore_landing_files
-from tallyhouse.sources.csv_files import parse_typed, read_landing_csv, split_fields
+from tallyhouse.sources.csv_files import parse_errors, parse_typed, read_landing_csv
 from tallyhouse.sources.history import read_history, read_job_events, read_landing_records
-from tallyhouse.sources.landing import FILE_IDENTITY, delivered_files, first_deliveries, list_landing_files, new_files
+from tallyhouse.sources.landing import FILE_IDENTITY, delivered_files, feed_of_path, first_deliveries, list_landing_files, new_files
 from tallyhouse.warehouse.audit import NEVER_LOADED, fold_job_events, load_watermark
 from tallyhouse.warehouse.bronze import bronze_table, read_bronze, upsert_batches, with_lineage
 from tallyhouse.warehouse.core import Run
@@ -112,30 +113,31 @@ def new_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _parse_outcomes(records: DataFrame) -> DataFrame:
-    """Every record in a feed's folder, numbered, and what is wrong with it if anything."""
-    numbered = number_records(records)
-    return union_all(
-        parse_typed(split_fields(records_of(numbered, feed), feed), feed)
-        .withColumn("feed", F.lit(feed.history))
-        .select(*_PARSE_ERROR_COLUMNS)
-        for feed in FEEDS
-    )
+def _failed_records(records: DataFrame) -> DataFrame:
+    """The archived records that cannot be typed. Headers are still among them."""
+    return parse_errors(records.select("relative_path", "record_no", "record_text", feed_of_path().alias("feed")))
 
 
 def file_parse_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file that has records: how many are `good` and `failed`, and the field at which the first fails."""
-    failed = F.isnotnull("error_field")
-    return (
-        _parse_outcomes(read_landing_records(spark, data_dir))
+    records = read_landing_records(spark, data_dir).where(feed_of_path().isNotNull())
+    sizes = stage(
+        records.where(check_required("record_text"))
         .groupBy("relative_path")
-        .agg(
-            *named(
-                good=F.count_if(~failed),
-                failed=F.count_if(failed),
-                first_error=F.min_by("error_field", F.when(failed, F.col("file_row_number"))),
-            )
-        )
+        .agg(*named(header=F.min("record_no"), records=F.count("*") - 1))
+    )
+    failures = (
+        _failed_records(records)
+        .join(sizes, "relative_path")
+        .where(F.col("record_no") > F.col("header"))
+        .groupBy("relative_path")
+        .agg(*named(failed=F.count("*"), first_error=F.min_by("error_field", "record_no")))
+    )
+    return (
+        sizes.where(F.col("records") > 0)
+        .join(failures, "relative_path", "left")
+        .fillna({"failed": 0})
+        .select("relative_path", (F.col("records") - F.col("failed")).alias("good"), "failed", "first_error")
     )
 
 
@@ -159,7 +161,9 @@ def landing_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_parse_errors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine each record that cannot be typed, with its text and the offending field, for its sender."""
     table = open_warehouse(spark, warehouse_dir).table("reports.parse_errors", _PARSE_ERROR_COLUMNS, partition_by=["feed"])
-    table.replace(_parse_outcomes(read_landing_records(spark, data_dir)).where(F.isnotnull("error_field")), Run().id)
+    records, record = read_landing_records(spark, data_dir), ["relative_path", "record_no"]
+    numbers = number_records(records).select(*record, "file_row_number")
+    table.replace(_failed_records(records).join(numbers, record), Run().id)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, SECURITIES, TOTAL, TRADES
+from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, SECURITIES, TRADES
 from tallyhouse.functions import named
 from tallyhouse.functions.amounts import signed_quantity
 from tallyhouse.functions.cleaning import UNKNOWN, fill_defaults
@@ -141,7 +141,7 @@ def top_security_holders(spark: SparkSession, data_dir: str, holders: int = 10)
 def bond_maturity_ladder(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per account, currency and year: the bond principal that matures and the coupons it pays a year."""
     bonds = valid(spark, data_dir, SECURITIES).where((F.col("security_type") == "BOND") & (F.col("maturity_date") > F.lit(as_of)))
-    coupon = F.col("coupon_rate") * F.lit(Decimal("0.01"))
+    coupon = F.col("face_value") * F.col("coupon_rate") * F.lit(Decimal("0.01"))
     return (
         _net_holdings(spark, data_dir)
         .where(F.col("net_quantity") > 0)
@@ -150,8 +150,8 @@ def bond_maturity_ladder(spark: SparkSession, data_dir: str, as_of: date = AS_OF
         .agg(
             *named(
                 bonds=F.count("*"),
-                principal=total(rounded_product("face_value", "net_quantity")),
-                annual_coupon=total(rounded_product(coupon, "face_value", "net_quantity")),
+                principal=total(rounded_product("net_quantity", "face_value")),
+                annual_coupon=total(rounded_product("net_quantity", coupon)),
                 next_maturity=F.min("maturity_date"),
             )
         )

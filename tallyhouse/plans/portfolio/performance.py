@@ -6,54 +6,68 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import PRICES, TOTAL
+from tallyhouse.feeds import PRICES, TOTAL, TRADES
 from tallyhouse.functions import named
 from tallyhouse.functions.amounts import signed_quantity
 from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.decimals import ZERO
 from tallyhouse.functions.solvers import bisect_root
-from tallyhouse.operators.groups import totals_for_join
 from tallyhouse.plans.inputs import AS_OF, completed_trades, valid
 from tallyhouse.plans.markets.returns import daily_returns
-from tallyhouse.plans.portfolio.valuation import positions
 from tallyhouse.session import checkpoint
-from tallyhouse.warehouse.valuation import latest_price
+from tallyhouse.warehouse.valuation import QUOTE, latest_price, priced_holdings, value_positions
 
 # The worst one in this many scenario days make up the tail: 95% confidence.
 _TAIL_ONE_IN = 20
 
+_DAYS_PER_BLOCK = 32
+
 # Rates of return are sought within this much per day, either way.
 _DAILY_RATE_LIMIT = 0.02
 
 
+def _scenario_profits(held: DataFrame, returns: DataFrame) -> DataFrame:
+    """Per account: its number of `positions`, and its `profits` on the days on which any of them moved.
+
+    Returns are laid out with one column per day of a block of days. Positions are thus joined and summed
+    once per block instead of once per day, and partial sums still split a hot account.
+    """
+    slots = [f"day_{slot}" for slot in range(_DAYS_PER_BLOCK)]
+    day = F.unix_date("price_date")
+    blocks = (
+        returns.withColumns({"block": F.floor(day / _DAYS_PER_BLOCK), "slot": F.pmod(day, F.lit(_DAYS_PER_BLOCK))})
+        .groupBy("security_id", "block")
+        .agg(*(F.expr(f"max(if(slot = {slot}, price_return, null)) as {name}") for slot, name in enumerate(slots)))
+    )
+    profits = (
+        held.join(blocks, "security_id")
+        .groupBy("account_id", "block")
+        .agg(*(F.expr(f"sum(market_value * {name}) as {name}") for name in slots))
+        .groupBy("account_id")
+        .agg(F.flatten(F.collect_list(F.array_compact(F.array(*slots)))).alias("profits"))
+    )
+    counts = held.groupBy("account_id").agg(F.count("*").alias("positions"))
+    return counts.join(profits, "account_id", "left").withColumn("profits", F.coalesce("profits", F.array()))
+
+
 def account_value_at_risk(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """One-day 95% value at risk and expected shortfall, replaying past returns on today's positions."""
-    returns = checkpoint(daily_returns(valid(spark, data_dir, PRICES)).where(F.col("price_date") <= F.lit(as_of)))
+    prices = checkpoint(valid(spark, data_dir, PRICES).select("security_id", "price_date", *QUOTE))
+    returns = checkpoint(daily_returns(prices).where(F.col("price_date") <= F.lit(as_of)))
     scenario_days = returns.select("price_date").distinct().count()
-    tail_days = math.ceil(scenario_days / _TAIL_ONE_IN)
-    series = totals_for_join(returns, ["security_id"], returns=F.collect_list(F.struct("price_date", "price_return")))
-    profits = (
-        positions(spark, data_dir)
-        .select("account_id", "security_id", F.col("market_value").cast("double"))
-        .where(F.col("market_value") != 0)
-        .join(series, "security_id", "left")
-        .select("account_id", "market_value", F.posexplode_outer("returns").alias("place", "day"))
-        .groupBy("account_id", "day.price_date")
-        .agg(
-            *named(
-                profit=F.sum(F.col("market_value") * F.col("day.price_return")),
-                positions=F.count_if(F.coalesce("place", F.lit(0)) == 0),
-            )
-        )
-    )
-    accounts = profits.groupBy("account_id").agg(*named(positions=F.sum("positions"), profits=F.collect_list("profit")))
+    valued = value_positions(priced_holdings(valid(spark, data_dir, TRADES), prices))
+    held = checkpoint(valued.select("account_id", "security_id", F.col("market_value").cast("double")))
     quiet_days = F.array_repeat(F.lit(0.0), scenario_days - F.size("profits"))
-    worst = accounts.withColumn("tail", F.slice(F.sort_array(F.concat("profits", quiet_days)), 1, tail_days))
+    tail = F.slice(F.sort_array(F.concat("profits", quiet_days)), 1, math.ceil(scenario_days / _TAIL_ONE_IN))
     tail_loss = F.aggregate("tail", F.lit(0.0), lambda loss, profit: loss - profit)
-    return worst.select(
-        "account_id",
-        "positions",
-        *named(value_at_risk=0.0 - F.array_max("tail"), expected_shortfall=F.try_divide(tail_loss, F.size("tail"))),
+    return (
+        _scenario_profits(held.where(F.col("market_value") != 0), returns)
+        .withColumn("tail", tail)
+        .select(
+            "account_id",
+            "positions",
+            *named(value_at_risk=0.0 - F.array_max("tail"), expected_shortfall=F.try_divide(tail_loss, F.size("tail"))),
+        )
     )
 
 

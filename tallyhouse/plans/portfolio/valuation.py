@@ -73,7 +73,8 @@ def month_ends(through: date) -> list[date]:
 
 def _quotes_on(prices: DataFrame, days: Sequence[date], name: str) -> DataFrame:
     """Each security's latest quote on or before each of `days`, which is given in column `name`."""
-    quotes = prices.select("security_id", "price_date", "adjusted_close_price", "fx_rate_to_base")
+    unit_value = F.col("adjusted_close_price") * F.col("fx_rate_to_base")
+    quotes = prices.select("security_id", "price_date", "adjusted_close_price", unit_value.alias("unit_value"))
     return on_each_day(until_superseded(quotes, ["security_id"], "price_date"), days, name)
 
 
@@ -86,7 +87,7 @@ def month_end_position_backfill(
     table = open_warehouse(spark, warehouse_dir).table("reports.month_end_positions", columns, key=by_day, partition_by=by_day)
     trades, prices = valid(spark, data_dir, TRADES), valid(spark, data_dir, PRICES)
     holdings = totals_through(trades, _HOLDING, day_of("trade_date"), days, "position_date", net_quantity=signed_quantity())
-    value = rounded_product("fx_rate_to_base", "adjusted_close_price", "net_quantity")
+    value = rounded_product("net_quantity", "unit_value")
     valued = holdings.join(_quotes_on(prices, days, "position_date"), ["security_id", "position_date"], "left").withColumns(
         {"market_price": F.coalesce("adjusted_close_price", F.lit(ZERO)), "market_value": F.coalesce(value, F.lit(ZERO))}
     )
@@ -94,42 +95,46 @@ def month_end_position_backfill(
     return table.read()
 
 
+def _holding_spells(trades: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The spells in which a quantity is `held`, from place `first` to `last` in the consecutive weekdays."""
+    weekdays_before = weekday_number(F.date_sub(day_of("trade_date"), 1)) + 1 - weekday_number(F.lit(days[0]))
+    in_order = Window.partitionBy("security_id", "account_id").orderBy("first")
+    return (
+        trades.groupBy(*_HOLDING, F.greatest(weekdays_before, F.lit(0)).alias("first"))
+        .agg(F.sum(signed_quantity()).alias("change"))
+        .where(F.col("first") < len(days))
+        .withColumns({"held": F.sum("change").over(in_order), "last": F.lead("first", default=len(days)).over(in_order) - 1})
+    )
+
+
 def daily_account_value(
     spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 2), as_of: date = AS_OF
 ) -> DataFrame:
     """Each account's value on every weekday from its first trade on, carrying holdings and prices forward.
 
-    A holding is cut into spells of constant quantity, and each spell is joined to one row that has its
-    security's price for every day. Days are only unrolled after the join, straight into partial sums.
+    Each spell of constant quantity takes its stretch of the security's daily values as an array. Days are
+    only unrolled once an account's spells lie together, straight into partial sums. Rebalancing, unlike
+    repartitioning, still splits an account that is too large for one task.
     """
     days = weekdays(first_day, as_of)
-    # The place in `days` of the first one on which a trade counts.
-    place = F.greatest(weekday_number(F.date_sub(day_of("trade_date"), 1)) + 1 - weekday_number(F.lit(days[0])), F.lit(0))
-    in_order = Window.partitionBy(*_HOLDING).orderBy("first")
-    spells = (
-        valid(spark, data_dir, TRADES)
-        .groupBy(*_HOLDING, place.alias("first"))
-        .agg(F.sum(signed_quantity()).alias("change"))
-        .where(F.col("first") < len(days))
-        .withColumns({"held": F.sum("change").over(in_order), "last": F.lead("first", default=len(days)).over(in_order) - 1})
-    )
-    quote = F.struct("day", "adjusted_close_price", "fx_rate_to_base")
-    # Quotes have no gaps from a security's first one on, so counting from the end finds any day's.
-    series = totals_for_join(
-        _quotes_on(valid(spark, data_dir, PRICES), days, "day"), ["security_id"], quotes=F.sort_array(F.collect_list(quote), asc=False)
-    )
-    is_open = F.col("held") != 0
+    # A security has a value on every day from its first on, so counting back from the end finds any day's.
+    newest_first = F.sort_array(F.collect_list(F.struct("day", "unit_value")), asc=False)["unit_value"]
+    series = totals_for_join(_quotes_on(valid(spark, data_dir, PRICES), days, "day"), ["security_id"], values=newest_first)
+    first, last, is_open = F.col("first"), F.col("last"), F.col("held") != 0
     return (
-        spells.join(series, "security_id", "left")
-        .withColumn("place", F.explode(F.sequence("first", "last")))
-        .withColumn("quote", F.get("quotes", len(days) - 1 - F.col("place")))
-        .groupBy("account_id", "place")
+        _holding_spells(valid(spark, data_dir, TRADES), days)
+        .join(series, "security_id", "left")
+        .select("account_id", "held", first, last, F.slice("values", len(days) - last, last - first + 1).alias("values"))
+        .hint("rebalance", "account_id")
+        .sortWithinPartitions(F.xxhash64("account_id"))
+        .withColumn("place", F.explode(F.sequence(first, last)))
+        .withColumn("unit_value", F.get("values", last - F.col("place")))
+        .groupBy("account_id", F.get(date_array(days), "place").alias("value_date"))
         .agg(
             *named(
                 holdings=F.count_if(is_open),
-                unpriced_holdings=F.count_if(is_open & F.isnull("quote")),
-                market_value=total(rounded_product("quote.fx_rate_to_base", "quote.adjusted_close_price", "held")),
+                unpriced_holdings=F.count_if(is_open & F.isnull("unit_value")),
+                market_value=total(rounded_product("held", "unit_value")),
             )
         )
-        .select("account_id", F.get(date_array(days), "place").alias("value_date"), "holdings", "unpriced_holdings", "market_value")
     )

@@ -20,6 +20,7 @@ from tallyhouse.sources.files import Folder
 APPEND = "append"
 UPSERT = "upsert"
 REPLACE = "replace"
+COMPACT = "compact"
 
 _COMMIT = "commit"
 _SUMMARY = "_summary.json"
@@ -77,19 +78,24 @@ class Table:
         self.partition_by = partition_by
 
     def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        labels = (name.removeprefix(f"{_COMMIT}=") for name in self.folder.names() if name.startswith(_COMMIT))
-        return [Commit(int(number), mode, run) for number, mode, run in (label.split(".", 2) for label in labels)]
+        """The commits that changed the table, oldest first. A compaction changes nothing."""
+        return [commit for commit in self._all_commits() if commit.mode != COMPACT]
+
+    def live_commits(self) -> list[Commit]:
+        """The commits that hold the current rows: the last one that holds the whole table, and those after."""
+        commits = self._all_commits()
+        whole = [index for index, commit in enumerate(commits) if commit.mode in (REPLACE, COMPACT)]
+        return commits[max(whole, default=0) :]
 
     def commit_of(self, run_id: str) -> Commit | None:
-        return next((commit for commit in self.commits() if commit.run_id == run_id), None)
+        return next((commit for commit in self._all_commits() if commit.run_id == run_id), None)
 
     def summary(self, run_id: str | None = None) -> dict:
         """What a run, or else the latest one, measured while writing; empty if it wrote nothing here.
 
         A measure that a commit lacks keeps its earlier value, so high-water marks need no scan.
         """
-        commit = self.commit_of(run_id) if run_id else max(self.commits(), key=lambda each: each.number, default=None)
+        commit = self.commit_of(run_id) if run_id else next(reversed(self._all_commits()), None)
         return json.loads(self.folder.read_text(f"{commit.folder}/{_SUMMARY}")) if commit else {}
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -98,11 +104,9 @@ class Table:
         `matching` keeps only the rows that equal one of its own in all its columns, which an upsert must
         never change. It is applied at the scan, so looking up a small batch does not shuffle the table.
         """
-        commits = self.commits()
-        base = max((index for index, commit in enumerate(commits) if commit.mode == REPLACE), default=0)
-        rows = self._scan(commits[base:], matching)
-        upserts = [commit for commit in commits[base + 1 :] if commit.mode == UPSERT]
-        if upserts:
+        commits = self.live_commits()
+        rows = self._scan(commits, matching)
+        if upserts := [commit for commit in commits[1:] if commit.mode == UPSERT]:
             latest = (
                 self._scan(upserts, matching)
                 .groupBy(*(F.col(name).alias(f"_upserted_{name}") for name in self.key))
@@ -118,10 +122,9 @@ class Table:
         return self._scan(commits).selectExpr(*self.columns)
 
     def stream(self) -> DataFrame:
-        """The rows of every commit as a stream. A micro-batch holds whole commits."""
-        self.folder.make()
+        """The table's `changes` as a stream. A micro-batch holds whole commits."""
         reader = self.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path)
+        return reader.parquet(f"{self.folder.path}/{_COMMIT}=*.{{{APPEND},{UPSERT},{REPLACE}}}.*")
 
     def append(self, rows: DataFrame, run_id: str, **measures: Column) -> dict:
         """Add rows. Like the other writes, this returns the summary and does nothing twice for one run."""
@@ -137,17 +140,21 @@ class Table:
 
     def compact(self, run_id: str) -> dict:
         """Rewrite the current rows as one commit, so that reading them is a plain scan again."""
-        return self.replace(self.read().hint("rebalance", *self.partition_by), run_id)
+        return self._write(self.read().hint("rebalance", *self.partition_by), run_id, COMPACT, {})
 
     def publish(self, staged: str, run_id: str, mode: str, summary: dict) -> None:
         """Make a staged folder of Parquet files, which is absent if there were no rows, the next commit."""
-        commits = self.commits()
+        commits = self._all_commits()
         if any(commit.run_id == run_id for commit in commits):
             return
         carried = self.summary() | {name: value for name, value in summary.items() if value is not None}
         Folder(self.spark, staged).write_text(_SUMMARY, json.dumps(carried, default=str))
         self.folder.move_in(staged, Commit(commits[-1].number + 1 if commits else 1, mode, run_id).folder)
 
+    def _all_commits(self) -> list[Commit]:
+        labels = (name.removeprefix(f"{_COMMIT}=") for name in self.folder.names() if name.startswith(_COMMIT))
+        return [Commit(int(number), mode, run) for number, mode, run in (label.split(".", 2) for label in labels)]
+
     def _write(self, rows: DataFrame, run_id: str, mode: str, measures: dict[str, Column]) -> dict:
         if not self.commit_of(run_id):
             with self.folder.staging() as staged:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, PRICES, SECURITIES, TRADES, Feed
+from tallyhouse.functions import built_once
 from tallyhouse.functions.checks import (
     check_domain,
     check_length,
@@ -65,6 +66,7 @@ def _upper_cased(*names: str) -> dict[str, Column]:
     return {name: normalize_text(name) for name in names}
 
 
+@built_once
 def _customer_fields() -> dict[str, Column]:
     is_person, is_organisation = (F.col("customer_type") == kind for kind in ("INDIVIDUAL", "ORGANIZATION"))
     return _coded(risk_profile=UNKNOWN) | {
@@ -76,6 +78,7 @@ def _customer_fields() -> dict[str, Column]:
     }
 
 
+@built_once
 def _customer_rules() -> dict[str, Column]:
     return {
         "INVALID_EMAIL": check_pattern("email", EMAIL_PATTERN),
@@ -84,6 +87,7 @@ def _customer_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _account_fields() -> dict[str, Column]:
     return (
         _coded(account_type=UNKNOWN, account_status=UNKNOWN)
@@ -92,6 +96,7 @@ def _account_fields() -> dict[str, Column]:
     )
 
 
+@built_once
 def _account_rules() -> dict[str, Column]:
     return {
         "INVALID_BASE_CURRENCY": check_pattern("base_currency", CURRENCY_PATTERN),
@@ -100,6 +105,7 @@ def _account_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _security_fields() -> dict[str, Column]:
     coded = _coded(security_type=UNKNOWN, asset_class=UNKNOWN)
     return (
@@ -109,6 +115,7 @@ def _security_fields() -> dict[str, Column]:
     )
 
 
+@built_once
 def _security_rules() -> dict[str, Column]:
     return {
         "INVALID_ISIN_CODE": check_pattern("isin_code", ISIN_PATTERN),
@@ -120,6 +127,7 @@ def _security_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _trade_fields() -> dict[str, Column]:
     return (
         _coded(trade_type=UNKNOWN, trade_status=INVALID)
@@ -128,6 +136,7 @@ def _trade_fields() -> dict[str, Column]:
     )
 
 
+@built_once
 def _trade_rules() -> dict[str, Column]:
     return {
         "INVALID_TRADE_TYPE": check_domain("trade_type", UNKNOWN),
@@ -141,6 +150,7 @@ def _trade_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _cash_fields() -> dict[str, Column]:
     return (
         _coded(transaction_type=UNKNOWN, transaction_status=INVALID)
@@ -149,6 +159,7 @@ def _cash_fields() -> dict[str, Column]:
     )
 
 
+@built_once
 def _cash_rules() -> dict[str, Column]:
     return {
         "INVALID_CURRENCY": check_pattern("currency", CURRENCY_PATTERN),
@@ -158,10 +169,12 @@ def _cash_rules() -> dict[str, Column]:
     }
 
 
+@built_once
 def _price_fields() -> dict[str, Column]:
     return _upper_cased("price_currency") | {"adjusted_close_price": fill_from("adjusted_close_price", "close_price")}
 
 
+@built_once
 def _price_rules() -> dict[str, Column]:
     prices = ("open_price", "high_price", "low_price", "close_price", "adjusted_close_price")
     return {

@@ -1,11 +1,9 @@
 """Jobs that correct the trade fact, which its load never updates. Rows keep their surrogate keys."""
 
-import operator
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions import any_of
 from tallyhouse.functions.amounts import trade_amounts
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.warehouse.core import Run, Warehouse
@@ -34,7 +32,7 @@ def repair_late_links(warehouse: Warehouse, run: Run) -> None:
     table = fact_table(warehouse, FACT_TRADE)
     with warehouse.log.job("gold.dimensions", _TARGET, run.id, action="repair") as job:
         is_unlinked = {dimension: F.col(dimension.surrogate_key) == UNLINKED for dimension in RELINKED_DIMENSIONS}
-        trades = table.read().where(reduce(operator.or_, is_unlinked.values())).withColumn("repaired", F.lit(False))
+        trades = table.read().where(any_of(is_unlinked.values())).withColumn("repaired", F.lit(False))
         for dimension, unlinked in is_unlinked.items():
             found = unlinked & F.isnotnull("first_key")
             relinked = {
@@ -55,7 +53,7 @@ def restate_trades(warehouse: Warehouse, latest: DataFrame, run: Run) -> None:
         amounts = trade_amounts()
         replaced = list(dict.fromkeys([*RESTATED_FOR, "trade_type", "exchange_fee", *amounts]))
         offered = latest.withColumns(amounts).select("trade_id", *(F.col(name).alias(f"new_{name}") for name in replaced))
-        differs = reduce(operator.or_, (~F.equal_null(name, f"new_{name}") for name in RESTATED_FOR))
+        differs = any_of(~F.equal_null(name, f"new_{name}") for name in RESTATED_FOR)
         changed = table.read().join(offered, "trade_id").where(differs)
         restated = table.upsert(changed.withColumns({name: F.col(f"new_{name}") for name in replaced}), run.id)
         job.count(restated["row_count"], updated=restated["row_count"])

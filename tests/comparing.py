@@ -3,10 +3,13 @@
 import math
 from collections import Counter
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pyarrow as pa
 
+from tallyhouse.sql_definitions import sql_definition
+
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement with every Parquet table of `data_dir` as a view."""
@@ -16,6 +19,11 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def defined_rows(name: str, data_dir: str) -> list[SimpleNamespace]:
+    """The rows of a SQL definition, as input for a plain loop."""
+    return [SimpleNamespace(**row) for row in run_sql(sql_definition(name), data_dir).to_pylist()]
+
+
 def _tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
