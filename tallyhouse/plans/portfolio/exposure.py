@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, SECURITIES, TRADES
+from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, PRICES, SECURITIES, TRADES
 from tallyhouse.functions import named
 from tallyhouse.functions.amounts import signed_quantity
 from tallyhouse.functions.cleaning import UNKNOWN, fill_defaults
@@ -16,6 +16,7 @@ from tallyhouse.operators.ordered import with_rank
 from tallyhouse.plans.inputs import AS_OF, valid
 from tallyhouse.plans.portfolio.valuation import positions
 from tallyhouse.session import checkpoint
+from tallyhouse.warehouse.valuation import latest_price, position_quantities, value_positions
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,10 +55,13 @@ def customer_holdings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def asset_allocation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open positions by the owner's risk profile and by asset class; subtotals show as `ALL`."""
     value, axes = F.col("market_value"), ["risk_profile", "asset_class"]
+    # Quotes and classes are joined to each other first: two joins in a row on a hot security cannot be split.
+    classes = valid(spark, data_dir, SECURITIES).select("security_id", "asset_class")
+    securities = latest_price(valid(spark, data_dir, PRICES)).join(classes, "security_id", "full")
+    holdings = position_quantities(valid(spark, data_dir, TRADES), ["account_id", "security_id"])
     per_account = (
-        positions(spark, data_dir)
+        value_positions(holdings.join(securities, "security_id", "left"))
         .where(F.col("net_quantity") != 0)
-        .join(valid(spark, data_dir, SECURITIES).select("security_id", "asset_class"), "security_id", "left")
         .groupBy("account_id", "asset_class")
         .agg(*named(positions=F.count("*"), long_value=total(value, value > 0), short_value=total(value, value < 0)))
     )

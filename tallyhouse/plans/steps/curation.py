@@ -17,7 +17,7 @@ from tallyhouse.streaming.loads import consume_changes
 from tallyhouse.streaming.replays import replay_rows
 from tallyhouse.warehouse.cleansing import CLEANSERS, DAILY, cleanse
 from tallyhouse.warehouse.core import Run, Warehouse
-from tallyhouse.warehouse.silver import load_silver, read_silver, rejected_table, run_audited_transform, silver_table
+from tallyhouse.warehouse.silver import load_silver, rejected_table, run_audited_transform, silver_table
 
 
 def daily_batches(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -90,7 +90,7 @@ def _quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 def latest_trade_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the silver table holds after all load days: the last day's valid trades, with their hash."""
-    return read_silver(_cleansed_daily(spark, data_dir, TRADES), TRADES).select(TRADES.key, "load_date", "record_hash")
+    return silver_table(_cleansed_daily(spark, data_dir, TRADES), TRADES).read().select(TRADES.key, "load_date", "record_hash")
 
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The steps between the landing area and bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, LINEAGE, PRICES, SECURITIES, TRADES, Feed
 from tallyhouse.functions.hashing import version_stamp

@@ -18,19 +18,23 @@ class Folder:
     """A folder that need not exist yet. Methods take names relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        root = self._to_path(str(path))
-        self._fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.path: str = self._fs.makeQualified(root).toString()
+        self._jvm = spark._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._to_path(str(path))
+        self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(self._root).toString()
 
     def _child(self, name: str):
         return self._to_path(f"{self.path}/{name}")
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside, sorted."""
-        if not self._fs.exists(self._child("")):
+        if not self._fs.exists(self._root):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._child("")))
+        # Fetched as one text, "{path,path}", so that the calls into the JVM do not grow with the folder.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{self.path}/")[1:])
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
@@ -61,7 +65,7 @@ class Folder:
 
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time of every file directly inside."""
-        for status in self._fs.listStatus(self._child("")):
+        for status in self._fs.listStatus(self._root):
             self._fs.setTimes(status.getPath(), epoch_millis, -1)
 
     @contextmanager

@@ -4,9 +4,13 @@ Every write goes to a hidden folder and is then renamed to `commit=<number>.<mod
 is ever rewritten, so readers never see half a write, a retried run can tell that its output is already
 there, and each commit doubles as the change feed for the next layer. This needs what streaming checkpoints
 need too: an atomic folder rename, and one writer per table at a time.
+
+A run that spans several days may replace rows of its own. It marks them in a column `superseded`, which
+keeps them in the change feed but out of the table's current rows.
 """
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -24,6 +28,10 @@ COMPACT = "compact"
 
 _COMMIT = "commit"
 _SUMMARY = "_summary.json"
+_SUPERSEDED = "superseded"
+
+# From this many commits on, a table is worth compacting.
+FRAGMENTED = 32
 
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
@@ -114,6 +122,8 @@ class Table:
             )
             same_key = all_of(F.col(name) == F.col(f"_upserted_{name}") for name in self.key)
             rows = rows.join(latest, same_key & (F.col(_COMMIT) < F.col("_upserted_in")), "left_anti")
+        if _SUPERSEDED in self.columns:
+            rows = rows.where(~F.col(_SUPERSEDED))
         return rows.selectExpr(*self.columns)
 
     def changes(self, run_id: str | None = None) -> DataFrame:
@@ -138,9 +148,10 @@ class Table:
         """Make `rows` the table's whole content."""
         return self._write(rows, run_id, REPLACE, measures)
 
-    def compact(self, run_id: str) -> dict:
-        """Rewrite the current rows as one commit, so that reading them is a plain scan again."""
-        return self._write(self.read().hint("rebalance", *self.partition_by), run_id, COMPACT, {})
+    def compact(self, min_commits: int = FRAGMENTED) -> None:
+        """If the current rows lie in many commits, rewrite them as one, so that reading is a plain scan again."""
+        if len(self.live_commits()) >= min_commits:
+            self._write(self.read().hint("rebalance", *self.partition_by), uuid.uuid4().hex, COMPACT, {})
 
     def publish(self, staged: str, run_id: str, mode: str, summary: dict) -> None:
         """Make a staged folder of Parquet files, which is absent if there were no rows, the next commit."""

@@ -1,25 +1,29 @@
 """Turning micro-batches into warehouse runs, exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.core import Run, Warehouse
 
 
 def for_each_run(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Run], object]
+    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Run], object], keep_compact: Sequence[Table] = ()
 ) -> DataStreamWriter:
     """Hand every micro-batch to `handle` as a run, keeping the progress under `name`.
 
     Spark counts a micro-batch as consumed once `handle` returns, and otherwise repeats it. The run id is
     made of the query's and the batch's ids, so the repeat has the same one and no table takes it twice.
+    Tables in `keep_compact` are compacted between micro-batches once they have many commits.
     """
 
     def as_run(batch: DataFrame, batch_id: int) -> None:
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, Run(f"BATCH_{name}_{query_id}_{batch_id}"))
+        for table in keep_compact:
+            table.compact()
 
     return stream.writeStream.foreachBatch(as_run).option("checkpointLocation", warehouse.path(f"checkpoints.{name}"))
 

@@ -1,6 +1,7 @@
 """Tables that follow a stream of uncleaned feed rows or job events, in whatever order those arrive."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ HOURLY_VOLUME = RevisableTotals(
 
 def _keep_upserted(aggregate: DataFrame, warehouse: Warehouse, name: str, table: Table) -> DataStreamWriter:
     """Store the groups of a streaming aggregate that each micro-batch touches."""
-    return for_each_run(aggregate, warehouse, name, lambda rows, run: table.upsert(rows, run.id)).outputMode("update")
+    return for_each_run(aggregate, warehouse, name, lambda rows, run: table.upsert(rows, run.id), [table]).outputMode("update")
 
 
 def latest_price_table(warehouse: Warehouse) -> Table:
@@ -59,7 +60,7 @@ def track_positions(warehouse: Warehouse, trades: DataFrame) -> DataStreamWriter
     records = cleanse_each(trades, TRADES).withColumns(
         {"trade_key": trade_key} | {name: F.when(is_valid(), value) for name, value in measures.items()}
     )
-    return for_each_run(POSITIONS.narrow(records), warehouse, POSITIONS.name, lambda rows, run: POSITIONS.apply(warehouse, rows, run))
+    return for_each_run(POSITIONS.narrow(records), warehouse, POSITIONS.name, partial(POSITIONS.apply, warehouse), POSITIONS.tables(warehouse))
 
 
 def running_positions(warehouse: Warehouse) -> DataFrame:
@@ -89,7 +90,7 @@ def track_hourly_volume(warehouse: Warehouse, trades: DataFrame, lateness: timed
     records = cleanse_each(trades, TRADES).where(is_valid() & F.isnotnull("trade_id")).withColumns(
         {"window_start": hour_start("trade_date"), "trades": F.lit(1), "bought_quantity": terms["bought"], "sold_quantity": terms["sold"]}
     )
-    return for_each_run(records, warehouse, HOURLY_VOLUME.name, handle)
+    return for_each_run(records, warehouse, HOURLY_VOLUME.name, handle, [late_trade_table(warehouse), *HOURLY_VOLUME.tables(warehouse)])
 
 
 def job_timing_table(warehouse: Warehouse) -> Table:

@@ -12,7 +12,8 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.sources.landing import watch_landing_files
 from tallyhouse.streaming.batches import for_each_run
 from tallyhouse.warehouse.core import Run, Warehouse
-from tallyhouse.warehouse.dimensions import Dimension, load_dimension
+from tallyhouse.warehouse.dimensions import Dimension, dimension_table, load_dimension
+from tallyhouse.warehouse.housekeeping import compact_tables
 from tallyhouse.warehouse.refresh import ingest, refresh_from_listing
 from tallyhouse.warehouse.replay import valid_batches
 from tallyhouse.warehouse.silver import load_silver
@@ -39,6 +40,7 @@ def _on_arrival(
     def handle(listing: DataFrame, _: Run) -> None:
         if last_day := listing.agg(F.max(day_of("last_modified"))).first()[0]:
             load(warehouse, listing, last_day)
+            compact_tables(warehouse)
 
     return for_each_run(watch_landing_files(warehouse.spark, landing_dir), warehouse, name, handle)
 
@@ -54,4 +56,4 @@ def maintain_dimension(warehouse: Warehouse, dimension: Dimension, changes: Data
     def handle(rows: DataFrame, run: Run) -> None:
         load_dimension(warehouse, dimension, valid_batches(rows, dimension), run)
 
-    return for_each_run(changes, warehouse, dimension.name, handle)
+    return for_each_run(changes, warehouse, dimension.name, handle, [dimension_table(warehouse, dimension)])

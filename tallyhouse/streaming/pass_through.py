@@ -55,7 +55,7 @@ def watch_pass_through(warehouse: Warehouse, cash: DataFrame) -> DataStreamWrite
         .where((is_deposit & (amount >= LARGE_DEPOSIT)) | (is_withdrawal & (amount >= LARGE_DEPOSIT * LEAST_SHARE_WITHDRAWN)))
         .withColumn("day", day_of("transaction_date"))
     )
-    return for_each_run(large.select(*columns), warehouse, "pass_through", handle)
+    return for_each_run(large.select(*columns), warehouse, "pass_through", handle, [movements, alert_table(warehouse)])
 
 
 def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from tallyhouse.streaming.live_tables import (
 )
 from tallyhouse.streaming.loads import consume_changes, ingest_on_arrival, maintain_dimension, refresh_on_arrival
 from tallyhouse.streaming.pass_through import alert_table, watch_pass_through
-from tallyhouse.warehouse.bronze import read_bronze
+from tallyhouse.warehouse.bronze import bronze_table
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, dimension_table
 from tallyhouse.warehouse.positions import position_table
@@ -76,7 +76,8 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all six feeds into bronze as their files land; returns every stored row's identity and lineage."""
     warehouse = replay_files(read_landing_records(spark, data_dir), ingest_on_arrival)
     return union_all(
-        read_bronze(warehouse, feed)
+        bronze_table(warehouse, feed)
+        .read()
         .select(F.lit(feed.history).alias("feed"), *LINEAGE, F.col(feed.key).alias("business_id"), "updated_at", "record_hash", "load_date")
         for feed in FEEDS
     )

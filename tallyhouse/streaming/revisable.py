@@ -40,13 +40,16 @@ class RevisableTotals:
         columns = self.identity | _VERSION | contribution | replaced
         return warehouse.table(f"state.{self.name}", columns, key=list(self.identity))
 
+    def tables(self, warehouse: Warehouse) -> tuple[Table, Table]:
+        return self.versions_table(warehouse), self.totals_table(warehouse)
+
     def narrow(self, records: DataFrame) -> DataFrame:
         """Only the columns that `apply` reads. Spark cannot prune them across the edge of a micro-batch."""
         return records.select(*(self.identity | _VERSION | self.group | self.measures))
 
     def apply(self, warehouse: Warehouse, records: DataFrame, run: Run, revisable: Column | None = None) -> None:
         """Count a batch of versions. `revisable` narrows the stored records that the batch could replace."""
-        versions, totals = self.versions_table(warehouse), self.totals_table(warehouse)
+        versions, totals = self.tables(warehouse)
         identity, contribution = list(self.identity), [*self.group, *self.measures]
 
         stored = versions.read(matching=records.select(*identity))

@@ -24,11 +24,6 @@ def bronze_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"bronze.{feed.name}", columns, key=[feed.key])
 
 
-def read_bronze(warehouse: Warehouse, feed: Feed, matching: DataFrame | None = None) -> DataFrame:
-    """The current rows. A run that spans several days also stores those it replaced itself, for silver."""
-    return bronze_table(warehouse, feed).read(matching).where(~F.col("superseded")).drop("change_type", "superseded")
-
-
 def unparsable_table(warehouse: Warehouse, feed: Feed) -> Table:
     """Where each skipped record is, and why it was skipped."""
     columns = {**LINEAGE, "error_field": "string", "error_value": "string", "bad_fields": "int", **_LOAD_COLUMNS}
@@ -80,10 +75,11 @@ def upsert_batches(warehouse: Warehouse, feed: Feed, batches: DataFrame, run: Ru
 
     Only the stored rows of the batches' ids are looked at, and only changed rows are written.
     """
-    stored = read_bronze(warehouse, feed, matching=batches.select(feed.key))
+    table = bronze_table(warehouse, feed)
+    stored = table.read(matching=batches.select(feed.key))
     merged = merge_upsert(stored, dedup_latest(batches, [feed.key, "load_date"]), feed.key, fingerprint)
     change = F.col("change_type")
-    return bronze_table(warehouse, feed).upsert(
+    return table.upsert(
         merged.where(change.isNotNull()), run.id, inserted=F.count_if(change == INSERT), updated=F.count_if(change == UPDATE)
     )
 

@@ -24,6 +24,9 @@ from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECUR
 UNLINKED = -1
 """The surrogate key of a fact whose id had no dimension version yet."""
 
+SMALL_BATCH_ROWS = 1_000_000
+"""The largest batch whose ids are broadcast."""
+
 
 def link_columns(dimensions: tuple[Dimension, ...]) -> dict[str, str]:
     """Beside each surrogate key a fact keeps the id and the version's start, so readers need no join."""
@@ -144,14 +147,30 @@ def link_dimensions(rows: DataFrame, versions: Mapping[Dimension, DataFrame], da
     return rows.withColumns(fill_defaults({dimension.surrogate_key: UNLINKED for dimension in versions}))
 
 
-def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) -> None:
-    """Append the ids not yet stored from valid silver rows. The dimensions must be loaded first."""
+def _versions_named_by(warehouse: Warehouse, fact: Fact, small_batch: DataFrame) -> dict[Dimension, DataFrame]:
+    """Only the dimension versions that a small batch can link to, picked out as the dimensions are scanned."""
+    versions = {}
+    for dimension in fact.dimensions:
+        named_by = versions[DIM_ACCOUNT] if dimension is DIM_CUSTOMER else small_batch
+        ids = F.broadcast(named_by.select(dimension.key))
+        versions[dimension] = dimension_table(warehouse, dimension).read(matching=ids)
+    return versions
+
+
+def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run, batch_rows: int | None = None) -> None:
+    """Append the ids not yet stored from valid silver rows. The dimensions must be loaded first.
+
+    If `batch_rows` says that a few rows join a filled fact, no dimension is shuffled for them.
+    """
     table, key = fact_table(warehouse, fact), fact.feed.key
     if table.commit_of(run.id):
         return
     with warehouse.log.job(f"silver.{fact.feed.name}", f"gold.{fact.name}", run.id) as job:
         rows = batches.withColumns(fill_defaults(fact.defaults))
-        versions = {dimension: dimension_table(warehouse, dimension).read() for dimension in fact.dimensions}
+        if table.commits() and batch_rows is not None and batch_rows <= SMALL_BATCH_ROWS:
+            versions = _versions_named_by(warehouse, fact, rows)
+        else:
+            versions = {dimension: dimension_table(warehouse, dimension).read() for dimension in fact.dimensions}
         # Linking comes first so that the last shuffle is by id: a hot account then makes no oversized file.
         marked, counts = measured(
             mark_new(table.read(matching=rows.select(key)), link_dimensions(rows, versions), key),

@@ -7,12 +7,13 @@ from tallyhouse.feeds import FEEDS
 from tallyhouse.functions import named
 from tallyhouse.operators import union_all
 from tallyhouse.session import in_parallel
-from tallyhouse.warehouse.bronze import bronze_table, claimed_files_table, read_bronze, unparsable_table
-from tallyhouse.warehouse.core import Run, Warehouse
+from tallyhouse.sources.tables import FRAGMENTED
+from tallyhouse.warehouse.bronze import bronze_table, claimed_files_table, unparsable_table
+from tallyhouse.warehouse.core import Warehouse
 from tallyhouse.warehouse.dimensions import DIMENSIONS, dimension_table
 from tallyhouse.warehouse.facts import FACTS, fact_table
 from tallyhouse.warehouse.positions import FACT_POSITION, position_table
-from tallyhouse.warehouse.silver import read_silver, rejected_table
+from tallyhouse.warehouse.silver import rejected_table, silver_table
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -21,8 +22,8 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     tables |= {("GOLD", dimension.name): dimension_table(warehouse, dimension).read() for dimension in DIMENSIONS}
     tables |= {("GOLD", fact.name): fact_table(warehouse, fact).read() for fact in FACTS}
     for feed in FEEDS:
-        tables["BRONZE", feed.name] = read_bronze(warehouse, feed)
-        tables["SILVER", feed.name] = read_silver(warehouse, feed)
+        tables["BRONZE", feed.name] = bronze_table(warehouse, feed).read()
+        tables["SILVER", feed.name] = silver_table(warehouse, feed).read()
         tables["REJECTED", feed.name] = rejected_table(warehouse, feed).read()
     return union_all(
         rows.select(*named(layer=F.lit(layer), table_name=F.lit(name), row_count=F.count("*")))
@@ -30,11 +31,10 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def compact_tables(warehouse: Warehouse, min_commits: int = 16) -> None:
+def compact_tables(warehouse: Warehouse, min_commits: int = FRAGMENTED) -> None:
     """Compact the tables whose rows have come to lie in many commits. No load may run meanwhile."""
     tables = [table(warehouse, feed) for feed in FEEDS for table in (bronze_table, unparsable_table, rejected_table)]
     tables += [dimension_table(warehouse, dimension) for dimension in DIMENSIONS]
     tables += [fact_table(warehouse, fact) for fact in FACTS]
     tables += [position_table(warehouse), claimed_files_table(warehouse)]
-    fragmented, run = [table for table in tables if len(table.live_commits()) >= min_commits], Run()
-    in_parallel(warehouse.spark, lambda table: table.compact(run.id), fragmented)
+    in_parallel(warehouse.spark, lambda table: table.compact(min_commits), tables)

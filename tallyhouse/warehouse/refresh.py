@@ -59,24 +59,24 @@ def _finished_runs(warehouse: Warehouse) -> Folder:
     return Folder(warehouse.spark, warehouse.path("control.finished_runs"))
 
 
-def _has_rows(table: Table, run: Run) -> bool:
-    return table.summary(run.id).get("row_count", 0) > 0
+def _rows_written(table: Table, run: Run) -> int:
+    return table.summary(run.id).get("row_count", 0)
 
 
 def _carry_out(warehouse: Warehouse, run: Run) -> None:
     def load_feed(feed: Feed) -> None:
         bronze, silver = bronze_table(warehouse, feed), silver_table(warehouse, feed)
         load_bronze(warehouse, feed, run)
-        if _has_rows(bronze, run):
+        if _rows_written(bronze, run):
             load_silver(warehouse, feed, bronze.changes(run.id), run)
         for dimension in DIMENSIONS:
-            if dimension.feed is feed and _has_rows(silver, run):
+            if dimension.feed is feed and _rows_written(silver, run):
                 load_dimension(warehouse, dimension, silver.changes(run.id), run)
 
     def load_new_facts(fact: Fact) -> None:
         silver = silver_table(warehouse, fact.feed)
-        if _has_rows(silver, run):
-            load_fact(warehouse, fact, silver.changes(run.id), run)
+        if batch_rows := _rows_written(silver, run):
+            load_fact(warehouse, fact, silver.changes(run.id), run, batch_rows)
 
     in_parallel(warehouse.spark, load_feed, FEEDS)
     in_parallel(warehouse.spark, load_new_facts, FACTS)

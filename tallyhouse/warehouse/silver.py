@@ -18,8 +18,8 @@ _JOB_COLUMNS = {**LINEAGE, "load_date": "date", "audit_job_id": "string", "dq_st
 
 
 def silver_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """A run's commit holds the valid rows of all its load days, which are gold's next batches."""
-    columns = {**feed.fields, **_JOB_COLUMNS, "record_hash": "string", "load_timestamp": TIMESTAMP}
+    """Its rows are those of the last load day. A run's changes span all its days and are gold's next batches."""
+    columns = {**feed.fields, **_JOB_COLUMNS, "record_hash": "string", "load_timestamp": TIMESTAMP, "superseded": "boolean"}
     return warehouse.table(f"silver.{feed.name}", columns)
 
 
@@ -34,12 +34,6 @@ def batch_days(silver: Table, run_id: str | None = None) -> list[date]:
     return sorted(map(date.fromisoformat, silver.summary(run_id).get("load_dates", ())))
 
 
-def read_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """The valid rows of the feed's latest batch."""
-    table = silver_table(warehouse, feed)
-    return table.read().where(F.col("load_date").isin(batch_days(table)[-1:]))
-
-
 def run_audited_transform(
     warehouse: Warehouse, feed: Feed, batches: DataFrame, transform: Callable[[DataFrame], DataFrame], run: Run
 ) -> None:
@@ -53,7 +47,7 @@ def run_audited_transform(
     if silver.commit_of(run.id):
         return
     with warehouse.log.job(f"bronze.{feed.name}", f"silver.{feed.name}", run.id) as job:
-        processed = batches.count()
+        processed, days = batches.agg(F.count("*"), F.collect_set("load_date")).first()
         if not processed:
             job.count()
             return
@@ -63,15 +57,16 @@ def run_audited_transform(
                 "record_hash": version_hash(CLEANSERS[feed].hashed_id),
                 "load_timestamp": timestamp(run.started_at),
                 "rejected_timestamp": timestamp(run.started_at),
+                "superseded": F.col("load_date") < F.lit(max(days)),
             }
         )
         both = conform(stamped, {**silver.columns, **rejected.columns}).withColumn("status", F.col("dq_status"))
         with silver.folder.staging() as staged:
-            kept = write_measured(both, staged, ["status"], valid=F.count_if(is_valid()), days=F.collect_set("load_date"))
+            kept = write_measured(both, staged, ["status"], valid=F.count_if(is_valid()))
             failed = kept["row_count"] - kept["valid"]
             rejected.publish(f"{staged}/status={REJECTED}", run.id, APPEND, {"row_count": failed})
             silver.publish(
-                f"{staged}/status={VALID}", run.id, REPLACE, {"row_count": kept["valid"], "load_dates": kept["days"]}
+                f"{staged}/status={VALID}", run.id, REPLACE, {"row_count": kept["valid"], "load_dates": days}
             )
         job.count(processed, inserted=kept["valid"], failed=failed)
 

@@ -7,7 +7,6 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhouse.feeds import AMOUNT, CASH, FX_RATE, PRICE, PRICES, TIMESTAMP, TRADES
 from tallyhouse.functions.amounts import cash_amounts, trade_amounts

@@ -12,14 +12,13 @@ from tallyhouse.plans.loads.end_to_end import DrillOutage, WarehouseWithoutFacts
 from tallyhouse.plans.loads.gold import in_business_terms
 from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
-from tallyhouse.warehouse.bronze import read_bronze, unparsable_table
-from tallyhouse.warehouse.core import Warehouse
+from tallyhouse.warehouse.bronze import bronze_table, unparsable_table
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIMENSIONS, dimension_table
 from tallyhouse.warehouse.facts import FACT_CASH, FACT_TRADE, FACTS, fact_table
 from tallyhouse.warehouse.housekeeping import compact_tables
 from tallyhouse.warehouse.positions import position_table
 from tallyhouse.warehouse.refresh import ingest, refresh, refresh_from_listing
-from tallyhouse.warehouse.silver import read_silver, rejected_table
+from tallyhouse.warehouse.silver import rejected_table, silver_table
 from tests.builders import land, record, values
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2024, 3, day) for day in (4, 5, 6, 7))
@@ -74,8 +73,8 @@ def daily(spark, landing, tmp_path_factory):
 
 def contents(warehouse):
     """Every data table's rows, without the ids, keys and times that differ from run to run."""
-    tables = [read(warehouse, feed) for feed in FEEDS for read in (read_bronze, read_silver)]
-    tables += [table(warehouse, feed).read() for feed in FEEDS for table in (rejected_table, unparsable_table)]
+    layers = (bronze_table, unparsable_table, silver_table, rejected_table)
+    tables = [table(warehouse, feed).read() for feed in FEEDS for table in layers]
     tables += [dimension_table(warehouse, dimension).read() for dimension in DIMENSIONS]
     tables += [fact_table(warehouse, fact).read() for fact in FACTS] + [position_table(warehouse).read()]
     comparable = [in_business_terms(rows).drop("load_batch_id", "audit_job_id", "rejected_timestamp") for rows in tables]
@@ -92,14 +91,14 @@ def files_in(warehouse):
 
 
 def test_bronze_goes_by_the_timestamps_alone(daily):
-    assert values(read_bronze(daily, ACCOUNTS), "account_id", "account_status") == [("A1", "ACTIVE"), ("A2", "ACTIVE")]
-    assert values(read_bronze(daily, CASH), "cash_transaction_id", "amount") == [(None, 100), ("M1", 7)]
+    assert values(bronze_table(daily, ACCOUNTS).read(), "account_id", "account_status") == [("A1", "ACTIVE"), ("A2", "ACTIVE")]
+    assert values(bronze_table(daily, CASH).read(), "cash_transaction_id", "amount") == [(None, 100), ("M1", 7)]
     assert values(unparsable_table(daily, TRADES).read(), "file_row_number", "error_value") == [(5, "ten")]
 
 
 def test_silver_holds_the_latest_batch_and_the_quarantine_all_of_them(daily):
-    assert values(read_silver(daily, TRADES), "trade_id") == ["T6"]
-    assert values(read_silver(daily, CUSTOMERS), "risk_profile") == ["HIGH", "LOW"]
+    assert values(silver_table(daily, TRADES).read(), "trade_id") == ["T6"]
+    assert values(silver_table(daily, CUSTOMERS).read(), "risk_profile") == ["HIGH", "LOW"]
     assert values(rejected_table(daily, TRADES).read(), "trade_id", "rejection_reason") == [("T4", "INVALID_QUANTITY")]
 
 

@@ -17,7 +17,7 @@ from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, dimension_table, load_dimension
 from tallyhouse.warehouse.facts import FACT_CASH, FACT_TRADE, fact_table
 from tallyhouse.warehouse.replay import replay_dimension, replay_fact
-from tallyhouse.warehouse.silver import load_silver, read_silver, rejected_table, run_audited_transform
+from tallyhouse.warehouse.silver import load_silver, rejected_table, run_audited_transform, silver_table
 from tests.builders import history, record, values, write_data
 from tests.comparing import assert_same_rows, run_sql
 
@@ -34,13 +34,13 @@ def test_silver_survives_a_retry_an_empty_batch_and_a_failing_job(spark, warehou
 
     jobs = values(warehouse.log.read(), "start_time", "job_id", "job_status", "error_message")
     assert [job[2:] for job in jobs] == [("SUCCESS", None)] * 2 + [("FAILED", "ZeroDivisionError: division by zero")]
-    assert values(read_silver(warehouse, TRADES), "trade_id", "audit_job_id") == [("T1", jobs[0][1])]
+    assert values(silver_table(warehouse, TRADES).read(), "trade_id", "audit_job_id") == [("T1", jobs[0][1])]
     assert values(rejected_table(warehouse, TRADES).read(), "trade_id", "audit_job_id") == [("T2", jobs[0][1])]
 
 
 def test_a_batch_without_a_valid_row_empties_silver(spark, warehouse):
     load_silver(warehouse, TRADES, history(spark, TRADES, record(TRADES), record(TRADES, quantity=0, **NEXT_DAY)), Run())
-    assert read_silver(warehouse, TRADES).isEmpty()
+    assert silver_table(warehouse, TRADES).read().isEmpty()
 
 
 def test_each_audited_job_has_its_own_id_and_times(spark, awkward_dir):

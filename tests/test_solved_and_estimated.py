@@ -2,11 +2,11 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
-from tallyhouse.feeds import CUSTOMERS, FEEDS, PRICES, SECURITIES, TRADES
+from tallyhouse.feeds import CUSTOMERS, FEEDS, PRICES, SECURITIES
 from tallyhouse.plans.compliance.identity import customer_identity_clusters
 from tallyhouse.plans.inputs import AS_OF
 from tallyhouse.plans.markets.prices import bond_yield_to_maturity

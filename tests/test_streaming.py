@@ -23,7 +23,7 @@ from tallyhouse.streaming.loads import consume_changes, ingest_on_arrival
 from tallyhouse.streaming.pass_through import alert_table, match_deposits, watch_pass_through
 from tallyhouse.warehouse.bronze import bronze_table
 from tallyhouse.warehouse.core import Run
-from tallyhouse.warehouse.silver import read_silver, rejected_table
+from tallyhouse.warehouse.silver import rejected_table, silver_table
 from tests.builders import MORNING, history, land, record, values
 
 NEWER, OLDER = MORNING + timedelta(hours=1), MORNING - timedelta(hours=1)
@@ -67,10 +67,10 @@ def test_bronze_changes_reach_silver_exactly_once(warehouse, tmp_path, monkeypat
     land(landing, TRADES, "2.csv", date(2024, 3, 5), record(TRADES), record(TRADES, trade_id="T3"))
     catch_up()
     jobs = warehouse.log.read().count()
-    bronze_table(warehouse, TRADES).compact(Run().id)
+    bronze_table(warehouse, TRADES).compact(min_commits=1)
     catch_up()
 
-    assert values(read_silver(warehouse, TRADES), "trade_id") == ["T3"]
+    assert values(silver_table(warehouse, TRADES).read(), "trade_id") == ["T3"]
     assert values(rejected_table(warehouse, TRADES).read(), "trade_id") == ["T2"]
     assert warehouse.log.read().count() == jobs
 

@@ -57,7 +57,9 @@ def test_marks_outlive_an_empty_commit(table):
 def test_compaction_changes_neither_the_rows_nor_the_change_feed(table):
     table.append(rows(table, ("a", 1), ("b", 1)), "first")
     table.upsert(rows(table, ("a", 2)), "second")
-    table.compact("tidy")
+    table.compact(min_commits=3)
+    assert len(table.live_commits()) == 2
+    table.compact(min_commits=2)
     assert len(table.live_commits()) == 1
     table.upsert(rows(table, ("b", 3)), "third")
     assert values(table.read(), "id", "amount") == [("a", 2), ("b", 3)]
