@@ -13,8 +13,8 @@ NULL_TOKENS = ("", "NULL", "null")
 # The layouts that senders use: decimal literals, M/d/yyyy, M/d/yyyy H:mm and yyyy-MM-dd. They are checked
 # before casting because a cast also accepts exponents, padding and partial dates.
 NUMBER_LAYOUT = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
-DATE_LAYOUT = r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"
-TIMESTAMP_LAYOUT = DATE_LAYOUT + r" \d\d?:\d\d"
+DATE_LAYOUT = r"(?<month>\d\d?)/(?<day>\d\d?)/(?!0000)(?<year>\d{4})"
+TIME_LAYOUT = r" \d\d?:\d\d"
 ISO_DATE_LAYOUT = r"(?!0000)\d{4}-\d\d-\d\d"
 
 
@@ -30,8 +30,9 @@ def parse_field(text: ColumnOrName, sql_type: str, allow_iso: bool = False) -> C
         return text
     if sql_type.startswith("decimal"):
         return F.when(check_pattern(text, NUMBER_LAYOUT), text).try_cast(sql_type)
-    layout = TIMESTAMP_LAYOUT if sql_type == TIMESTAMP else DATE_LAYOUT
-    iso = F.when(check_pattern(text, layout), F.regexp_replace(text, rf"\A{DATE_LAYOUT}", "$3-$1-$2"))
+    time = TIME_LAYOUT if sql_type == TIMESTAMP else ""
+    # Text in any other layout matches the second alternative and becomes "--", which no cast accepts.
+    iso = F.regexp_replace(text, rf"(?s)\A(?:{DATE_LAYOUT}(?<time>{time})\z|.*)", "${year}-${month}-${day}${time}")
     if allow_iso:
-        iso = iso.when(check_pattern(text, ISO_DATE_LAYOUT), text)
+        iso = F.when(check_pattern(text, ISO_DATE_LAYOUT), text).otherwise(iso)
     return iso.try_cast(sql_type)

@@ -7,7 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bisect_root(function: Callable[[Column], Column], rising: Column, low: float, high: float, tolerance: float) -> Column:
+def bisect_root(
+    function: Callable[[Column], Column], rising: Column, low: float, high: float, tolerance: float
+) -> Column:
     """A point within `tolerance` of a root of `function`, which must change sign between the bounds.
 
     `rising` tells for each row whether the function goes from negative to positive. Every row takes the

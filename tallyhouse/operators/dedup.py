@@ -34,7 +34,11 @@ def top_per_key(
     most of the table sends only `limit` rows per input partition.
     """
     hashed, group = by_key(rows, keys)
-    return hashed.withColumn(rank, F.row_number().over(group.orderBy(*order))).where(f"{rank} <= {limit}").drop(KEY_HASH)
+    return (
+        hashed.withColumn(rank, F.row_number().over(group.orderBy(*order)))
+        .where(f"{rank} <= {limit}")
+        .drop(KEY_HASH)
+    )
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence[ColumnOrName]) -> DataFrame:

@@ -106,7 +106,9 @@ class OrderedGroups:
         local = checkpoint(_compose_steps(steps))
         slice_ends = self._crossing(local.where("_is_last").select(*self.keys, _SLICE, "_factor", "_term"))
         chained = slice_ends.withColumns({"_step": F.row_number().over(across), "_next": F.lead(_SLICE).over(across)})
-        handed_on = _compose_steps(chained).select(*self.keys, F.col("_next").alias(_SLICE), F.col("_term").alias("_start"))
+        handed_on = _compose_steps(chained).select(
+            *self.keys, F.col("_next").alias(_SLICE), F.col("_term").alias("_start")
+        )
         value = F.col("_term") + F.coalesce(F.col("_factor") * F.col("_start"), F.lit(0.0))
         solved = self._attach(local, handed_on).withColumn(name, value)
         return replace(self, sliced=solved.drop("_factor", "_term", "_step", "_is_last", "_start"))
@@ -162,7 +164,9 @@ def with_rank(rows: DataFrame, name: str, value: str, identity: Sequence[str]) -
     return ranked.rows.withColumn(name, -F.col("_first.negated_place")).drop("_descending", "_place", "_first")
 
 
-def order_statistics(rows: DataFrame, keys: Sequence[str], value: str, **places: Callable[[Column], Column]) -> DataFrame:
+def order_statistics(
+    rows: DataFrame, keys: Sequence[str], value: str, **places: Callable[[Column], Column]
+) -> DataFrame:
     """Exact percentiles: per group, the values at given places in ascending order. Nulls are skipped.
 
     Each keyword names a result column and maps the group's size to a place, counted from 1.

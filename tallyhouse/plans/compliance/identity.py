@@ -34,5 +34,10 @@ def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         history.select("customer_id")
         .distinct()
         .join(with_group_totals(members, ["cluster_id"], cluster_size=F.count("*")), "customer_id", "left")
-        .withColumns({"cluster_id": F.coalesce("cluster_id", "customer_id"), "cluster_size": F.coalesce("cluster_size", F.lit(1))})
+        .withColumns(
+            {
+                "cluster_id": F.coalesce("cluster_id", "customer_id"),
+                "cluster_size": F.coalesce("cluster_size", F.lit(1)),
+            }
+        )
     )

@@ -32,7 +32,9 @@ def trades_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
         DIM_CUSTOMER: {"customer_email": "email"},
         DIM_SECURITY: {"exchange_code": "exchange_code"},
     }
-    trades = valid(spark, data_dir, TRADES).select("trade_id", day_of("trade_date").alias("trade_day"), "account_id", "security_id")
+    trades = valid(spark, data_dir, TRADES).select(
+        "trade_id", day_of("trade_date").alias("trade_day"), "account_id", "security_id"
+    )
     for dimension, attributes in wanted.items():
         versions = replayed_versions(dimension, read_history(spark, data_dir, dimension.feed))
         trades = lookup_version(trades, versions, dimension.key, "trade_day", **attributes)
@@ -86,7 +88,11 @@ def round_trip_trades(spark: SparkSession, data_dir: str, within: timedelta = ti
             *holding,
             "trade_date",
             "quantity",
-            *named(buys=F.col("events"), bought_quantity=F.col("event_total").cast(TOTAL), last_buy_time=F.col("last_event_time")),
+            *named(
+                buys=F.col("events"),
+                bought_quantity=F.col("event_total").cast(TOTAL),
+                last_buy_time=F.col("last_event_time"),
+            ),
         )
     )
 
@@ -108,7 +114,11 @@ def split_deposit_alerts(
         "reference_number",
         *wallet,
         "transaction_date",
-        *named(deposits=F.col("events"), total_amount=F.col("event_total").cast(TOTAL), first_deposit_time=F.col("first_event_time")),
+        *named(
+            deposits=F.col("events"),
+            total_amount=F.col("event_total").cast(TOTAL),
+            first_deposit_time=F.col("first_event_time"),
+        ),
     )
 
 

@@ -29,7 +29,9 @@ _STATEMENT_COLUMNS = {
 
 def booked(cash: DataFrame) -> DataFrame:
     """The cash movements that went through and name both an account and a time."""
-    return cash.where((F.col("transaction_status") == "SUCCESS") & F.isnotnull("account_id") & F.isnotnull("transaction_date"))
+    return cash.where(
+        (F.col("transaction_status") == "SUCCESS") & F.isnotnull("account_id") & F.isnotnull("transaction_date")
+    )
 
 
 def _by_day() -> WindowSpec:
@@ -46,7 +48,11 @@ def running_cash_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     settlements = completed_trades(spark, data_dir).select(
         "account_id",
-        *named(currency=F.col("trade_currency"), ledger_date=F.col("settlement_date"), trade_flow=-by_side(net_trade_amount())),
+        *named(
+            currency=F.col("trade_currency"),
+            ledger_date=F.col("settlement_date"),
+            trade_flow=-by_side(net_trade_amount()),
+        ),
     )
     return (
         movements.unionByName(settlements, allowMissingColumns=True)
@@ -63,10 +69,16 @@ def monthly_account_statements(
     months = [date(as_of.year, month, 1) for month in range(1, as_of.month + 1)]
     booked_on, month, balance = F.col("ledger_date"), F.col("month_start"), F.col("balance")
     holds_until = F.coalesce(F.date_sub(F.lead("ledger_date").over(_by_day()), 1), F.last_day(F.lit(as_of)))
-    spanned = F.filter(date_array(months), lambda start: (booked_on <= F.last_day(start)) & (start <= F.col("holds_until")))
+    spanned = F.filter(
+        date_array(months), lambda start: (booked_on <= F.last_day(start)) & (start <= F.col("holds_until"))
+    )
     days_held = F.datediff(F.least("holds_until", F.last_day(month)), F.greatest(booked_on, month)) + 1
     in_month = booked_on >= month
-    cash_flow, trade_flow, closing = total("cash_flow", in_month), total("trade_flow", in_month), F.max_by(balance, booked_on)
+    cash_flow, trade_flow, closing = (
+        total("cash_flow", in_month),
+        total("trade_flow", in_month),
+        F.max_by(balance, booked_on),
+    )
     before_first_entry = F.when(F.min(booked_on) > month, F.lit(ZERO))
     statements = (
         running_cash_balance(spark, data_dir)
@@ -86,6 +98,8 @@ def monthly_account_statements(
         )
     )
     by_month = ["month_start"]
-    table = open_warehouse(spark, warehouse_dir).table("reports.statements", _STATEMENT_COLUMNS, key=by_month, partition_by=by_month)
+    table = open_warehouse(spark, warehouse_dir).table(
+        "reports.statements", _STATEMENT_COLUMNS, key=by_month, partition_by=by_month
+    )
     table.upsert(statements, Run().id)
     return table.read()

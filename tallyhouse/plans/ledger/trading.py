@@ -1,5 +1,7 @@
 """What trading amounts to: turnover in the base currency, the firm's revenue, and what must settle."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tallyhouse.functions.decimals import rounded_product, total
 from tallyhouse.operators.calendars import until_superseded
 from tallyhouse.operators.ordered import order_statistics, place_of
 from tallyhouse.operators.versions import lookup_version
-from tallyhouse.plans.inputs import completed_trades, valid
+from tallyhouse.plans.inputs import AS_OF, completed_trades, valid
 from tallyhouse.session import stage
 
 
@@ -26,7 +28,9 @@ def exchange_rates(prices: DataFrame) -> DataFrame:
 def base_currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sales per account and month, each converted at the latest rate on its trade day."""
     rates = stage(exchange_rates(valid(spark, data_dir, PRICES)))
-    trades = completed_trades(spark, data_dir).withColumns({"currency": F.col("trade_currency"), "day": day_of("trade_date")})
+    trades = completed_trades(spark, data_dir).withColumns(
+        {"currency": F.col("trade_currency"), "day": day_of("trade_date")}
+    )
     return (
         lookup_version(trades, rates, "currency", "day", rate="rate")
         .withColumn("base_amount", rounded_product("quantity", F.col("trade_price") * F.col("rate")))
@@ -44,7 +48,9 @@ def base_currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brokerage_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover and charges by currency, month and exchange, with subtotals. Currencies are never added up."""
-    sums = [total(name).alias(name) for name in ("gross_trade_amount", "brokerage_amount", "tax_amount", "exchange_fee")]
+    sums = [
+        total(name).alias(name) for name in ("gross_trade_amount", "brokerage_amount", "tax_amount", "exchange_fee")
+    ]
     levels = ["trade_currency", "month_start", "exchange_code"]
     per_security = (
         completed_trades(spark, data_dir)
@@ -54,7 +60,9 @@ def brokerage_revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     grain = F.when(F.isnull("month_start"), "CURRENCY").when(F.isnull("exchange_code"), "MONTH").otherwise("EXCHANGE")
     return (
-        per_security.join(valid(spark, data_dir, SECURITIES).select("security_id", "exchange_code"), "security_id", "left")
+        per_security.join(
+            valid(spark, data_dir, SECURITIES).select("security_id", "exchange_code"), "security_id", "left"
+        )
         .fillna({"exchange_code": UNKNOWN})
         .groupingSets([levels, levels[:2], levels[:1]], *levels)
         .agg(F.sum("trades").alias("trades"), *sums)
@@ -79,3 +87,22 @@ def settlement_obligations(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
+
+
+def unsettled_trade_aging(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Trades still pending after their settlement date, per account and currency, by how long overdue."""
+    overdue_days, value = F.datediff(F.lit(as_of), "settlement_date"), rounded_trade_value()
+    return (
+        valid(spark, data_dir, TRADES)
+        .where((F.col("trade_status") == "PENDING") & (overdue_days > 0))
+        .groupBy("account_id", "trade_currency")
+        .agg(
+            *named(
+                trades=F.count("*"),
+                oldest_settlement_date=F.min("settlement_date"),
+                up_to_7_days=total(value, overdue_days <= 7),
+                up_to_30_days=total(value, overdue_days.between(8, 30)),
+                over_30_days=total(value, overdue_days > 30),
+            )
+        )
+    )

@@ -116,7 +116,11 @@ def fact_trade_restatement(spark: SparkSession, data_dir: str, warehouse_dir: st
         .select(
             "trade_id",
             "load_date",
-            *(F.col(f"{side}.{name}").alias(f"{side}_{label}") for name, label in shown.items() for side in ("old", "new")),
+            *(
+                F.col(f"{side}.{name}").alias(f"{side}_{label}")
+                for name, label in shown.items()
+                for side in ("old", "new")
+            ),
         )
         .withColumn("net_difference", (F.col("new_net_amount") - F.col("old_net_amount")).cast(TOTAL))
     )

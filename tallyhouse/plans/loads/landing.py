@@ -1,5 +1,6 @@
 """From the landing area into bronze."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,16 +12,21 @@ from tallyhouse.functions.checks import check_required
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.functions.hashing import version_stamp
 from tallyhouse.operators import union_all
-from tallyhouse.operators.dedup import dedup_latest
-from tallyhouse.operators.merge import INSERT
 from tallyhouse.plans.inputs import open_warehouse
 from tallyhouse.session import scratch_folder, stage
 from tallyhouse.sources.archive import number_records, records_of, restore_landing_files
-from tallyhouse.sources.csv_files import parse_errors, parse_typed, read_landing_csv
+from tallyhouse.sources.csv_records import parse_errors
 from tallyhouse.sources.history import read_history, read_job_events, read_landing_records
-from tallyhouse.sources.landing import FILE_IDENTITY, delivered_files, feed_of_path, first_deliveries, list_landing_files, new_files
+from tallyhouse.sources.landing import (
+    FILE_IDENTITY,
+    delivered_files,
+    feed_of_path,
+    first_deliveries,
+    list_landing_files,
+    new_files,
+)
 from tallyhouse.warehouse.audit import NEVER_LOADED, fold_job_events, load_watermark
-from tallyhouse.warehouse.bronze import bronze_table, upsert_batches, with_lineage
+from tallyhouse.warehouse.bronze import bronze_table, load_files, seed_bronze
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.refresh import ingest
 
@@ -79,7 +85,7 @@ def bronze_load_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_load(spark, data_dir, PRICES)
 
 
-def loaded_files(spark: SparkSession, data_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> DataFrame:
+def loaded_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The base name of every file that a feed's history has rows from."""
     return union_all(
         read_history(spark, data_dir, feed).select(F.lit(feed.history).alias("feed"), "source_file_name")
@@ -160,7 +166,9 @@ def landing_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_parse_errors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine each record that cannot be typed, with its text and the offending field, for its sender."""
-    table = open_warehouse(spark, warehouse_dir).table("reports.parse_errors", _PARSE_ERROR_COLUMNS, partition_by=["feed"])
+    table = open_warehouse(spark, warehouse_dir).table(
+        "reports.parse_errors", _PARSE_ERROR_COLUMNS, partition_by=["feed"]
+    )
     records, record = read_landing_records(spark, data_dir), ["relative_path", "record_no"]
     numbers = number_records(records).select(*record, "file_row_number")
     table.replace(_failed_records(records).join(numbers, record), Run().id)
@@ -174,19 +182,17 @@ def bronze_upsert_delta(spark: SparkSession, data_dir: str, warehouse_dir: str |
     values of their timestamps. Rows without an id are left out, so a second application changes nothing.
     """
     warehouse, run = open_warehouse(spark, warehouse_dir), Run()
-    table, has_id = bronze_table(warehouse, TRADES), F.isnotnull(TRADES.key)
-    with warehouse.log.job(f"{TRADES.folder}/", f"bronze.{TRADES.name}", run.id) as job:
-        if not table.commits():
-            newest = dedup_latest(read_history(spark, data_dir, TRADES).where(has_id), [TRADES.key])
-            unknown = dict.fromkeys(("record_hash", "load_batch_id", "audit_job_id"), F.lit(None))
-            table.replace(newest.withColumns(unknown | {"change_type": F.lit(INSERT), "superseded": F.lit(False)}), Run().id)
-        landing_dir, last_day = restored_landing(records_of(read_landing_records(spark, data_dir), TRADES))
-        files = new_files(delivered_files(list_landing_files(spark, landing_dir)), loaded_files(spark, data_dir, (TRADES,)))
-        parsed = parse_typed(read_landing_csv(stage(files.select("source_file_name", "pieces")), TRADES), TRADES)
-        delta = stage(with_lineage(parsed, run, job.job_id).withColumn("load_date", F.lit(last_day)))
-        before = table.read(matching=delta.select(TRADES.key))
-        merged = upsert_batches(warehouse, TRADES, delta.where(has_id & F.isnull("error_field")), run, version_stamp())
-        job.count(delta.count(), merged["inserted"], merged["updated"])
-    old = before.select(TRADES.key, *named(old_trade_status=F.col("trade_status"), old_updated_at=F.col("updated_at")))
+    seed_bronze(warehouse, TRADES, read_history(spark, data_dir, TRADES), Run())
+    table = bronze_table(warehouse, TRADES)
+    old = table.read().select(
+        TRADES.key, *named(old_trade_status=F.col("trade_status"), old_updated_at=F.col("updated_at"))
+    )
+
+    landing_dir, last_day = restored_landing(records_of(read_landing_records(spark, data_dir), TRADES))
+    landed = delivered_files(list_landing_files(spark, landing_dir))
+    delta = new_files(landed, loaded_files(spark, data_dir, [TRADES])).withColumn("load_date", F.lit(last_day))
+    load_files(warehouse, TRADES, stage(delta), run, fingerprint=version_stamp(), require_id=True)
+
     shown = (TRADES.key, "change_type", "trade_status", "quantity", "trade_price", "updated_at", *LINEAGE)
-    return table.changes(run.id).select(*shown).join(old, TRADES.key, "left")
+    changes = table.changes(run.id).select(*shown)
+    return changes.join(old.join(changes, TRADES.key, "left_semi"), TRADES.key, "left")

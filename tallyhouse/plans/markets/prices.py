@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import PRICES, SECURITIES
@@ -42,6 +42,27 @@ def price_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_week
     return gaps.where(F.col("missing_weekdays") >= min_weekdays)
 
 
+def suspect_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF, factor: int = 3) -> DataFrame:
+    """Quotes that pass every quality rule and still distort valuations.
+
+    FUTURE_DATED lies after `as_of`, and so outranks the true latest price. SPIKE is more than `factor` times
+    above or below all its neighbours, of which the last quote has only the one before it.
+    """
+    history = Window.partitionBy("security_id").orderBy("price_date")
+    price, neighbours = F.col("adjusted_close_price"), ("previous_close", "next_close")
+    stands_out = (price > F.greatest(*neighbours) * factor) | (price * factor < F.least(*neighbours))
+    finding = F.when(F.col("price_date") > F.lit(as_of), "FUTURE_DATED").when(
+        F.isnotnull("previous_close") & stands_out, "SPIKE"
+    )
+    return (
+        valid(spark, data_dir, PRICES)
+        .select("price_id", "security_id", "price_date", price)
+        .withColumns({"previous_close": F.lag(price).over(history), "next_close": F.lead(price).over(history)})
+        .withColumn("finding", finding)
+        .where(F.isnotnull("finding"))
+    )
+
+
 def security_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open, high, low, close, volume and volume-weighted price of the firm's own executions per day."""
     execution = F.struct("trade_date", "trade_id", "trade_price")
@@ -77,7 +98,9 @@ def bond_yield_to_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     def excess_value(rate: Column) -> Column:
         decay = -F.log1p(rate)
         annuity = F.coalesce(F.try_divide(F.expm1(decay * payments), F.expm1(decay)), payments)
-        coupons = F.when(coupon_rate > 0, coupon_rate / 100.0 * annuity * F.exp(decay * (years - payments + 1))).otherwise(0.0)
+        coupons = F.when(
+            coupon_rate > 0, coupon_rate / 100.0 * annuity * F.exp(decay * (years - payments + 1))
+        ).otherwise(0.0)
         return face * (coupons + F.exp(decay * years)) - price
 
     solvable = (excess_value(F.lit(_LOWEST_YIELD)) >= 0) & (excess_value(F.lit(_HIGHEST_YIELD)) <= 0)

@@ -45,7 +45,9 @@ def price_return_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes_so_far = F.row_number().over(_history())
     return price_returns(valid(spark, data_dir, PRICES)).withColumns(
         {
-            "average_20": F.when(quotes_so_far >= _ROLLING_ROWS, F.avg(F.col("adjusted_close_price").cast("double")).over(recent)),
+            "average_20": F.when(
+                quotes_so_far >= _ROLLING_ROWS, F.avg(F.col("adjusted_close_price").cast("double")).over(recent)
+            ),
             "volatility_20": F.when(quotes_so_far > _ROLLING_ROWS, F.stddev_samp("price_return").over(recent)),
         }
     )
@@ -55,7 +57,9 @@ def security_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's deepest fall from an earlier peak, and when the price got back to that peak."""
     price, day = F.col("adjusted_close_price"), F.col("price_date")
     whole = _history().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    fall = F.struct(relative_change(price, "peak.adjusted_close_price").alias("change"), day.alias("trough_date"), "peak")
+    fall = F.struct(
+        relative_change(price, "peak.adjusted_close_price").alias("change"), day.alias("trough_date"), "peak"
+    )
     recovered = (day > F.col("worst.trough_date")) & (price >= F.col("worst.peak.adjusted_close_price"))
 
     def if_fallen(value: Column) -> Column:
@@ -80,7 +84,9 @@ def security_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def security_market_beta(spark: SparkSession, data_dir: str, min_observations: int = 20) -> DataFrame:
     """Regress each security's daily returns on the market's, which is the median of all that day."""
     returns = checkpoint(daily_returns(valid(spark, data_dir, PRICES)))
-    middles = order_statistics(returns, ["price_date"], "price_return", lower=place_of(1, 2), upper=lambda size: F.floor(size / 2) + 1)
+    middles = order_statistics(
+        returns, ["price_date"], "price_return", lower=place_of(1, 2), upper=lambda size: F.floor(size / 2) + 1
+    )
     market = middles.select("price_date", ((F.col("lower") + F.col("upper")) / 2).alias("market_return"))
     line = ("price_return", "market_return")
     own_varies, market_varies = (F.min(name) < F.max(name) for name in line)

@@ -29,7 +29,15 @@ _NOT_OPEN_SURPRISE = 6.9
 
 _HABITS = {"UNUSUAL_TYPE": "transaction_type", "UNUSUAL_CURRENCY": "currency", "UNUSUAL_TIME": "quarter_of_day"}
 _CELL = ["account_type", *_HABITS.values()]
-_SHOWN = ["reference_number", "cash_transaction_id", "account_id", "transaction_date", "transaction_type", "currency", "amount"]
+_SHOWN = [
+    "reference_number",
+    "cash_transaction_id",
+    "account_id",
+    "transaction_date",
+    "transaction_type",
+    "currency",
+    "amount",
+]
 
 
 def cash_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +66,9 @@ def score_cash(cash: DataFrame, accounts: DataFrame) -> DataFrame:
         )
     )
     size = F.col("size")
-    cells = movements.groupBy("account_id", *_CELL).agg(*named(n=F.count("*"), sum=F.sum(size), squares=F.sum(size * size)))
+    cells = movements.groupBy("account_id", *_CELL).agg(
+        *named(n=F.count("*"), sum=F.sum(size), squares=F.sum(size * size))
+    )
     peer_cells = cells.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in ("n", "sum", "squares")))
     habits = _margins(cells, "account_id", "own").join(_margins(peer_cells, "account_type", "peers"), _CELL)
 
@@ -96,10 +106,11 @@ def _margins(cells: DataFrame, owner: str, name: str) -> DataFrame:
     """Give each cell its owner's totals as struct `name`. An owner has few cells: types x currencies x 4."""
 
     def summed(moment: str, by: Sequence[str] = ()) -> Column:
-        return F.sum(moment).over(Window.partitionBy("_owner_hash", owner, *by))
+        return F.sum(moment).over(Window.partitionBy(owner, *by))
 
     alike = ("transaction_type", "currency")
-    totals = named(all=summed("n"), alike=summed("n", alike), sum=summed("sum", alike), squares=summed("squares", alike))
+    totals = named(
+        all=summed("n"), alike=summed("n", alike), sum=summed("sum", alike), squares=summed("squares", alike)
+    )
     totals += [summed("n", [habit]).alias(habit) for habit in _HABITS.values()]
-    together = cells.withColumn("_owner_hash", F.xxhash64(owner)).repartition("_owner_hash")
-    return together.select(*dict.fromkeys([owner, *_CELL]), F.struct(*totals).alias(name))
+    return cells.repartition(owner).select(*dict.fromkeys([owner, *_CELL]), F.struct(*totals).alias(name))

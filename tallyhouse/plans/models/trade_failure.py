@@ -61,7 +61,9 @@ def trade_failure_model(
             ),
         )
     )
-    examples = trades.where(F.col("is_past") & F.isnotnull("failed")).withColumn("label", F.col("failed").cast("double"))
+    examples = trades.where(F.col("is_past") & F.isnotnull("failed")).withColumn(
+        "label", F.col("failed").cast("double")
+    )
     later = trades.where(~F.col("is_past"))
     if examples.isEmpty():
         return later.select("trade_id", "failed", F.lit(0.5).alias("failure_probability"))

@@ -56,7 +56,9 @@ def job_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per job name and week: outcomes, rows handled, and exact percentiles of the run time."""
     keys = ["job_name", "week_start"]
     elapsed = epoch_micros("end_time") - epoch_micros("start_time")
-    folded = fold_job_events(read_job_events(spark, data_dir), ["job_name", "job_status", "rows_processed", "rows_failed"])
+    folded = fold_job_events(
+        read_job_events(spark, data_dir), ["job_name", "job_status", "rows_processed", "rows_failed"]
+    )
     jobs = checkpoint(
         folded.withColumns(
             {

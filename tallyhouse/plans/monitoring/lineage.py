@@ -111,12 +111,18 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def counts(fact: Fact) -> DataFrame:
         history = read_history(spark, data_dir, fact.feed)
-        cleansed = cleanse_daily(history, fact).groupBy("load_date").agg(*named(kept=F.count("*"), rejected=F.count_if(~is_valid())))
+        cleansed = (
+            cleanse_daily(history, fact)
+            .groupBy("load_date")
+            .agg(*named(kept=F.count("*"), rejected=F.count_if(~is_valid())))
+        )
         offered = replayed_arrivals(fact, history).groupBy("load_date").agg(
             *named(inserted=F.count_if("is_new"), already_stored=F.count_if(~F.col("is_new")))
         )
         days = _received_per_day(history).join(cleansed, "load_date", "left").join(offered, "load_date", "left")
-        return days.fillna(0).withColumns({"feed": F.lit(fact.feed.history), "duplicates": F.col("received") - F.col("kept")})
+        return days.fillna(0).withColumns(
+            {"feed": F.lit(fact.feed.history), "duplicates": F.col("received") - F.col("kept")}
+        )
 
     return require_balanced(union_all(counts(fact) for fact in FACTS)).select(
         "feed",
@@ -141,7 +147,9 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days after their business date trades, cash movements and prices first arrive."""
     deliveries = union_all(
         read_history(spark, data_dir, feed).select(
-            *named(feed=F.lit(feed.history), id=F.col(feed.key), lag_days=F.datediff("load_date", day_of(business_date))),
+            *named(
+                feed=F.lit(feed.history), id=F.col(feed.key), lag_days=F.datediff("load_date", day_of(business_date))
+            ),
             "load_timestamp",
             *LINEAGE,
         )
@@ -150,7 +158,9 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     first = first_per_key(deliveries.where(F.isnotnull("id")), ["id", "feed"], ["load_timestamp", *LINEAGE])
     lags = first.where(F.isnotnull("lag_days")).groupBy("feed", "lag_days").agg(F.count("*").alias("records"))
     of_feed = Window.partitionBy("feed")
-    return lags.withColumn("cumulative_share", F.sum("records").over(of_feed.orderBy("lag_days")) / F.sum("records").over(of_feed))
+    return lags.withColumn(
+        "cumulative_share", F.sum("records").over(of_feed.orderBy("lag_days")) / F.sum("records").over(of_feed)
+    )
 
 
 def account_table_changes(spark: SparkSession, data_dir: str, since: date = date(2024, 4, 1)) -> DataFrame:
@@ -199,7 +209,11 @@ def dimension_attribute_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         current = replayed_versions(dimension, read_history(spark, data_dir, dimension.feed)).where("is_current")
         latest = valid(spark, data_dir, dimension.feed).withColumns(fill_defaults(dimension.defaults))
         pairs = (
-            F.struct(*named(attribute=F.lit(name), stored_value=F.col(f"stored.{name}"), latest_value=F.col(f"latest.{name}")))
+            F.struct(
+                *named(
+                    attribute=F.lit(name), stored_value=F.col(f"stored.{name}"), latest_value=F.col(f"latest.{name}")
+                )
+            )
             for name in _WATCHED_ATTRIBUTES[dimension]
         )
         return current.alias("stored").join(latest.alias("latest"), dimension.key).select(

@@ -66,7 +66,9 @@ def duplicate_key_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     def contenders(feed: Feed) -> DataFrame:
         newest = cleanse_each(dedup_latest(read_history(spark, data_dir, feed), [feed.key]), feed)
         record = F.array(*(part.cast("string") for part in CLEANSERS[feed].record_key()))
-        return newest.select(*named(feed=F.lit(feed.history), record=record, id=F.col(feed.key)), "dq_status", "updated_at", *LINEAGE)
+        return newest.select(
+            *named(feed=F.lit(feed.history), record=record, id=F.col(feed.key)), "dq_status", "updated_at", *LINEAGE
+        )
 
     rows = checkpoint(union_all(contenders(feed) for feed in FEEDS if CLEANSERS[feed].same_record))
     version = F.struct("updated_at", *LINEAGE, "id", "dq_status")
@@ -92,7 +94,9 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def uses(feed: Feed) -> DataFrame:
         links = (
-            F.struct(*named(relation=F.lit(f"{feed.history}.{master.key}"), master=F.lit(master.name), id=F.col(master.key)))
+            F.struct(
+                *named(relation=F.lit(f"{feed.history}.{master.key}"), master=F.lit(master.name), id=F.col(master.key))
+            )
             for master in _MASTERS_OF[feed]
         )
         return valid(spark, data_dir, feed).select(F.inline(F.array(*links)))

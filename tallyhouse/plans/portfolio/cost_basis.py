@@ -31,7 +31,9 @@ def fifo_realized_gains(spark: SparkSession, data_dir: str) -> DataFrame:
     begins overlaps the other side's trade that is open there, so each lot is found once and without a join.
     """
     sides = OrderedGroups.of(_ordered_trades(spark, data_dir), [*_HOLDING, "trade_type"], _IN_TIME)
-    laid_out = sides.with_running(end=Running(F.sum, "quantity")).rows.withColumn("start", F.col("end") - F.col("quantity"))
+    laid_out = sides.with_running(end=Running(F.sum, "quantity")).rows.withColumn(
+        "start", F.col("end") - F.col("quantity")
+    )
     trade = F.struct("end", "trade_id", "trade_price", day_of("trade_date").alias("day"))
     walked = OrderedGroups.of(laid_out, _HOLDING, ["start", "trade_type"]).with_running(
         buy=Running(F.max, F.when(is_buy(), trade)), sell=Running(F.max, F.when(is_sell(), trade))
@@ -73,4 +75,6 @@ def moving_average_cost(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     average = F.when(held > 0, F.col("average_cost"))
-    return costed.rows.select("trade_id", *_HOLDING, "held_quantity", "oversold_quantity", average.alias("average_cost"))
+    return costed.rows.select(
+        "trade_id", *_HOLDING, "held_quantity", "oversold_quantity", average.alias("average_cost")
+    )

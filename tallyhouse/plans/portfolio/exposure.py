@@ -47,7 +47,11 @@ def customer_holdings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    customers = valid(spark, data_dir, CUSTOMERS).where(F.isnotnull("customer_id")).select("customer_id", "risk_profile")
+    customers = (
+        valid(spark, data_dir, CUSTOMERS)
+        .where(F.isnotnull("customer_id"))
+        .select("customer_id", "risk_profile")
+    )
     summary = customers.join(account_counts, "customer_id", "left").join(holdings, "customer_id", "left")
     return summary.withColumns(fill_defaults({name: 0 for name in summary.columns if name not in customers.columns}))
 
@@ -138,13 +142,21 @@ def top_security_holders(spark: SparkSession, data_dir: str, holders: int = 10)
     return (
         top_per_key(held, ["security_id"], [F.desc("net_quantity"), "customer_id"], holders, "holder_rank")
         .join(totals, "security_id")
-        .select("security_id", "holder_rank", "customer_id", "net_quantity", (F.col("net_quantity") / F.col("held_by_all")).alias("share"))
+        .select(
+            "security_id",
+            "holder_rank",
+            "customer_id",
+            "net_quantity",
+            (F.col("net_quantity") / F.col("held_by_all")).alias("share"),
+        )
     )
 
 
 def bond_maturity_ladder(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Per account, currency and year: the bond principal that matures and the coupons it pays a year."""
-    bonds = valid(spark, data_dir, SECURITIES).where((F.col("security_type") == "BOND") & (F.col("maturity_date") > F.lit(as_of)))
+    bonds = valid(spark, data_dir, SECURITIES).where(
+        (F.col("security_type") == "BOND") & (F.col("maturity_date") > F.lit(as_of))
+    )
     coupon = F.col("face_value") * F.col("coupon_rate") * F.lit(Decimal("0.01"))
     return (
         _net_holdings(spark, data_dir)

@@ -98,14 +98,18 @@ def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_O
             trades=F.sum("trades"),
             closing_value=F.round(F.sum("worth"), 4),
             todays_flow=F.coalesce(F.sum(F.when(~is_past, F.col("flow"))), F.lit(ZERO)),
-            flows=F.sort_array(F.collect_list(F.when(is_past, F.struct("age", F.col("flow").cast("double").alias("flow"))))),
+            flows=F.sort_array(
+                F.collect_list(F.when(is_past, F.struct("age", F.col("flow").cast("double").alias("flow"))))
+            ),
         )
     )
     # Netted as decimals, so that flows which cancel out leave exactly 0.
     final_flow = F.col("closing_value").cast("decimal(37,10)") + F.col("todays_flow").cast("decimal(37,10)")
 
     def future_value(rate: Column) -> Column:
-        return F.aggregate("flows", F.col("final_flow"), lambda value, each: value + each["flow"] * F.pow(1 + rate, each["age"]))
+        return F.aggregate(
+            "flows", F.col("final_flow"), lambda value, each: value + each["flow"] * F.pow(1 + rate, each["age"])
+        )
 
     at_low, at_high = (F.signum(future_value(F.lit(rate))) for rate in (-_DAILY_RATE_LIMIT, _DAILY_RATE_LIMIT))
     rate = bisect_root(future_value, F.col("rising"), -_DAILY_RATE_LIMIT, _DAILY_RATE_LIMIT, tolerance=1e-11)

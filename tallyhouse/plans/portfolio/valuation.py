@@ -16,6 +16,7 @@ from tallyhouse.operators.calendars import on_each_day, totals_through, until_su
 from tallyhouse.operators.groups import totals_for_join
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
+from tallyhouse.plans.loads.gold import fact_portfolio_position
 from tallyhouse.sources.history import read_history
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.cleansing import valid_rows
@@ -36,6 +37,32 @@ def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return value_portfolios(valid(spark, data_dir, TRADES), valid(spark, data_dir, PRICES))
 
 
+def snapshot_valuation_gap(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """The accounts whose value in the position snapshot is not what the latest trades and prices give.
+
+    The snapshot misses amendments, pools unlinked trades (shown under a null account), and leaves a holding
+    unpriced if the last price batch lacks its security or that security has a newer version.
+    """
+    snapshot = fact_portfolio_position(spark, data_dir, warehouse_dir, as_of).where(
+        F.col("position_date") == F.lit(as_of)
+    )
+    stored = snapshot.select("account_id", *named(stored=F.col("market_value"), unpriced=F.isnull("base_currency")))
+    latest = positions(spark, data_dir).select("account_id", F.col("market_value").alias("latest"))
+    return (
+        stored.unionByName(latest, allowMissingColumns=True)
+        .groupBy("account_id")
+        .agg(
+            *named(
+                unpriced_positions=F.count_if("unpriced"), snapshot_value=total("stored"), latest_value=total("latest")
+            )
+        )
+        .withColumn("gap", F.col("latest_value") - F.col("snapshot_value"))
+        .where(F.col("gap") != 0)
+    )
+
+
 def valuation_snapshot_table(warehouse: Warehouse) -> Table:
     measures = ("net_quantity", "market_price", "market_value", "portfolio_weight_pct")
     columns = {**_DATED_HOLDING, "run_no": "int"} | {name: POSITION_MEASURES[name] for name in measures}
@@ -79,17 +106,35 @@ def _quotes_on(prices: DataFrame, days: Sequence[date], name: str) -> DataFrame:
 
 
 def month_end_position_backfill(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, days: Sequence[date] = tuple(month_ends(AS_OF))
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    days: Sequence[date] = tuple(month_ends(AS_OF)),
 ) -> DataFrame:
     """Rebuild the positions of past `days`, each at the latest prices up to it. Other stored days stay."""
-    columns = {**_DATED_HOLDING, "net_quantity": TOTAL, "price_date": "date", "market_price": PRICE, "market_value": TOTAL}
+    columns = {
+        **_DATED_HOLDING,
+        "net_quantity": TOTAL,
+        "price_date": "date",
+        "market_price": PRICE,
+        "market_value": TOTAL,
+    }
     by_day = ["position_date"]
-    table = open_warehouse(spark, warehouse_dir).table("reports.month_end_positions", columns, key=by_day, partition_by=by_day)
+    table = open_warehouse(spark, warehouse_dir).table(
+        "reports.month_end_positions", columns, key=by_day, partition_by=by_day
+    )
     trades, prices = valid(spark, data_dir, TRADES), valid(spark, data_dir, PRICES)
-    holdings = totals_through(trades, _HOLDING, day_of("trade_date"), days, "position_date", net_quantity=signed_quantity())
+    holdings = totals_through(
+        trades, _HOLDING, day_of("trade_date"), days, "position_date", net_quantity=signed_quantity()
+    )
     value = rounded_product("net_quantity", "unit_value")
-    valued = holdings.join(_quotes_on(prices, days, "position_date"), ["security_id", "position_date"], "left").withColumns(
-        {"market_price": F.coalesce("adjusted_close_price", F.lit(ZERO)), "market_value": F.coalesce(value, F.lit(ZERO))}
+    valued = holdings.join(
+        _quotes_on(prices, days, "position_date"), ["security_id", "position_date"], "left"
+    ).withColumns(
+        {
+            "market_price": F.coalesce("adjusted_close_price", F.lit(ZERO)),
+            "market_value": F.coalesce(value, F.lit(ZERO)),
+        }
     )
     table.upsert(valued, Run().id)
     return table.read()
@@ -103,7 +148,9 @@ def _holding_spells(trades: DataFrame, days: Sequence[date]) -> DataFrame:
         trades.groupBy(*_HOLDING, F.greatest(weekdays_before, F.lit(0)).alias("first"))
         .agg(F.sum(signed_quantity()).alias("change"))
         .where(F.col("first") < len(days))
-        .withColumns({"held": F.sum("change").over(in_order), "last": F.lead("first", default=len(days)).over(in_order) - 1})
+        .withColumns(
+            {"held": F.sum("change").over(in_order), "last": F.lead("first", default=len(days)).over(in_order) - 1}
+        )
     )
 
 
@@ -119,12 +166,16 @@ def daily_account_value(
     days = weekdays(first_day, as_of)
     # A security has a value on every day from its first on, so counting back from the end finds any day's.
     newest_first = F.sort_array(F.collect_list(F.struct("day", "unit_value")), asc=False)["unit_value"]
-    series = totals_for_join(_quotes_on(valid(spark, data_dir, PRICES), days, "day"), ["security_id"], values=newest_first)
+    series = totals_for_join(
+        _quotes_on(valid(spark, data_dir, PRICES), days, "day"), ["security_id"], values=newest_first
+    )
     first, last, is_open = F.col("first"), F.col("last"), F.col("held") != 0
     return (
         _holding_spells(valid(spark, data_dir, TRADES), days)
         .join(series, "security_id", "left")
-        .select("account_id", "held", first, last, F.slice("values", len(days) - last, last - first + 1).alias("values"))
+        .select(
+            "account_id", "held", first, last, F.slice("values", len(days) - last, last - first + 1).alias("values")
+        )
         .hint("rebalance", "account_id")
         .sortWithinPartitions(F.xxhash64("account_id"))
         .withColumn("place", F.explode(F.sequence(first, last)))

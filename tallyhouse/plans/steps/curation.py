@@ -90,7 +90,11 @@ def _quarantine(warehouse: Warehouse, feed: Feed) -> DataFrame:
 
 def latest_trade_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the silver table holds after all load days: the last day's valid trades, with their hash."""
-    return silver_table(_cleansed_daily(spark, data_dir, TRADES), TRADES).read().select(TRADES.key, "load_date", "record_hash")
+    return (
+        silver_table(_cleansed_daily(spark, data_dir, TRADES), TRADES)
+        .read()
+        .select(TRADES.key, "load_date", "record_hash")
+    )
 
 
 def customer_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,14 +108,18 @@ def strict_price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         "CLOSE_OUTSIDE_RANGE": F.col("close_price").between(F.col("low_price"), F.col("high_price"))
     }
     warehouse, history = open_warehouse(spark, None), read_history(spark, data_dir, PRICES)
-    run_audited_transform(warehouse, PRICES, history, lambda rows: classify_quality(cleanse(rows, PRICES, DAILY), rules), Run())
+    run_audited_transform(
+        warehouse, PRICES, history, lambda rows: classify_quality(cleanse(rows, PRICES, DAILY), rules), Run()
+    )
     return _quarantine(warehouse, PRICES)
 
 
 def streamed_account_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid accounts that silver hands on to gold when it consumes the changes as a stream."""
     history = read_history(spark, data_dir, ACCOUNTS)
-    warehouse = replay_rows(history, "load_timestamp", lambda target, changes: consume_changes(target, ACCOUNTS, changes))
+    warehouse = replay_rows(
+        history, "load_timestamp", lambda target, changes: consume_changes(target, ACCOUNTS, changes)
+    )
     return silver_table(warehouse, ACCOUNTS).changes().select(ACCOUNTS.key, "load_date", "account_status")
 
 
@@ -119,7 +127,8 @@ def security_master_changes(spark: SparkSession, data_dir: str, since: date = da
     """The securities that are new since a date, or whose name, ISIN or exchange has changed as delivered."""
     history = read_history(spark, data_dir, SECURITIES).where(F.isnotnull(SECURITIES.key))
     before, after = (
-        dedup_latest(rows, [SECURITIES.key]) for rows in (history.where(F.col("load_timestamp") < timestamp(since)), history)
+        dedup_latest(rows, [SECURITIES.key])
+        for rows in (history.where(F.col("load_timestamp") < timestamp(since)), history)
     )
     changes = table_changes(before, after, SECURITIES.key, ["security_name", "isin_code", "exchange_code"])
     return changes.select(SECURITIES.key, "change_type", F.array_join("changed_fields", ",").alias("changed_fields"))

@@ -10,7 +10,8 @@ from tallyhouse.operators.merge import merge_upsert
 from tallyhouse.plans.inputs import open_warehouse
 from tallyhouse.plans.loads.landing import loaded_files, restored_landing
 from tallyhouse.sources.archive import number_records, records_of
-from tallyhouse.sources.csv_files import parse_typed, read_landing_csv, split_fields
+from tallyhouse.sources.csv_files import read_landing_csv
+from tallyhouse.sources.csv_records import parse_typed, split_fields
 from tallyhouse.sources.history import read_history, read_job_events, read_landing_records
 from tallyhouse.sources.landing import delivered_files, list_landing_files, new_files
 from tallyhouse.sources.tables import empty_frame

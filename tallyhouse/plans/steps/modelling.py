@@ -30,7 +30,9 @@ def _account_outcomes(spark: SparkSession, data_dir: str, since: date, outcome:
     history, earlier = read_history(spark, data_dir, ACCOUNTS), F.col("load_timestamp") < timestamp(since)
     current = replayed_versions(DIM_ACCOUNT, history.where(earlier)).where("is_current")
     outcomes = version_outcomes(DIM_ACCOUNT, current, valid_batches(history.where(~earlier), DIM_ACCOUNT))
-    return outcomes.where(F.col("outcome") == outcome).select("account_id", "effective_start_date", "effective_end_date")
+    return outcomes.where(F.col("outcome") == outcome).select(
+        "account_id", "effective_start_date", "effective_end_date"
+    )
 
 
 def ended_account_versions(spark: SparkSession, data_dir: str, since: date = _QUARTER_START) -> DataFrame:
@@ -78,7 +80,9 @@ def cash_owner_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load day's valid trades, and whether the insert-only fact takes them."""
-    return replayed_arrivals(FACT_TRADE, read_history(spark, data_dir, TRADES)).select("trade_id", "load_date", "is_new")
+    return replayed_arrivals(FACT_TRADE, read_history(spark, data_dir, TRADES)).select(
+        "trade_id", "load_date", "is_new"
+    )
 
 
 def holdings_new_on_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

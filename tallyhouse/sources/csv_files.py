@@ -1,25 +1,17 @@
-"""Reading a feed's CSV files, numbering their records and typing their fields.
+"""Reading a feed's CSV files as numbered records.
 
-Fields bind by position; missing ones are null and extra ones ignored. A field in double quotes may hold
-commas, line breaks and doubled quotes. White space outside quotes is dropped. Blank lines are ignored, the
-first record is the header, and the others are numbered from 1 in `file_row_number`.
+Blank lines are ignored, the first record is the header, and the others are numbered from 1.
 """
 
-from collections.abc import Iterable
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS, Feed, ddl
-from tallyhouse.functions import any_of, built_once, named
-from tallyhouse.functions.hashing import delivery_hash
-from tallyhouse.functions.parsing import field_text, parse_field
+from tallyhouse.feeds import Feed
+from tallyhouse.functions import named
 from tallyhouse.operators import union_all
+from tallyhouse.sources.csv_records import CSV_OPTIONS, split_fields, text_schema
 from tallyhouse.sources.files import literal_path
 
-CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
-
 # The largest file that one task reads whole.
 WHOLE_FILE_BYTES = 128 * 1024 * 1024
 
@@ -28,10 +20,6 @@ _QUOTED = r'\s*+"(?:[^"]++|"")*+'
 _LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!\s*+"))[^,]*+,)*+{_QUOTED}\z'
 
 
-def _text_schema(names: Iterable[str]) -> str:
-    return ddl(dict.fromkeys(names, "string"))
-
-
 def read_landing_csv(files: DataFrame, feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """The records of `files` as untyped fields, with `file_row_number` and their file's own columns.
 
@@ -48,7 +36,9 @@ def read_landing_csv(files: DataFrame, feed: Feed, whole_file_bytes: int = WHOLE
     place = named(uri=F.col("_metadata.file_path"), _position=F.monotonically_increasing_id())
 
     small_paths = [literal_path(path) for path, large in paths if not large]
-    reader = spark.read.schema(_text_schema(feed.fields)).options(**CSV_OPTIONS, header=True, multiLine=True, lineSep="\n")
+    reader = spark.read.schema(text_schema(feed.fields)).options(
+        **CSV_OPTIONS, header=True, multiLine=True, lineSep="\n"
+    )
     small = reader.csv(small_paths).select("*", *place).join(owners, "uri")
     in_file = Window.partitionBy(*file_columns).orderBy("_position")
     parts = [small.withColumn("file_row_number", F.row_number().over(in_file).cast("bigint"))]
@@ -118,76 +108,3 @@ def _chain_quote_states(spans: DataFrame, order: WindowSpec) -> DataFrame:
             "_open_if_open": F.coalesce(forced, F.lit(True)) != flipped,
         }
     )
-
-
-def split_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """Add the feed's fields, still untyped, from each row's `record_text`."""
-    return _split(records, feed.fields)
-
-
-def _split(records: DataFrame, names: Iterable[str]) -> DataFrame:
-    fields = F.from_csv("record_text", _text_schema(names), CSV_OPTIONS)
-    # Behind a generator the record is split once; a projection would be copied into every later filter.
-    return records.select("*", F.inline(F.array(fields)))
-
-
-def _strict_fields(feed: Feed) -> dict[str, str]:
-    """The fields that fail their record when they cannot be parsed."""
-    return {name: kind for name, kind in feed.fields.items() if kind != "string" and name not in feed.lenient}
-
-
-@built_once
-def _parsing_steps(feed: Feed) -> tuple[dict[str, Column], ...]:
-    texts = {name: F.col(f"_{name}_text") for name in _strict_fields(feed)}
-    is_bad = {name: F.isnull(name) & F.isnotnull(text) for name, text in texts.items()}
-    return (
-        {name: field_text(name) for name in feed.fields},
-        {name: parse_field(name, kind, name in feed.iso_dates) for name, kind in feed.fields.items()}
-        | {f"_{name}_text": F.col(name) for name in texts}
-        | {"record_hash": delivery_hash(feed.key)},
-        {
-            "error_field": F.coalesce(*(F.when(bad, name) for name, bad in is_bad.items())),
-            "error_value": F.coalesce(*(F.when(bad, texts[name]) for name, bad in is_bad.items())),
-            "bad_fields": sum(bad.cast("int") for bad in is_bad.values()),
-        },
-    )
-
-
-def parse_typed(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Type the feed's fields, and add `record_hash` and what is wrong with the record.
-
-    `error_field` names the leftmost field whose text does not fit its type and `error_value` is that text;
-    both are null for a good record. `bad_fields` counts such fields.
-    """
-    parsed = reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(feed), raw)
-    return parsed.drop(*(f"_{name}_text" for name in _strict_fields(feed)))
-
-
-def parse_errors(records: DataFrame) -> DataFrame:
-    """The failing ones among records of any `feed`, with the error columns that `parse_typed` would add.
-
-    Fields are checked as rows, so one pass with one expression per type serves all six feeds, and only the
-    bad fields reach a shuffle.
-    """
-    width = max(len(feed.fields) for feed in FEEDS)
-    cells = [f"_field_{place}" for place in range(width)]
-    layouts = sorted({(kind, name in feed.iso_dates) for feed in FEEDS for name, kind in _strict_fields(feed).items()})
-
-    def checks(feed: Feed) -> Column:
-        fields = (
-            f"struct({place} as _place, '{name}' as _name, {layouts.index((kind, name in feed.iso_dates))} as _layout)"
-            for place, (name, kind) in enumerate(feed.fields.items())
-            if name in _strict_fields(feed)
-        )
-        return F.when(F.col("feed") == feed.history, F.array(*map(F.expr, fields)))
-
-    is_bad = any_of((F.col("_layout") == number) & F.isnull(parse_field("_text", *layout)) for number, layout in enumerate(layouts))
-    leftmost = F.min(F.struct("_place", "_name", "_text"))
-    return (
-        _split(records, cells)
-        .select("*", F.inline(F.coalesce(*map(checks, FEEDS))))
-        .withColumn("_text", F.elt(F.col("_place") + 1, *cells))
-        .where(F.isnotnull(field_text("_text")) & is_bad)
-        .groupBy(*records.columns)
-        .agg(*named(error_field=leftmost["_name"], error_value=leftmost["_text"], bad_fields=F.count("*").cast("int")))
-    )

@@ -10,7 +10,11 @@ from tallyhouse.warehouse.core import Run, Warehouse
 
 
 def for_each_run(
-    stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, Run], object], keep_compact: Sequence[Table] = ()
+    stream: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    handle: Callable[[DataFrame, Run], object],
+    keep_compact: Sequence[Table] = (),
 ) -> DataStreamWriter:
     """Hand every micro-batch to `handle` as a run, keeping the progress under `name`.
 

@@ -36,7 +36,9 @@ HOURLY_VOLUME = RevisableTotals(
 
 def _keep_upserted(aggregate: DataFrame, warehouse: Warehouse, name: str, table: Table) -> DataStreamWriter:
     """Store the groups of a streaming aggregate that each micro-batch touches."""
-    return for_each_run(aggregate, warehouse, name, lambda rows, run: table.upsert(rows, run.id), [table]).outputMode("update")
+    return for_each_run(
+        aggregate, warehouse, name, lambda rows, run: table.upsert(rows, run.id), [table]
+    ).outputMode("update")
 
 
 def latest_price_table(warehouse: Warehouse) -> Table:
@@ -48,7 +50,9 @@ def track_latest_prices(warehouse: Warehouse, prices: DataFrame) -> DataStreamWr
     """Keep each security's latest good quote. Rows are judged alone, so a bad correction hides nothing."""
     quote = F.struct("price_date", "updated_at", *LINEAGE, "price_id", *QUOTE)
     latest = cleanse_each(prices, PRICES).where(is_valid()).groupBy("security_id").agg(F.max(quote).alias("quote"))
-    return _keep_upserted(latest.select("security_id", "quote.*"), warehouse, "latest_prices", latest_price_table(warehouse))
+    return _keep_upserted(
+        latest.select("security_id", "quote.*"), warehouse, "latest_prices", latest_price_table(warehouse)
+    )
 
 
 def track_positions(warehouse: Warehouse, trades: DataFrame) -> DataStreamWriter:
@@ -60,7 +64,13 @@ def track_positions(warehouse: Warehouse, trades: DataFrame) -> DataStreamWriter
     records = cleanse_each(trades, TRADES).withColumns(
         {"trade_key": trade_key} | {name: F.when(is_valid(), value) for name, value in measures.items()}
     )
-    return for_each_run(POSITIONS.narrow(records), warehouse, POSITIONS.name, partial(POSITIONS.apply, warehouse), POSITIONS.tables(warehouse))
+    return for_each_run(
+        POSITIONS.narrow(records),
+        warehouse,
+        POSITIONS.name,
+        partial(POSITIONS.apply, warehouse),
+        POSITIONS.tables(warehouse),
+    )
 
 
 def running_positions(warehouse: Warehouse) -> DataFrame:
@@ -73,7 +83,9 @@ def late_trade_table(warehouse: Warehouse) -> Table:
     return warehouse.table("live.late_trades", {**TRADES.fields, **LINEAGE, "load_timestamp": TIMESTAMP})
 
 
-def track_hourly_volume(warehouse: Warehouse, trades: DataFrame, lateness: timedelta = timedelta(weeks=1)) -> DataStreamWriter:
+def track_hourly_volume(
+    warehouse: Warehouse, trades: DataFrame, lateness: timedelta = timedelta(weeks=1)
+) -> DataStreamWriter:
     """Keep trades and quantities per security and clock hour, counting each trade once per window.
 
     A row loaded more than `lateness` after its trade is set aside. That is judged by the row's own load time
@@ -85,12 +97,21 @@ def track_hourly_volume(warehouse: Warehouse, trades: DataFrame, lateness: timed
     def handle(rows: DataFrame, run: Run) -> None:
         late_trade_table(warehouse).append(rows.where(~on_time), run.id)
         if first_day := rows.where(on_time).agg(F.min(day_of("trade_date"))).first()[0]:
-            HOURLY_VOLUME.apply(warehouse, rows.where(on_time), run, revisable=F.col("window_start") >= timestamp(first_day))
+            HOURLY_VOLUME.apply(
+                warehouse, rows.where(on_time), run, revisable=F.col("window_start") >= timestamp(first_day)
+            )
 
     records = cleanse_each(trades, TRADES).where(is_valid() & F.isnotnull("trade_id")).withColumns(
-        {"window_start": hour_start("trade_date"), "trades": F.lit(1), "bought_quantity": terms["bought"], "sold_quantity": terms["sold"]}
+        {
+            "window_start": hour_start("trade_date"),
+            "trades": F.lit(1),
+            "bought_quantity": terms["bought"],
+            "sold_quantity": terms["sold"],
+        }
+    )
+    return for_each_run(
+        records, warehouse, HOURLY_VOLUME.name, handle, [late_trade_table(warehouse), *HOURLY_VOLUME.tables(warehouse)]
     )
-    return for_each_run(records, warehouse, HOURLY_VOLUME.name, handle, [late_trade_table(warehouse), *HOURLY_VOLUME.tables(warehouse)])
 
 
 def job_timing_table(warehouse: Warehouse) -> Table:
@@ -117,4 +138,8 @@ def overdue_jobs(warehouse: Warehouse, allowed: timedelta = timedelta(minutes=5)
     timings = job_timing_table(warehouse).read()
     ran_until = F.coalesce("first_end_time", timings.select(F.max("last_event_time")).scalar())
     verdict = F.when(F.isnull("first_end_time"), "STUCK").otherwise("SLOW")
-    return timings.where(ran_until - F.col("start_time") > F.lit(allowed)).withColumn("verdict", verdict).drop("last_event_time")
+    return (
+        timings.where(ran_until - F.col("start_time") > F.lit(allowed))
+        .withColumn("verdict", verdict)
+        .drop("last_event_time")
+    )

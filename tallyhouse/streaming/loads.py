@@ -47,7 +47,9 @@ def _on_arrival(
 
 def consume_changes(warehouse: Warehouse, feed: Feed, changes: DataFrame) -> DataStreamWriter:
     """Cleanse each load day of a stream, such as a bronze table's, into silver and the quarantine."""
-    return for_each_run(changes, warehouse, f"silver_{feed.name}", lambda rows, run: load_silver(warehouse, feed, rows, run))
+    return for_each_run(
+        changes, warehouse, f"silver_{feed.name}", lambda rows, run: load_silver(warehouse, feed, rows, run)
+    )
 
 
 def maintain_dimension(warehouse: Warehouse, dimension: Dimension, changes: DataFrame) -> DataStreamWriter:

@@ -52,7 +52,10 @@ def watch_pass_through(warehouse: Warehouse, cash: DataFrame) -> DataStreamWrite
         cleanse_each(cash, CASH)
         .where(is_valid() & (F.col("transaction_status") == "SUCCESS"))
         .dropna(subset=["account_id", "transaction_date"])
-        .where((is_deposit & (amount >= LARGE_DEPOSIT)) | (is_withdrawal & (amount >= LARGE_DEPOSIT * LEAST_SHARE_WITHDRAWN)))
+        .where(
+            (is_deposit & (amount >= LARGE_DEPOSIT))
+            | (is_withdrawal & (amount >= LARGE_DEPOSIT * LEAST_SHARE_WITHDRAWN))
+        )
         .withColumn("day", day_of("transaction_date"))
     )
     return for_each_run(large.select(*columns), warehouse, "pass_through", handle, [movements, alert_table(warehouse)])
@@ -76,10 +79,14 @@ def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
 
     holds_match = accepts("least") | accepts("greatest")
     accepted_bands = F.explode(F.sequence(band(amount), band(amount * 1.001 / float(LEAST_SHARE_WITHDRAWN))))
-    instants = deposits.groupBy(*_WALLET, *named(band=band(amount), day=day_of(time), hour=hour, deposit_time=time)).agg(
+    instants = deposits.groupBy(
+        *_WALLET, *named(band=band(amount), day=day_of(time), hour=hour, deposit_time=time)
+    ).agg(
         *named(least=F.min(amount), greatest=F.max(amount))
     )
-    hours = instants.groupBy(*_WALLET, "band", "day", "hour").agg(*named(least=F.min("least"), greatest=F.max("greatest")))
+    hours = instants.groupBy(*_WALLET, "band", "day", "hour").agg(
+        *named(least=F.min("least"), greatest=F.max("greatest"))
+    )
     # The withdrawal's own hour may match only after it, so it is searched besides the latest hour before.
     narrowed = (
         withdrawals.select(*_WITHDRAWAL, accepted_bands.alias("band"))

@@ -78,7 +78,14 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(
         bronze_table(warehouse, feed)
         .read()
-        .select(F.lit(feed.history).alias("feed"), *LINEAGE, F.col(feed.key).alias("business_id"), "updated_at", "record_hash", "load_date")
+        .select(
+            F.lit(feed.history).alias("feed"),
+            *LINEAGE,
+            F.col(feed.key).alias("business_id"),
+            "updated_at",
+            "record_hash",
+            "load_date",
+        )
         for feed in FEEDS
     )
 
@@ -87,14 +94,23 @@ def stream_refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drive the whole warehouse from landing files; returns its snapshots totalled per day and account."""
     warehouse = replay_files(read_landing_records(spark, data_dir), refresh_on_arrival)
     sums = (total(name).alias(name) for name in ("market_value", "cost_basis_amount", "unrealized_gain_loss"))
-    return position_table(warehouse).read().groupBy("position_date", "account_id").agg(F.count("*").alias("positions"), *sums)
+    return (
+        position_table(warehouse)
+        .read()
+        .groupBy("position_date", "account_id")
+        .agg(F.count("*").alias("positions"), *sums)
+    )
 
 
 def stream_changes_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse each day's cash rows as they arrive; returns what every day's batch kept, valid or not."""
     cash = read_history(spark, data_dir, CASH)
     warehouse = replay_rows(cash, "load_timestamp", lambda target, changes: consume_changes(target, CASH, changes))
-    kept = silver_table(warehouse, CASH).changes().unionByName(rejected_table(warehouse, CASH).read(), allowMissingColumns=True)
+    kept = (
+        silver_table(warehouse, CASH)
+        .changes()
+        .unionByName(rejected_table(warehouse, CASH).read(), allowMissingColumns=True)
+    )
     return kept.select(
         "load_date",
         "cash_transaction_id",
@@ -113,7 +129,9 @@ def stream_changes_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the customer dimension up to date from a stream of changes; returns all its versions."""
     customers = read_history(spark, data_dir, CUSTOMERS)
-    warehouse = replay_rows(customers, "load_timestamp", lambda target, changes: maintain_dimension(target, DIM_CUSTOMER, changes))
+    warehouse = replay_rows(
+        customers, "load_timestamp", lambda target, changes: maintain_dimension(target, DIM_CUSTOMER, changes)
+    )
     return dimension_table(warehouse, DIM_CUSTOMER).read().drop("customer_type", "phone_number", "tax_identifier")
 
 
@@ -124,7 +142,9 @@ def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's latest good price, which neither a late nor a bad quote can overwrite."""
-    return latest_price_table(replay_rows(read_history(spark, data_dir, PRICES), "load_timestamp", track_latest_prices)).read()
+    return latest_price_table(
+        replay_rows(read_history(spark, data_dir, PRICES), "load_timestamp", track_latest_prices)
+    ).read()
 
 
 def stream_hourly_trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:

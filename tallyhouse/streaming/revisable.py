@@ -67,5 +67,9 @@ class RevisableTotals:
         )
         differences = revisions.select(*contribution).union(taken_back).dropna(subset=list(self.measures))
         affected = totals.read(matching=differences.select(*self.group).distinct())
-        updated = differences.union(affected).groupBy(*self.group).agg(*(F.sum(name).alias(name) for name in self.measures))
+        updated = (
+            differences.union(affected)
+            .groupBy(*self.group)
+            .agg(*(F.sum(name).alias(name) for name in self.measures))
+        )
         totals.upsert(updated, run.id)

@@ -1,17 +1,21 @@
 """Bronze: the current row per business id, typed but otherwise as delivered, with its lineage."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import LINEAGE, TIMESTAMP, Feed, ddl
+from tallyhouse.functions import ColumnOrName, column
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.operators.dedup import dedup_latest
 from tallyhouse.operators.merge import INSERT, UPDATE, merge_upsert
-from tallyhouse.sources.csv_files import parse_typed, read_landing_csv
+from tallyhouse.sources.csv_files import read_landing_csv
+from tallyhouse.sources.csv_records import parse_typed
 from tallyhouse.sources.landing import PIECES_TYPE, delivered_files, new_files
 from tallyhouse.sources.tables import APPEND, Table, conform, write_measured
+from tallyhouse.warehouse.audit import Job
 from tallyhouse.warehouse.core import Run, Warehouse
 
 _LOAD_COLUMNS = {"load_batch_id": "string", "audit_job_id": "string", "load_timestamp": TIMESTAMP, "load_date": "date"}
@@ -70,38 +74,65 @@ def with_lineage(rows: DataFrame, run: Run, job_id: str) -> DataFrame:
     )
 
 
-def upsert_batches(warehouse: Warehouse, feed: Feed, batches: DataFrame, run: Run, fingerprint: Column) -> dict:
-    """Merge each load day's newest row per id into a bronze table; returns `inserted` and `updated`.
+def load_bronze(warehouse: Warehouse, feed: Feed, run: Run) -> None:
+    """Load the feed's files that `run` has claimed. Without any, the job succeeds and changes nothing."""
+    claimed = claimed_files_table(warehouse)
+    if feed.history in claimed.summary(run.id).get("feeds", ()):
+        load_files(warehouse, feed, claimed.changes(run.id).where(F.col("feed") == feed.history), run)
+    else:
+        with _job(warehouse, feed, run) as job:
+            job.count()
 
-    Only the stored rows of the batches' ids are looked at, and only changed rows are written.
-    """
-    table = bronze_table(warehouse, feed)
-    stored = table.read(matching=batches.select(feed.key))
-    merged = merge_upsert(stored, dedup_latest(batches, [feed.key, "load_date"]), feed.key, fingerprint)
-    change = F.col("change_type")
-    return table.upsert(
-        merged.where(change.isNotNull()), run.id, inserted=F.count_if(change == INSERT), updated=F.count_if(change == UPDATE)
-    )
 
+def load_files(
+    warehouse: Warehouse,
+    feed: Feed,
+    files: DataFrame,
+    run: Run,
+    fingerprint: ColumnOrName = "record_hash",
+    require_id: bool = False,
+) -> None:
+    """Upsert files into bronze, one batch per `load_date`. Unparsable records are skipped, counted and listed.
 
-def load_bronze(warehouse: Warehouse, feed: Feed, run: Run) -> None:
-    """Load the feed's files that `run` has claimed. Unparsable records are skipped, counted and listed."""
-    table, claimed = bronze_table(warehouse, feed), claimed_files_table(warehouse)
+    Only the stored rows of the batches' ids are looked at, and only changed rows are written. Two versions
+    differ if their `fingerprint` does. Rows without an id are always inserted, unless `require_id` is set.
+    """
+    table, unparsable = bronze_table(warehouse, feed), unparsable_table(warehouse, feed)
     if table.commit_of(run.id):
         return
-    with warehouse.log.job(f"{feed.folder}/", f"bronze.{feed.name}", run.id) as job:
-        if feed.history not in claimed.summary(run.id).get("feeds", ()):
-            job.count()
-            return
-        files = claimed.changes(run.id).where(F.col("feed") == feed.history)
+    with _job(warehouse, feed, run) as job, table.folder.staging() as staged:
         records = read_landing_csv(files.select("source_file_name", "load_date", "pieces"), feed)
-        parsed = with_lineage(parse_typed(records, feed), run, job.job_id).withColumn("failed", F.isnotnull("error_field"))
+        parsed = parse_typed(records, feed).withColumn("failed", F.isnotnull("error_field"))
         # The text is parsed once, into Parquet: the merge reads the batch twice and needs to know its size.
-        with table.folder.staging() as staged:
-            counts = write_measured(parsed, staged, ["failed"], failed=F.count_if("failed"))
-            unparsable_table(warehouse, feed).publish(
-                f"{staged}/failed=true", run.id, APPEND, {"row_count": counts["failed"]}
-            )
-            batches = warehouse.spark.read.schema(ddl({**table.columns, "failed": "boolean"})).parquet(staged)
-            merged = upsert_batches(warehouse, feed, batches.where(~F.col("failed")), run, F.col("record_hash"))
-        job.count(counts["row_count"], merged["inserted"], merged["updated"], counts["failed"])
+        read = write_measured(with_lineage(parsed, run, job.job_id), staged, ["failed"], failed=F.count_if("failed"))
+        unparsable.publish(f"{staged}/failed=true", run.id, APPEND, {"row_count": read["failed"]})
+
+        typed = warehouse.spark.read.schema(ddl({**table.columns, "failed": "boolean"})).parquet(staged)
+        good = (typed.dropna(subset=feed.key) if require_id else typed).where(~F.col("failed"))
+        stored, batches = table.read(matching=good.select(feed.key)), dedup_latest(good, [feed.key, "load_date"])
+        change = F.col("change_type")
+        changes = merge_upsert(stored, batches, feed.key, column(fingerprint)).where(change.isNotNull())
+        written = table.upsert(
+            changes, run.id, inserted=F.count_if(change == INSERT), updated=F.count_if(change == UPDATE)
+        )
+        job.count(read["row_count"], written["inserted"], written["updated"], read["failed"])
+
+
+def seed_bronze(warehouse: Warehouse, feed: Feed, history: DataFrame, run: Run) -> None:
+    """Fill an empty bronze table with the newest row per id of a feed's history.
+
+    The history keeps no file text to hash, so later loads must compare by `version_stamp`.
+    """
+    table = bronze_table(warehouse, feed)
+    if table.commits():
+        return
+    with warehouse.log.job(feed.history, f"bronze.{feed.name}", run.id, action="seed") as job:
+        newest = with_lineage(dedup_latest(history.dropna(subset=feed.key), [feed.key]), run, job.job_id)
+        inserts = newest.withColumns(
+            {"record_hash": F.lit(None), "change_type": F.lit(INSERT), "superseded": F.lit(False)}
+        )
+        job.count(history.count(), inserted=table.replace(inserts, run.id)["row_count"])
+
+
+def _job(warehouse: Warehouse, feed: Feed, run: Run) -> AbstractContextManager[Job]:
+    return warehouse.log.job(f"{feed.folder}/", f"bronze.{feed.name}", run.id)

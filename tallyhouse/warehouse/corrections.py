@@ -23,7 +23,9 @@ def earliest_versions(warehouse: Warehouse, dimension: Dimension) -> DataFrame:
     versions = dimension_table(warehouse, dimension).read()
     first = first_per_key(versions, [dimension.key], ["effective_start_date", dimension.surrogate_key])
     return first.select(
-        dimension.key, F.col(dimension.surrogate_key).alias("first_key"), F.col("effective_start_date").alias("first_since")
+        dimension.key,
+        F.col(dimension.surrogate_key).alias("first_key"),
+        F.col("effective_start_date").alias("first_since"),
     )
 
 
@@ -52,7 +54,9 @@ def restate_trades(warehouse: Warehouse, latest: DataFrame, run: Run) -> None:
     with warehouse.log.job("silver.trades", _TARGET, run.id, action="restate") as job:
         amounts = trade_amounts()
         replaced = list(dict.fromkeys([*RESTATED_FOR, "trade_type", "exchange_fee", *amounts]))
-        offered = latest.withColumns(amounts).select("trade_id", *(F.col(name).alias(f"new_{name}") for name in replaced))
+        offered = latest.withColumns(amounts).select(
+            "trade_id", *(F.col(name).alias(f"new_{name}") for name in replaced)
+        )
         differs = any_of(~F.equal_null(name, f"new_{name}") for name in RESTATED_FOR)
         changed = table.read().join(offered, "trade_id").where(differs)
         restated = table.upsert(changed.withColumns({name: F.col(f"new_{name}") for name in replaced}), run.id)

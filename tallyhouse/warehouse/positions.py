@@ -37,7 +37,13 @@ _ONCE_PER = ("position_date", "account_sk", "security_sk")
 
 
 def position_table(warehouse: Warehouse) -> Table:
-    columns = {_SURROGATE_KEY: "bigint", "position_date": "date", **_LINKS, **POSITION_MEASURES, "load_timestamp": TIMESTAMP}
+    columns = {
+        _SURROGATE_KEY: "bigint",
+        "position_date": "date",
+        **_LINKS,
+        **POSITION_MEASURES,
+        "load_timestamp": TIMESTAMP,
+    }
     return warehouse.table(f"gold.{FACT_POSITION}", columns, partition_by=["position_date"])
 
 
@@ -51,7 +57,9 @@ def snapshot_positions(trades: DataFrame, securities: DataFrame, prices: DataFra
     pooled = trades.withColumns(
         {each.key: F.when(F.isnotnull(each.since), F.col(each.key)) for each in FACT_TRADE.dimensions}
     )
-    holdings = totals_through(pooled, list(_LINKS), F.least("load_date", last_day), days, "position_date", **holding_terms())
+    holdings = totals_through(
+        pooled, list(_LINKS), F.least("load_date", last_day), days, "position_date", **holding_terms()
+    )
     was_current = F.when(F.col("position_date") == last_day, F.col("is_current")).otherwise(in_effect("position_date"))
     quotes = (
         latest_price(prices, ["position_date"])

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import FEEDS, PRICES, SECURITIES, TRADES, Feed
-from tallyhouse.functions.dates import date_array
-from tallyhouse.operators import union_all
+from tallyhouse.functions.dates import first_on_or_after
+from tallyhouse.operators.calendars import on_each_day
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import feed_of_path, list_landing_files
@@ -80,7 +80,9 @@ def _carry_out(warehouse: Warehouse, run: Run) -> None:
 
     in_parallel(warehouse.spark, load_feed, FEEDS)
     in_parallel(warehouse.spark, load_new_facts, FACTS)
-    changed = {day for feed in (TRADES, SECURITIES, PRICES) for day in batch_days(silver_table(warehouse, feed), run.id)}
+    changed = {
+        day for feed in (TRADES, SECURITIES, PRICES) for day in batch_days(silver_table(warehouse, feed), run.id)
+    }
     if days := sorted(changed):
         load_positions(warehouse, _price_batches(warehouse, run, days), days, run)
     _finished_runs(warehouse).write_text(run.id, "")
@@ -89,17 +91,12 @@ def _carry_out(warehouse: Warehouse, run: Run) -> None:
 def _price_batches(warehouse: Warehouse, run: Run, days: Sequence[date]) -> DataFrame:
     """For each of `days` (as `position_date`), the latest price batch by then, which may be an earlier run's."""
     silver = silver_table(warehouse, PRICES)
-    earlier_runs = [commit.run_id for commit in silver.commits() if commit.run_id != run.id]
-    own_days = batch_days(silver, run.id)
-    batches = [(run_id, batch_days(silver, run_id)[-1]) for run_id in earlier_runs[-1:]]
-    batches += [(run.id, day) for day in own_days]
-    superseded_on = [day for _, day in batches[1:]] + [date.max]
-
-    def serving(run_id: str) -> DataFrame:
-        served = F.lit(None).cast("array<date>")
-        for (owner, loaded), until in zip(batches, superseded_on):
-            if owner == run_id and (its_days := [day for day in days if loaded <= day < until]):
-                served = F.when(F.col("load_date") == F.lit(loaded), date_array(its_days)).otherwise(served)
-        return silver.changes(run_id).withColumn("position_date", F.explode(served))
-
-    return union_all(serving(run_id) for run_id in [*earlier_runs[-1:], run.id])
+    batch_starts = [*batch_days(silver, run.id), date.max]
+    batches = silver.changes(run.id).withColumn(
+        "next_batch", first_on_or_after(F.date_add("load_date", 1), batch_starts)
+    )
+    if earlier_runs := [commit.run_id for commit in silver.commits() if commit.run_id != run.id]:
+        carried_over = silver.changes(earlier_runs[-1]).where(~F.col("superseded"))
+        batches = batches.unionByName(carried_over.withColumn("next_batch", F.lit(batch_starts[0])))
+    served = {"effective_start_date": F.col("load_date"), "effective_end_date": F.date_sub("next_batch", 1)}
+    return on_each_day(batches.withColumns(served), days, "position_date")

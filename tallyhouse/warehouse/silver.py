@@ -19,7 +19,13 @@ _JOB_COLUMNS = {**LINEAGE, "load_date": "date", "audit_job_id": "string", "dq_st
 
 def silver_table(warehouse: Warehouse, feed: Feed) -> Table:
     """Its rows are those of the last load day. A run's changes span all its days and are gold's next batches."""
-    columns = {**feed.fields, **_JOB_COLUMNS, "record_hash": "string", "load_timestamp": TIMESTAMP, "superseded": "boolean"}
+    columns = {
+        **feed.fields,
+        **_JOB_COLUMNS,
+        "record_hash": "string",
+        "load_timestamp": TIMESTAMP,
+        "superseded": "boolean",
+    }
     return warehouse.table(f"silver.{feed.name}", columns)
 
 

@@ -10,7 +10,12 @@ from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, PRICES, SECURITIES, TRAD
 from tests.builders import csv_line, record, write_data
 
 # The second time lies in the hour that daylight saving skips in New York.
-_ANCHORS = [datetime(2023, 12, 30, 23, 45), datetime(2024, 3, 10, 2, 30), datetime(2024, 5, 31), datetime(2024, 6, 24, 12)]
+_ANCHORS = [
+    datetime(2023, 12, 30, 23, 45),
+    datetime(2024, 3, 10, 2, 30),
+    datetime(2024, 5, 31),
+    datetime(2024, 6, 24, 12),
+]
 _STEPS = [timedelta(minutes=minutes) for minutes in (0, 1, 30, 31, 24 * 60, 24 * 60 + 1, 168 * 60, 168 * 60 + 1)]
 _TIMES = [anchor + step for anchor in _ANCHORS for step in _STEPS]
 _LOADS = [anchor + timedelta(days=days) for anchor in _ANCHORS for days in (0, 1, 7)]
@@ -115,11 +120,18 @@ def _landing_records(rng):
                 fields = list(_random_record(rng, feed).values())
                 if rng.random() < 0.1:
                     fields[rng.randrange(len(fields))] = rng.choice(["2/30/2024", "1,000", "1e3", "NULL", "9" * 15])
-                lines += [csv_line(rng.choice([fields] * 12 + [fields[:-2], [*fields, "extra"]]))] + [""] * (rng.random() < 0.05)
+                lines += [
+                    csv_line(rng.choice([fields] * 12 + [fields[:-2], [*fields, "extra"]]))
+                ] + [""] * (rng.random() < 0.05)
             for number, line in enumerate(lines):
                 written = landed - timedelta(days=number % 2)
                 path = f"{feed.folder}/{name}"
-                yield {"relative_path": path, "record_no": number * 9_001 - 5, "last_modified": written, "record_text": line}
+                yield {
+                    "relative_path": path,
+                    "record_no": number * 9_001 - 5,
+                    "last_modified": written,
+                    "record_text": line,
+                }
     yield {"relative_path": "trades/x.csv", "record_no": 0, "last_modified": _LOADS[3], "record_text": "x"}
 
 
@@ -144,4 +156,6 @@ def _job_events(rng):
 
 def write_awkward_data(folder, seed=1):
     rng = random.Random(seed)
-    return write_data(folder, {feed: _history(rng, feed) for feed in _SIZES}, list(_landing_records(rng)), _job_events(rng))
+    return write_data(
+        folder, {feed: _history(rng, feed) for feed in _SIZES}, list(_landing_records(rng)), _job_events(rng)
+    )

@@ -16,7 +16,18 @@ from tallyhouse.sources.history import JOB_EVENT_COLUMNS, LANDING_RECORD_COLUMNS
 MORNING = datetime(2024, 3, 4, 9, 30)
 
 VALID_RECORDS = {
-    CUSTOMERS: ("C1", "INDIVIDUAL", "Ana", "Test", None, "ana@example.com", "2025550143", "900-00-0001", "LOW", "VERIFIED"),
+    CUSTOMERS: (
+        "C1",
+        "INDIVIDUAL",
+        "Ana",
+        "Test",
+        None,
+        "ana@example.com",
+        "2025550143",
+        "900-00-0001",
+        "LOW",
+        "VERIFIED",
+    ),
     ACCOUNTS: ("A1", "C1", "N1", "INVESTMENT", "ACTIVE", "USD", date(2020, 1, 1), None, "ADV1"),
     SECURITIES: ("S1", "AAA", "Test Share", "XS000000001", "STOCK", "EQUITY", "XTST", "USD", 1, None, None),
     TRADES: ("T1", "A1", "S1", MORNING, date(2024, 12, 31), "BUY", 10, 5, 0, 0, 0, "USD", "COMPLETED"),
@@ -72,7 +83,9 @@ def write_data(folder, feeds=None, landing_records=(), job_events=()):
 def csv_line(values):
     layouts = {datetime: "%m/%d/%Y %H:%M", date: "%m/%d/%Y"}
     line = io.StringIO()
-    csv.writer(line).writerow(value.strftime(layouts[type(value)]) if type(value) in layouts else value for value in values)
+    csv.writer(line).writerow(
+        value.strftime(layouts[type(value)]) if type(value) in layouts else value for value in values
+    )
     return line.getvalue().removesuffix("\r\n")
 
 

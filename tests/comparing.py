@@ -30,7 +30,9 @@ def _tuples(table: pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Same column names, types and rows. Doubles may differ in their last digits; all else is exact."""
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types)), (
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    ), (
         f"{actual.schema}\n-- expected --\n{expected.schema}"
     )
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]

@@ -97,14 +97,20 @@ def test_every_rule(spark, feed):
         (CUSTOMERS, {"first_name": None, "risk_profile": None}, {"first_name": "UNKNOWN", "risk_profile": "UNKNOWN"}),
         (CUSTOMERS, {"customer_type": "individual", "first_name": None}, {"first_name": None}),
         (CUSTOMERS, {"customer_type": "ORGANIZATION"}, {"organization_name": "UNKNOWN_ORG"}),
-        (ACCOUNTS, {"advisor_code": " ", "account_type": " loan"}, {"advisor_code": "UNASSIGNED", "account_type": "LOAN"}),
+        (
+            ACCOUNTS,
+            {"advisor_code": " ", "account_type": " loan"},
+            {"advisor_code": "UNASSIGNED", "account_type": "LOAN"},
+        ),
         (ACCOUNTS, {"advisor_code": " a "}, {"advisor_code": " a "}),
         (SECURITIES, {"security_symbol": " straße"}, {"security_symbol": "STRASSE", "coupon_rate": 0}),
         (SECURITIES, {"security_type": "bond "}, {"coupon_rate": None}),
     ],
 )
 def test_standardising(spark, feed, delivered, cleaned):
-    assert cleanse_each(history(spark, feed, record(feed, **delivered)), feed).select(*cleaned).first().asDict() == cleaned
+    assert (
+        cleanse_each(history(spark, feed, record(feed, **delivered)), feed).select(*cleaned).first().asDict() == cleaned
+    )
 
 
 def test_a_bad_correction_hides_the_good_version_only_within_its_batch(spark):
@@ -115,7 +121,9 @@ def test_a_bad_correction_hides_the_good_version_only_within_its_batch(spark):
 
 def test_ties_go_to_the_last_file_and_row_and_a_missing_time_loses(spark):
     versions = [("b.csv", MORNING), ("b.csv", MORNING), ("a.csv", MORNING), ("c.csv", None)]
-    trades = history(spark, TRADES, *(record(TRADES, source_file_name=name, updated_at=time) for name, time in versions))
+    trades = history(
+        spark, TRADES, *(record(TRADES, source_file_name=name, updated_at=time) for name, time in versions)
+    )
     assert values(cleanse(trades.repartition(3), TRADES), "file_row_number") == [2]
 
 

@@ -55,11 +55,17 @@ def test_trade_amounts_are_exact_at_every_size(spark):
 def test_rounded_product_is_exact_at_every_size(spark):
     rng = random.Random(2)
     rows = [
-        {"held": any_size(rng, 18, 4) * rng.choice([1, -1]), "price": any_size(rng, 18, 6), "rate": any_size(rng, 18, 8)}
+        {
+            "held": any_size(rng, 18, 4) * rng.choice([1, -1]),
+            "price": any_size(rng, 18, 6),
+            "rate": any_size(rng, 18, 8),
+        }
         for _ in range(3000)
     ]
     holdings = frame(spark, {"held": AMOUNT, "price": PRICE, "rate": FX_RATE}, rows)
-    for held, price, rate, value in holdings.select("*", rounded_product("held", holdings.price * holdings.rate)).collect():
+    for held, price, rate, value in holdings.select(
+        "*", rounded_product("held", holdings.price * holdings.rate)
+    ).collect():
         assert value == rounded(Fraction(held) * Fraction(price) * Fraction(rate), 4, precision=38)
 
 
@@ -68,7 +74,12 @@ def test_position_measures_are_exact_for_ties_and_large_holdings(spark):
     trades, prices, exact = [], [], {}
     for number in range(1500):
         holding = {"account_id": f"A{number // 3}", "security_id": f"S{number}"}
-        lot, cost_price, close, rate = any_size(rng, 14, 4), any_size(rng, 11, 6), any_size(rng, 11, 6), any_size(rng, 9, 8)
+        lot, cost_price, close, rate = (
+            any_size(rng, 14, 4),
+            any_size(rng, 11, 6),
+            any_size(rng, 11, 6),
+            any_size(rng, 9, 8),
+        )
         # Selling half of six lots makes the cost an exact tie whenever the amount paid is odd.
         bought, sold = 6 * lot, rng.choice([3, 3, 6, 7]) * lot
         trades += [
@@ -122,8 +133,12 @@ def test_interest_is_an_inflow_only_until_silver_makes_it_unknown(spark):
     cash = history(
         spark,
         CASH,
-        record(CASH, cash_transaction_id="1", reference_number="1", transaction_type="deposit", amount=500, fee_amount=None),
-        record(CASH, cash_transaction_id="2", reference_number="2", transaction_type="WITHDRAWAL", amount=200, fee_amount=2),
+        record(
+            CASH, cash_transaction_id="1", reference_number="1", transaction_type="deposit", amount=500, fee_amount=None
+        ),
+        record(
+            CASH, cash_transaction_id="2", reference_number="2", transaction_type="WITHDRAWAL", amount=200, fee_amount=2
+        ),
         record(CASH, cash_transaction_id="3", reference_number="3", transaction_type="INTEREST", amount=10),
     )
     shown = ("transaction_type", "net_cash_amount", "signed_cash_flow")

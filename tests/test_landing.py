@@ -10,7 +10,8 @@ from tallyhouse.feeds import ACCOUNTS, SECURITIES, TRADES
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.parsing import field_text
 from tallyhouse.sources.archive import number_records, restore_landing_files
-from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, parse_typed, read_landing_csv, split_fields
+from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, read_landing_csv
+from tallyhouse.sources.csv_records import parse_typed, split_fields
 from tallyhouse.sources.history import LANDING_RECORD_COLUMNS
 from tallyhouse.sources.landing import delivered_files, list_landing_files, new_files
 from tests.builders import frame, land, record, values
@@ -23,7 +24,10 @@ def random_records(count):
     """CSV records in every allowed spelling, and the field texts that they stand for."""
     rng = random.Random(4)
     for _ in range(count):
-        texts = ["id", *("".join(rng.choices('ab,"\n \\é#', k=rng.randrange(5))) for _ in range(rng.randrange(WIDTH + 2)))]
+        texts = [
+            "id",
+            *("".join(rng.choices('ab,"\n \\é#', k=rng.randrange(5))) for _ in range(rng.randrange(WIDTH + 2))),
+        ]
         cells = []
         for text in texts:
             must_quote = text != text.strip() or set(text) & set(',"\n')
@@ -47,7 +51,9 @@ def read(spark, folder, feed, whole_file_bytes=WHOLE_FILE_BYTES):
 
 
 def numbered_texts(raw):
-    return values(raw.withColumns({name: field_text(name) for name in ACCOUNTS.fields}), "file_row_number", *ACCOUNTS.fields)
+    return values(
+        raw.withColumns({name: field_text(name) for name in ACCOUNTS.fields}), "file_row_number", *ACCOUNTS.fields
+    )
 
 
 @pytest.mark.parametrize("way", ["in place", "whole", "in blocks", "in pieces"])
@@ -96,6 +102,8 @@ def test_new_files_are_first_deliveries_of_unloaded_names(spark, tmp_path):
     for name, day in [("z/a.csv", 1), ("a.csv", 2), ("b.csv", 2), ("c.csv", 3)]:
         land(tmp_path, TRADES, name, date(2024, 3, day))
     files = delivered_files(list_landing_files(spark, tmp_path))
-    loaded = frame(spark, {"feed": "string", "source_file_name": "string"}, [{"feed": "trade_feed", "source_file_name": "b.csv"}])
+    loaded = frame(
+        spark, {"feed": "string", "source_file_name": "string"}, [{"feed": "trade_feed", "source_file_name": "b.csv"}]
+    )
     assert values(new_files(files, loaded), "relative_path") == ["Trades/c.csv", "Trades/z/a.csv"]
     assert values(new_files(files, loaded, timestamp(datetime(2024, 3, 1, 22))), "relative_path") == ["Trades/c.csv"]

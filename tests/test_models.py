@@ -42,10 +42,20 @@ def test_failures_are_predicted_as_well_as_by_a_plain_regression(spark, enough_d
 
     def inputs(trade):
         days = (trade.settlement_date - trade.trade_date.date()).days
-        return [1, math.log(trade.trade_value), trade.trade_currency == "USD", days, trade.trade_date.hour, trade.direction]
+        return [
+            1,
+            math.log(trade.trade_value),
+            trade.trade_currency == "USD",
+            days,
+            trade.trade_date.hour,
+            trade.direction,
+        ]
 
     known = [trade for trade in trades if trade.trade_status != "PENDING"]
-    x, failed = np.array([inputs(trade) for trade in known]), np.array([trade.trade_status == "FAILED" for trade in known])
+    x, failed = (
+        np.array([inputs(trade) for trade in known]),
+        np.array([trade.trade_status == "FAILED" for trade in known]),
+    )
     past, weights = np.array([trade.trade_date < CUT_OFF for trade in known]), np.zeros(6)
     for _ in range(20):
         p = 1 / (1 + np.exp(-x[past] @ weights))
@@ -56,7 +66,9 @@ def test_failures_are_predicted_as_well_as_by_a_plain_regression(spark, enough_d
 
 @pytest.mark.parametrize("past", [[], ["COMPLETED"], ["FAILED"]])
 def test_trades_are_scored_even_with_little_to_learn_from(spark, tmp_path, past):
-    trades = [record(TRADES, trade_status=status) for status in past] + [record(TRADES, trade_id=None, trade_date=CUT_OFF)]
+    trades = [record(TRADES, trade_status=status) for status in past] + [
+        record(TRADES, trade_id=None, trade_date=CUT_OFF)
+    ]
     (probability,) = values(trade_failure_model(spark, write_data(tmp_path, {TRADES: trades})), "failure_probability")
     assert 0 <= probability <= 1
 
@@ -78,7 +90,9 @@ def test_segments_are_nearly_as_tight_as_the_best_of_ten_starts(spark, enough_da
         assert account.mean_log_size == pytest.approx(np.mean([math.log(trade.trade_value) for trade in trades]))
         assert account.sell_share == pytest.approx(np.mean([trade.direction < 0 for trade in trades]))
 
-    points = np.array([[math.log(each.trades), math.log(each.securities), each.mean_log_size, each.sell_share] for each in accounts])
+    points = np.array(
+        [[math.log(each.trades), math.log(each.securities), each.mean_log_size, each.sell_share] for each in accounts]
+    )
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     rng, rival_costs = np.random.default_rng(0), []
     for _ in range(10):
@@ -103,7 +117,11 @@ def test_accounts_that_trade_alike_share_one_segment(spark, tmp_path):
 def test_planted_anomalies_come_first_with_their_reasons(spark, tmp_path):
     rng = random.Random(8)
     usual = [
-        {"account_id": account, "amount": round(size * rng.uniform(0.8, 1.2)), "transaction_date": MORNING + timedelta(days=day)}
+        {
+            "account_id": account,
+            "amount": round(size * rng.uniform(0.8, 1.2)),
+            "transaction_date": MORNING + timedelta(days=day),
+        }
         for account, size in (("small", 100), ("large", 100_000), ("closed", 100))
         for day in range(200)
     ]

@@ -62,7 +62,9 @@ def test_rank_counts_the_greater_values(spark, series):
 
 
 def test_order_statistics_are_exact(spark, series):
-    found = order_statistics(frame(spark, SERIES, series), ["key"], "value", median=place_of(1, 2), p95=place_of(19, 20))
+    found = order_statistics(
+        frame(spark, SERIES, series), ["key"], "value", median=place_of(1, 2), p95=place_of(19, 20)
+    )
     for key, median, p95 in found.collect():
         ordered = sorted(row["value"] for row in series if row["key"] == key)
         assert (median, p95) == tuple(ordered[math.ceil(len(ordered) * share) - 1] for share in (0.5, 0.95))
@@ -73,7 +75,8 @@ def test_trailing_activity_includes_both_ends(spark):
     rows = [
         {
             "key": rng.choice("aaab"),
-            "time": datetime(2024, 3, 10) + timedelta(minutes=10 * rng.randrange(60), microseconds=rng.choice([0, 0, 1])),
+            "time": datetime(2024, 3, 10)
+            + timedelta(minutes=10 * rng.randrange(60), microseconds=rng.choice([0, 0, 1])),
             "amount": rng.randrange(5),
         }
         for _ in range(200)
@@ -81,7 +84,9 @@ def test_trailing_activity_includes_both_ends(spark):
     events = frame(spark, {"key": "string", "time": TIMESTAMP, "amount": AMOUNT}, rows)
     expected = []
     for key, time in sorted({(row["key"], row["time"]) for row in rows}):
-        if seen := [row for row in rows if row["key"] == key and row["amount"] > 1 and time - span <= row["time"] <= time]:
+        if seen := [
+            row for row in rows if row["key"] == key and row["amount"] > 1 and time - span <= row["time"] <= time
+        ]:
             times = [row["time"] for row in seen]
             expected.append((key, time, len(seen), sum(row["amount"] for row in seen), min(times), max(times)))
     found = trailing_activity(events, ["key"], "time", span, F.col("amount") > 1, "amount")
@@ -102,7 +107,9 @@ def check_components(spark, edges):
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):
-    check_components(spark, [(f"n{n:03d}", f"n{n + 1:03d}") for n in range(60)] + [("hub", f"leaf{n}") for n in range(60)])
+    check_components(
+        spark, [(f"n{n:03d}", f"n{n + 1:03d}") for n in range(60)] + [("hub", f"leaf{n}") for n in range(60)]
+    )
 
 
 @settings(max_examples=4, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
@@ -155,7 +162,10 @@ def test_versioning_all_days_at_once_equals_one_day_at_a_time(spark):
                 ends[held["id"], held["load_date"]] = row["load_date"] - timedelta(days=1)
             current[row["id"]], ends[row["id"], row["load_date"]] = row, None
     merged = merge_versions(stored.withColumnRenamed("load_date", "effective_start_date"), batches, "id")
-    found = {(row.id, row.effective_start_date): row.effective_end_date for row in merged.where("outcome != 'UNCHANGED'").collect()}
+    found = {
+        (row.id, row.effective_start_date): row.effective_end_date
+        for row in merged.where("outcome != 'UNCHANGED'").collect()
+    }
     assert found == {(name, start): end for (name, start), end in ends.items() if end or start > DAYS[0]}
 
 

@@ -77,7 +77,9 @@ def contents(warehouse):
     tables = [table(warehouse, feed).read() for feed in FEEDS for table in layers]
     tables += [dimension_table(warehouse, dimension).read() for dimension in DIMENSIONS]
     tables += [fact_table(warehouse, fact).read() for fact in FACTS] + [position_table(warehouse).read()]
-    comparable = [in_business_terms(rows).drop("load_batch_id", "audit_job_id", "rejected_timestamp") for rows in tables]
+    comparable = [
+        in_business_terms(rows).drop("load_batch_id", "audit_job_id", "rejected_timestamp") for rows in tables
+    ]
     return [values(rows, *rows.columns) for rows in comparable]
 
 
@@ -91,7 +93,10 @@ def files_in(warehouse):
 
 
 def test_bronze_goes_by_the_timestamps_alone(daily):
-    assert values(bronze_table(daily, ACCOUNTS).read(), "account_id", "account_status") == [("A1", "ACTIVE"), ("A2", "ACTIVE")]
+    assert values(bronze_table(daily, ACCOUNTS).read(), "account_id", "account_status") == [
+        ("A1", "ACTIVE"),
+        ("A2", "ACTIVE"),
+    ]
     assert values(bronze_table(daily, CASH).read(), "cash_transaction_id", "amount") == [(None, 100), ("M1", 7)]
     assert values(unparsable_table(daily, TRADES).read(), "file_row_number", "error_value") == [(5, "ten")]
 
@@ -104,7 +109,9 @@ def test_silver_holds_the_latest_batch_and_the_quarantine_all_of_them(daily):
 
 def test_only_a_tracked_change_opens_a_version(daily):
     customers = dimension_table(daily, DIM_CUSTOMER).read()
-    assert values(customers, "customer_id", "effective_start_date", "effective_end_date", "is_current", "risk_profile") == [
+    assert values(
+        customers, "customer_id", "effective_start_date", "effective_end_date", "is_current", "risk_profile"
+    ) == [
         ("C1", MONDAY, MONDAY, False, "LOW"),
         ("C1", TUESDAY, None, True, "LOW"),
         ("C2", MONDAY, None, True, "LOW"),
@@ -123,7 +130,9 @@ def test_facts_keep_their_first_version_and_links(daily):
         ("T6", "COMPLETED", account_key, TUESDAY),
     ]
     assert len(set(values(trades, "trade_sk"))) == 4
-    assert ("UNKNOWN", -1, -1) in values(fact_table(daily, FACT_CASH).read(), "cash_transaction_id", "account_sk", "customer_sk")
+    assert ("UNKNOWN", -1, -1) in values(
+        fact_table(daily, FACT_CASH).read(), "cash_transaction_id", "account_sk", "customer_sk"
+    )
 
 
 def test_snapshots_price_current_versions_from_the_latest_batch(daily):
@@ -207,7 +216,9 @@ def test_a_second_run_on_the_same_day(spark, tmp_path, warehouse):
     land(landing, TRADES, "copied_with_an_old_time.csv", date(2024, 1, 1), *late)
     refresh(spark, landing, warehouse.root, MONDAY)
 
-    assert values(fact_table(warehouse, FACT_TRADE).read(), "trade_id", "load_date") == [(f"T{n}", MONDAY) for n in (1, 2, 3)]
+    assert values(fact_table(warehouse, FACT_TRADE).read(), "trade_id", "load_date") == [
+        (f"T{n}", MONDAY) for n in (1, 2, 3)
+    ]
     assert values(position_table(warehouse).read(), "account_id", "net_quantity") == [(None, 10), ("A1", 10)]
     versions = values(dimension_table(warehouse, DIM_CUSTOMER).read(), "effective_start_date", "effective_end_date")
     assert versions == [(MONDAY, None), (MONDAY, date(2024, 3, 3))]

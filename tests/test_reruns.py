@@ -39,7 +39,9 @@ def test_silver_survives_a_retry_an_empty_batch_and_a_failing_job(spark, warehou
 
 
 def test_a_batch_without_a_valid_row_empties_silver(spark, warehouse):
-    load_silver(warehouse, TRADES, history(spark, TRADES, record(TRADES), record(TRADES, quantity=0, **NEXT_DAY)), Run())
+    load_silver(
+        warehouse, TRADES, history(spark, TRADES, record(TRADES), record(TRADES, quantity=0, **NEXT_DAY)), Run()
+    )
     assert silver_table(warehouse, TRADES).read().isEmpty()
 
 
@@ -50,8 +52,13 @@ def test_each_audited_job_has_its_own_id_and_times(spark, awkward_dir):
 
 
 def test_a_replay_can_be_extended_and_repeated(spark, warehouse, awkward_dir):
-    customers, identity = read_history(spark, awkward_dir, CUSTOMERS), ("customer_sk", "customer_id", "effective_start_date")
-    first = values(replay_dimension(warehouse, DIM_CUSTOMER, customers.where("load_date < '2024-04-01'")).read(), *identity)
+    customers, identity = (
+        read_history(spark, awkward_dir, CUSTOMERS),
+        ("customer_sk", "customer_id", "effective_start_date"),
+    )
+    first = values(
+        replay_dimension(warehouse, DIM_CUSTOMER, customers.where("load_date < '2024-04-01'")).read(), *identity
+    )
     replay_dimension(warehouse, DIM_CUSTOMER, customers)
     table = replay_dimension(warehouse, DIM_CUSTOMER, customers)
 
@@ -62,14 +69,24 @@ def test_a_replay_can_be_extended_and_repeated(spark, warehouse, awkward_dir):
 
 
 def test_an_id_spelled_unknown_is_the_missing_id(spark, warehouse):
-    accounts = history(spark, ACCOUNTS, record(ACCOUNTS, account_id=None), record(ACCOUNTS, account_id="UNKNOWN", **NEXT_DAY))
-    assert values(replay_dimension(warehouse, DIM_ACCOUNT, accounts).read(), "account_id", "is_current") == [("UNKNOWN", True)]
+    accounts = history(
+        spark, ACCOUNTS, record(ACCOUNTS, account_id=None), record(ACCOUNTS, account_id="UNKNOWN", **NEXT_DAY)
+    )
+    assert values(
+        replay_dimension(warehouse, DIM_ACCOUNT, accounts).read(), "account_id", "is_current"
+    ) == [("UNKNOWN", True)]
     rivals = [record(ACCOUNTS, account_id=each, account_number=str(each), **NEXT_DAY) for each in ("UNKNOWN", None)]
     load_dimension(warehouse, DIM_ACCOUNT, history(spark, ACCOUNTS, *rivals), Run())
-    assert values(dimension_table(warehouse, DIM_ACCOUNT).read(), "account_number", "is_current") == [("N1", False), ("None", True)]
+    assert values(dimension_table(warehouse, DIM_ACCOUNT).read(), "account_number", "is_current") == [
+        ("N1", False),
+        ("None", True),
+    ]
 
     cash = [record(CASH, cash_transaction_id=each, reference_number=str(each)) for each in ("UNKNOWN", None)]
-    assert values(replay_fact(warehouse, FACT_CASH, history(spark, CASH, *cash)).read(), "cash_transaction_id") == ["UNKNOWN"]
+    assert (
+        values(replay_fact(warehouse, FACT_CASH, history(spark, CASH, *cash)).read(), "cash_transaction_id")
+        == ["UNKNOWN"]
+    )
 
 
 def test_corrections_keep_keys_and_do_nothing_the_second_time(spark, warehouse, tmp_path):
@@ -80,13 +97,19 @@ def test_corrections_keep_keys_and_do_nothing_the_second_time(spark, warehouse,
     repairs = late_dimension_repair(spark, data_dir, warehouse.root).where("dimension = 'dim_account'")
     assert values(repairs, "business_id", "days_waited") == [("A1", 1), ("A9", None)]
     (account_key,) = values(dimension_table(warehouse, DIM_ACCOUNT).read(), "account_sk")
-    assert values(table.read(), "trade_id", "account_sk", "net_trade_amount") == [(None, -1, 50), ("T1", account_key, 50)]
+    assert values(table.read(), "trade_id", "account_sk", "net_trade_amount") == [
+        (None, -1, 50),
+        ("T1", account_key, 50),
+    ]
     late_dimension_repair(spark, data_dir, warehouse.root)
     assert table.summary()["row_count"] == 0
 
     assert values(fact_trade_restatement(spark, data_dir, warehouse.root), "trade_id", "net_difference") == [("T1", 50)]
     assert fact_trade_restatement(spark, data_dir, warehouse.root).isEmpty()
-    assert values(table.read(), "trade_id", "account_sk", "signed_quantity") == [(None, -1, 10), ("T1", account_key, 20)]
+    assert values(table.read(), "trade_id", "account_sk", "signed_quantity") == [
+        (None, -1, 10),
+        ("T1", account_key, 20),
+    ]
     assert len(set(values(table.changes(), "trade_sk"))) == 2
 
 
@@ -116,7 +139,9 @@ def test_rebuilding_one_month_end_leaves_the_others(spark, warehouse, tmp_path_f
 
 def test_statements_lie_in_a_folder_per_month(spark, warehouse, tmp_path):
     statements = monthly_account_statements(spark, write_data(tmp_path, {CASH: [record(CASH)]}), warehouse.root)
-    assert values(statements.withColumn("month", F.month("month_start")), "month", "opening_balance", "lowest_balance") == [
+    assert values(
+        statements.withColumn("month", F.month("month_start")), "month", "opening_balance", "lowest_balance"
+    ) == [
         (3, 0, 0),
         *((month, 100, 100) for month in (4, 5, 6)),
     ]

@@ -30,7 +30,9 @@ def as_if_large(configure):
 
 
 def test_a_hot_group_is_split_when_it_gets_its_totals(spark, as_if_large):
-    rows = spark.range(90_000, numPartitions=16).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999))
+    rows = spark.range(90_000, numPartitions=16).withColumn(
+        "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
+    )
     shares = with_group_totals(rows, ["key"], total=F.sum("id")).withColumn("task", F.spark_partition_id())
     hot_rows_per_task = shares.toPandas().query("key == -1").groupby("task").size()
     assert hot_rows_per_task.sum() == 30_000 and hot_rows_per_task.max() < 10_000

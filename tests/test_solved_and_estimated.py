@@ -10,7 +10,11 @@ from tallyhouse.feeds import CUSTOMERS, FEEDS, PRICES, SECURITIES
 from tallyhouse.plans.compliance.identity import customer_identity_clusters
 from tallyhouse.plans.inputs import AS_OF
 from tallyhouse.plans.markets.prices import bond_yield_to_maturity
-from tallyhouse.plans.monitoring.profiling import approx_active_accounts, approx_trade_size_quantiles, feed_column_profile
+from tallyhouse.plans.monitoring.profiling import (
+    approx_active_accounts,
+    approx_trade_size_quantiles,
+    feed_column_profile,
+)
 from tallyhouse.plans.portfolio.cost_basis import moving_average_cost
 from tallyhouse.plans.portfolio.performance import money_weighted_return
 from tests.builders import record, values, write_data
@@ -30,7 +34,9 @@ def completed(data_dir):
 
 def test_moving_average_cost_equals_a_walk_through_the_trades(spark, any_data):
     found = {row.trade_id: row for row in moving_average_cost(spark, any_data).collect()}
-    trades = sorted((each for each in completed(any_data) if each.trade_id), key=lambda each: (each.trade_date, each.trade_id))
+    trades = sorted(
+        (each for each in completed(any_data) if each.trade_id), key=lambda each: (each.trade_date, each.trade_id)
+    )
     state = defaultdict(lambda: (0, None))
     for trade in trades:
         holding = (trade.account_id, trade.security_id, trade.trade_currency)
@@ -62,7 +68,9 @@ def test_clusters_equal_a_flood_fill(spark, any_data):
 
 
 def test_customers_who_share_nothing_valid_stay_apart(spark, tmp_path):
-    strangers = [record(CUSTOMERS, customer_id=each, email="none", phone_number="0", tax_identifier=None) for each in "ab"]
+    strangers = [
+        record(CUSTOMERS, customer_id=each, email="none", phone_number="0", tax_identifier=None) for each in "ab"
+    ]
     clusters = customer_identity_clusters(spark, write_data(tmp_path, {CUSTOMERS: strangers}))
     assert values(clusters, "cluster_id", "cluster_size") == [("a", 1), ("b", 1)]
 
@@ -77,7 +85,11 @@ def test_a_bond_is_worth_its_price_at_its_yield(spark, any_data):
         times = [days / 365 for days in range((bond.maturity_date - quote.price_date).days, 0, -365)]
         payments = [(times[0], 1), *((time, coupon) for time in times)]
         row, price = found.pop(bond.security_id), float(quote.adjusted_close_price / bond.face_value)
-        rates = (-0.9, 10) if row.yield_to_maturity is None else (row.yield_to_maturity - 1e-10, row.yield_to_maturity + 1e-10)
+        rates = (
+            (-0.9, 10)
+            if row.yield_to_maturity is None
+            else (row.yield_to_maturity - 1e-10, row.yield_to_maturity + 1e-10)
+        )
         highest, lowest = (sum(amount / (1 + rate) ** time for time, amount in payments) for rate in rates)
         assert row.payments == len(times)
         assert (lowest <= price <= highest) == (row.yield_to_maturity is not None)
@@ -129,7 +141,11 @@ def test_the_profile_is_exact_but_for_distinct_values(spark, any_data):
         table = run_sql(f"SELECT * FROM {feed.history}", any_data)
         for name, kind in feed.fields.items():
             row, present = found.pop((feed.history, name)), table[name].drop_null().to_pylist()
-            texts = (sum(not text.strip(" ") for text in present), max(map(len, present))) if kind == "string" else (None, None)
+            texts = (
+                (sum(not text.strip(" ") for text in present), max(map(len, present)))
+                if kind == "string"
+                else (None, None)
+            )
             assert (row.total_rows, row.null_rows) == (len(table), len(table) - len(present))
             assert (row.blank_rows, row.max_length) == texts
             assert row.distinct_values == pytest.approx(len(set(present)), rel=0.05, abs=2)
@@ -142,7 +158,9 @@ def test_active_accounts_are_close_per_month_and_overall(spark, any_data):
         for month in (f"{trade.trade_date:%Y-%m}", "ALL"):
             accounts[trade.security_id, month].append(trade.account_id)
     found = values(approx_active_accounts(spark, any_data), "security_id", "trade_month", "trades", "active_accounts")
-    assert found == [(*key, len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=2)) for key, ids in sorted(accounts.items())]
+    assert found == [
+        (*key, len(ids), pytest.approx(len(set(ids)), rel=0.05, abs=2)) for key, ids in sorted(accounts.items())
+    ]
 
 
 def test_size_quantiles_are_close_in_rank(spark, any_data):

@@ -78,7 +78,9 @@ def test_bronze_changes_reach_silver_exactly_once(warehouse, tmp_path, monkeypat
 @pytest.mark.parametrize("crash_at", ["state/positions", "live/positions"])
 def test_a_correction_takes_back_its_trade_once(warehouse, monkeypatch, crash_at):
     ids = ["T1", "T2", None, ""]
-    deliver(warehouse, track_positions, TRADES, *(record(TRADES, trade_id=each, security_id=f"S{each}") for each in ids))
+    deliver(
+        warehouse, track_positions, TRADES, *(record(TRADES, trade_id=each, security_id=f"S{each}") for each in ids)
+    )
     crash_after_commit_to(monkeypatch, crash_at)
     with pytest.raises(StreamingQueryException):
         deliver(
@@ -112,7 +114,9 @@ def test_rows_later_than_a_week_are_set_aside(warehouse):
         track_hourly_volume,
         TRADES,
         record(TRADES, quantity=1, updated_at=NEWER, load_timestamp=deadline),
-        record(TRADES, trade_id="T2", quantity=99, updated_at=NEWER, load_timestamp=deadline + timedelta(microseconds=1)),
+        record(
+            TRADES, trade_id="T2", quantity=99, updated_at=NEWER, load_timestamp=deadline + timedelta(microseconds=1)
+        ),
     )
     volume = HOURLY_VOLUME.totals_table(warehouse).read()
     assert values(volume, "window_start", "trades", "bought_quantity") == [(datetime(2024, 3, 4, 9), 2, 11)]
@@ -135,7 +139,9 @@ def test_matching_without_pairs_equals_matching_all_pairs(spark):
 
     deposits = [movement(number, Decimal(int(5000 * 40 ** rng.random()))) for number in range(300)]
     shares, nudges = [Decimal(share) for share in ("0.9", "0.95", "1")], [Decimal(n) / 10_000 for n in (-1, 0, 1)]
-    withdrawals = [movement(n, rng.choice(deposits)["amount"] * rng.choice(shares) + rng.choice(nudges)) for n in range(900)]
+    withdrawals = [
+        movement(n, rng.choice(deposits)["amount"] * rng.choice(shares) + rng.choice(nudges)) for n in range(900)
+    ]
     expected = []
     for out in withdrawals:
         times = [
