@@ -24,7 +24,8 @@ def timestamp(value: date | datetime) -> Column:
 
 def date_array(days: Sequence[date]) -> Column:
     """An array literal of dates."""
-    return F.split(F.lit(",".join(day.isoformat() for day in days)), ",").cast("array<date>")
+    literals = ", ".join(f"date'{day.isoformat()}'" for day in days)
+    return F.expr(f"array({literals})").cast("array<date>")
 
 
 def in_micros(span: timedelta) -> int:

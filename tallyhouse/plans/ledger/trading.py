@@ -1,5 +1,6 @@
 """What trading amounts to: turnover in the base currency, the firm's revenue, and what must settle."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +12,30 @@ from tallyhouse.functions.amounts import by_side, is_buy, is_sell, rounded_trade
 from tallyhouse.functions.cleaning import UNKNOWN
 from tallyhouse.functions.dates import day_of, month_start
 from tallyhouse.functions.decimals import rounded_product, total
-from tallyhouse.operators.calendars import until_superseded
+from tallyhouse.operators.calendars import on_each_day, until_superseded
 from tallyhouse.operators.ordered import order_statistics, place_of
-from tallyhouse.operators.versions import lookup_version
 from tallyhouse.plans.inputs import AS_OF, completed_trades, valid
 from tallyhouse.session import stage
+from tallyhouse.sources.history import read_history
 
 
-def exchange_rates(prices: DataFrame) -> DataFrame:
-    """Each currency's `rate` per date, in effect until its next: the lower median of that day's quotes."""
+def exchange_rates(prices: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each `currency`'s latest `rate` on each `day`. A date's rate is the lower median of its quotes."""
     quotes = prices.withColumnRenamed("price_currency", "currency")
     rates = order_statistics(quotes, ["currency", "price_date"], "fx_rate_to_base", rate=place_of(1, 2))
-    return until_superseded(rates, ["currency"], "price_date")
+    return on_each_day(until_superseded(rates, ["currency"], "price_date"), days, "day").select(
+        "currency", "day", "rate"
+    )
 
 
 def base_currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sales per account and month, each converted at the latest rate on its trade day."""
-    rates = stage(exchange_rates(valid(spark, data_dir, PRICES)))
-    trades = completed_trades(spark, data_dir).withColumns(
-        {"currency": F.col("trade_currency"), "day": day_of("trade_date")}
-    )
+    (trade_days,) = read_history(spark, data_dir, TRADES).agg(F.collect_set(day_of("trade_date"))).first()
+    rates = stage(exchange_rates(valid(spark, data_dir, PRICES), trade_days))
     return (
-        lookup_version(trades, rates, "currency", "day", rate="rate")
+        completed_trades(spark, data_dir)
+        .withColumns({"currency": F.col("trade_currency"), "day": day_of("trade_date")})
+        .join(rates, ["currency", "day"], "left")
         .withColumn("base_amount", rounded_product("quantity", F.col("trade_price") * F.col("rate")))
         .groupBy("account_id", month_start("day").alias("month_start"))
         .agg(

@@ -13,6 +13,7 @@ from tallyhouse.functions.hashing import version_stamp
 from tallyhouse.operators import union_all
 from tallyhouse.operators.dedup import dedup_latest, first_per_key
 from tallyhouse.operators.merge import INSERT, UPDATE, merge_upsert, table_changes
+from tallyhouse.operators.ordered import OrderedGroups, Running
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.versions import OPENED, UNCHANGED
 from tallyhouse.plans.inputs import valid
@@ -90,8 +91,8 @@ def bronze_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    days = _received_per_day(history).join(outcomes, "load_date").withColumn("feed", F.lit(TRADES.history))
-    return days.select(
+    days = OrderedGroups.of(_received_per_day(history).join(outcomes, "load_date"), [], ["load_date"])
+    return days.with_running(table_rows=Running(F.sum, "inserted")).rows.select(
         "load_date",
         "received",
         (F.col("received") - F.col("kept")).alias("duplicates"),
@@ -99,7 +100,7 @@ def bronze_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "updated",
         "ignored",
         "went_back",
-        _to_date(F.col("inserted"), "feed").alias("table_rows"),
+        "table_rows",
     )
 
 

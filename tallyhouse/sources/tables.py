@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Columns, ddl
 from tallyhouse.functions import all_of, named
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, literal_path
 
 APPEND = "append"
 UPSERT = "upsert"
@@ -33,10 +33,14 @@ _SUPERSEDED = "superseded"
 # From this many commits on, a table is worth compacting.
 FRAGMENTED = 32
 
+# The most keys that a lookup broadcasts. Rows are counted, since Spark's estimate from the size of
+# compressed files can be out by far.
+BROADCAST_ROWS = 1_000_000
+
 
 def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
     """No rows, in a form that lets the optimiser drop the joins and unions they take part in."""
-    return spark.range(0).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in columns.items())).limit(0)
+    return spark.range(1).selectExpr(*(f"cast(null as {kind}) as {name}" for name, kind in columns.items())).limit(0)
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:
@@ -106,13 +110,17 @@ class Table:
         commit = self.commit_of(run_id) if run_id else next(reversed(self._all_commits()), None)
         return json.loads(self.folder.read_text(f"{commit.folder}/{_SUMMARY}")) if commit else {}
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, at_most: int | None = None) -> DataFrame:
         """The current rows. The frame stays as it is when more commits follow.
 
         `matching` keeps only the rows that equal one of its own in all its columns, which an upsert must
-        never change. It is applied at the scan, so looking up a small batch does not shuffle the table.
+        never change. If it is small it is broadcast to the scan, so the table is not shuffled. A caller
+        who knows a bound `at_most` on its rows saves counting them.
         """
         commits = self.live_commits()
+        if commits and matching is not None:
+            is_small = (matching.count() if at_most is None else at_most) <= BROADCAST_ROWS
+            matching = matching.hint("broadcast" if is_small else "shuffle_merge")
         rows = self._scan(commits, matching)
         if upserts := [commit for commit in commits[1:] if commit.mode == UPSERT]:
             latest = (
@@ -134,7 +142,7 @@ class Table:
     def stream(self) -> DataFrame:
         """The table's `changes` as a stream. A micro-batch holds whole commits."""
         reader = self.spark.readStream.schema(ddl(self.columns)).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/{_COMMIT}=*.{{{APPEND},{UPSERT},{REPLACE}}}.*")
+        return reader.parquet(f"{literal_path(self.folder.path)}/{_COMMIT}=*.{{{APPEND},{UPSERT},{REPLACE}}}.*")
 
     def append(self, rows: DataFrame, run_id: str, **measures: Column) -> dict:
         """Add rows. Like the other writes, this returns the summary and does nothing twice for one run."""
@@ -178,6 +186,6 @@ class Table:
         if not commits:
             return empty_frame(self.spark, self.columns)
         reader = self.spark.read.schema(ddl({**self.columns, _COMMIT: "string"})).option("basePath", self.folder.path)
-        rows = reader.parquet(*(f"{self.folder.path}/{commit.folder}" for commit in commits))
+        rows = reader.parquet(*(literal_path(f"{self.folder.path}/{commit.folder}") for commit in commits))
         rows = rows.withColumn(_COMMIT, F.substring_index(_COMMIT, ".", 1).cast("int"))
         return rows if matching is None else rows.join(matching, matching.columns, "left_semi")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import LINEAGE, PRICES, TIMESTAMP, TOTAL, TRADES
 from tallyhouse.functions import named
-from tallyhouse.functions.dates import day_of, hour_start, timestamp
+from tallyhouse.functions.dates import hour_start
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.batches import for_each_run
@@ -31,6 +31,7 @@ HOURLY_VOLUME = RevisableTotals(
     identity={"window_start": TIMESTAMP, "trade_id": "string", "security_id": "string"},
     group={"security_id": "string", "window_start": TIMESTAMP},
     measures={"trades": "bigint", "bought_quantity": TOTAL, "sold_quantity": TOTAL},
+    time="window_start",
 )
 
 
@@ -96,10 +97,7 @@ def track_hourly_volume(
 
     def handle(rows: DataFrame, run: Run) -> None:
         late_trade_table(warehouse).append(rows.where(~on_time), run.id)
-        if first_day := rows.where(on_time).agg(F.min(day_of("trade_date"))).first()[0]:
-            HOURLY_VOLUME.apply(
-                warehouse, rows.where(on_time), run, revisable=F.col("window_start") >= timestamp(first_day)
-            )
+        HOURLY_VOLUME.apply(warehouse, rows.where(on_time), run)
 
     records = cleanse_each(trades, TRADES).where(is_valid() & F.isnotnull("trade_id")).withColumns(
         {

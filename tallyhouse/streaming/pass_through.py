@@ -42,10 +42,10 @@ def watch_pass_through(warehouse: Warehouse, cash: DataFrame) -> DataStreamWrite
     amount = F.col("amount")
 
     def handle(rows: DataFrame, run: Run) -> None:
-        movements.append(rows, run.id)
+        added = movements.append(rows, run.id)["row_count"]
         neighbouring_days = F.array(*(F.date_add("day", offset) for offset in (-1, 0, 1)))
         touched = movements.changes(run.id).select(*_WALLET, F.explode(neighbouring_days).alias("day")).distinct()
-        nearby = movements.read(matching=touched)
+        nearby = movements.read(matching=touched, at_most=3 * added)
         alert_table(warehouse).upsert(match_deposits(nearby.where(is_withdrawal), nearby.where(is_deposit)), run.id)
 
     large = (

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import LINEAGE, TIMESTAMP
@@ -24,12 +24,14 @@ class RevisableTotals:
     identity: the columns, never null, that tell records apart.
     group: the columns, never null where a record counts, by which the totals are kept.
     measures: what a record adds to its group. A record with null measures does not count.
+    time: a timestamp in the identity. Stored files that are older than all of a batch are then not read.
     """
 
     name: str
     identity: dict[str, str]
     group: dict[str, str]
     measures: dict[str, str]
+    time: str | None = None
 
     def totals_table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"live.{self.name}", self.group | self.measures, key=list(self.group))
@@ -47,29 +49,33 @@ class RevisableTotals:
         """Only the columns that `apply` reads. Spark cannot prune them across the edge of a micro-batch."""
         return records.select(*(self.identity | _VERSION | self.group | self.measures))
 
-    def apply(self, warehouse: Warehouse, records: DataFrame, run: Run, revisable: Column | None = None) -> None:
-        """Count a batch of versions. `revisable` narrows the stored records that the batch could replace."""
+    def apply(self, warehouse: Warehouse, records: DataFrame, run: Run) -> None:
+        """Count a batch of versions. Each of the two writes happens once per run, so a retry is safe."""
         versions, totals = self.tables(warehouse)
-        identity, contribution = list(self.identity), [*self.group, *self.measures]
-
-        stored = versions.read(matching=records.select(*identity))
-        counted = (stored if revisable is None else stored.where(revisable)).select(
-            *identity,
-            F.struct(*_VERSION).alias("counted_version"),
-            *(F.col(name).alias(f"replaced_{name}") for name in contribution),
-        )
-        is_newer = F.isnull("counted_version") | (F.struct(*_VERSION) > F.col("counted_version"))
-        versions.upsert(dedup_latest(records, identity).join(counted, identity, "left").where(is_newer), run.id)
-
+        revised = versions.upsert(self._newer_versions(versions, records), run.id)["row_count"]
         revisions = versions.changes(run.id)
         taken_back = revisions.select(
             *(F.col(f"replaced_{name}") for name in self.group), *(-F.col(f"replaced_{name}") for name in self.measures)
         )
-        differences = revisions.select(*contribution).union(taken_back).dropna(subset=list(self.measures))
-        affected = totals.read(matching=differences.select(*self.group).distinct())
-        updated = (
-            differences.union(affected)
-            .groupBy(*self.group)
-            .agg(*(F.sum(name).alias(name) for name in self.measures))
+        differences = revisions.select(*self.group, *self.measures).union(taken_back).dropna(subset=list(self.measures))
+        affected = totals.read(matching=differences.select(*self.group).distinct(), at_most=2 * revised)
+        sums = (F.sum(name).alias(name) for name in self.measures)
+        totals.upsert(differences.union(affected).groupBy(*self.group).agg(*sums), run.id)
+
+    def _newer_versions(self, versions: Table, records: DataFrame) -> DataFrame:
+        """The batch's versions that are newer than the counted one, each with what that one contributed."""
+        identity = list(self.identity)
+        counted = self._counted(versions, records).select(
+            *identity,
+            F.struct(*_VERSION).alias("counted_version"),
+            *(F.col(name).alias(f"replaced_{name}") for name in (*self.group, *self.measures)),
         )
-        totals.upsert(updated, run.id)
+        is_newer = F.isnull("counted_version") | (F.struct(*_VERSION) > F.col("counted_version"))
+        return dedup_latest(records, identity).join(counted, identity, "left").where(is_newer)
+
+    def _counted(self, versions: Table, records: DataFrame) -> DataFrame:
+        keys = records.select(*self.identity)
+        if not (self.time and versions.commits()):
+            return versions.read(matching=keys)
+        row_count, earliest = keys.agg(F.count("*"), F.min(self.time).cast("string")).first()
+        return versions.read(keys, row_count).where(F.col(self.time) >= F.lit(earliest).cast(TIMESTAMP))

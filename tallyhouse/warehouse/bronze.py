@@ -109,8 +109,8 @@ def load_files(
 
         typed = warehouse.spark.read.schema(ddl({**table.columns, "failed": "boolean"})).parquet(staged)
         good = (typed.dropna(subset=feed.key) if require_id else typed).where(~F.col("failed"))
-        stored, batches = table.read(matching=good.select(feed.key)), dedup_latest(good, [feed.key, "load_date"])
-        change = F.col("change_type")
+        stored = table.read(matching=good.select(feed.key), at_most=read["row_count"])
+        batches, change = dedup_latest(good, [feed.key, "load_date"]), F.col("change_type")
         changes = merge_upsert(stored, batches, feed.key, column(fingerprint)).where(change.isNotNull())
         written = table.upsert(
             changes, run.id, inserted=F.count_if(change == INSERT), updated=F.count_if(change == UPDATE)

@@ -17,16 +17,13 @@ from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.decimals import ZERO
 from tallyhouse.operators.merge import mark_new
 from tallyhouse.operators.versions import assign_surrogate_keys, lookup_version
-from tallyhouse.sources.tables import Table, measured
+from tallyhouse.sources.tables import BROADCAST_ROWS, Table, measured
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, Dimension, dimension_table
 
 UNLINKED = -1
 """The surrogate key of a fact whose id had no dimension version yet."""
 
-SMALL_BATCH_ROWS = 1_000_000
-"""The largest batch whose ids are broadcast."""
-
 
 def link_columns(dimensions: tuple[Dimension, ...]) -> dict[str, str]:
     """Beside each surrogate key a fact keeps the id and the version's start, so readers need no join."""
@@ -147,33 +144,33 @@ def link_dimensions(rows: DataFrame, versions: Mapping[Dimension, DataFrame], da
     return rows.withColumns(fill_defaults({dimension.surrogate_key: UNLINKED for dimension in versions}))
 
 
-def _versions_named_by(warehouse: Warehouse, fact: Fact, small_batch: DataFrame) -> dict[Dimension, DataFrame]:
-    """Only the dimension versions that a small batch can link to, picked out as the dimensions are scanned."""
+def _linkable_versions(
+    warehouse: Warehouse, fact: Fact, rows: DataFrame, row_count: int | None
+) -> dict[Dimension, DataFrame]:
+    """The fact's dimensions. For few rows, only the ids they name are read, so no dimension is shuffled."""
+    is_small = row_count is not None and row_count <= BROADCAST_ROWS
     versions = {}
     for dimension in fact.dimensions:
-        named_by = versions[DIM_ACCOUNT] if dimension is DIM_CUSTOMER else small_batch
-        ids = F.broadcast(named_by.select(dimension.key))
-        versions[dimension] = dimension_table(warehouse, dimension).read(matching=ids)
+        named_by, at_most = (versions[DIM_ACCOUNT], None) if dimension is DIM_CUSTOMER else (rows, row_count)
+        ids = named_by.select(dimension.key) if is_small else None
+        versions[dimension] = dimension_table(warehouse, dimension).read(ids, at_most)
     return versions
 
 
-def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run, batch_rows: int | None = None) -> None:
-    """Append the ids not yet stored from valid silver rows. The dimensions must be loaded first.
-
-    If `batch_rows` says that a few rows join a filled fact, no dimension is shuffled for them.
-    """
+def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) -> None:
+    """Append the ids not yet stored from valid silver rows. The dimensions must be loaded first."""
     table, key = fact_table(warehouse, fact), fact.feed.key
     if table.commit_of(run.id):
         return
     with warehouse.log.job(f"silver.{fact.feed.name}", f"gold.{fact.name}", run.id) as job:
         rows = batches.withColumns(fill_defaults(fact.defaults))
-        if table.commits() and batch_rows is not None and batch_rows <= SMALL_BATCH_ROWS:
-            versions = _versions_named_by(warehouse, fact, rows)
-        else:
-            versions = {dimension: dimension_table(warehouse, dimension).read() for dimension in fact.dimensions}
+        # A first load takes a whole history, so only later ones are worth counting.
+        row_count = rows.count() if table.commits() else None
+        stored = table.read(matching=rows.select(key), at_most=row_count)
+        versions = _linkable_versions(warehouse, fact, rows, row_count)
         # Linking comes first so that the last shuffle is by id: a hot account then makes no oversized file.
         marked, counts = measured(
-            mark_new(table.read(matching=rows.select(key)), link_dimensions(rows, versions), key),
+            mark_new(stored, link_dimensions(rows, versions), key),
             processed=F.count("is_new"),
             inserted=F.count_if("is_new"),
         )

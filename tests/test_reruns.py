@@ -3,6 +3,7 @@
 from datetime import date, datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, TRADES
@@ -10,6 +11,7 @@ from tallyhouse.plans.ledger.cash import monthly_account_statements
 from tallyhouse.plans.loads.gold import fact_trade_restatement, late_dimension_repair
 from tallyhouse.plans.loads.landing import bronze_load, bronze_upsert_delta
 from tallyhouse.plans.loads.silver import audited_silver_load
+from tallyhouse.plans.monitoring.lineage import require_balanced
 from tallyhouse.plans.portfolio.valuation import month_end_position_backfill, position_snapshot_rerun
 from tallyhouse.sources.history import read_history
 from tallyhouse.sql_definitions import sql_definition
@@ -18,7 +20,7 @@ from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, dimension
 from tallyhouse.warehouse.facts import FACT_CASH, FACT_TRADE, fact_table
 from tallyhouse.warehouse.replay import replay_dimension, replay_fact
 from tallyhouse.warehouse.silver import load_silver, rejected_table, run_audited_transform, silver_table
-from tests.builders import history, record, values, write_data
+from tests.builders import frame, history, record, values, write_data
 from tests.comparing import assert_same_rows, run_sql
 
 NEXT_DAY = {"updated_at": datetime(2024, 3, 5), "load_timestamp": datetime(2024, 3, 5)}
@@ -137,6 +139,14 @@ def test_rebuilding_one_month_end_leaves_the_others(spark, warehouse, tmp_path_f
     assert values(stored, "position_date", "account_id") == [(march, "A1"), (april, "A2")]
 
 
+def test_reconciliation_fails_on_a_day_that_does_not_add_up(spark):
+    counts = dict.fromkeys(("duplicates", "rejected", "already_stored", "inserted"), 1) | {"received": 5}
+    columns = dict.fromkeys(counts, "bigint") | {"feed": "string", "load_date": "date"}
+    days = frame(spark, columns, [counts | {"feed": "trade_feed", "load_date": date(2024, 3, 4)}])
+    with pytest.raises(PySparkException, match="trade_feed 2024-03-04"):
+        require_balanced(days).count()
+
+
 def test_statements_lie_in_a_folder_per_month(spark, warehouse, tmp_path):
     statements = monthly_account_statements(spark, write_data(tmp_path, {CASH: [record(CASH)]}), warehouse.root)
     assert values(

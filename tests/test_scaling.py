@@ -51,8 +51,10 @@ def test_merging_any_number_of_days_takes_one_shuffle(spark, awkward_dir):
     assert [physical_plan(rows).count("Exchange ") for rows in (upserted, versioned)] == [1, 1]
 
 
-def test_looking_up_a_small_batch_does_not_shuffle_the_table(spark, warehouse):
-    table, batch = (warehouse.table(f"state.{name}", {"id": "bigint"}, key=["id"]) for name in ("table", "batch"))
+def test_a_lookup_is_broadcast_only_when_it_is_small(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables.BROADCAST_ROWS", 3)
+    table = warehouse.table("state.table", {"id": "bigint"}, key=["id"])
     table.append(spark.range(10_000), "first")
-    batch.append(spark.range(3), "first")
-    assert "Exchange hashpartitioning" not in physical_plan(table.read(matching=batch.read()))
+    small, large = (table.read(matching=spark.range(count)) for count in (3, 4))
+    assert "Exchange hashpartitioning" not in physical_plan(small) and small.count() == 3
+    assert "Broadcast" not in physical_plan(large) and large.count() == 4
