@@ -3,6 +3,7 @@
 import argparse
 from collections.abc import Sequence
 from datetime import date
+from inspect import signature
 
 from pyspark.sql import DataFrame
 
@@ -11,7 +12,7 @@ from tallyhouse.session import build_session
 from tallyhouse.streaming.loads import refresh_on_arrival
 from tallyhouse.warehouse.audit import utc_now
 from tallyhouse.warehouse.core import Warehouse
-from tallyhouse.warehouse.housekeeping import compact_tables, table_sizes
+from tallyhouse.warehouse.housekeeping import compact_tables, export_history, register_views, table_sizes
 from tallyhouse.warehouse.refresh import refresh
 
 _SHOWN_ROWS = 50
@@ -33,9 +34,12 @@ def _parser() -> argparse.ArgumentParser:
     watching.add_argument("--every", default="2 minutes", help="how often to look for files")
     command("status", "show table sizes and the latest jobs", "warehouse")
     command("compact", "merge the commits of tables that have many", "warehouse")
+    command("sql", "query the tables, such as gold_fact_trade", "warehouse").add_argument("statement")
+    command("export", "write the warehouse's history as a new data folder for the reports", "warehouse", "data")
     command("list", "list the jobs and reports")
     running = command("run", "run a job or report over a data folder", "data")
     running.add_argument("name", choices=catalog(), metavar="NAME")
+    running.add_argument("--as-of", type=date.fromisoformat, help="reporting date, for the jobs that have one")
     running.add_argument("--output", metavar="FOLDER", help="write Parquet here instead of showing the first rows")
     return parser
 
@@ -45,7 +49,10 @@ def _show(rows: DataFrame) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "as_of", None) and "as_of" not in signature(catalog()[arguments.name]).parameters:
+        parser.error(f"{arguments.name} has no reporting date")
     if arguments.command == "list":
         for name, function in sorted(catalog().items()):
             print(f"{name:32} {function.__doc__.splitlines()[0]}")
@@ -64,10 +71,18 @@ def main(argv: Sequence[str] | None = None) -> None:
             _show(warehouse.log.read().orderBy("start_time", ascending=False).drop("job_id", "layer_name"))
         case "compact":
             compact_tables(Warehouse(spark, arguments.warehouse))
-        case "run" if arguments.output:
-            catalog()[arguments.name](spark, arguments.data).write.parquet(arguments.output)
+        case "sql":
+            register_views(Warehouse(spark, arguments.warehouse))
+            _show(spark.sql(arguments.statement))
+        case "export":
+            export_history(Warehouse(spark, arguments.warehouse), arguments.data)
         case "run":
-            _show(catalog()[arguments.name](spark, arguments.data))
+            options = {"as_of": arguments.as_of} if arguments.as_of else {}
+            result = catalog()[arguments.name](spark, arguments.data, **options)
+            if arguments.output:
+                result.write.parquet(arguments.output)
+            else:
+                _show(result)
 
 
 if __name__ == "__main__":

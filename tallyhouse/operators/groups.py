@@ -1,4 +1,4 @@
-"""Giving rows their group's totals without bringing the group into one task."""
+"""Working with groups in ways that leave a hot group spread over many tasks."""
 
 from collections.abc import Sequence
 
@@ -21,3 +21,12 @@ def totals_for_join(rows: DataFrame, keys: Sequence[str], **totals: Column) -> D
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group; null where a key is null. `rows` is read twice."""
     return rows.join(totals_for_join(rows, keys, **totals), list(keys), "left")
+
+
+def gather(rows: DataFrame, key: str) -> DataFrame:
+    """Put each key's rows next to each other, so that partial sums absorb them, but split a hot key.
+
+    Rebalancing by the key itself would let a later aggregate skip its shuffle, and so forbid the split.
+    """
+    hashed = rows.withColumn("_spread", F.xxhash64(key))
+    return hashed.hint("rebalance", "_spread").sortWithinPartitions("_spread").drop("_spread")

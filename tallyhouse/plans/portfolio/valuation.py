@@ -13,7 +13,7 @@ from tallyhouse.functions.amounts import signed_quantity
 from tallyhouse.functions.dates import date_array, day_of, timestamp, weekday_number, weekdays
 from tallyhouse.functions.decimals import ZERO, rounded_product, total
 from tallyhouse.operators.calendars import on_each_day, totals_through, until_superseded
-from tallyhouse.operators.groups import totals_for_join
+from tallyhouse.operators.groups import gather, totals_for_join
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
 from tallyhouse.plans.loads.gold import fact_portfolio_position
@@ -160,8 +160,7 @@ def daily_account_value(
     """Each account's value on every weekday from its first trade on, carrying holdings and prices forward.
 
     Each spell of constant quantity takes its stretch of the security's daily values as an array. Days are
-    only unrolled once an account's spells lie together, straight into partial sums. Rebalancing, unlike
-    repartitioning, still splits an account that is too large for one task.
+    only unrolled once an account's spells lie together, straight into partial sums.
     """
     days = weekdays(first_day, as_of)
     # A security has a value on every day from its first on, so counting back from the end finds any day's.
@@ -176,8 +175,7 @@ def daily_account_value(
         .select(
             "account_id", "held", first, last, F.slice("values", len(days) - last, last - first + 1).alias("values")
         )
-        .hint("rebalance", "account_id")
-        .sortWithinPartitions(F.xxhash64("account_id"))
+        .transform(gather, "account_id")
         .withColumn("place", F.explode(F.sequence(first, last)))
         .withColumn("unit_value", F.get("values", last - F.col("place")))
         .groupBy("account_id", F.get(date_array(days), "place").alias("value_date"))

@@ -1,13 +1,13 @@
-"""Looking after a warehouse between runs."""
+"""Looking into a warehouse, and looking after it between runs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS
+from tallyhouse.feeds import FEEDS, LINEAGE, TIMESTAMP, Feed
 from tallyhouse.functions import named
 from tallyhouse.operators import union_all
 from tallyhouse.session import in_parallel
-from tallyhouse.sources.tables import FRAGMENTED
+from tallyhouse.sources.tables import FRAGMENTED, Table
 from tallyhouse.warehouse.bronze import bronze_table, claimed_files_table, unparsable_table
 from tallyhouse.warehouse.core import Warehouse
 from tallyhouse.warehouse.dimensions import DIMENSIONS, dimension_table
@@ -16,25 +16,44 @@ from tallyhouse.warehouse.positions import FACT_POSITION, position_table
 from tallyhouse.warehouse.silver import rejected_table, silver_table
 
 
+def data_tables(warehouse: Warehouse) -> dict[tuple[str, str], Table]:
+    """The 24 tables that hold feed data, by layer and name."""
+    layers = {"bronze": bronze_table, "silver": silver_table, "rejected": rejected_table}
+    tables = {(layer, feed.name): table(warehouse, feed) for layer, table in layers.items() for feed in FEEDS}
+    tables |= {("gold", dimension.name): dimension_table(warehouse, dimension) for dimension in DIMENSIONS}
+    tables |= {("gold", fact.name): fact_table(warehouse, fact) for fact in FACTS}
+    return tables | {("gold", FACT_POSITION): position_table(warehouse)}
+
+
 def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of current rows in each of the warehouse's 24 data tables."""
-    tables = {("GOLD", FACT_POSITION): position_table(warehouse).read()}
-    tables |= {("GOLD", dimension.name): dimension_table(warehouse, dimension).read() for dimension in DIMENSIONS}
-    tables |= {("GOLD", fact.name): fact_table(warehouse, fact).read() for fact in FACTS}
-    for feed in FEEDS:
-        tables["BRONZE", feed.name] = bronze_table(warehouse, feed).read()
-        tables["SILVER", feed.name] = silver_table(warehouse, feed).read()
-        tables["REJECTED", feed.name] = rejected_table(warehouse, feed).read()
+    """The number of current rows in each data table."""
     return union_all(
-        rows.select(*named(layer=F.lit(layer), table_name=F.lit(name), row_count=F.count("*")))
-        for (layer, name), rows in tables.items()
+        table.read().select(*named(layer=F.lit(layer.upper()), table_name=F.lit(name), row_count=F.count("*")))
+        for (layer, name), table in data_tables(warehouse).items()
     )
 
 
+def register_views(warehouse: Warehouse) -> None:
+    """Offer the tables as they are now to SQL, as `<layer>_<name>`, and the job log as `job_log`."""
+    for (layer, name), table in data_tables(warehouse).items():
+        table.read().createOrReplaceTempView(f"{layer}_{name}")
+    warehouse.log.read().createOrReplaceTempView("job_log")
+
+
+def export_history(warehouse: Warehouse, data_dir: str) -> None:
+    """Write every row that bronze has accepted, and the job events, as a new data folder for the reports."""
+
+    def export(feed: Feed) -> None:
+        loaded_at = F.col("load_date").cast(TIMESTAMP).alias("load_timestamp")
+        rows = bronze_table(warehouse, feed).changes().select(*feed.fields, *LINEAGE, loaded_at)
+        rows.write.parquet(f"{data_dir}/{feed.history}.parquet")
+
+    in_parallel(warehouse.spark, export, FEEDS)
+    warehouse.log.events().write.parquet(f"{data_dir}/job_events.parquet")
+
+
 def compact_tables(warehouse: Warehouse, min_commits: int = FRAGMENTED) -> None:
     """Compact the tables whose rows have come to lie in many commits. No load may run meanwhile."""
-    tables = [table(warehouse, feed) for feed in FEEDS for table in (bronze_table, unparsable_table, rejected_table)]
-    tables += [dimension_table(warehouse, dimension) for dimension in DIMENSIONS]
-    tables += [fact_table(warehouse, fact) for fact in FACTS]
-    tables += [position_table(warehouse), claimed_files_table(warehouse)]
+    bookkeeping = [claimed_files_table(warehouse), *(unparsable_table(warehouse, feed) for feed in FEEDS)]
+    tables = [*data_tables(warehouse).values(), *bookkeeping]
     in_parallel(warehouse.spark, lambda table: table.compact(min_commits), tables)

@@ -1,5 +1,7 @@
 """Listing and running jobs by name."""
 
+import pytest
+
 from tallyhouse.__main__ import main
 from tallyhouse.feeds import PRICES
 from tests.builders import record, values, write_data
@@ -18,3 +20,11 @@ def test_a_report_can_be_shown_or_written(spark, tmp_path, capsys):
     assert "S1" in capsys.readouterr().out
     main(["run", "latest_prices", "--data", data_dir, "--output", output])
     assert values(spark.read.parquet(output), "security_id") == ["S1"]
+
+
+def test_only_a_dated_report_takes_a_reporting_date(spark, tmp_path, capsys):
+    data_dir = write_data(tmp_path, {PRICES: [record(PRICES)]})
+    main(["run", "suspect_prices", "--data", data_dir, "--as-of", "2024-03-01"])
+    assert "FUTURE_DATED" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["run", "latest_prices", "--data", data_dir, "--as-of", "2024-03-01"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.__main__ import main
 from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, FEEDS, PRICES, SECURITIES, TRADES
 from tallyhouse.plans.loads.end_to_end import DrillOutage, WarehouseWithoutFacts
-from tallyhouse.plans.loads.gold import in_business_terms
+from tallyhouse.plans.loads.gold import fact_trade, in_business_terms
 from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.bronze import bronze_table, unparsable_table
@@ -20,6 +20,7 @@ from tallyhouse.warehouse.positions import position_table
 from tallyhouse.warehouse.refresh import ingest, refresh, refresh_from_listing
 from tallyhouse.warehouse.silver import rejected_table, silver_table
 from tests.builders import land, record, values
+from tests.comparing import assert_same_rows
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2024, 3, day) for day in (4, 5, 6, 7))
 NEWER, OLDER = {"updated_at": datetime(2024, 3, 5, 8)}, {"updated_at": datetime(2024, 3, 1, 8)}
@@ -173,6 +174,14 @@ def test_catching_up_from_the_command_line_equals_daily_runs(landing, warehouse,
     assert "load_gold_fact_portfolio_position" in capsys.readouterr().out
 
 
+def test_the_tables_can_be_queried_and_their_history_replayed(spark, daily, tmp_path, capsys):
+    main(["sql", "--warehouse", daily.root, "SELECT email FROM gold_dim_customer WHERE is_current"])
+    assert "new@example.com" in capsys.readouterr().out
+    main(["export", "--warehouse", daily.root, "--data", str(tmp_path)])
+    stored = in_business_terms(fact_table(daily, FACT_TRADE).read())
+    assert_same_rows(fact_trade(spark, tmp_path).toArrow(), stored.toArrow())
+
+
 def test_a_stopped_run_is_finished_by_the_next(spark, landing, warehouse, expected):
     listing = list_landing_files(spark, landing)
     ingest(warehouse, listing, MONDAY)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, TRADES
-from tallyhouse.operators.groups import with_group_totals
+from tallyhouse.operators.groups import gather, with_group_totals
 from tallyhouse.operators.merge import merge_upsert
 from tallyhouse.plans.inputs import valid
 from tallyhouse.sources.history import read_history
@@ -29,15 +29,24 @@ def as_if_large(configure):
     )
 
 
+def third_under_one_key(spark):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
+    return spark.range(90_000, numPartitions=16).withColumn("key", key)
+
+
 def test_a_hot_group_is_split_when_it_gets_its_totals(spark, as_if_large):
-    rows = spark.range(90_000, numPartitions=16).withColumn(
-        "key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 999)
-    )
+    rows = third_under_one_key(spark)
     shares = with_group_totals(rows, ["key"], total=F.sum("id")).withColumn("task", F.spark_partition_id())
     hot_rows_per_task = shares.toPandas().query("key == -1").groupby("task").size()
     assert hot_rows_per_task.sum() == 30_000 and hot_rows_per_task.max() < 10_000
 
 
+def test_gathering_rows_for_an_aggregate_still_splits_a_hot_key(spark, as_if_large):
+    sums = gather(third_under_one_key(spark), "key").groupBy("key").sum("id")
+    assert len(sums.collect()) == 667
+    assert "skewed" in physical_plan(sums)
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_fields_are_not_read(spark, awkward_dir):
     plan = physical_plan(valid(spark, awkward_dir, TRADES).select("account_id"), "formatted")
     assert re.search(r"Exchange \(\d+\)\n.*WindowGroupLimit", plan)
