@@ -9,12 +9,14 @@ analysis", 2020), and much faster where tasks see whole neighbourhoods.
 
 from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.session import checkpoint
+from tallyhouse.session import checkpoint, stage
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -37,32 +39,35 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    """The edges without loops and repeats, stored so that the plan does not grow from pass to pass."""
+    """The edges without loops and repeats, stored so that the plan does not grow from pass to pass.
+
+    A checkpoint would keep the plan's size estimate, which the joins cube on every pass until planning stalls.
+    """
     proper = edges.where(F.col("a") != F.col("b"))
-    return checkpoint(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    return stage(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
     """For each `node`, the node it is merged `into`. Edges are handled in Arrow batches of bounded size."""
 
-    def local_components(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
+    # Defined in here so that it is sent to the executors by value, and they need not have this package.
+    def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            nodes = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-            ends = nodes.indices.to_numpy()
-            priority = np.empty(len(nodes.dictionary), np.int64)
-            priority[ends] = np.concatenate([batch["priority_a"], batch["priority_b"]])
+            # Number the batch's nodes in order of priority.
+            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+            priority = np.empty(len(ends.dictionary), np.int64)
+            priority[ends.indices] = np.concatenate([batch["priority_a"], batch["priority_b"]])
             by_priority = np.argsort(priority)
-            a, b = np.split(np.argsort(by_priority)[ends], 2)
-            parent = np.arange(len(priority))
-            while (parent[a] != parent[b]).any():
-                np.minimum.at(parent, np.maximum(parent[a], parent[b]), np.minimum(parent[a], parent[b]))
-                while (parent[parent] != parent).any():
-                    parent = parent[parent]
-            ordered = nodes.dictionary.take(by_priority)
-            yield pa.record_batch({"node": ordered, "into": ordered.take(parent)})
+            nodes = ends.dictionary.take(by_priority)
+            a, b = np.split(np.argsort(by_priority)[ends.indices], 2)
+
+            # Hang the greater root of every edge under the smaller, flatten the trees, and repeat.
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "into": nodes.take(root)})
 
     node_type = edges.schema["a"].dataType.simpleString()
     prioritised = edges.withColumns({f"priority_{end}": F.xxhash64(F.lit(salt), end) for end in ("a", "b")})

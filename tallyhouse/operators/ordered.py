@@ -8,16 +8,19 @@ there are at most two per slice, however large the data: that bound is why they
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, all_of, named
+from tallyhouse.operators.recurrence import compose_steps
 from tallyhouse.session import checkpoint
 
 _SLICE = "_slice"
+
+# A hash of group and slice, which makes sorting by them cheap (see `dedup.by_key`).
 _PART = "_part_hash"
 
 
@@ -36,6 +39,18 @@ class Running:
     value: ColumnOrName
     whole_group: bool = False
 
+    def correction(self, slice_total: str, across_slices: WindowSpec) -> Column:
+        """From the totals of a group's slices: that of the earlier ones, or for a whole group that of all."""
+        last = Window.unboundedFollowing if self.whole_group else -1
+        return self.aggregate(slice_total).over(across_slices.rowsBetween(Window.unboundedPreceding, last))
+
+    def corrected(self, correction: str, within_slice: WindowSpec) -> Column:
+        """The total itself, from a slice's own rows and its correction, which is null if it needs none."""
+        last = Window.unboundedFollowing if self.whole_group else Window.currentRow
+        local = self.aggregate(self.value).over(within_slice.rowsBetween(Window.unboundedPreceding, last))
+        combine = F.coalesce if self.whole_group else _COMBINE[self.aggregate]
+        return combine(F.col(correction), local)
+
 
 @dataclass(frozen=True)
 class OrderedGroups:
@@ -63,33 +78,24 @@ class OrderedGroups:
 
     def with_running(self, **totals: Running) -> OrderedGroups:
         """Add a column for each running total."""
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        before = across.rowsBetween(Window.unboundedPreceding, -1)
-        start, end = Window.unboundedPreceding, Window.unboundedFollowing
-        corrections, corrected = {}, {}
-        for name, total in totals.items():
-            correction = f"_other_{name}"
-            if total.whole_group:
-                corrections[correction] = total.aggregate(name).over(across.rowsBetween(start, end))
-                local = total.aggregate(total.value).over(self._within_slice().rowsBetween(start, end))
-                corrected[name] = F.coalesce(correction, local)
-            else:
-                corrections[correction] = total.aggregate(name).over(before)
-                local = total.aggregate(total.value).over(self._within_slice().rowsBetween(start, 0))
-                corrected[name] = _COMBINE[total.aggregate](F.col(correction), local)
         per_slice = self.sliced.groupBy(*self.keys, _SLICE).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
-        crossing = self._crossing(per_slice).withColumns(corrections).drop(*totals)
-        return replace(self, sliced=self._attach(self.sliced, crossing).withColumns(corrected).drop(*corrections))
+        corrections = self._crossing(per_slice).select(
+            *self.keys,
+            _SLICE,
+            *(total.correction(name, self._across_slices()).alias(name) for name, total in totals.items()),
+        )
+        corrected = {name: total.corrected(name, self._within_slice()) for name, total in totals.items()}
+        return replace(self, sliced=self._attach(self.sliced, corrections).withColumns(corrected))
 
     def with_recurrence(self, name: str, factor: Column, term: Column, keep: Sequence[str] = ()) -> OrderedGroups:
         """Add column `name` = `factor` times its value in the row before (0 at first) plus `term`.
 
-        No window function can refer to its own result, so the steps are composed with numpy: within each
-        slice first, then across the slices of a group. Besides keys and order, only columns `keep` are kept.
+        The steps are composed within each slice first. Composing the slices of a group then gives the value
+        at which each next one starts. Besides keys and order, only the columns `keep` are kept.
         """
-        within, across = self._within_slice(), Window.partitionBy(*self.keys).orderBy(_SLICE)
+        within, across = self._within_slice(), self._across_slices()
         steps = self.sliced.select(
             *self.keys,
             *self.order,
@@ -97,68 +103,43 @@ class OrderedGroups:
             _SLICE,
             _PART,
             *named(
-                _factor=factor.cast("double"),
-                _term=term.cast("double"),
-                _step=F.row_number().over(within),
-                _is_last=F.lead(_SLICE).over(within).isNull(),
+                factor=factor.cast("double"),
+                term=term.cast("double"),
+                step_number=F.row_number().over(within),
+                is_last=F.lead(_SLICE).over(within).isNull(),
             ),
         )
-        local = checkpoint(_compose_steps(steps))
-        slice_ends = self._crossing(local.where("_is_last").select(*self.keys, _SLICE, "_factor", "_term"))
-        chained = slice_ends.withColumns({"_step": F.row_number().over(across), "_next": F.lead(_SLICE).over(across)})
-        handed_on = _compose_steps(chained).select(
-            *self.keys, F.col("_next").alias(_SLICE), F.col("_term").alias("_start")
-        )
-        value = F.col("_term") + F.coalesce(F.col("_factor") * F.col("_start"), F.lit(0.0))
-        solved = self._attach(local, handed_on).withColumn(name, value)
-        return replace(self, sliced=solved.drop("_factor", "_term", "_step", "_is_last", "_start"))
+        local = checkpoint(compose_steps(steps))
+        slices = self._crossing(local.where("is_last").select(*self.keys, _SLICE, "factor", "term"))
+        chained = slices.withColumns({"step_number": F.row_number().over(across), "next": F.lead(_SLICE).over(across)})
+        starts = compose_steps(chained).select(*self.keys, F.col("next").alias(_SLICE), F.col("term").alias("_start"))
+        value = F.col("term") + F.coalesce(F.col("factor") * F.col("_start"), F.lit(0.0))
+        solved = self._attach(local, starts).select(*self.keys, *self.order, *keep, _SLICE, _PART, value.alias(name))
+        return replace(self, sliced=solved)
 
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(_PART, *self.keys, _SLICE).orderBy(*self.order)
 
+    def _across_slices(self) -> WindowSpec:
+        """For frames with one row per group and slice."""
+        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+
     def _crossing(self, per_slice: DataFrame) -> DataFrame:
         """Of one row per group and slice, those whose group lies in several slices."""
         counted = per_slice.withColumn("_slices", F.count("*").over(Window.partitionBy(*self.keys)))
         return counted.where(F.col("_slices") > 1).drop("_slices")
 
     def _attach(self, rows: DataFrame, crossing: DataFrame) -> DataFrame:
+        """Add the columns of each row's group and slice in `crossing`, which has at most two rows a slice."""
         renamed = {name: f"_for_{name}" for name in (*self.keys, _SLICE)}
         same_part = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
         return rows.join(F.broadcast(crossing.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
 
 
-def _compose_steps(steps: DataFrame) -> DataFrame:
-    """Replace each step `x -> _factor * x + _term` by the composition of its run's steps up to it.
-
-    `steps` comes straight from the window that numbered each run's rows in `_step`, so runs are contiguous
-    and in order. They stream through in Arrow batches, and only the last composed step is kept between two.
-    """
-
-    def compose(batches: Iterator) -> Iterator:
-        import numpy as np
-        import pyarrow as pa
-
-        open_factor, open_term = 1.0, 0.0
-        for batch in filter(len, batches):
-            factor, term, step = (np.array(batch[name]) for name in ("_factor", "_term", "_step"))
-            if step[0] > 1:
-                term[0] += factor[0] * open_term
-                factor[0] *= open_factor
-            reach, distance = np.minimum(step - 1, np.arange(len(step))), 1
-            while (later := np.flatnonzero(reach >= distance)).size:
-                term[later] += factor[later] * term[later - distance]
-                factor[later] *= factor[later - distance]
-                distance *= 2
-            open_factor, open_term = factor[-1], term[-1]
-            columns = dict(zip(batch.schema.names, batch.columns)) | {"_factor": factor, "_term": term}
-            yield pa.RecordBatch.from_pydict(columns, schema=batch.schema)
-
-    return steps.mapInArrow(compose, steps.schema)
-
-
 def with_rank(rows: DataFrame, name: str, value: str, identity: Sequence[str]) -> DataFrame:
     """Add column `name`: 1 plus the number of rows with a greater `value`. `identity` tells rows apart."""
     ordered = OrderedGroups.of(rows.withColumn("_descending", -F.col(value)), [], ["_descending", *identity])
+    # The running maximum of this is the current value with the first place that has it.
     first_of_equals = F.struct("_descending", (-F.col("_place")).alias("negated_place"))
     ranked = ordered.with_running(_place=Running(F.sum, F.lit(1))).with_running(_first=Running(F.max, first_of_equals))
     return ranked.rows.withColumn(name, -F.col("_first.negated_place")).drop("_descending", "_place", "_first")

@@ -21,14 +21,15 @@ from tallyhouse.session import checkpoint
 # The peers' habits weigh as much as this many of the account's own movements.
 _PEER_WEIGHT = 5
 
-# Amounts are never taken to vary by less than about a tenth, even where they have always been equal.
-_MIN_LOG_VARIANCE = 0.01
-
-# The surprise of a movement outside the account's life, in nats: as rare as one in a thousand.
-_NOT_OPEN_SURPRISE = 6.9
+# Added to the variance of log amounts: always a little, and much more while few amounts have been seen.
+_MIN_VARIANCE = 0.01
+_VARIANCE_OF_ONE_SAMPLE = 4.0
 
+# Each reason that a rare value gives, and the column that has the value.
 _HABITS = {"UNUSUAL_TYPE": "transaction_type", "UNUSUAL_CURRENCY": "currency", "UNUSUAL_TIME": "quarter_of_day"}
-_CELL = ["account_type", *_HABITS.values()]
+_TRAITS = [*_HABITS.values(), "not_open"]
+_CELL = ["account_type", *_TRAITS]
+
 _SHOWN = [
     "reference_number",
     "cash_transaction_id",
@@ -41,76 +42,101 @@ _SHOWN = [
 
 
 def cash_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score and rank every valid cash movement that names an account and a time, for compliance review."""
-    return score_cash(valid(spark, data_dir, CASH), valid(spark, data_dir, ACCOUNTS))
-
+    """Score and rank every valid cash movement that names an account and a time, for compliance review.
 
-def score_cash(cash: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add `usual_amount`, `anomaly_score`, its `main_reason`, and `anomaly_rank` (1 is most unusual).
-
-    The score adds up surprises (negative log-likelihoods): of an amount above the usual for the account,
-    type and currency; of the type, the currency and the time of day; and of the account not being open.
+    `anomaly_score` adds up surprises (negative log-likelihoods): of an amount above the `usual_amount` for the
+    account, type and currency; of the type, the currency and the time of day; and of the account not being
+    open. `main_reason` is the greatest of them, and `anomaly_rank` 1 is the most unusual movement.
     """
-    day = day_of("transaction_date")
-    movements = checkpoint(
-        cash.where(F.isnotnull("account_id") & F.isnotnull("transaction_date"))
-        .join(accounts.select("account_id", "account_type", "opened_date", "closed_date"), "account_id", "left")
+    movements = checkpoint(_described(valid(spark, data_dir, CASH), valid(spark, data_dir, ACCOUNTS)))
+    surprises = {reason: _rarity(habit) for reason, habit in _HABITS.items()} | {
+        "UNUSUAL_AMOUNT": _excess_size(),
+        "ACCOUNT_NOT_OPEN": F.when(F.col("not_open"), -F.log(_share_among_peers("not_open"))).otherwise(0.0),
+    }
+    greatest = F.greatest(*(F.struct(*named(surprise=F.col(reason), reason=F.lit(reason))) for reason in surprises))
+    scored = (
+        movements.join(_habits(movements), ["account_id", *_CELL])
+        .withColumns(surprises)
         .select(
             *_SHOWN,
             *named(
-                account_type=F.coalesce("account_type", F.lit(UNKNOWN)),
-                quarter_of_day=F.floor(F.hour("transaction_date") / 6),
-                size=F.log("amount"),
-                not_open=(day < F.col("opened_date")) | (day > F.col("closed_date")),
+                usual_amount=F.round(F.exp(_usual("size")), 2),
+                anomaly_score=F.round(sum(map(F.col, surprises)), 6),
+                main_reason=greatest["reason"],
             ),
         )
     )
-    size = F.col("size")
-    cells = movements.groupBy("account_id", *_CELL).agg(
-        *named(n=F.count("*"), sum=F.sum(size), squares=F.sum(size * size))
-    )
-    peer_cells = cells.groupBy(*_CELL).agg(*(F.sum(name).alias(name) for name in ("n", "sum", "squares")))
-    habits = _margins(cells, "account_id", "own").join(_margins(peer_cells, "account_type", "peers"), _CELL)
-
-    def blended_mean(moment: str, own_part: Column) -> Column:
-        peers = F.try_divide(F.col(f"peers.{moment}") - own_part, F.col("peers.alike") - 1)
-        return (F.col(f"own.{moment}") - own_part + _PEER_WEIGHT * peers) / (F.col("own.alike") - 1 + _PEER_WEIGHT)
-
-    def rarity(habit: str) -> Column:
-        among_peers = F.col(f"peers.{habit}") / F.col("peers.all")
-        return -F.log((F.col(f"own.{habit}") - 1 + _PEER_WEIGHT * among_peers) / (F.col("own.all") - 1 + _PEER_WEIGHT))
-
-    mean = blended_mean("sum", size)
-    variance = F.greatest(blended_mean("squares", size * size) - mean * mean, F.lit(_MIN_LOG_VARIANCE))
-    surprises = {
-        "UNUSUAL_AMOUNT": F.greatest(size - mean, F.lit(0.0)) ** 2 / (2 * variance),
-        "ACCOUNT_NOT_OPEN": F.when(F.col("not_open"), _NOT_OPEN_SURPRISE).otherwise(0.0),
-    } | {reason: rarity(habit) for reason, habit in _HABITS.items()}
-    largest = F.greatest(*(F.struct(*named(surprise=F.col(reason), reason=F.lit(reason))) for reason in surprises))
-    scored = (
-        movements.join(habits, ["account_id", *_CELL])
-        .withColumns(surprises)
+    return with_rank(scored, "anomaly_rank", "anomaly_score", ["reference_number"])
+
+
+def _described(cash: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each movement with its traits and its `size`, the logarithm of its amount."""
+    day, size = day_of("transaction_date"), F.log("amount")
+    return (
+        cash.dropna(subset=["account_id", "transaction_date"])
+        .join(accounts.select("account_id", "account_type", "opened_date", "closed_date"), "account_id", "left")
         .select(
             *_SHOWN,
             *named(
-                usual_amount=F.round(F.exp(mean), 2),
-                anomaly_score=F.round(sum(map(F.col, surprises)), 6),
-                main_reason=largest["reason"],
+                account_type=F.coalesce("account_type", F.lit(UNKNOWN)),
+                quarter_of_day=F.floor(F.hour("transaction_date") / 6),
+                not_open=F.coalesce((day < F.col("opened_date")) | (day > F.col("closed_date")), F.lit(False)),
+                size=size,
+                squared_size=size * size,
             ),
         )
     )
-    return with_rank(scored, "anomaly_rank", "anomaly_score", ["reference_number"])
 
 
-def _margins(cells: DataFrame, owner: str, name: str) -> DataFrame:
-    """Give each cell its owner's totals as struct `name`. An owner has few cells: types x currencies x 4."""
+def _habits(movements: DataFrame) -> DataFrame:
+    """Per account and cell (combination of traits): the totals of the account as `own`, and of its `peers`."""
+    sums = [F.sum(name).alias(name) for name in ("movements", "size", "squared_size")]
+    cells = movements.withColumn("movements", F.lit(1)).groupBy("account_id", *_CELL).agg(*sums)
+    peer_cells = cells.groupBy(*_CELL).agg(*sums)
+    return _with_totals(cells, "account_id", "own").join(_with_totals(peer_cells, "account_type", "peers"), _CELL)
 
-    def summed(moment: str, by: Sequence[str] = ()) -> Column:
-        return F.sum(moment).over(Window.partitionBy(owner, *by))
+
+def _with_totals(cells: DataFrame, owner: str, name: str) -> DataFrame:
+    """Give each cell a struct of its owner's totals. An owner has few cells, however many movements.
+
+    The struct counts `all` movements, and under each trait's name those that share the cell's value of it.
+    `alike` counts those of the same type and currency, whose sizes are summed too.
+    """
+
+    def summed(value: str, by: Sequence[str] = ()) -> Column:
+        return F.sum(value).over(Window.partitionBy(owner, *by))
 
     alike = ("transaction_type", "currency")
-    totals = named(
-        all=summed("n"), alike=summed("n", alike), sum=summed("sum", alike), squares=summed("squares", alike)
+    totals = F.struct(
+        *named(all=summed("movements"), alike=summed("movements", alike)),
+        *named(size=summed("size", alike), squared_size=summed("squared_size", alike)),
+        *(summed("movements", [trait]).alias(trait) for trait in _TRAITS),
     )
-    totals += [summed("n", [habit]).alias(habit) for habit in _HABITS.values()]
-    return cells.repartition(owner).select(*dict.fromkeys([owner, *_CELL]), F.struct(*totals).alias(name))
+    return cells.repartition(owner).withColumn(name, totals).drop("movements", "size", "squared_size")
+
+
+def _blended(own_sum: Column, own_count: Column, peer_mean: Column) -> Column:
+    return (own_sum + _PEER_WEIGHT * peer_mean) / (own_count + _PEER_WEIGHT)
+
+
+def _usual(value: str) -> Column:
+    """The mean of `value` over the other movements of the same type and currency; null if there are none."""
+    among_peers = F.try_divide(F.col(f"peers.{value}") - F.col(value), F.col("peers.alike") - 1)
+    return _blended(F.col(f"own.{value}") - F.col(value), F.col("own.alike") - 1, among_peers)
+
+
+def _excess_size() -> Column:
+    """The surprise of a size above the usual, with sizes taken as normally distributed."""
+    mean = _usual("size")
+    uncertainty = _MIN_VARIANCE + F.try_divide(F.lit(_VARIANCE_OF_ONE_SAMPLE), F.col("peers.alike") - 1)
+    variance = _usual("squared_size") - mean * mean + uncertainty
+    return F.when(F.col("size") > mean, (F.col("size") - mean) ** 2 / (2 * variance)).otherwise(0.0)
+
+
+def _share_among_peers(trait: str) -> Column:
+    return F.col(f"peers.{trait}") / F.col("peers.all")
+
+
+def _rarity(trait: str) -> Column:
+    """The surprise of the movement's value of a trait, given the account's other movements."""
+    return -F.log(_blended(F.col(f"own.{trait}") - 1, F.col("own.all") - 1, _share_among_peers(trait)))

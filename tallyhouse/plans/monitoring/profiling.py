@@ -59,7 +59,7 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, warehouse_dir: st
     A later run replaces only the months it has trades for.
     """
     table = open_warehouse(spark, warehouse_dir).table(
-        "reports.monthly_active_accounts", _MONTHLY_ACCOUNTS, key=["trade_month"]
+        "reports.monthly_active_accounts", _MONTHLY_ACCOUNTS, key=["trade_month"], partition_by=["trade_month"]
     )
     month = F.substring_index(day_of("trade_date").cast("string"), "-", 2)
     sketches = (

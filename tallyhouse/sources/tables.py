@@ -123,13 +123,7 @@ class Table:
             matching = matching.hint("broadcast" if is_small else "shuffle_merge")
         rows = self._scan(commits, matching)
         if upserts := [commit for commit in commits[1:] if commit.mode == UPSERT]:
-            latest = (
-                self._scan(upserts, matching)
-                .groupBy(*(F.col(name).alias(f"_upserted_{name}") for name in self.key))
-                .agg(F.max(_COMMIT).alias("_upserted_in"))
-            )
-            same_key = all_of(F.col(name) == F.col(f"_upserted_{name}") for name in self.key)
-            rows = rows.join(latest, same_key & (F.col(_COMMIT) < F.col("_upserted_in")), "left_anti")
+            rows = self._without_replaced(rows, self._scan(upserts, matching))
         if _SUPERSEDED in self.columns:
             rows = rows.where(~F.col(_SUPERSEDED))
         return rows.selectExpr(*self.columns)
@@ -181,6 +175,16 @@ class Table:
                 self.publish(staged, run_id, mode, summary)
         return self.summary(run_id)
 
+    def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
+        """The rows whose key no later commit has upserted."""
+        keys = {name: f"_upserted_{name}" for name in self.key}
+        latest = upserted.groupBy(*keys).agg(F.max(_COMMIT).alias("_upserted_in")).withColumnsRenamed(keys)
+        if set(self.key) <= set(self.partition_by):
+            # One row per partition folder: few enough to broadcast, and too few to shuffle the table by.
+            latest = F.broadcast(latest)
+        same_key = all_of(F.col(name) == F.col(other) for name, other in keys.items())
+        return rows.join(latest, same_key & (F.col(_COMMIT) < F.col("_upserted_in")), "left_anti")
+
     def _scan(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
         """The rows of some commits, each with its commit's number."""
         if not commits:
