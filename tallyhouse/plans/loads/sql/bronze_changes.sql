@@ -16,7 +16,8 @@ WITH RECURSIVE offered AS (
 ), replay AS (
     SELECT *, true AS accepted, record_hash AS stored_hash FROM turns WHERE turn = 1 OR business_id IS NULL
     UNION ALL
-    SELECT t.*, coalesce(t.record_hash <> r.stored_hash, false), if(t.record_hash <> r.stored_hash, t.record_hash, r.stored_hash)
+    SELECT t.*, coalesce(t.record_hash <> r.stored_hash, false), if(t.record_hash <> r.stored_hash, t.record_hash,
+        r.stored_hash)
     FROM replay r
     JOIN turns t ON t.feed = r.feed AND t.business_id = r.business_id AND t.turn = r.turn + 1
 )

@@ -3,7 +3,8 @@ WITH opened AS (
     SELECT *, md5(concat(customer_id, '|', email)) AS tracked
     FROM daily_customers
     WHERE dq_status = 'VALID'
-    QUALIFY customer_id IS NULL OR tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY customer_id ORDER BY load_date)
+    QUALIFY customer_id IS NULL OR tracked IS DISTINCT FROM lag(tracked)
+        OVER (PARTITION BY customer_id ORDER BY load_date)
 ), ended AS (
     SELECT *, (SELECT min(n.load_date) - 1 FROM opened n
                WHERE n.customer_id = o.customer_id AND n.load_date > o.load_date) AS effective_end_date

@@ -7,7 +7,8 @@ SELECT trade_id, load_date,
        TRY_CAST(round(gross * brokerage_rate, 4) AS DECIMAL(18, 4)) AS brokerage_amount,
        TRY_CAST(round(gross * tax_rate, 4) AS DECIMAL(18, 4)) AS tax_amount,
        exchange_fee,
-       TRY_CAST(round(gross + if(trade_type = 'BUY', 1, -1) * (gross * brokerage_rate + gross * tax_rate + exchange_fee), 4)
+       TRY_CAST(round(gross + if(trade_type = 'BUY', 1,
+           -1) * (gross * brokerage_rate + gross * tax_rate + exchange_fee), 4)
                 AS DECIMAL(18, 4)) AS net_trade_amount,
        if(trade_type = 'BUY', quantity, -quantity) AS signed_quantity,
        trade_currency, trade_status

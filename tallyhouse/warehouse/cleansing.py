@@ -231,8 +231,12 @@ def cleanse(rows: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
     Rows are reduced before they are classified, so a bad correction hides the good version before it.
     Rows that differ in the columns `per` belong to different batches and do not compete.
     """
-    cleanser = CLEANSERS[feed]
-    kept = standardise(dedup_latest(rows, [feed.key, *per]), feed)
+    return cleanse_unique(dedup_latest(rows, [feed.key, *per]), feed, per)
+
+
+def cleanse_unique(rows: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
+    """`cleanse` with one shuffle less, for batches that hold each id once, as bronze's changes do."""
+    cleanser, kept = CLEANSERS[feed], standardise(rows, feed)
     if cleanser.same_record:
         kept = dedup_latest(kept, [*cleanser.record_key(), *per])
     return classify_quality(kept, cleanser.rules())

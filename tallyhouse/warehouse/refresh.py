@@ -7,6 +7,7 @@ That is all a restart needs: it carries out the unfinished runs again, and only
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +20,12 @@ from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import feed_of_path, list_landing_files
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.bronze import bronze_table, claim_files, claimed_files_table, load_bronze
+from tallyhouse.warehouse.cleansing import DAILY, cleanse_unique
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIMENSIONS, load_dimension
 from tallyhouse.warehouse.facts import FACTS, Fact, load_fact
 from tallyhouse.warehouse.positions import load_positions
-from tallyhouse.warehouse.silver import batch_days, load_silver, silver_table
+from tallyhouse.warehouse.silver import batch_days, run_audited_transform, silver_table
 
 
 def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, run_date: date) -> Warehouse:
@@ -68,7 +70,9 @@ def _carry_out(warehouse: Warehouse, run: Run) -> None:
         bronze, silver = bronze_table(warehouse, feed), silver_table(warehouse, feed)
         load_bronze(warehouse, feed, run)
         if _has_rows(bronze, run):
-            load_silver(warehouse, feed, bronze.changes(run.id), run)
+            run_audited_transform(
+                warehouse, feed, bronze.changes(run.id), partial(cleanse_unique, feed=feed, per=DAILY), run
+            )
         for dimension in DIMENSIONS:
             if dimension.feed is feed and _has_rows(silver, run):
                 load_dimension(warehouse, dimension, silver.changes(run.id), run)

@@ -1,14 +1,11 @@
 """Looking at physical plans."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 
 def physical_plan(rows, mode="simple"):
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """The text that `explain` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 def assert_scalable(rows):
