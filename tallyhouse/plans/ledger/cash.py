@@ -1,8 +1,9 @@
 """Each account's cash, per currency: the daily ledger and monthly statements."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CASH, TOTAL
@@ -67,23 +68,21 @@ def monthly_account_statements(
 ) -> DataFrame:
     """Statements for each month of the year up to that of `as_of`, idle months too, one folder per month."""
     months = [date(as_of.year, month, 1) for month in range(1, as_of.month + 1)]
+    table = open_warehouse(spark, warehouse_dir).periodic_table("reports.statements", _STATEMENT_COLUMNS, "month_start")
+    table.upsert(statements(running_cash_balance(spark, data_dir), months), Run().id)
+    return table.read()
+
+
+def statements(ledger: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Sum a ledger up per month. The lowest balance and the overdrawn days go by calendar days' ends."""
     booked_on, month, balance = F.col("ledger_date"), F.col("month_start"), F.col("balance")
-    holds_until = F.coalesce(F.date_sub(F.lead("ledger_date").over(_by_day()), 1), F.last_day(F.lit(as_of)))
-    spanned = F.filter(
-        date_array(months), lambda start: (booked_on <= F.last_day(start)) & (start <= F.col("holds_until"))
-    )
-    days_held = F.datediff(F.least("holds_until", F.last_day(month)), F.greatest(booked_on, month)) + 1
     in_month = booked_on >= month
-    cash_flow, trade_flow, closing = (
-        total("cash_flow", in_month),
-        total("trade_flow", in_month),
-        F.max_by(balance, booked_on),
-    )
+    days_held = F.datediff(F.least("holds_until", F.last_day(month)), F.greatest(booked_on, month)) + 1
+    cash_flow, trade_flow = total("cash_flow", in_month), total("trade_flow", in_month)
+    closing = F.max_by(balance, booked_on)
     before_first_entry = F.when(F.min(booked_on) > month, F.lit(ZERO))
-    statements = (
-        running_cash_balance(spark, data_dir)
-        .withColumn("holds_until", holds_until)
-        .withColumn("month_start", F.explode(spanned))
+    return (
+        _in_each_month(ledger, months)
         .groupBy("account_id", "currency", "month_start")
         .agg(
             *named(
@@ -97,9 +96,14 @@ def monthly_account_statements(
             )
         )
     )
-    by_month = ["month_start"]
-    table = open_warehouse(spark, warehouse_dir).table(
-        "reports.statements", _STATEMENT_COLUMNS, key=by_month, partition_by=by_month
-    )
-    table.upsert(statements, Run().id)
-    return table.read()
+
+
+def _in_each_month(ledger: DataFrame, months: Sequence[date]) -> DataFrame:
+    """Repeat each ledger row for every month in which its balance holds, which is until the next row."""
+    holds_until = F.coalesce(F.date_sub(F.lead("ledger_date").over(_by_day()), 1), F.lit(date.max))
+
+    def holds_in(month: Column) -> Column:
+        return (F.col("ledger_date") <= F.last_day(month)) & (month <= F.col("holds_until"))
+
+    spanned = F.explode(F.filter(date_array(months), holds_in))
+    return ledger.withColumn("holds_until", holds_until).withColumn("month_start", spanned)

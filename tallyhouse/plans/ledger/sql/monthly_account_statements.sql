@@ -8,7 +8,8 @@ WITH calendar AS (
            if(ledger_date = day, cash_flow, 0) AS cash,
            if(ledger_date = day, trade_flow, 0) AS settled
     FROM calendar c
-    ASOF LEFT JOIN running_cash_balance l ON c.account_id = l.account_id AND c.currency = l.currency AND day >= ledger_date
+    ASOF LEFT JOIN running_cash_balance l ON c.account_id = l.account_id AND c.currency = l.currency
+        AND day >= ledger_date
 )
 SELECT account_id, currency, date_trunc('month', day)::DATE AS month_start,
        first(day_end - cash - settled ORDER BY day) AS opening_balance,

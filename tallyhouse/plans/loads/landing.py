@@ -48,7 +48,11 @@ def restored_landing(records: DataFrame) -> tuple[str, date]:
 
 
 def bronze_load(spark: SparkSession, data_dir: str, feed: Feed, warehouse_dir: str | None = None) -> DataFrame:
-    """Load a feed's CSV files, one batch per landing day, and return its bronze table."""
+    """Load a feed's CSV files, one batch per landing day, and return its bronze table.
+
+    A base name loads once and unparsable records are skipped. A stored row is replaced when the hash of its
+    id and timestamps differs. The files are first restored from the archive to a landing folder.
+    """
     warehouse = open_warehouse(spark, warehouse_dir)
     landing_dir, last_day = restored_landing(records_of(read_landing_records(spark, data_dir), feed))
     ingest(warehouse, list_landing_files(spark, landing_dir), last_day, [feed])
@@ -56,32 +60,32 @@ def bronze_load(spark: SparkSession, data_dir: str, feed: Feed, warehouse_dir: s
 
 
 def bronze_load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the customer files into bronze."""
+    """The current row per customer id, typed and with lineage, loaded from the files under Customers/."""
     return bronze_load(spark, data_dir, CUSTOMERS)
 
 
 def bronze_load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the account files into bronze."""
+    """The current row per account id, typed and with lineage, loaded from the files under Accounts/."""
     return bronze_load(spark, data_dir, ACCOUNTS)
 
 
 def bronze_load_securities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the security master files into bronze."""
+    """The current row per security id, loaded from Securities/. An unreadable maturity date becomes null."""
     return bronze_load(spark, data_dir, SECURITIES)
 
 
 def bronze_load_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the trade files into bronze."""
+    """The current row per trade id, typed and with lineage, loaded from the files under Trades/."""
     return bronze_load(spark, data_dir, TRADES)
 
 
 def bronze_load_cash_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cash transaction files into bronze."""
+    """The current row per cash transaction id, typed and with lineage, loaded from CashTransactions/."""
     return bronze_load(spark, data_dir, CASH)
 
 
 def bronze_load_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the market price files into bronze."""
+    """The current row per price id, loaded from MarketPrices/. Price dates may also be in ISO form."""
     return bronze_load(spark, data_dir, PRICES)
 
 

@@ -96,11 +96,11 @@ def bond_yield_to_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     face, price = F.col("face_value").cast("double"), F.col("adjusted_close_price").cast("double")
 
     def excess_value(rate: Column) -> Column:
+        """The payments' present value less the price. The coupons are a geometric series."""
         decay = -F.log1p(rate)
         annuity = F.coalesce(F.try_divide(F.expm1(decay * payments), F.expm1(decay)), payments)
-        coupons = F.when(
-            coupon_rate > 0, coupon_rate / 100.0 * annuity * F.exp(decay * (years - payments + 1))
-        ).otherwise(0.0)
+        to_first_coupon = F.exp(decay * (years - payments + 1))
+        coupons = F.when(coupon_rate > 0, coupon_rate / 100.0 * annuity * to_first_coupon).otherwise(0.0)
         return face * (coupons + F.exp(decay * years)) - price
 
     solvable = (excess_value(F.lit(_LOWEST_YIELD)) >= 0) & (excess_value(F.lit(_HIGHEST_YIELD)) <= 0)

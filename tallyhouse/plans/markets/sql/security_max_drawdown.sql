@@ -10,7 +10,8 @@ WITH peaks AS (
 SELECT security_id, max_drawdown,
        max(price_date) FILTER (price_date < trough AND adjusted_close_price = peak) AS peak_date,
        min(trough) FILTER (max_drawdown > 0) AS trough_date,
-       min(price_date) FILTER (max_drawdown > 0 AND price_date > trough AND adjusted_close_price >= peak) AS recovery_date
+       min(price_date) FILTER (max_drawdown > 0 AND price_date > trough AND adjusted_close_price >= peak)
+           AS recovery_date
 FROM troughs
 JOIN valid_market_prices USING (security_id)
 GROUP BY security_id, max_drawdown

@@ -48,15 +48,13 @@ def account_behaviour_segments(
         }
     )
     assembler = VectorAssembler(inputCols=_TRAITS, outputCol="traits")
-    scaling = Pipeline(
-        stages=[assembler, StandardScaler(withMean=True, inputCol="traits", outputCol="features")]
-    ).fit(traits)
+    scaler = StandardScaler(withMean=True, inputCol="traits", outputCol="features")
+    scaling = Pipeline(stages=[assembler, scaler]).fit(traits)
     points = scaling.transform(traits)
     # Spark's block solver fails when there are fewer distinct points than segments.
     settings = {"k": segments, "maxIter": 100, "tol": 1e-2, "solver": "row", "predictionCol": "segment"}
     starts = [KMeans(**settings, seed=seed) for seed in range(_STARTS)]
     best = min(in_parallel(spark, lambda start: start.fit(points), starts), key=lambda fit: fit.summary.trainingCost)
-    PipelineModel([*scaling.stages, best]).save(
-        f"{open_warehouse(spark, warehouse_dir).path('models.segments')}/{Run().id}"
-    )
+    model_dir = f"{open_warehouse(spark, warehouse_dir).path('models.segments')}/{Run().id}"
+    PipelineModel([*scaling.stages, best]).save(model_dir)
     return best.transform(points).select(*accounts.columns, "segment")

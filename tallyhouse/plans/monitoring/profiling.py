@@ -58,9 +58,8 @@ def approx_active_accounts(spark: SparkSession, data_dir: str, warehouse_dir: st
     One sketch per security and month is stored, so any span of months can be answered without the trades.
     A later run replaces only the months it has trades for.
     """
-    table = open_warehouse(spark, warehouse_dir).table(
-        "reports.monthly_active_accounts", _MONTHLY_ACCOUNTS, key=["trade_month"], partition_by=["trade_month"]
-    )
+    warehouse = open_warehouse(spark, warehouse_dir)
+    table = warehouse.periodic_table("reports.monthly_active_accounts", _MONTHLY_ACCOUNTS, "trade_month")
     month = F.substring_index(day_of("trade_date").cast("string"), "-", 2)
     sketches = (
         valid(spark, data_dir, TRADES)

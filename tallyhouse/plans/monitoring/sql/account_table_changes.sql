@@ -11,7 +11,8 @@ WITH earlier AS (
     ) = 1
 )
 SELECT coalesce(o.account_id, n.account_id) AS account_id,
-       CASE WHEN o.account_id IS NULL THEN 'INSERT' WHEN n.account_id IS NULL THEN 'DELETE' ELSE 'UPDATE' END AS change_type,
+       CASE WHEN o.account_id IS NULL THEN 'INSERT' WHEN n.account_id IS NULL THEN 'DELETE' ELSE 'UPDATE' END
+           AS change_type,
        CASE WHEN change_type = 'UPDATE' THEN concat_ws(',',
            CASE WHEN o.customer_id IS DISTINCT FROM n.customer_id THEN 'customer_id' END,
            CASE WHEN o.account_number IS DISTINCT FROM n.account_number THEN 'account_number' END,

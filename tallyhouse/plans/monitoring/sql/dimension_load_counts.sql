@@ -16,7 +16,8 @@ SELECT dimension, load_date, processed,
        count(*) FILTER (effective_start_date = load_date) AS inserted,
        count(*) FILTER (effective_end_date = load_date - 1) AS expired,
        processed - inserted AS unchanged,
-       count(*) FILTER (load_date BETWEEN effective_start_date AND coalesce(effective_end_date, load_date)) AS current_rows
+       count(*) FILTER (load_date BETWEEN effective_start_date AND coalesce(effective_end_date, load_date))
+           AS current_rows
 FROM batches
 JOIN spans USING (dimension)
 GROUP BY dimension, load_date, processed

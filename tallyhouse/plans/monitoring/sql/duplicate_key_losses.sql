@@ -9,7 +9,8 @@ WITH judged AS (
     SELECT 'security_feed', security_id, [isin_code], dq_status, updated_at, source_file_name, file_row_number
     FROM judged_securities
     UNION ALL
-    SELECT 'cash_feed', cash_transaction_id, [reference_number], dq_status, updated_at, source_file_name, file_row_number
+    SELECT 'cash_feed', cash_transaction_id, [reference_number], dq_status, updated_at, source_file_name,
+        file_row_number
     FROM judged_cash_transactions
     UNION ALL
     SELECT 'price_feed', price_id, [security_id, price_date::VARCHAR], dq_status, updated_at, source_file_name,

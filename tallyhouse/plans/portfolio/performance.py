@@ -77,49 +77,51 @@ def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_O
     Purchases are paid in, sales are taken out, and what is left is sold on `as_of` at the latest price.
     Securities without a price are left out. The rate is null unless it is bracketed by 2% a day either way.
     """
-    today, day = F.lit(as_of), day_of("trade_date")
+    today = F.lit(as_of)
     quotes = latest_price(valid(spark, data_dir, PRICES).where(F.col("price_date") <= today))
-    daily = (
-        completed_trades(spark, data_dir)
-        .where(day.between(F.trunc(today, "year"), today))
-        .join(quotes, "security_id")
-        .groupBy("account_id", "trade_currency", F.datediff(today, day).alias("age"))
-        .agg(
-            *named(
-                trades=F.count("*"),
-                flow=-F.sum(signed_quantity() * F.col("trade_price")),
-                worth=F.sum(signed_quantity() * F.col("adjusted_close_price")),
-            )
+    trades = completed_trades(spark, data_dir).where(day_of("trade_date").between(F.trunc(today, "year"), today))
+    low, high = -_DAILY_RATE_LIMIT, _DAILY_RATE_LIMIT
+    sign_at_low, sign_at_high = (F.signum(_future_value(F.lit(rate))) for rate in (low, high))
+    rate = bisect_root(_future_value, F.col("rising"), low, high, tolerance=1e-11)
+    return (
+        _cash_flows(trades.join(quotes, "security_id"), as_of)
+        .withColumn("rising", F.when(sign_at_low * sign_at_high < 0, sign_at_low < 0))
+        .withColumn("daily_rate", F.when(F.isnotnull("rising"), rate))
+        .select("account_id", "trade_currency", "trades", F.col("closing_value").cast(TOTAL), "daily_rate")
+    )
+
+
+def _cash_flows(priced_trades: DataFrame, as_of: date) -> DataFrame:
+    """Per account and currency: each earlier day's net flow with its age, and the `final_flow` on `as_of`."""
+    daily = priced_trades.groupBy(
+        "account_id", "trade_currency", F.datediff(F.lit(as_of), day_of("trade_date")).alias("age")
+    )
+    netted = daily.agg(
+        *named(
+            trades=F.count("*"),
+            flow=-F.sum(signed_quantity() * F.col("trade_price")),
+            worth=F.sum(signed_quantity() * F.col("adjusted_close_price")),
         )
     )
-    is_past = F.col("age") > 0
-    accounts = daily.groupBy("account_id", "trade_currency").agg(
+    is_earlier, dated_flow = F.col("age") > 0, F.struct("age", F.col("flow").cast("double").alias("flow"))
+    closing_value = F.round(F.sum("worth"), 4)
+    last_days_flow = F.sum(F.when(is_earlier, F.lit(ZERO)).otherwise(F.col("flow")))
+    # Added as decimals, so that flows which cancel out leave exactly 0.
+    final_flow = closing_value.cast("decimal(37,10)") + last_days_flow.cast("decimal(37,10)")
+    return netted.groupBy("account_id", "trade_currency").agg(
         *named(
             trades=F.sum("trades"),
-            closing_value=F.round(F.sum("worth"), 4),
-            todays_flow=F.coalesce(F.sum(F.when(~is_past, F.col("flow"))), F.lit(ZERO)),
-            flows=F.sort_array(
-                F.collect_list(F.when(is_past, F.struct("age", F.col("flow").cast("double").alias("flow"))))
-            ),
+            closing_value=closing_value,
+            earlier_flows=F.sort_array(F.collect_list(F.when(is_earlier, dated_flow))),
+            final_flow=final_flow.cast("double"),
         )
     )
-    # Netted as decimals, so that flows which cancel out leave exactly 0.
-    final_flow = F.col("closing_value").cast("decimal(37,10)") + F.col("todays_flow").cast("decimal(37,10)")
 
-    def future_value(rate: Column) -> Column:
-        return F.aggregate(
-            "flows", F.col("final_flow"), lambda value, each: value + each["flow"] * F.pow(1 + rate, each["age"])
-        )
 
-    at_low, at_high = (F.signum(future_value(F.lit(rate))) for rate in (-_DAILY_RATE_LIMIT, _DAILY_RATE_LIMIT))
-    rate = bisect_root(future_value, F.col("rising"), -_DAILY_RATE_LIMIT, _DAILY_RATE_LIMIT, tolerance=1e-11)
-    return (
-        accounts.withColumn("final_flow", final_flow.cast("double"))
-        .withColumn("rising", F.when(at_low * at_high < 0, at_low < 0))
-        .select(
-            "account_id",
-            "trade_currency",
-            "trades",
-            *named(closing_value=F.col("closing_value").cast(TOTAL), daily_rate=F.when(F.isnotnull("rising"), rate)),
-        )
-    )
+def _future_value(rate: Column) -> Column:
+    """All flows, compounded at a daily rate up to the final one."""
+
+    def add_compounded(value: Column, each: Column) -> Column:
+        return value + each["flow"] * F.pow(1 + rate, each["age"])
+
+    return F.aggregate("earlier_flows", F.col("final_flow"), add_compounded)

@@ -8,7 +8,8 @@ WITH moves AS (
     JOIN (SELECT DISTINCT price_date FROM moves) ON true
     LEFT JOIN moves USING (security_id, price_date)
     GROUP BY account_id, price_date
-    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY profit) <= ceil(count(*) OVER (PARTITION BY account_id) / 20)
+    QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY profit) <= ceil(count(*)
+        OVER (PARTITION BY account_id) / 20)
 )
 SELECT account_id, positions, -max(profit) AS value_at_risk, -avg(profit) AS expected_shortfall
 FROM (SELECT account_id, count(*) AS positions FROM exposures GROUP BY account_id)

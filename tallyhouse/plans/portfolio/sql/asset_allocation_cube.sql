@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT coalesce(risk_profile, 'UNKNOWN') AS risk, coalesce(asset_class, 'UNKNOWN') AS class, account_id, market_value
+    SELECT coalesce(risk_profile, 'UNKNOWN') AS risk, coalesce(asset_class, 'UNKNOWN')
+        AS class, account_id, market_value
     FROM portfolio_valuation
     LEFT JOIN valid_securities USING (security_id)
     LEFT JOIN valid_accounts USING (account_id)

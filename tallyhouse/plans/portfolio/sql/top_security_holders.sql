@@ -8,6 +8,7 @@ WITH held AS (
 )
 SELECT security_id,
        row_number() OVER (PARTITION BY security_id ORDER BY net_quantity DESC, customer_id)::INTEGER AS holder_rank,
-       customer_id, net_quantity, net_quantity::DOUBLE / sum(net_quantity) OVER (PARTITION BY security_id)::DOUBLE AS share
+       customer_id, net_quantity, net_quantity::DOUBLE / sum(net_quantity) OVER (PARTITION BY security_id)::DOUBLE
+           AS share
 FROM held
 QUALIFY holder_rank <= 10

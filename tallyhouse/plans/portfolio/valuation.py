@@ -1,19 +1,14 @@
-"""Positions at the latest prices, and how they stood on earlier days."""
+"""Positions at the latest prices, and snapshots of them."""
 
-import calendar
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import PRICE, PRICES, TOTAL, TRADES
+from tallyhouse.feeds import PRICES, TRADES
 from tallyhouse.functions import named
-from tallyhouse.functions.amounts import signed_quantity
-from tallyhouse.functions.dates import date_array, day_of, timestamp, weekday_number, weekdays
-from tallyhouse.functions.decimals import ZERO, rounded_product, total
-from tallyhouse.operators.calendars import on_each_day, totals_through, until_superseded
-from tallyhouse.operators.groups import gather, totals_for_join
+from tallyhouse.functions.dates import timestamp
+from tallyhouse.functions.decimals import total
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
 from tallyhouse.plans.loads.gold import fact_portfolio_position
@@ -23,9 +18,6 @@ from tallyhouse.warehouse.cleansing import valid_rows
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.valuation import POSITION_MEASURES, priced_holdings, value_portfolios, value_positions
 
-_HOLDING = ["account_id", "security_id"]
-_DATED_HOLDING = {"position_date": "date", "account_id": "string", "security_id": "string"}
-
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of `portfolio_valuation` without the weight, which takes a second pass."""
@@ -45,9 +37,8 @@ def snapshot_valuation_gap(
     The snapshot misses amendments, pools unlinked trades (shown under a null account), and leaves a holding
     unpriced if the last price batch lacks its security or that security has a newer version.
     """
-    snapshot = fact_portfolio_position(spark, data_dir, warehouse_dir, as_of).where(
-        F.col("position_date") == F.lit(as_of)
-    )
+    snapshots = fact_portfolio_position(spark, data_dir, warehouse_dir, as_of)
+    snapshot = snapshots.where(F.col("position_date") == F.lit(as_of))
     stored = snapshot.select("account_id", *named(stored=F.col("market_value"), unpriced=F.isnull("base_currency")))
     latest = positions(spark, data_dir).select("account_id", F.col("market_value").alias("latest"))
     return (
@@ -65,14 +56,17 @@ def snapshot_valuation_gap(
 
 def valuation_snapshot_table(warehouse: Warehouse) -> Table:
     measures = ("net_quantity", "market_price", "market_value", "portfolio_weight_pct")
-    columns = {**_DATED_HOLDING, "run_no": "int"} | {name: POSITION_MEASURES[name] for name in measures}
+    identity = {"position_date": "date", "account_id": "string", "security_id": "string", "run_no": "int"}
+    columns = identity | {name: POSITION_MEASURES[name] for name in measures}
     return warehouse.table("reports.valuation_snapshot", columns, partition_by=["position_date"])
 
 
 def append_valuation_snapshot(table: Table, trade_history: DataFrame, price_history: DataFrame, day: date) -> int:
     """Value the delivered rows and store the holdings that the day's snapshot lacks; returns how many."""
     valued = value_portfolios(valid_rows(trade_history, TRADES), valid_rows(price_history, PRICES))
-    new = insert_new_only(table.read().where(F.col("position_date") == F.lit(day)), valued, _HOLDING)
+    new = insert_new_only(
+        table.read().where(F.col("position_date") == F.lit(day)), valued, ["account_id", "security_id"]
+    )
     stamped = new.withColumns({"position_date": F.lit(day), "run_no": F.lit(len(table.commits()) + 1)})
     return table.append(stamped, Run().id)["row_count"]
 
@@ -90,100 +84,3 @@ def position_snapshot_rerun(
     append_valuation_snapshot(table, trades.where(before_the_day), prices.where(before_the_day), as_of)
     append_valuation_snapshot(table, trades, prices, as_of)
     return table.read()
-
-
-def month_ends(through: date) -> list[date]:
-    """The last day of each month of the year, up to the month of `through`."""
-    year = through.year
-    return [date(year, month, calendar.monthrange(year, month)[1]) for month in range(1, through.month + 1)]
-
-
-def _quotes_on(prices: DataFrame, days: Sequence[date], name: str) -> DataFrame:
-    """Each security's latest quote on or before each of `days`, which is given in column `name`."""
-    unit_value = F.col("adjusted_close_price") * F.col("fx_rate_to_base")
-    quotes = prices.select("security_id", "price_date", "adjusted_close_price", unit_value.alias("unit_value"))
-    return on_each_day(until_superseded(quotes, ["security_id"], "price_date"), days, name)
-
-
-def month_end_position_backfill(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    days: Sequence[date] = tuple(month_ends(AS_OF)),
-) -> DataFrame:
-    """Rebuild the positions of past `days`, each at the latest prices up to it. Other stored days stay."""
-    columns = {
-        **_DATED_HOLDING,
-        "net_quantity": TOTAL,
-        "price_date": "date",
-        "market_price": PRICE,
-        "market_value": TOTAL,
-    }
-    by_day = ["position_date"]
-    table = open_warehouse(spark, warehouse_dir).table(
-        "reports.month_end_positions", columns, key=by_day, partition_by=by_day
-    )
-    trades, prices = valid(spark, data_dir, TRADES), valid(spark, data_dir, PRICES)
-    holdings = totals_through(
-        trades, _HOLDING, day_of("trade_date"), days, "position_date", net_quantity=signed_quantity()
-    )
-    value = rounded_product("net_quantity", "unit_value")
-    valued = holdings.join(
-        _quotes_on(prices, days, "position_date"), ["security_id", "position_date"], "left"
-    ).withColumns(
-        {
-            "market_price": F.coalesce("adjusted_close_price", F.lit(ZERO)),
-            "market_value": F.coalesce(value, F.lit(ZERO)),
-        }
-    )
-    table.upsert(valued, Run().id)
-    return table.read()
-
-
-def _holding_spells(trades: DataFrame, days: Sequence[date]) -> DataFrame:
-    """The spells in which a quantity is `held`, from place `first` to `last` in the consecutive weekdays."""
-    weekdays_before = weekday_number(F.date_sub(day_of("trade_date"), 1)) + 1 - weekday_number(F.lit(days[0]))
-    in_order = Window.partitionBy("security_id", "account_id").orderBy("first")
-    return (
-        trades.groupBy(*_HOLDING, F.greatest(weekdays_before, F.lit(0)).alias("first"))
-        .agg(F.sum(signed_quantity()).alias("change"))
-        .where(F.col("first") < len(days))
-        .withColumns(
-            {"held": F.sum("change").over(in_order), "last": F.lead("first", default=len(days)).over(in_order) - 1}
-        )
-    )
-
-
-def daily_account_value(
-    spark: SparkSession, data_dir: str, first_day: date = date(2024, 1, 2), as_of: date = AS_OF
-) -> DataFrame:
-    """Each account's value on every weekday from its first trade on, carrying holdings and prices forward.
-
-    Each spell of constant quantity takes its stretch of the security's daily values as an array. Days are
-    only unrolled once an account's spells lie together, straight into partial sums.
-    """
-    days = weekdays(first_day, as_of)
-    # A security has a value on every day from its first on, so counting back from the end finds any day's.
-    newest_first = F.sort_array(F.collect_list(F.struct("day", "unit_value")), asc=False)["unit_value"]
-    series = totals_for_join(
-        _quotes_on(valid(spark, data_dir, PRICES), days, "day"), ["security_id"], values=newest_first
-    )
-    first, last, is_open = F.col("first"), F.col("last"), F.col("held") != 0
-    return (
-        _holding_spells(valid(spark, data_dir, TRADES), days)
-        .join(series, "security_id", "left")
-        .select(
-            "account_id", "held", first, last, F.slice("values", len(days) - last, last - first + 1).alias("values")
-        )
-        .transform(gather, "account_id")
-        .withColumn("place", F.explode(F.sequence(first, last)))
-        .withColumn("unit_value", F.get("values", last - F.col("place")))
-        .groupBy("account_id", F.get(date_array(days), "place").alias("value_date"))
-        .agg(
-            *named(
-                holdings=F.count_if(is_open),
-                unpriced_holdings=F.count_if(is_open & F.isnull("unit_value")),
-                market_value=total(rounded_product("held", "unit_value")),
-            )
-        )
-    )

@@ -12,40 +12,45 @@ from tallyhouse.operators import union_all
 from tallyhouse.sources.csv_records import CSV_OPTIONS, split_fields, text_schema
 from tallyhouse.sources.files import literal_path
 
-# The largest file that one task reads whole.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# Files up to the first size are always read whole, and those above the second never.
+_SMALL_FILE_BYTES = 8 * 1024 * 1024
+_LARGE_FILE_BYTES = 128 * 1024 * 1024
 
 # A line that starts outside quotes and ends inside a quoted field.
 _QUOTED = r'\s*+"(?:[^"]++|"")*+'
 _LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!\s*+"))[^,]*+,)*+{_QUOTED}\z'
 
 
-def read_landing_csv(files: DataFrame, feed: Feed, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_landing_csv(files: DataFrame, feed: Feed, whole_file_bytes: int | None = None) -> DataFrame:
     """The records of `files` as untyped fields, with `file_row_number` and their file's own columns.
 
     `files` has one row per file: its `pieces`, and other columns that tell it from the rest. Because a field
-    may hold a line break, Spark's CSV reader gives each file to one task. Files too large for that are cut
-    into blocks instead.
+    may hold a line break, Spark's CSV reader gives each file to one task. A file above `whole_file_bytes` is
+    cut into blocks instead, at twice the work. By default that is a file twice a core's share of the batch.
     """
     spark = files.sparkSession
     file_columns = [name for name in files.columns if name != "pieces"]
     pieces = files.select(*file_columns, F.size("pieces").alias("piece_count"), F.inline("pieces"))
-    is_large = (F.col("piece_count") > 1) | (F.col("bytes") > whole_file_bytes)
-    paths = pieces.select("path", is_large).collect()
-    owners = pieces.select("uri", *file_columns)
-    place = named(uri=F.col("_metadata.file_path"), _position=F.monotonically_increasing_id())
-
-    small_paths = [literal_path(path) for path, large in paths if not large]
-    reader = spark.read.schema(text_schema(feed.fields)).options(
-        **CSV_OPTIONS, header=True, multiLine=True, lineSep="\n"
-    )
-    small = reader.csv(small_paths).select("*", *place).join(owners, "uri")
-    in_file = Window.partitionBy(*file_columns).orderBy("_position")
-    parts = [small.withColumn("file_row_number", F.row_number().over(in_file).cast("bigint"))]
-
-    if large_paths := [literal_path(path) for path, large in paths if large]:
-        lines = spark.read.text(large_paths, lineSep="\n").select("value", "_metadata.file_block_start", *place)
-        parts.append(split_fields(_records_from_blocks(lines.join(owners, "uri"), file_columns), feed))
+    listed = pieces.select("path", "bytes", "piece_count").collect()
+    if whole_file_bytes is None:
+        share = sum(piece.bytes for piece in listed) // spark.sparkContext.defaultParallelism
+        whole_file_bytes = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
+    whole, cut = [], []
+    for path, size, piece_count in listed:
+        (whole if piece_count == 1 and size <= whole_file_bytes else cut).append(literal_path(path))
+
+    def placed(scan: DataFrame) -> DataFrame:
+        """Each row with its file, its block, and a position that rises in reading order."""
+        place = named(uri=F.col("_metadata.file_path"), _position=F.monotonically_increasing_id())
+        return scan.select("*", "_metadata.file_block_start", *place).join(pieces.select("uri", *file_columns), "uri")
+
+    reader = spark.read.schema(text_schema(feed.fields)).options(**CSV_OPTIONS)
+    row_number = F.row_number().over(Window.partitionBy(*file_columns).orderBy("_position")).cast("bigint")
+    records = placed(reader.csv(whole, header=True, multiLine=True, lineSep="\n"))
+    parts = [records.withColumn("file_row_number", row_number)]
+    if cut:
+        lines = placed(spark.read.text(cut, lineSep="\n"))
+        parts.append(split_fields(_records_from_blocks(lines, file_columns), feed))
     return union_all(part.select(*feed.fields, *file_columns, "file_row_number") for part in parts)
 
 

@@ -37,9 +37,8 @@ HOURLY_VOLUME = RevisableTotals(
 
 def _keep_upserted(aggregate: DataFrame, warehouse: Warehouse, name: str, table: Table) -> DataStreamWriter:
     """Store the groups of a streaming aggregate that each micro-batch touches."""
-    return for_each_run(
-        aggregate, warehouse, name, lambda rows, run: table.upsert(rows, run.id), [table]
-    ).outputMode("update")
+    job = for_each_run(aggregate, warehouse, name, lambda rows, run: table.upsert(rows, run.id), [table])
+    return job.outputMode("update")
 
 
 def latest_price_table(warehouse: Warehouse) -> Table:

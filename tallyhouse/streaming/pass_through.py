@@ -22,8 +22,10 @@ LEAST_SHARE_WITHDRAWN = Decimal("0.9")
 _WALLET = ["account_id", "currency"]
 _WITHDRAWAL = ["reference_number", *_WALLET, "transaction_date", "amount"]
 
-# Amounts are banded by a ratio just under that of the deposits a withdrawal can match (1 / 0.9).
+# The deposits that a withdrawal can match span a ratio of 1 / 0.9. A band of amounts spans a little less,
+# and the bands searched a little more, so that floating point cannot matter.
 _BAND_RATIO = 0.999 / float(LEAST_SHARE_WITHDRAWN)
+_SEARCH_RATIO = 1.001 / float(LEAST_SHARE_WITHDRAWN)
 
 
 def alert_table(warehouse: Warehouse) -> Table:
@@ -78,15 +80,14 @@ def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
         return amount.between(F.col(deposit) * LEAST_SHARE_WITHDRAWN, F.col(deposit))
 
     holds_match = accepts("least") | accepts("greatest")
-    accepted_bands = F.explode(F.sequence(band(amount), band(amount * 1.001 / float(LEAST_SHARE_WITHDRAWN))))
-    instants = deposits.groupBy(
-        *_WALLET, *named(band=band(amount), day=day_of(time), hour=hour, deposit_time=time)
-    ).agg(
-        *named(least=F.min(amount), greatest=F.max(amount))
-    )
-    hours = instants.groupBy(*_WALLET, "band", "day", "hour").agg(
-        *named(least=F.min("least"), greatest=F.max("greatest"))
+    accepted_bands = F.explode(F.sequence(band(amount), band(amount * _SEARCH_RATIO)))
+    instants = (
+        deposits.withColumns({"band": band(amount), "day": day_of(time), "hour": hour, "deposit_time": time})
+        .groupBy(*_WALLET, "band", "day", "hour", "deposit_time")
+        .agg(*named(least=F.min(amount), greatest=F.max(amount)))
     )
+    extremes = named(least=F.min("least"), greatest=F.max("greatest"))
+    hours = instants.groupBy(*_WALLET, "band", "day", "hour").agg(*extremes)
     # The withdrawal's own hour may match only after it, so it is searched besides the latest hour before.
     narrowed = (
         withdrawals.select(*_WITHDRAWAL, accepted_bands.alias("band"))

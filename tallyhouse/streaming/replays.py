@@ -142,9 +142,8 @@ def stream_running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each security's latest good price, which neither a late nor a bad quote can overwrite."""
-    return latest_price_table(
-        replay_rows(read_history(spark, data_dir, PRICES), "load_timestamp", track_latest_prices)
-    ).read()
+    warehouse = replay_rows(read_history(spark, data_dir, PRICES), "load_timestamp", track_latest_prices)
+    return latest_price_table(warehouse).read()
 
 
 def stream_hourly_trade_volume(spark: SparkSession, data_dir: str) -> DataFrame:

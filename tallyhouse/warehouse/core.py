@@ -37,3 +37,7 @@ class Warehouse:
 
     def table(self, name: str, columns: Columns, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
         return Table(self.spark, self.path(name), columns, key, partition_by)
+
+    def periodic_table(self, name: str, columns: Columns, period: str) -> Table:
+        """A table with a folder per `period`, in which an upsert replaces whole periods and leaves the rest."""
+        return self.table(name, columns, key=[period], partition_by=[period])

@@ -35,8 +35,8 @@ def rejected_table(warehouse: Warehouse, feed: Feed) -> Table:
     return warehouse.table(f"rejected.{feed.name}", columns)
 
 
-def batch_days(silver: Table, run_id: str | None = None) -> list[date]:
-    """The load days on which a run, or else the latest one, had a batch, even one with no valid row."""
+def batch_days(silver: Table, run_id: str) -> list[date]:
+    """The load days on which a run had a batch, even one with no valid row."""
     return sorted(map(date.fromisoformat, silver.summary(run_id).get("load_dates", ())))
 
 

@@ -10,7 +10,7 @@ from tallyhouse.feeds import ACCOUNTS, SECURITIES, TRADES
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.parsing import field_text
 from tallyhouse.sources.archive import number_records, restore_landing_files
-from tallyhouse.sources.csv_files import WHOLE_FILE_BYTES, read_landing_csv
+from tallyhouse.sources.csv_files import read_landing_csv
 from tallyhouse.sources.csv_records import parse_typed, split_fields
 from tallyhouse.sources.history import LANDING_RECORD_COLUMNS
 from tallyhouse.sources.landing import delivered_files, list_landing_files, new_files
@@ -45,7 +45,7 @@ def archive(spark, files):
     return frame(spark, LANDING_RECORD_COLUMNS, rows)
 
 
-def read(spark, folder, feed, whole_file_bytes=WHOLE_FILE_BYTES):
+def read(spark, folder, feed, whole_file_bytes=None):
     files = delivered_files(list_landing_files(spark, folder)).select("relative_path", "pieces")
     return read_landing_csv(files, feed, whole_file_bytes)
 
@@ -65,11 +65,11 @@ def test_every_way_of_reading_gives_the_same_records(spark, tmp_path, configure,
     else:
         restore_landing_files(records, tmp_path, records_per_piece=37 if way == "in pieces" else 1000)
         configure({"spark.sql.files.maxPartitionBytes": "300"})
-        raw = read(spark, tmp_path, ACCOUNTS, 0 if way == "in blocks" else WHOLE_FILE_BYTES)
+        raw = read(spark, tmp_path, ACCOUNTS, 0 if way == "in blocks" else None)
     assert numbered_texts(raw) == [(number, *texts) for number, texts in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, WHOLE_FILE_BYTES])
+@pytest.mark.parametrize("whole_file_bytes", [0, None])
 def test_a_stray_quote_or_windows_line_end_spoils_no_other_record(spark, tmp_path, whole_file_bytes):
     (tmp_path / "Accounts").mkdir()
     (tmp_path / "Accounts/a.csv").write_bytes(b'id,owner\r\n1,O"Test\r\n2,"two\r\nlines"\r\n\r\n3,12"\r\n4,last')

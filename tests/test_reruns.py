@@ -12,7 +12,8 @@ from tallyhouse.plans.loads.gold import fact_trade_restatement, late_dimension_r
 from tallyhouse.plans.loads.landing import bronze_load, bronze_upsert_delta
 from tallyhouse.plans.loads.silver import audited_silver_load
 from tallyhouse.plans.monitoring.lineage import require_balanced
-from tallyhouse.plans.portfolio.valuation import month_end_position_backfill, position_snapshot_rerun
+from tallyhouse.plans.portfolio.past_values import month_end_position_backfill
+from tallyhouse.plans.portfolio.valuation import position_snapshot_rerun
 from tallyhouse.sources.history import read_history
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.warehouse.core import Run
