@@ -173,9 +173,9 @@ def landing_parse_errors(spark: SparkSession, data_dir: str, warehouse_dir: str
     table = open_warehouse(spark, warehouse_dir).table(
         "reports.parse_errors", _PARSE_ERROR_COLUMNS, partition_by=["feed"]
     )
-    records, record = read_landing_records(spark, data_dir), ["relative_path", "record_no"]
-    numbers = number_records(records).select(*record, "file_row_number")
-    table.replace(_failed_records(records).join(numbers, record), Run().id)
+    records = read_landing_records(spark, data_dir)
+    numbered = _failed_records(records).join(number_records(records, keep=()), ["relative_path", "record_no"])
+    table.replace(numbered, Run().id)
     return table.read()
 
 

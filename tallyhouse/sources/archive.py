@@ -3,48 +3,38 @@
 It can be parsed in place for reports, or restored to files so that a warehouse can be rebuilt from it.
 """
 
+import math
 import re
+from collections.abc import Sequence
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions import named
 from tallyhouse.functions.checks import check_required
 from tallyhouse.functions.dates import day_of, epoch_micros
+from tallyhouse.operators.ordered import OrderedGroups, Running
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import PIECES_SUFFIX
 
-# A record number occurs once per file, so a span of this many numbers bounds what one task handles.
+# A file with more records than this is written by several tasks.
 RECORDS_PER_PIECE = 500_000
 
 
-def _piece(records_per_piece: int) -> Column:
-    return F.call_function("div", F.col("record_no"), F.lit(records_per_piece))
-
-
 def records_of(records: DataFrame, feed: Feed) -> DataFrame:
     """The archived records in one feed's folder."""
     return records.where(F.col("relative_path").startswith(f"{feed.folder}/"))
 
 
-def number_records(records: DataFrame, records_per_piece: int = RECORDS_PER_PIECE) -> DataFrame:
+def number_records(records: DataFrame, keep: Sequence[str] = ("record_text",)) -> DataFrame:
     """Drop blank records and each file's header, and number the others from 1 in `file_row_number`."""
-    pieces = records.where(check_required("record_text")).withColumn("_piece", _piece(records_per_piece))
-    sizes = pieces.groupBy("relative_path", "_piece").count()
-    through_piece = F.sum("count").over(Window.partitionBy("relative_path").orderBy("_piece"))
-    offsets = sizes.select("relative_path", "_piece", (through_piece - F.col("count")).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("relative_path", "_piece").orderBy("record_no"))
-    return (
-        pieces.withColumn("_place", place)
-        .join(offsets, ["relative_path", "_piece"])
-        .withColumn("file_row_number", F.col("_before") + F.col("_place") - 1)
-        .where(F.col("file_row_number") > 0)
-        .drop("_piece", "_place", "_before")
-    )
+    filled = records.where(check_required("record_text")).select("relative_path", "record_no", *keep)
+    counted = OrderedGroups.of(filled, ["relative_path"], ["record_no"]).with_running(_place=Running(F.sum, F.lit(1)))
+    return counted.rows.where(F.col("_place") > 1).withColumn("file_row_number", F.col("_place") - 1).drop("_place")
 
 
 def restore_landing_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_PER_PIECE) -> list[date]:
@@ -52,35 +42,39 @@ def restore_landing_files(records: DataFrame, root: str, records_per_piece: int
 
     Executors write the text, a very long file in several pieces. Only names and times are set from here.
     """
-    spark = records.sparkSession
+    spark, landed = records.sparkSession, F.max("last_modified")
+    labelled = records.withColumn("label", F.md5("relative_path"))
+    described = named(records=F.count("*"), landed_micros=epoch_micros(landed), landing_day=day_of(landed))
+    files = labelled.groupBy("relative_path", "label").agg(*described).collect()
     landing = Folder(spark, root)
     landing.make()
-    pieces = records.withColumns({"file": F.md5("relative_path"), "piece": _piece(records_per_piece)})
-    landed = F.max("last_modified")
-    files = pieces.groupBy("relative_path", "file").agg(
-        *named(micros=epoch_micros(landed), day=day_of(landed), pieces=F.sort_array(F.collect_set("piece")))
-    )
     with landing.staging() as staged:
-        ordered = pieces.repartition("file", "piece").sortWithinPartitions("file", "piece", "record_no")
-        writer = ordered.select("file", "piece", "record_text").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("file", "piece").text(staged, compression="none")
-
-        def put_in_place(file) -> None:
-            name = _encoded(file.relative_path)
-            folders = [Folder(spark, f"{staged}/file={file.file}/piece={piece}") for piece in file.pieces]
-            for folder in folders:
-                folder.set_modified(file.micros // 1000)
-            source, *others = (f"{folder.path}/{folder.names()[-1]}" for folder in folders)
-            if others:
-                gathered = Folder(spark, f"{staged}/{file.file}")
-                for number, piece in enumerate([source, *others]):
-                    gathered.move_in(piece, f"{number:08d}")
-                source, name = gathered.path, name + PIECES_SUFFIX
-            landing.move_in(source, name)
-
-        restored = files.collect()
-        in_parallel(spark, put_in_place, restored)
-    return sorted({file.day for file in restored})
+        lines = _spread(labelled, files, records_per_piece).sortWithinPartitions("label", "record_no")
+        writer = lines.select("label", "record_text").write.option("maxRecordsPerFile", 0)
+        writer.partitionBy("label").text(staged, compression="none")
+        in_parallel(
+            spark, lambda file: _put_in_place(file, Folder(spark, f"{staged}/label={file.label}"), landing), files
+        )
+    return sorted({file.landing_day for file in files})
+
+
+def _spread(records: DataFrame, files: list[Row], records_per_piece: int) -> DataFrame:
+    """Give each file to one task, except that a very long one is cut into consecutive ranges."""
+    long_files = [file.label for file in files if file.records > records_per_piece]
+    if not long_files:
+        return records.repartition("label")
+    tasks = math.ceil(sum(file.records for file in files) / records_per_piece)
+    return records.repartitionByRange(tasks, "label", F.when(F.col("label").isin(long_files), F.col("record_no")))
+
+
+def _put_in_place(file: Row, written: Folder, landing: Folder) -> None:
+    """Give what the tasks wrote for one file its landing time, and then its name in a single rename."""
+    written.set_modified(file.landed_micros // 1000)
+    name, (first_piece, *more_pieces) = _encoded(file.relative_path), written.names()
+    if more_pieces:
+        landing.move_in(written.path, name + PIECES_SUFFIX)
+    else:
+        landing.move_in(f"{written.path}/{first_piece}", name)
 
 
 def _encoded(relative_path: str) -> str:

@@ -62,7 +62,9 @@ def _records_from_blocks(lines: DataFrame, file_columns: list[str]) -> DataFrame
     """
     block = [*file_columns, "uri", "file_block_start"]
     in_block = Window.partitionBy(*block).orderBy("_position")
-    in_file = Window.partitionBy(*file_columns).orderBy("uri", "file_block_start")
+    # Shorter names first, so that piece 10 follows piece 9.
+    block_order = [F.length("uri"), "uri", "file_block_start"]
+    in_file = Window.partitionBy(*file_columns).orderBy(*block_order)
 
     def records_so_far(quote_open: str, at_block_start: bool) -> Column:
         starts_record = ~F.lag(quote_open, default=at_block_start).over(in_block) & F.col("value").rlike(r"\S")
@@ -88,7 +90,7 @@ def _records_from_blocks(lines: DataFrame, file_columns: list[str]) -> DataFrame
         .withColumn("_starts_open", F.lag("_open_if_closed", default=False).over(in_file))
         .select(*block, "_starts_open", (F.sum(count).over(in_file) - count).alias("_before"))
     )
-    ordered_lines = F.sort_array(F.collect_list(F.struct("uri", "file_block_start", "_position", "value")))
+    ordered_lines = F.sort_array(F.collect_list(F.struct(*block_order, "_position", "value")))
     return (
         counted.join(settled, block)
         .withColumn("file_row_number", F.col("_before") + count - 1)

@@ -1,7 +1,7 @@
 """The landing area: which files are there, which feed each belongs to, and which are new.
 
 A path's first folder names the feed. Two conventions cover what a plain file cannot do. A very large file
-may come as a folder `NAME.parts` whose pieces, in name order, make up the file. And since Spark hides names
+may come as a folder `NAME.parts` whose numbered pieces make up the file. And since Spark hides names
 that start with `_` or `.`, names are read as percent-encoded.
 """
 

@@ -128,7 +128,7 @@ def _landing_records(rng):
                 path = f"{feed.folder}/{name}"
                 yield {
                     "relative_path": path,
-                    "record_no": number * 9_001 - 5,
+                    "record_no": number * 10**12 - 5,
                     "last_modified": written,
                     "record_text": line,
                 }

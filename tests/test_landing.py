@@ -57,13 +57,14 @@ def numbered_texts(raw):
 
 
 @pytest.mark.parametrize("way", ["in place", "whole", "in blocks", "in pieces"])
-def test_every_way_of_reading_gives_the_same_records(spark, tmp_path, configure, way):
+def test_every_way_of_reading_gives_the_same_records(spark, tmp_path, configure, scattered, way):
     lines, expected = zip(*random_records(400))
     records = archive(spark, {"Accounts/a.csv": ["", '"head\ner",x', *lines[:50], "  ", *lines[50:], ""]})
     if way == "in place":
-        raw = split_fields(number_records(records, records_per_piece=37), ACCOUNTS)
+        raw = split_fields(number_records(records), ACCOUNTS)
     else:
         restore_landing_files(records, tmp_path, records_per_piece=37 if way == "in pieces" else 1000)
+        assert (tmp_path / "Accounts/a.csv.parts").is_dir() == (way == "in pieces")
         configure({"spark.sql.files.maxPartitionBytes": "300"})
         raw = read(spark, tmp_path, ACCOUNTS, 0 if way == "in blocks" else None)
     assert numbered_texts(raw) == [(number, *texts) for number, texts in enumerate(expected, start=1)]
