@@ -10,6 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.sources.files import read_parquet
+
 # Results never depend on these settings; they only affect speed and housekeeping.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,7 +60,7 @@ def stage(rows: DataFrame) -> DataFrame:
     """Like `checkpoint`, but as Parquet: Spark then knows the true size when it chooses a join strategy."""
     folder = scratch_folder(rows.sparkSession, "staged")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:

@@ -6,7 +6,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def literal_path(path: str) -> str:
@@ -14,6 +15,11 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
+def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read exactly this path. With the schema given, no job has to run to infer it."""
+    return spark.read.schema(schema).parquet(literal_path(path))
+
+
 class Folder:
     """A folder that need not exist yet. Methods take names relative to it."""
 

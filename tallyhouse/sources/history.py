@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.feeds import LINEAGE, TIMESTAMP, Columns, Feed, ddl
 from tallyhouse.functions.dates import day_of
+from tallyhouse.sources.files import read_parquet
 
 LANDING_RECORD_COLUMNS = {
     "relative_path": "string",
@@ -34,7 +35,7 @@ JOB_EVENT_COLUMNS = {
 
 
 def _read(spark: SparkSession, data_dir: str, table: str, columns: Columns) -> DataFrame:
-    return spark.read.schema(ddl(columns)).parquet(f"{data_dir}/{table}.parquet")
+    return read_parquet(spark, f"{data_dir}/{table}.parquet", ddl(columns))
 
 
 def read_history(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -58,7 +58,7 @@ def feed_of_path() -> Column:
 
 def delivered_files(listing: DataFrame) -> DataFrame:
     """One row per `relative_path` of a listing or an archive, with `feed`, base name and `landing_time`."""
-    pieces = [F.collect_list("piece").alias("pieces")] if "piece" in listing.columns else []
+    pieces = [F.collect_set("piece").alias("pieces")] if "piece" in listing.columns else []
     return (
         listing.groupBy("relative_path")
         .agg(F.max("last_modified").alias("landing_time"), *pieces)

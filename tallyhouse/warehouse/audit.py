@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ddl
 from tallyhouse.functions import named
 from tallyhouse.functions.dates import epoch_micros, timestamp
-from tallyhouse.sources.files import Folder
+from tallyhouse.sources.files import Folder, literal_path
 from tallyhouse.sources.history import JOB_EVENT_COLUMNS
 
 SUCCESS = "SUCCESS"
@@ -73,7 +73,7 @@ class JobLog:
 
     def events(self) -> DataFrame:
         self.folder.make()
-        return self.spark.read.schema(ddl(JOB_EVENT_COLUMNS)).json(self.folder.path)
+        return self.spark.read.schema(ddl(JOB_EVENT_COLUMNS)).json(literal_path(self.folder.path))
 
     def read(self) -> DataFrame:
         """One row per job."""

@@ -13,6 +13,7 @@ from tallyhouse.operators.dedup import dedup_latest
 from tallyhouse.operators.merge import INSERT, UPDATE, merge_upsert
 from tallyhouse.sources.csv_files import read_landing_csv
 from tallyhouse.sources.csv_records import parse_typed
+from tallyhouse.sources.files import read_parquet
 from tallyhouse.sources.landing import PIECES_TYPE, delivered_files, new_files
 from tallyhouse.sources.tables import APPEND, Table, conform, write_measured
 from tallyhouse.warehouse.audit import Job
@@ -107,7 +108,7 @@ def load_files(
         read = write_measured(with_lineage(parsed, run, job.job_id), staged, ["failed"], failed=F.count_if("failed"))
         unparsable.publish(f"{staged}/failed=true", run.id, APPEND, {"row_count": read["failed"]})
 
-        typed = warehouse.spark.read.schema(ddl({**table.columns, "failed": "boolean"})).parquet(staged)
+        typed = read_parquet(warehouse.spark, staged, ddl({**table.columns, "failed": "boolean"}))
         good = (typed.dropna(subset=feed.key) if require_id else typed).where(~F.col("failed"))
         stored = table.read(matching=good.select(feed.key), at_most=read["row_count"])
         batches, change = dedup_latest(good, [feed.key, "load_date"]), F.col("change_type")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, LINEAGE, SECURITIES, Feed
-from tallyhouse.functions.cleaning import UNKNOWN, customer_display_name, fill_defaults
+from tallyhouse.functions.cleaning import UNKNOWN, customer_display_name, default_as_null, fill_defaults
 from tallyhouse.functions.decimals import ZERO
 from tallyhouse.functions.hashing import attribute_hash
 from tallyhouse.operators.versions import OPENED, UNCHANGED, assign_surrogate_keys, merge_versions
@@ -157,9 +157,12 @@ def dimension_table(warehouse: Warehouse, dimension: Dimension) -> Table:
 
 def version_outcomes(dimension: Dimension, current: DataFrame, batches: DataFrame) -> DataFrame:
     """What daily batches of valid silver rows do to the `current` versions; see `merge_versions`."""
-    candidates = batches.withColumns(
-        {"record_hash": attribute_hash(dimension.tracked)} | dimension.derived() | fill_defaults(dimension.defaults)
-    ).select(dimension.key, *dimension.attributes, "record_hash", "load_date", "updated_at", *LINEAGE)
+    attributes = {"record_hash": attribute_hash(dimension.tracked)} | dimension.derived()
+    candidates = (
+        batches.withColumn(dimension.key, default_as_null(dimension.key, dimension.defaults))
+        .withColumns(attributes | fill_defaults(dimension.defaults))
+        .select(dimension.key, *dimension.attributes, "record_hash", "load_date", "updated_at", *LINEAGE)
+    )
     return merge_versions(current, candidates, dimension.key)
 
 

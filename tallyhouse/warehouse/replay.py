@@ -7,7 +7,7 @@ the days after those already loaded.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import fill_defaults
+from tallyhouse.functions.cleaning import default_as_null, fill_defaults
 from tallyhouse.operators.merge import mark_new
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.versions import OPENED
@@ -21,9 +21,7 @@ from tallyhouse.warehouse.facts import Fact, fact_table, load_fact
 def cleanse_daily(history: DataFrame, target: Dimension | Fact) -> DataFrame:
     """Cleanse each load day alone. Where `target` stores a null id as a default, the two are one id."""
     key = target.feed.key
-    if key in target.defaults:
-        history = history.withColumn(key, F.nullif(key, F.lit(target.defaults[key])))
-    return cleanse(history, target.feed, DAILY)
+    return cleanse(history.withColumn(key, default_as_null(key, target.defaults)), target.feed, DAILY)
 
 
 def valid_batches(history: DataFrame, target: Dimension | Fact) -> DataFrame:

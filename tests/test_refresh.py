@@ -68,7 +68,7 @@ def landing(tmp_path_factory):
 @pytest.fixture(scope="module")
 def daily(spark, landing, tmp_path_factory):
     """The warehouse after one run at the end of each day."""
-    folder = tmp_path_factory.mktemp("daily")
+    folder = tmp_path_factory.mktemp("daily") / "not a [pattern]"
     return [refresh(spark, landing, folder, day) for day in DELIVERIES][-1]
 
 

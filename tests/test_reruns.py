@@ -78,6 +78,8 @@ def test_an_id_spelled_unknown_is_the_missing_id(spark, warehouse):
     assert values(
         replay_dimension(warehouse, DIM_ACCOUNT, accounts).read(), "account_id", "is_current"
     ) == [("UNKNOWN", True)]
+    load_dimension(warehouse, DIM_ACCOUNT, accounts.where("account_id = 'UNKNOWN'"), Run())
+    assert dimension_table(warehouse, DIM_ACCOUNT).read().count() == 1
     rivals = [record(ACCOUNTS, account_id=each, account_number=str(each), **NEXT_DAY) for each in ("UNKNOWN", None)]
     load_dimension(warehouse, DIM_ACCOUNT, history(spark, ACCOUNTS, *rivals), Run())
     assert values(dimension_table(warehouse, DIM_ACCOUNT).read(), "account_number", "is_current") == [
