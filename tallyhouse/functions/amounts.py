@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import AMOUNT
 from tallyhouse.functions import ColumnOrName, built_once, column
-from tallyhouse.functions.decimals import ZERO, Unrounded
+from tallyhouse.functions.decimals import ZERO, Unrounded, rounded_product
 
 # Cash transaction types by the direction in which they move money.
 INFLOW_TYPES = ("DEPOSIT", "DIVIDEND", "INTEREST")
@@ -40,14 +40,14 @@ def rounded_trade_value() -> Column:
     return F.round(trade_value(), 4)
 
 
-def _share_of_value(rate: ColumnOrName) -> Unrounded:
-    return Unrounded.of(rate) * trade_value()
+def _charge(rate: str) -> Column:
+    return rounded_product("quantity", F.col("trade_price") * F.col(rate)).try_cast(AMOUNT)
 
 
 def net_trade_amount() -> Column:
     """What the client pays or receives: charges are added to a purchase and taken off a sale."""
     factor = 1 + by_side(F.col("brokerage_rate") + F.col("tax_rate"))
-    net = _share_of_value(factor) + Unrounded.of(by_side("exchange_fee"))
+    net = Unrounded.of(factor) * trade_value() + Unrounded.of(by_side("exchange_fee"))
     return F.when(is_buy() | is_sell(), net.rounded(AMOUNT)).otherwise(F.lit(ZERO))
 
 
@@ -56,8 +56,8 @@ def trade_amounts() -> dict[str, Column]:
     """A trade's measures, each rounded once from unrounded inputs; null if too large for its type."""
     return {
         "gross_trade_amount": trade_value().try_cast(AMOUNT),
-        "brokerage_amount": _share_of_value("brokerage_rate").rounded(AMOUNT),
-        "tax_amount": _share_of_value("tax_rate").rounded(AMOUNT),
+        "brokerage_amount": _charge("brokerage_rate"),
+        "tax_amount": _charge("tax_rate"),
         "net_trade_amount": net_trade_amount(),
         "signed_quantity": signed_quantity(),
     }

@@ -52,11 +52,12 @@ class Unrounded:
     def prorated(self, part: ColumnOrName, whole: ColumnOrName) -> Unrounded:
         """This value times `part` over `whole`.
 
-        Multiplying first overflows for large holdings, and dividing first misses exact halves. So a short
-        quotient is taken first, and only its remainder is multiplied before it is divided.
+        Dividing first would miss exact halves. Where multiplying first overflows, a short quotient is split
+        off, and only its remainder is multiplied before it is divided.
         """
         quotient = Unrounded(F.round((self / whole).shifted, -2))
-        return quotient * part + (self - quotient * whole) * part / whole
+        in_two_steps = quotient * part + (self - quotient * whole) * part / whole
+        return Unrounded(F.coalesce((self * part / whole).shifted, in_two_steps.shifted))
 
     def percent_of(self, whole: Unrounded) -> Unrounded:
         """100 times this value over `whole`.
