@@ -62,8 +62,12 @@ def _market_price() -> Column:
     return F.coalesce("adjusted_close_price", F.lit(ZERO))
 
 
+def _fx_rate() -> Column:
+    return F.coalesce("fx_rate_to_base", F.lit(1))
+
+
 def _unit_value() -> Unrounded:
-    return Unrounded.of(F.coalesce("fx_rate_to_base", F.lit(1))) * _market_price()
+    return Unrounded.of(_fx_rate()) * _market_price()
 
 
 def value_positions(priced: DataFrame) -> DataFrame:
@@ -75,12 +79,13 @@ def value_positions(priced: DataFrame) -> DataFrame:
     cost, value = Unrounded(F.col("_cost")), Unrounded(F.col("_value"))
     # Gain over cost, with the net quantity cancelled out so that only exact terms are divided.
     gain_percent = (_unit_value() * "bought" - paid) * F.lit(100) / "paid"
+    # The average needs no such care: Spark rounds that quotient to six decimals, which is its final scale.
     return unrounded.withColumns(
         {
             "total_buy_quantity": F.col("bought").try_cast(AMOUNT),
             "total_sell_quantity": F.col("sold").try_cast(AMOUNT),
             "net_quantity": net.try_cast(AMOUNT),
-            "average_buy_price": (paid / "bought").rounded(PRICE),
+            "average_buy_price": F.try_divide("paid", "bought").try_cast(PRICE),
             "cost_basis_amount": cost.rounded(AMOUNT),
             "market_price": _market_price(),
             "market_value": value.rounded(AMOUNT),
@@ -96,12 +101,18 @@ def with_portfolio_weight(priced: DataFrame, portfolio: Sequence[str]) -> DataFr
 
     Totals are joined back rather than taken from a window, so an omnibus account stays spread out.
     """
-    valued = checkpoint(priced.withColumn("_value", (_unit_value() * _net_quantity()).shifted))
-    weight = Unrounded(F.col("_value")).percent_of(Unrounded(F.col("_portfolio_value")))
+    rough_value = _net_quantity().cast("double") * _market_price() * _fx_rate()
+    valued = checkpoint(
+        priced.withColumns({"_value": (_unit_value() * _net_quantity()).shifted, "_rough": rough_value})
+    )
+    # A portfolio too large for exact arithmetic has no exact total, and is weighed in doubles.
+    exact_total = F.when(F.count("_value") == F.count("*"), F.try_sum("_value"))
+    exact = Unrounded(F.col("_value")).percent_of(Unrounded(F.col("_total"))).rounded(PERCENT)
+    rough = F.try_divide(100 * F.col("_rough"), "_rough_total").try_cast(PERCENT)
     return (
-        with_group_totals(valued, portfolio, _portfolio_value=F.try_sum("_value"))
-        .withColumn("portfolio_weight_pct", weight.rounded(PERCENT))
-        .drop("_value", "_portfolio_value")
+        with_group_totals(valued, portfolio, _total=exact_total, _rough_total=F.sum("_rough"))
+        .withColumn("portfolio_weight_pct", F.when(F.isnotnull("_total"), exact).otherwise(rough))
+        .drop("_value", "_total", "_rough", "_rough_total")
     )
 
 

@@ -102,6 +102,17 @@ def test_position_measures_are_exact_for_ties_and_large_holdings(spark):
         assert row.portfolio_weight_pct == (rounded(100 * value / account_value, 4, 10) if account_value else None)
 
 
+def test_a_holding_too_large_to_show_still_has_its_price_and_weight(spark):
+    huge = {"quantity": 10**13, "trade_price": 10**11}
+    trades = history(spark, TRADES, record(TRADES, **huge), record(TRADES, security_id="S2"))
+    prices = history(spark, PRICES, record(PRICES, adjusted_close_price=10**11), record(PRICES, security_id="S2"))
+    valued = value_portfolios(trades, prices)
+    assert values(valued, "market_value", "average_buy_price", "portfolio_weight_pct") == [
+        (None, 10**11, 100),
+        (60, 5, 0),
+    ]
+
+
 def test_worked_portfolio(spark):
     trades = [
         record(TRADES, security_id=security, trade_type=side, quantity=quantity, trade_price=price, trade_status=status)
