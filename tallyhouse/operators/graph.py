@@ -7,6 +7,7 @@ by a constant factor per pass on average (Boegeholz, Brand and Todor, "In-databa
 analysis", 2020), and much faster where tasks see whole neighbourhoods.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,16 +17,24 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.session import checkpoint, stage
+from tallyhouse.session import ship_package, stage
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
-    """Each `node` that has an edge to another, with its `component`: the smallest node it is connected to."""
+
+def connected_components(edges: DataFrame, left: str, right: str, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Each `node` that has an edge to another, with its `component`: the smallest node it is connected to.
+
+    The edges are counted in each pass and dealt out evenly, so a task holds about `edges_per_task` at most.
+    """
+    ship_package(edges.sparkSession)
     remaining = _simplified(edges.select(F.col(left).alias("a"), F.col(right).alias("b")))
     passes = []
-    while not remaining.isEmpty():
-        merged = checkpoint(_merge_neighbours(remaining, salt=len(passes)))
+    while tasks := math.ceil(remaining.count() / edges_per_task):
+        merged = stage(_merge_neighbours(remaining.repartition(tasks), salt=len(passes)))
         passes.append(merged)
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             remaining = remaining.join(merged.toDF(end, "into"), end).drop(end).withColumnRenamed("into", end)
         remaining = _simplified(remaining)
@@ -34,8 +43,21 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     roots = passes.pop() if passes else remaining.toDF("node", "into")
     for merged in reversed(passes):
         followed = merged.join(roots.toDF("into", "root"), "into", "left")
-        roots = followed.select("node", F.coalesce("root", "into").alias("into"))
-    return checkpoint(with_group_totals(roots, ["into"], component=F.min("node")).select("node", "component"))
+        roots = stage(followed.select("node", F.coalesce("root", "into").alias("into")))
+    return stage(with_group_totals(roots, ["into"], component=F.min("node")).select("node", "component"))
+
+
+def smallest_reachable(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes 0, 1, ..., the smallest one that the edges from `a` to `b` connect it with."""
+    root = np.arange(nodes)
+    while len(a):
+        # Hang the greater root of every edge under the smaller, flatten the trees, and drop the settled edges.
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        a, b = a[a != b], b[a != b]
+    return root
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -48,28 +70,21 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _merge_neighbours(edges: DataFrame, salt: int) -> DataFrame:
-    """For each `node`, the node it is merged `into`. Edges are handled in Arrow batches of bounded size."""
-
-    # Defined in here so that it is sent to the executors by value, and they need not have this package.
-    def local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            # Number the batch's nodes in order of priority.
-            ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
-            priority = np.empty(len(ends.dictionary), np.int64)
-            priority[ends.indices] = np.concatenate([batch["priority_a"], batch["priority_b"]])
-            by_priority = np.argsort(priority)
-            nodes = ends.dictionary.take(by_priority)
-            a, b = np.split(np.argsort(by_priority)[ends.indices], 2)
-
-            # Hang the greater root of every edge under the smaller, flatten the trees, and repeat.
-            root = np.arange(len(nodes))
-            while (root[a] != root[b]).any():
-                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-                while (root[root] != root).any():
-                    root = root[root]
-            yield pa.record_batch({"node": nodes, "into": nodes.take(root)})
-
+    """For each `node`, the node it is merged `into`."""
     node_type = edges.schema["a"].dataType.simpleString()
     prioritised = edges.withColumns({f"priority_{end}": F.xxhash64(F.lit(salt), end) for end in ("a", "b")})
-    proposals = prioritised.mapInArrow(local_components, f"node {node_type}, into {node_type}")
+    proposals = prioritised.mapInArrow(_local_components, f"node {node_type}, into {node_type}")
     return first_per_key(proposals, ["node"], [F.xxhash64(F.lit(salt), "into"), "into"])
+
+
+def _local_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if held := list(batches):
+        edges = pa.concat_batches(held)
+        # Number the task's nodes in order of priority.
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        priority = np.empty(len(ends.dictionary), np.int64)
+        priority[ends.indices] = np.concatenate([edges["priority_a"], edges["priority_b"]])
+        by_priority = np.argsort(priority)
+        nodes = ends.dictionary.take(by_priority)
+        a, b = np.split(np.argsort(by_priority)[ends.indices], 2)
+        yield pa.record_batch({"node": nodes, "into": nodes.take(smallest_reachable(a, b, len(nodes)))})

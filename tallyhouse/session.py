@@ -1,16 +1,23 @@
 """Spark session set-up, the shared scratch folder, and running independent jobs side by side."""
 
 import atexit
+import io
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+import zipfile
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tallyhouse.sources.files import read_parquet
+from tallyhouse.sources.files import Folder, read_parquet
 
 # Results never depend on these settings; they only affect speed and housekeeping.
 RECOMMENDED_SETTINGS = {
@@ -21,6 +28,9 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ARCHIVE = "tallyhouse.zip"
+_setting_up = threading.RLock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. Without `master`, spark-submit decides."""
@@ -34,14 +44,15 @@ def scratch_root(spark: SparkSession) -> str:
     Only a local session may leave the setting out. It then gets a temporary folder, removed at exit.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-            folder = tempfile.mkdtemp(prefix="tallyhouse-")
-            atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+    with _setting_up:
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get("spark.checkpoint.dir", None)
+            if folder is None:
+                if context.master.partition("[")[0] != "local":
+                    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+                folder = tempfile.mkdtemp(prefix="tallyhouse-")
+                atexit.register(shutil.rmtree, folder, ignore_errors=True)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -63,6 +74,28 @@ def stage(rows: DataFrame) -> DataFrame:
     return read_parquet(rows.sparkSession, folder, rows.schema)
 
 
+def local_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A table of settings or examples. Handed over as Arrow, it needs no Python on the executors."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed there."""
+    package = Path(__file__).parent
+    with _setting_up:
+        # A package that is no folder came in an archive, which spark-submit has handed out already.
+        if package.is_dir() and not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            content = io.BytesIO()
+            with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+                for module in package.rglob("*.py"):
+                    archive.write(module, module.relative_to(package.parent))
+            folder = Folder(spark, scratch_folder(spark, "code"))
+            folder.write_bytes(_ARCHIVE, content.getvalue())
+            spark.sparkContext.addPyFile(f"{folder.path}/{_ARCHIVE}")
+
+
 def in_parallel(spark: SparkSession, job: Callable, items: Iterable) -> list:
     """Call `job` on each item at once, so that the cluster is not idle between their stages.
 

@@ -60,11 +60,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file, which appears whole or not at all."""
         hidden = f"_{uuid.uuid4().hex}"
         stream = self._fs.create(self._child(hidden), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(f"{self.path}/{hidden}", name)
