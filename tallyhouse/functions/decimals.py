@@ -26,9 +26,9 @@ def _power_of_ten(exponent: int) -> Column:
 
 @dataclass(frozen=True)
 class Unrounded:
-    """An intermediate result with 18 decimals. Overflow and division by zero give null.
+    """An intermediate result with 18 decimals. Overflow gives null, as rounding it to an amount would.
 
-    Sums take another `Unrounded`; products and quotients take an ordinary decimal column.
+    Sums take another `Unrounded`, and products an ordinary decimal column. For quotients, see `ratios`.
     """
 
     shifted: Column
@@ -40,38 +40,9 @@ class Unrounded:
     def __add__(self, other: Unrounded) -> Unrounded:
         return Unrounded(F.try_add(self.shifted, other.shifted))
 
-    def __sub__(self, other: Unrounded) -> Unrounded:
-        return Unrounded(F.try_subtract(self.shifted, other.shifted))
-
     def __mul__(self, factor: ColumnOrName) -> Unrounded:
         return Unrounded(F.try_multiply(self.shifted, factor))
 
-    def __truediv__(self, divisor: ColumnOrName) -> Unrounded:
-        return Unrounded(F.try_divide(self.shifted, divisor))
-
-    def prorated(self, part: ColumnOrName, whole: ColumnOrName) -> Unrounded:
-        """This value times `part` over `whole`.
-
-        Dividing first would miss exact halves. Where multiplying first overflows, a short quotient is split
-        off, and only its remainder is multiplied before it is divided.
-        """
-        quotient = Unrounded(F.round((self / whole).shifted, -2))
-        in_two_steps = quotient * part + (self - quotient * whole) * part / whole
-        return Unrounded(F.coalesce((self * part / whole).shifted, in_two_steps.shifted))
-
-    def percent_of(self, whole: Unrounded) -> Unrounded:
-        """100 times this value over `whole`.
-
-        The two shifts cancel, so one is put back: into the dividend while it has room, else the divisor.
-        """
-        half_shift = _power_of_ten(_SHIFT // 2)
-        dividend = F.try_multiply(F.try_multiply(self.shifted, half_shift).cast("decimal(38,0)"), half_shift)
-        ratio = F.coalesce(
-            F.try_divide(dividend, whole.shifted),
-            F.try_divide(self.shifted, whole.shifted * _power_of_ten(-_SHIFT)),
-        )
-        return Unrounded(ratio) * F.lit(100)
-
     def rounded(self, sql_type: str) -> Column:
         """The value as a decimal type of at most six decimals, halves away from zero; null if too large."""
         scale = int(sql_type.rstrip(")").split(",")[1])

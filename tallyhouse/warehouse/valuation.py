@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import AMOUNT, PERCENT, PRICE
 from tallyhouse.functions.amounts import is_buy, is_sell, rounded_trade_value
-from tallyhouse.functions.decimals import ZERO, Unrounded
+from tallyhouse.functions.decimals import ZERO
+from tallyhouse.functions.ratios import Ratio, exactly
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.groups import with_group_totals
-from tallyhouse.session import checkpoint
+from tallyhouse.session import stage
 
 QUOTE = ("adjusted_close_price", "price_currency", "fx_rate_to_base")
 
@@ -32,6 +33,15 @@ POSITION_MEASURES = {
     "base_currency": "string",
 }
 
+# A holding's exact value has 18 decimals and can have 74 digits. Spark sums it as three decimals of 25 each.
+_VALUE_DECIMALS = 18
+_PART_BASE = 10**25
+_VALUE_PARTS = dict.fromkeys(("low", "middle", "high"), "decimal(28,0)")
+
+_COMPUTED = (
+    "average_buy_price", "cost_basis_amount", "market_value", "unrealized_gain_loss", "unrealized_gain_loss_pct"
+)
+
 
 def holding_terms() -> dict[str, Column]:
     """What each trade adds to its holding's quantity `bought`, quantity `sold` and amount `paid`."""
@@ -54,66 +64,63 @@ def latest_price(prices: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     return first_per_key(prices.select(*keys, "price_date", *QUOTE), keys, [F.desc("price_date")])
 
 
-def _net_quantity() -> Column:
-    return F.col("bought") - F.col("sold")
+def value_positions(priced: DataFrame) -> DataFrame:
+    """Add every measure but the weight to holdings that carry their quote, or nulls if they have none."""
+    computed = exactly(
+        _measures, [F.col("paid"), *_value_terms()], {name: POSITION_MEASURES[name] for name in _COMPUTED}
+    )
+    copied = {
+        "total_buy_quantity": F.col("bought").try_cast(AMOUNT),
+        "total_sell_quantity": F.col("sold").try_cast(AMOUNT),
+        "net_quantity": (F.col("bought") - F.col("sold")).try_cast(AMOUNT),
+        "market_price": _market_price(),
+        "base_currency": F.col("price_currency"),
+    }
+    measures = copied | {name: F.col("_computed")[name] for name in _COMPUTED}
+    return priced.withColumn("_computed", computed).withColumns(measures).drop("_computed")
+
+
+def with_portfolio_weight(priced: DataFrame, portfolio: Sequence[str]) -> DataFrame:
+    """Add each holding's percentage of its portfolio's signed value; null where that is 0.
+
+    Totals are joined back rather than taken from a window, so an omnibus account stays spread out.
+    """
+    valued = stage(priced.withColumn("_value", exactly(_value_in_parts, _value_terms(), _VALUE_PARTS)))
+    own = [F.col("_value")[part] for part in _VALUE_PARTS]
+    totals = {f"_total_{part}": F.sum(value) for part, value in zip(_VALUE_PARTS, own)}
+    weight = exactly(_weight, [*own, *map(F.col, totals)], {"weight": PERCENT})["weight"]
+    with_totals = with_group_totals(valued, portfolio, **totals)
+    return with_totals.withColumn("portfolio_weight_pct", weight).drop("_value", *totals)
 
 
 def _market_price() -> Column:
     return F.coalesce("adjusted_close_price", F.lit(ZERO))
 
 
-def _fx_rate() -> Column:
-    return F.coalesce("fx_rate_to_base", F.lit(1))
+def _value_terms() -> list[Column]:
+    return [F.col("bought"), F.col("sold"), _market_price(), F.coalesce("fx_rate_to_base", F.lit(1))]
 
 
-def _unit_value() -> Unrounded:
-    return Unrounded.of(_fx_rate()) * _market_price()
+def _measures(paid: Ratio, bought: Ratio, sold: Ratio, price: Ratio, rate: Ratio) -> dict[str, Ratio]:
+    net, average = bought - sold, paid / bought
+    cost, value = net * average, net * price * rate
+    gain = value - cost
+    return dict(zip(_COMPUTED, (average, cost, value, gain, Ratio(100) * gain / cost)))
 
 
-def value_positions(priced: DataFrame) -> DataFrame:
-    """Add every measure but the weight to holdings that carry their quote, or nulls if they have none."""
-    net, paid = _net_quantity(), Unrounded.of("paid")
-    unrounded = priced.withColumns(
-        {"_cost": paid.prorated(net, "bought").shifted, "_value": (_unit_value() * net).shifted}
-    )
-    cost, value = Unrounded(F.col("_cost")), Unrounded(F.col("_value"))
-    # Gain over cost, with the net quantity cancelled out so that only exact terms are divided.
-    gain_percent = (_unit_value() * "bought" - paid) * F.lit(100) / "paid"
-    # The average needs no such care: Spark rounds that quotient to six decimals, which is its final scale.
-    return unrounded.withColumns(
-        {
-            "total_buy_quantity": F.col("bought").try_cast(AMOUNT),
-            "total_sell_quantity": F.col("sold").try_cast(AMOUNT),
-            "net_quantity": net.try_cast(AMOUNT),
-            "average_buy_price": F.try_divide("paid", "bought").try_cast(PRICE),
-            "cost_basis_amount": cost.rounded(AMOUNT),
-            "market_price": _market_price(),
-            "market_value": value.rounded(AMOUNT),
-            "unrealized_gain_loss": (value - cost).rounded(AMOUNT),
-            "unrealized_gain_loss_pct": F.when(net != 0, gain_percent.rounded(PERCENT)),
-            "base_currency": F.col("price_currency"),
-        }
-    ).drop("_cost", "_value")
+def _value_in_parts(bought: Ratio, sold: Ratio, price: Ratio, rate: Ratio) -> dict[str, Ratio]:
+    value = (bought - sold) * price * rate
+    digits = value.numerator * 10**_VALUE_DECIMALS // value.denominator
+    parts = (digits % _PART_BASE, digits // _PART_BASE % _PART_BASE, digits // _PART_BASE**2)
+    return dict(zip(_VALUE_PARTS, map(Ratio, parts)))
 
 
-def with_portfolio_weight(priced: DataFrame, portfolio: Sequence[str]) -> DataFrame:
-    """Add each holding's percentage of its portfolio's signed value; null where that is 0.
-
-    Totals are joined back rather than taken from a window, so an omnibus account stays spread out.
-    """
-    rough_value = _net_quantity().cast("double") * _market_price() * _fx_rate()
-    valued = checkpoint(
-        priced.withColumns({"_value": (_unit_value() * _net_quantity()).shifted, "_rough": rough_value})
-    )
-    # A portfolio too large for exact arithmetic has no exact total, and is weighed in doubles.
-    exact_total = F.when(F.count("_value") == F.count("*"), F.try_sum("_value"))
-    exact = Unrounded(F.col("_value")).percent_of(Unrounded(F.col("_total"))).rounded(PERCENT)
-    rough = F.try_divide(100 * F.col("_rough"), "_rough_total").try_cast(PERCENT)
-    return (
-        with_group_totals(valued, portfolio, _total=exact_total, _rough_total=F.sum("_rough"))
-        .withColumn("portfolio_weight_pct", F.when(F.isnotnull("_total"), exact).otherwise(rough))
-        .drop("_value", "_total", "_rough", "_rough_total")
+def _weight(*parts: Ratio) -> dict[str, Ratio]:
+    own, total = (
+        sum(part.numerator * _PART_BASE**place for place, part in enumerate(value))
+        for value in (parts[: len(_VALUE_PARTS)], parts[len(_VALUE_PARTS) :])
     )
+    return {"weight": Ratio(100 * own, total)}
 
 
 def priced_holdings(trades: DataFrame, prices: DataFrame) -> DataFrame:

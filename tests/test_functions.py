@@ -69,19 +69,15 @@ def test_rounded_product_is_exact_at_every_size(spark):
         assert value == rounded(Fraction(held) * Fraction(price) * Fraction(rate), 4, precision=38)
 
 
-def test_position_measures_are_exact_for_ties_and_large_holdings(spark):
+@pytest.mark.parametrize("digits", [(14, 11, 11, 9), (17, 18, 18, 18)], ids=["large", "up to the types' limits"])
+def test_position_measures_are_exact_for_ties_and_large_holdings(spark, digits):
     rng = random.Random(3)
     trades, prices, exact = [], [], {}
     for number in range(1500):
         holding = {"account_id": f"A{number // 3}", "security_id": f"S{number}"}
-        lot, cost_price, close, rate = (
-            any_size(rng, 14, 4),
-            any_size(rng, 11, 6),
-            any_size(rng, 11, 6),
-            any_size(rng, 9, 8),
-        )
+        lot, cost_price, close, rate = (any_size(rng, most, scale) for most, scale in zip(digits, (4, 6, 6, 8)))
         # Selling half of six lots makes the cost an exact tie whenever the amount paid is odd.
-        bought, sold = 6 * lot, rng.choice([3, 3, 6, 7]) * lot
+        bought, sold = 6 * lot, rng.choice([3 * lot, 3 * lot, 6 * lot, 7 * lot, 6 * lot - Decimal("0.0001")])
         trades += [
             record(TRADES, **holding, quantity=bought, trade_price=cost_price),
             record(TRADES, **holding, quantity=sold, trade_type="SELL"),
@@ -113,6 +109,27 @@ def test_a_holding_too_large_to_show_still_has_its_price_and_weight(spark):
     ]
 
 
+def test_small_results_of_huge_amounts_are_exact(spark):
+    units, price = 10**13, 10**11
+    trades = [
+        record(TRADES, quantity=units, trade_price=10**8),
+        record(TRADES, quantity=units - 1, trade_type="SELL"),
+        record(TRADES, account_id="A2", security_id="S2", quantity=units, trade_price=price - Decimal("0.000001")),
+        record(TRADES, account_id="A2", security_id="S3", quantity=units, trade_type="SELL"),
+        record(TRADES, account_id="A2", quantity=1),
+    ]
+    prices = [record(PRICES), *(record(PRICES, security_id=name, adjusted_close_price=price) for name in ("S2", "S3"))]
+    valued = value_portfolios(history(spark, TRADES, *trades), history(spark, PRICES, *prices))
+    assert values(
+        valued, "account_id", "security_id", "cost_basis_amount", "unrealized_gain_loss", "portfolio_weight_pct"
+    ) == [
+        ("A1", "S1", 10**8, 6 - 10**8, 100),
+        ("A2", "S1", 5, 1, 100),
+        ("A2", "S2", None, 10**7, None),
+        ("A2", "S3", None, None, None),
+    ]
+
+
 def test_worked_portfolio(spark):
     trades = [
         record(TRADES, security_id=security, trade_type=side, quantity=quantity, trade_price=price, trade_status=status)
