@@ -10,8 +10,7 @@ keeps them in the change feed but out of the table's current rows.
 """
 
 import json
-import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,19 +18,28 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Columns, ddl
 from tallyhouse.functions import all_of, named
+from tallyhouse.session import stage
 from tallyhouse.sources.files import Folder, literal_path
+from tallyhouse.sources.key_ranges import covering_ranges
 
 APPEND = "append"
 UPSERT = "upsert"
 REPLACE = "replace"
-COMPACT = "compact"
+
+# A compaction stands in for the commits from a given number on, which takes the place of its run id.
+_MERGED_APPENDS = "compact"
+_MERGED_UPSERTS = "compact-upserts"
 
 _COMMIT = "commit"
 _SUMMARY = "_summary.json"
 _SUPERSEDED = "superseded"
 
-# From this many commits on, a table is worth compacting.
-FRAGMENTED = 32
+# This many small commits in a row are worth merging.
+FRAGMENTED = 16
+
+# A commit of this many rows is never rewritten. Below the second number, a commit's cost is all overhead.
+SETTLED_ROWS = 50_000_000
+_TINY_ROWS = 1000
 
 # The most keys that a lookup broadcasts. Rows are counted, since Spark's estimate from the size of
 # compressed files can be out by far.
@@ -61,6 +69,12 @@ def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str], **me
     return observation.get
 
 
+def stage_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+    """`stage` the rows, and return the measures too, with the number of rows as `row_count`."""
+    observed, observation = measured(rows, row_count=F.count(F.lit(1)), **measures)
+    return stage(observed), observation.get
+
+
 @dataclass(frozen=True)
 class Commit:
     number: int
@@ -71,9 +85,37 @@ class Commit:
     def folder(self) -> str:
         return f"{_COMMIT}={self.number:08d}.{self.mode}.{self.run_id}"
 
+    @property
+    def is_compaction(self) -> bool:
+        return self.mode in (_MERGED_APPENDS, _MERGED_UPSERTS)
+
+    @property
+    def replaces_by_key(self) -> bool:
+        return self.mode in (UPSERT, _MERGED_UPSERTS)
+
+    @property
+    def covers_from(self) -> int:
+        """The number from which earlier commits no longer count."""
+        if self.is_compaction and self.run_id.isdigit():
+            return int(self.run_id)
+        return 0 if self.is_compaction or self.mode == REPLACE else self.number
+
+
+def _live(commits: Sequence[Commit]) -> list[Commit]:
+    live: list[Commit] = []
+    for commit in commits:
+        while live and live[-1].number >= commit.covers_from:
+            live.pop()
+        live.append(commit)
+    return live
+
 
 class Table:
-    """A folder of commits. `key` is what an upsert matches on; a null key matches nothing."""
+    """A folder of commits. `key` is what an upsert matches on; a null key matches nothing.
+
+    `cluster_by` is the column by which batches look rows up. Files are sorted by it, so that Parquet's
+    statistics let a lookup skip the files and pages outside the batch's ranges.
+    """
 
     def __init__(
         self,
@@ -82,25 +124,25 @@ class Table:
         columns: Columns,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        cluster_by: str | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
         self.key = key
         self.partition_by = partition_by
+        self.cluster_by = cluster_by
 
     def commits(self) -> list[Commit]:
         """The commits that changed the table, oldest first. A compaction changes nothing."""
-        return [commit for commit in self._all_commits() if commit.mode != COMPACT]
+        return [commit for commit in self._all_commits() if not commit.is_compaction]
 
     def live_commits(self) -> list[Commit]:
-        """The commits that hold the current rows: the last one that holds the whole table, and those after."""
-        commits = self._all_commits()
-        whole = [index for index, commit in enumerate(commits) if commit.mode in (REPLACE, COMPACT)]
-        return commits[max(whole, default=0) :]
+        """The commits that hold the current rows."""
+        return _live(self._all_commits())
 
     def commit_of(self, run_id: str) -> Commit | None:
-        return next((commit for commit in self._all_commits() if commit.run_id == run_id), None)
+        return next((commit for commit in self.commits() if commit.run_id == run_id), None)
 
     def summary(self, run_id: str | None = None) -> dict:
         """What a run, or else the latest one, measured while writing; empty if it wrote nothing here.
@@ -108,7 +150,7 @@ class Table:
         A measure that a commit lacks keeps its earlier value, so high-water marks need no scan.
         """
         commit = self.commit_of(run_id) if run_id else next(reversed(self._all_commits()), None)
-        return json.loads(self.folder.read_text(f"{commit.folder}/{_SUMMARY}")) if commit else {}
+        return self._summary_of(commit) if commit else {}
 
     def read(self, matching: DataFrame | None = None, at_most: int | None = None) -> DataFrame:
         """The current rows. The frame stays as it is when more commits follow.
@@ -117,16 +159,19 @@ class Table:
         never change. If it is small it is broadcast to the scan, so the table is not shuffled. A caller
         who knows a bound `at_most` on its rows saves counting them.
         """
-        commits = self.live_commits()
-        if commits and matching is not None:
-            is_small = (matching.count() if at_most is None else at_most) <= BROADCAST_ROWS
-            matching = matching.hint("broadcast" if is_small else "shuffle_merge")
-        rows = self._scan(commits, matching)
-        if upserts := [commit for commit in commits[1:] if commit.mode == UPSERT]:
-            rows = self._without_replaced(rows, self._scan(upserts, matching))
-        if _SUPERSEDED in self.columns:
-            rows = rows.where(~F.col(_SUPERSEDED))
-        return rows.selectExpr(*self.columns)
+        return self._current(self.live_commits(), matching, at_most)
+
+    def differences(self, since: int) -> DataFrame:
+        """What the commits after number `since` did: rows that came with `sign` 1, and rows that went with -1."""
+        commits = self._all_commits()
+        later = [commit for commit in commits if commit.number > since and not commit.is_compaction]
+        came = self._current(_live(later if since else commits)).withColumn("sign", F.lit(1))
+        if not since or all(commit.mode == APPEND for commit in later):
+            return came
+        is_replaced = any(commit.mode == REPLACE for commit in later)
+        before = _live([commit for commit in commits if commit.number <= since])
+        went = self._current(before, None if is_replaced else came.select(*self.key))
+        return came.unionByName(went.withColumn("sign", F.lit(-1)))
 
     def changes(self, run_id: str | None = None) -> DataFrame:
         """The rows that one run wrote, or else all rows ever written, superseded or not."""
@@ -151,30 +196,84 @@ class Table:
         return self._write(rows, run_id, REPLACE, measures)
 
     def compact(self, min_commits: int = FRAGMENTED) -> None:
-        """If the current rows lie in many commits, rewrite them as one, so that reading is a plain scan again."""
-        if len(self.live_commits()) >= min_commits:
-            self._write(self.read().hint("rebalance", *self.partition_by), uuid.uuid4().hex, COMPACT, {})
+        """Merge the latest commits into one, if at least `min_commits` of them are of similar size.
+
+        A commit takes part only if the others together are as large. Each rewrite thus doubles the commit that
+        a row lies in, and the rows written follow the batches, not the size of the table.
+        """
+        live, recent, sizes, merging = self.live_commits(), [], [], []
+        for commit in reversed(live if len(live) >= min_commits else []):
+            if (size := self._summary_of(commit)["row_count"]) >= SETTLED_ROWS:
+                break
+            recent, sizes = [commit, *recent], [*sizes, max(size, _TINY_ROWS)]
+            if 2 * max(sizes) <= sum(sizes):
+                merging = recent
+        if merging and len(merging) >= min_commits:
+            mode = _MERGED_UPSERTS if any(commit.replaces_by_key for commit in merging) else _MERGED_APPENDS
+            rows = self._in_even_files(self._unreplaced(merging, lambda scan: scan))
+            with self.folder.staging() as staged:
+                self._commit(staged, str(merging[0].number), mode, self._write_files(rows, staged, {}))
 
     def publish(self, staged: str, run_id: str, mode: str, summary: dict) -> None:
         """Make a staged folder of Parquet files, which is absent if there were no rows, the next commit."""
-        commits = self._all_commits()
-        if any(commit.run_id == run_id for commit in commits):
-            return
-        carried = self.summary() | {name: value for name, value in summary.items() if value is not None}
+        if not self.commit_of(run_id):
+            self._commit(staged, run_id, mode, summary)
+
+    def _commit(self, staged: str, run_id: str, mode: str, summary: dict) -> None:
+        last = next(reversed(self._all_commits()), None)
+        given = {name: value for name, value in summary.items() if value is not None}
+        carried = (self._summary_of(last) if last else {}) | given
         Folder(self.spark, staged).write_text(_SUMMARY, json.dumps(carried, default=str))
-        self.folder.move_in(staged, Commit(commits[-1].number + 1 if commits else 1, mode, run_id).folder)
+        self.folder.move_in(staged, Commit(last.number + 1 if last else 1, mode, run_id).folder)
 
     def _all_commits(self) -> list[Commit]:
         labels = (name.removeprefix(f"{_COMMIT}=") for name in self.folder.names() if name.startswith(_COMMIT))
         return [Commit(int(number), mode, run) for number, mode, run in (label.split(".", 2) for label in labels)]
 
+    def _summary_of(self, commit: Commit) -> dict:
+        return json.loads(self.folder.read_text(f"{commit.folder}/{_SUMMARY}"))
+
     def _write(self, rows: DataFrame, run_id: str, mode: str, measures: dict[str, Column]) -> dict:
         if not self.commit_of(run_id):
             with self.folder.staging() as staged:
-                summary = write_measured(conform(rows, self.columns), staged, self.partition_by, **measures)
-                self.publish(staged, run_id, mode, summary)
+                self.publish(staged, run_id, mode, self._write_files(rows, staged, measures))
         return self.summary(run_id)
 
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        if self.cluster_by:
+            # The hash lets a value with very many rows, such as null, span several files.
+            return rows.repartitionByRange(self.cluster_by, F.xxhash64(*self.columns))
+        return rows.hint("rebalance", *self.partition_by)
+
+    def _write_files(self, rows: DataFrame, folder: str, measures: dict[str, Column]) -> dict:
+        rows = conform(rows, self.columns)
+        if self.cluster_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, self.cluster_by)
+        return write_measured(rows, folder, self.partition_by, **measures)
+
+    def _current(
+        self, commits: Sequence[Commit], matching: DataFrame | None = None, at_most: int | None = None
+    ) -> DataFrame:
+        in_range = F.lit(True)
+        if commits and matching is not None:
+            if self.cluster_by in matching.columns:
+                at_most, in_range = covering_ranges(matching, self.cluster_by)
+            is_small = (matching.count() if at_most is None else at_most) <= BROADCAST_ROWS
+            matching = matching.hint("broadcast" if is_small else "shuffle_merge")
+
+        def narrow(scan: DataFrame) -> DataFrame:
+            return scan if matching is None else scan.where(in_range).join(matching, matching.columns, "left_semi")
+
+        rows = self._unreplaced(commits, narrow) if commits else self._scan([])
+        if _SUPERSEDED in self.columns:
+            rows = rows.where(~F.col(_SUPERSEDED))
+        return rows.selectExpr(*self.columns)
+
+    def _unreplaced(self, commits: Sequence[Commit], narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        rows = narrow(self._scan(commits))
+        upserts = [commit for commit in commits[1:] if commit.replaces_by_key]
+        return self._without_replaced(rows, narrow(self._scan(upserts))) if upserts else rows
+
     def _without_replaced(self, rows: DataFrame, upserted: DataFrame) -> DataFrame:
         """The rows whose key no later commit has upserted."""
         keys = {name: f"_upserted_{name}" for name in self.key}
@@ -185,11 +284,10 @@ class Table:
         same_key = all_of(F.col(name) == F.col(other) for name, other in keys.items())
         return rows.join(latest, same_key & (F.col(_COMMIT) < F.col("_upserted_in")), "left_anti")
 
-    def _scan(self, commits: Sequence[Commit], matching: DataFrame | None = None) -> DataFrame:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         """The rows of some commits, each with its commit's number."""
         if not commits:
             return empty_frame(self.spark, self.columns)
         reader = self.spark.read.schema(ddl({**self.columns, _COMMIT: "string"})).option("basePath", self.folder.path)
         rows = reader.parquet(*(literal_path(f"{self.folder.path}/{commit.folder}") for commit in commits))
-        rows = rows.withColumn(_COMMIT, F.substring_index(_COMMIT, ".", 1).cast("int"))
-        return rows if matching is None else rows.join(matching, matching.columns, "left_semi")
+        return rows.withColumn(_COMMIT, F.substring_index(_COMMIT, ".", 1).cast("int"))

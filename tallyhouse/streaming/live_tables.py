@@ -31,7 +31,6 @@ HOURLY_VOLUME = RevisableTotals(
     identity={"window_start": TIMESTAMP, "trade_id": "string", "security_id": "string"},
     group={"security_id": "string", "window_start": TIMESTAMP},
     measures={"trades": "bigint", "bought_quantity": TOTAL, "sold_quantity": TOTAL},
-    time="window_start",
 )
 
 

@@ -21,17 +21,15 @@ class RevisableTotals:
     counted version together with the one it replaced, and a second adds the difference to the totals. Both
     are written only where a batch changes them, and a hot group is summed before the shuffle.
 
-    identity: the columns, never null, that tell records apart.
+    identity: the columns, never null, that tell records apart. A batch reads only its ranges of the first.
     group: the columns, never null where a record counts, by which the totals are kept.
     measures: what a record adds to its group. A record with null measures does not count.
-    time: a timestamp in the identity. Stored files that are older than all of a batch are then not read.
     """
 
     name: str
     identity: dict[str, str]
     group: dict[str, str]
     measures: dict[str, str]
-    time: str | None = None
 
     def totals_table(self, warehouse: Warehouse) -> Table:
         return warehouse.table(f"live.{self.name}", self.group | self.measures, key=list(self.group))
@@ -40,7 +38,8 @@ class RevisableTotals:
         contribution = self.group | self.measures
         replaced = {f"replaced_{name}": kind for name, kind in contribution.items()}
         columns = self.identity | _VERSION | contribution | replaced
-        return warehouse.table(f"state.{self.name}", columns, key=list(self.identity))
+        identity = list(self.identity)
+        return warehouse.table(f"state.{self.name}", columns, key=identity, cluster_by=identity[0])
 
     def tables(self, warehouse: Warehouse) -> tuple[Table, Table]:
         return self.versions_table(warehouse), self.totals_table(warehouse)
@@ -65,17 +64,10 @@ class RevisableTotals:
     def _newer_versions(self, versions: Table, records: DataFrame) -> DataFrame:
         """The batch's versions that are newer than the counted one, each with what that one contributed."""
         identity = list(self.identity)
-        counted = self._counted(versions, records).select(
+        counted = versions.read(matching=records.select(*identity)).select(
             *identity,
             F.struct(*_VERSION).alias("counted_version"),
             *(F.col(name).alias(f"replaced_{name}") for name in (*self.group, *self.measures)),
         )
         is_newer = F.isnull("counted_version") | (F.struct(*_VERSION) > F.col("counted_version"))
         return dedup_latest(records, identity).join(counted, identity, "left").where(is_newer)
-
-    def _counted(self, versions: Table, records: DataFrame) -> DataFrame:
-        keys = records.select(*self.identity)
-        if not (self.time and versions.commits()):
-            return versions.read(matching=keys)
-        row_count, earliest = keys.agg(F.count("*"), F.min(self.time).cast("string")).first()
-        return versions.read(keys, row_count).where(F.col(self.time) >= F.lit(earliest).cast(TIMESTAMP))

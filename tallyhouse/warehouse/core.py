@@ -1,7 +1,6 @@
 """A warehouse folder, and one run of its jobs."""
 
 import uuid
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -35,8 +34,9 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def table(self, name: str, columns: Columns, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
-        return Table(self.spark, self.path(name), columns, key, partition_by)
+    def table(self, name: str, columns: Columns, **layout) -> Table:
+        """`layout` holds the further arguments of `Table`."""
+        return Table(self.spark, self.path(name), columns, **layout)
 
     def periodic_table(self, name: str, columns: Columns, period: str) -> Table:
         """A table with a folder per `period`, in which an upsert replaces whole periods and leaves the rest."""

@@ -39,12 +39,19 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_data(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def tables_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
 @pytest.fixture(scope="session")
 def data_dir(request):
     tables = request.config.getoption("--tables")
     if tables == "awkward":
         return request.getfixturevalue("awkward_dir")
-    return os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    return os.path.join(request.getfixturevalue("tables_root"), tables)
 
 
 @pytest.fixture

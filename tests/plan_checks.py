@@ -1,6 +1,9 @@
-"""Looking at physical plans."""
+"""Looking at physical plans, and at how many rows they moved."""
 
 import re
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 
 
 def physical_plan(rows, mode="simple"):
@@ -13,3 +16,29 @@ def assert_scalable(rows):
     plan = physical_plan(rows)
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
     assert not re.search(r"Window .*\n.*Sort .*\n.*Exchange SinglePartition", plan), plan
+
+
+def rows_made(rows, operator):
+    """How many rows each operator with this in its name put out when `rows` were collected."""
+    nodes = [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        children = node.children()
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else map(children.apply, range(children.size()))
+    return [node.metrics().apply("numOutputRows").value() for node in nodes if operator in node.nodeName()]
+
+
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the block's jobs have `read` from files and `shuffled`."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(stage):
+            attempt = store.lastStageAttempt(stage)
+            moved.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())

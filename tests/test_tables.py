@@ -3,12 +3,14 @@
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.session import in_parallel, scratch_root
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.key_ranges import covering_ranges
+from tallyhouse.sources.tables import FRAGMENTED, Table
 from tests.builders import frame, values
 
 
@@ -66,6 +68,36 @@ def test_compaction_changes_neither_the_rows_nor_the_change_feed(table):
     assert values(table.changes(), "amount") == [1, 1, 2, 3]
 
 
+def test_compaction_rewrites_the_small_batches_and_not_the_table(spark, tmp_path):
+    table = Table(spark, tmp_path, {"id": "bigint", "batch": "int"}, key=["id"])
+    table.append(spark.range(200_000, numPartitions=1).withColumn("batch", F.lit(-1)), "large")
+    for batch in range(40):
+        table.upsert(spark.range(batch, batch + 2, numPartitions=1).withColumn("batch", F.lit(batch)), f"small{batch}")
+        table.compact()
+    written = sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("part-*.parquet"))
+    assert written < 200_000 + 4 * 80 and len(table.live_commits()) <= FRAGMENTED
+    assert table.read().count() == 200_000
+    assert values(table.read().where("id < 42"), "id", "batch") == [*zip(range(40), range(40)), (40, 39), (41, -1)]
+
+
+def test_differences_take_back_replaced_rows_across_a_compaction(table):
+    table.append(rows(table, ("a", 1), ("b", 1)), "first")
+    table.upsert(rows(table, ("a", 2), ("c", 2)), "second")
+    table.compact(min_commits=2)
+    table.upsert(rows(table, ("c", 3)), "third")
+    assert values(table.differences(since=1), "id", "amount", "sign") == [("a", 1, -1), ("a", 2, 1), ("c", 3, 1)]
+    assert values(table.differences(since=0), "id", "amount", "sign") == [("a", 2, 1), ("b", 1, 1), ("c", 3, 1)]
+    assert table.differences(since=4).isEmpty()
+
+
+@pytest.mark.parametrize("step", [1, 7919])
+def test_key_ranges_cover_every_key_however_scattered(spark, step):
+    keys = spark.range(0, 300 * step, step).select(F.when(F.col("id") > 0, F.format_string("T%d", "id")).alias("key"))
+    row_count, in_range = covering_ranges(keys, "key")
+    assert (row_count, keys.where(in_range).count()) == (300, 299)
+    assert covering_ranges(keys.limit(0), "key")[0] == 0
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_root(spark)
 
