@@ -1,9 +1,10 @@
 """Running totals, ranks and exact percentiles over groups of any size.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by group and order into
-slices of about equal size, so a hot group spans many slices. Each slice is scanned alone and then corrected
-by what the group's other slices add up to. Only a group that crosses a boundary needs a correction, so
-there are at most two per slice, however large the data: that bound is why they can be broadcast.
+A plain window sends a whole group to one task. That is fine for most groups, but not for a hot one, which a
+sample shows to be larger than an average partition. Hot groups are range-partitioned into slices of about
+equal size. Each slice is scanned alone and then corrected by what the group's other slices add up to. There
+are no more hot groups than partitions, and so at most two slices for each partition, however large the
+data: that bound is why the corrections can be broadcast.
 """
 
 from __future__ import annotations
@@ -16,12 +17,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, all_of, named
 from tallyhouse.operators.recurrence import compose_steps
-from tallyhouse.session import checkpoint
+from tallyhouse.session import stage
+from tallyhouse.sources.tables import stage_measured
 
 _SLICE = "_slice"
+_UNSLICED = -1
+_SAMPLED_PER_PARTITION = 100
 
-# A hash of group and slice, which makes sorting by them cheap (see `dedup.by_key`).
-_PART = "_part_hash"
+# A hash of the group, which makes finding it and sorting by it cheap (see `dedup.by_key`).
+_GROUP = "_group_hash"
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -54,34 +58,37 @@ class Running:
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows cut into slices. `order` names ascending columns that tell a group's rows apart."""
+    """Rows with their hot groups cut into slices. `order` names ascending columns that tell a group's rows apart."""
 
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    has_hot_groups: bool
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        # Range boundaries come from a sample, so the slices are stored before anything reads them twice.
-        sliced = rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id())
-        stored = checkpoint(sliced)
-        # Windows need to know that a slice lies in one partition; hashing could put several in the same.
-        placed = stored.repartitionById(max(stored.rdd.getNumPartitions(), 1), _SLICE)
-        return cls(placed.withColumn(_PART, F.xxhash64(*keys, _SLICE)), keys, order)
+        stored, counts = stage_measured(rows.withColumn(_GROUP, F.xxhash64(F.lit(0), *keys)))
+        hot = _hot_groups(stored, counts["row_count"])
+        sliced = stored.where(~F.col(_GROUP).isin(hot)).withColumn(_SLICE, F.lit(_UNSLICED))
+        if hot:
+            # Range boundaries come from a sample, so the slices are stored before anything reads them twice.
+            spread = stored.where(F.col(_GROUP).isin(hot)).repartitionByRange(*keys, *order)
+            sliced = sliced.union(stage(spread.withColumn(_SLICE, F.spark_partition_id())))
+        return cls(sliced, keys, order, bool(hot))
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE, _PART)
+        return self.sliced.drop(_SLICE, _GROUP)
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         return replace(self, sliced=self.sliced.withColumns(columns))
 
     def with_running(self, **totals: Running) -> OrderedGroups:
         """Add a column for each running total."""
-        per_slice = self.sliced.groupBy(*self.keys, _SLICE).agg(
+        per_slice = self._hot(self.sliced).groupBy(_GROUP, *self.keys, _SLICE).agg(
             *(total.aggregate(total.value).alias(name) for name, total in totals.items())
         )
-        corrections = self._crossing(per_slice).select(
+        corrections = per_slice.select(
             *self.keys,
             _SLICE,
             *(total.correction(name, self._across_slices()).alias(name) for name, total in totals.items()),
@@ -101,7 +108,7 @@ class OrderedGroups:
             *self.order,
             *keep,
             _SLICE,
-            _PART,
+            _GROUP,
             *named(
                 factor=factor.cast("double"),
                 term=term.cast("double"),
@@ -109,31 +116,38 @@ class OrderedGroups:
                 is_last=F.lead(_SLICE).over(within).isNull(),
             ),
         )
-        local = checkpoint(compose_steps(steps))
-        slices = self._crossing(local.where("is_last").select(*self.keys, _SLICE, "factor", "term"))
+        local = stage(compose_steps(steps))
+        slices = self._hot(local.where("is_last").select(_GROUP, *self.keys, _SLICE, "factor", "term"))
         chained = slices.withColumns({"step_number": F.row_number().over(across), "next": F.lead(_SLICE).over(across)})
         starts = compose_steps(chained).select(*self.keys, F.col("next").alias(_SLICE), F.col("term").alias("_start"))
         value = F.col("term") + F.coalesce(F.col("factor") * F.col("_start"), F.lit(0.0))
-        solved = self._attach(local, starts).select(*self.keys, *self.order, *keep, _SLICE, _PART, value.alias(name))
+        solved = self._attach(local, starts).select(*self.keys, *self.order, *keep, _SLICE, _GROUP, value.alias(name))
         return replace(self, sliced=solved)
 
     def _within_slice(self) -> WindowSpec:
-        return Window.partitionBy(_PART, *self.keys, _SLICE).orderBy(*self.order)
+        return Window.partitionBy(_GROUP, *self.keys, _SLICE).orderBy(*self.order)
 
     def _across_slices(self) -> WindowSpec:
         """For frames with one row per group and slice."""
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
+        return Window.partitionBy(_GROUP, *self.keys).orderBy(_SLICE)
 
-    def _crossing(self, per_slice: DataFrame) -> DataFrame:
-        """Of one row per group and slice, those whose group lies in several slices."""
-        counted = per_slice.withColumn("_slices", F.count("*").over(Window.partitionBy(*self.keys)))
-        return counted.where(F.col("_slices") > 1).drop("_slices")
+    def _hot(self, rows: DataFrame) -> DataFrame:
+        """The rows of sliced groups. Without any, the optimiser drops the corrections from the plan."""
+        return rows.where(F.lit(self.has_hot_groups) & (F.col(_SLICE) != _UNSLICED))
 
-    def _attach(self, rows: DataFrame, crossing: DataFrame) -> DataFrame:
-        """Add the columns of each row's group and slice in `crossing`, which has at most two rows a slice."""
+    def _attach(self, rows: DataFrame, per_slice: DataFrame) -> DataFrame:
+        """Add the columns of each row's group and slice in `per_slice`, which covers only the hot groups."""
         renamed = {name: f"_for_{name}" for name in (*self.keys, _SLICE)}
         same_part = all_of(F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items())
-        return rows.join(F.broadcast(crossing.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
+        return rows.join(F.broadcast(per_slice.withColumnsRenamed(renamed)), same_part, "left").drop(*renamed.values())
+
+
+def _hot_groups(rows: DataFrame, row_count: int) -> list[int]:
+    """The hashes of the groups that have more than a partition's share of a sample. A miss only costs time."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sampled = min(row_count, _SAMPLED_PER_PARTITION * partitions)
+    counts = rows.sample(sampled / max(row_count, 1), seed=0).groupBy(_GROUP).count()
+    return [row[_GROUP] for row in counts.where(F.col("count") * partitions > sampled).collect()]
 
 
 def with_rank(rows: DataFrame, name: str, value: str, identity: Sequence[str]) -> DataFrame:

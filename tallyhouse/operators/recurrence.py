@@ -14,7 +14,6 @@ def compose_steps(steps: DataFrame) -> DataFrame:
     runs are contiguous and in order. They stream through in Arrow batches, of which only one is in memory.
     """
 
-    # Defined in here so that it is sent to the executors by value, and they need not have this package.
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_factor, last_term = 1.0, 0.0
         for batch in filter(len, batches):

@@ -103,7 +103,8 @@ def components_by_flooding(edges):
 
 def check_components(spark, edges):
     links = frame(spark, {"left": "string", "right": "string"}, [{"left": a, "right": b} for a, b in edges])
-    assert values(connected_components(links, "left", "right"), "node", "component") == components_by_flooding(edges)
+    components = connected_components(links, "left", "right", edges_per_task=max(len(edges) // 6, 4))
+    assert values(components, "node", "component") == components_by_flooding(edges)
 
 
 def test_components_of_a_long_chain_and_a_large_star(spark):

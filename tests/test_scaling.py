@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ACCOUNTS, TRADES
 from tallyhouse.operators.groups import gather, with_group_totals
 from tallyhouse.operators.merge import merge_upsert
+from tallyhouse.operators.ordered import OrderedGroups, Running
 from tallyhouse.plans.inputs import valid
+from tallyhouse.plans.portfolio.cost_basis import fifo_realized_gains
 from tallyhouse.sources.history import read_history
 from tallyhouse.sources.tables import empty_frame
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, version_outcomes
-from tests.plan_checks import physical_plan
+from tests.plan_checks import physical_plan, rows_moved
 
 
 @pytest.fixture
@@ -47,6 +49,22 @@ def test_gathering_rows_for_an_aggregate_still_splits_a_hot_key(spark, as_if_lar
     assert "skewed" in physical_plan(sums)
 
 
+def test_running_totals_split_a_hot_group_and_shuffle_the_others_once(spark, scattered):
+    with rows_moved(spark) as moved:
+        counted = OrderedGroups.of(
+            third_under_one_key(spark), ["key"], ["id"]
+        ).with_running(place=Running(F.sum, F.lit(1)))
+        hot = counted.rows.withColumn("task", F.spark_partition_id()).toPandas().query("key == -1")
+    assert (hot.place == hot.id // 3 + 1).all() and hot.groupby("task").size().max() < 15_000
+    assert moved["shuffled"] < 1.4 * 90_000
+
+
+def test_fifo_shuffles_less_than_three_times_its_input(spark, data_dir):
+    with rows_moved(spark) as moved:
+        fifo_realized_gains(spark, data_dir).write.format("noop").mode("overwrite").save()
+    assert 0 < moved["shuffled"] < 3 * read_history(spark, data_dir, TRADES).count()
+
+
 def test_versions_are_reduced_before_the_shuffle_and_unused_fields_are_not_read(spark, awkward_dir):
     plan = physical_plan(valid(spark, awkward_dir, TRADES).select("account_id"), "formatted")
     assert re.search(r"Exchange \(\d+\)\n.*WindowGroupLimit", plan)
