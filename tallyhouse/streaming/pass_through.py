@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.feeds import CASH, TIMESTAMP
 from tallyhouse.functions import named
-from tallyhouse.functions.dates import day_of, period_number
+from tallyhouse.functions.dates import day_of, epoch_micros, in_micros
+from tallyhouse.operators.groups import totals_for_join
 from tallyhouse.operators.quality import is_valid
+from tallyhouse.session import stage
 from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.batches import for_each_run
 from tallyhouse.warehouse.cleansing import cleanse_each
@@ -27,6 +30,10 @@ _WITHDRAWAL = ["reference_number", *_WALLET, "transaction_date", "amount"]
 _BAND_RATIO = 0.999 / float(LEAST_SHARE_WITHDRAWN)
 _SEARCH_RATIO = 1.001 / float(LEAST_SHARE_WITHDRAWN)
 
+# Time is cut into nested stretches of 2^n microseconds: about 19 hours, 2 minutes, a quarter of a second,
+# half a millisecond and one instant. Each has 512 parts.
+_STRETCH_BITS = (36, 27, 18, 9, 0)
+
 
 def alert_table(warehouse: Warehouse) -> Table:
     columns = {name: CASH.fields[name] for name in _WITHDRAWAL} | {"deposit_time": TIMESTAMP}
@@ -39,15 +46,15 @@ def watch_pass_through(warehouse: Warehouse, cash: DataFrame) -> DataStreamWrite
     Each micro-batch is matched again only with the stored movements of its accounts within a day of it.
     """
     columns = {name: CASH.fields[name] for name in (*_WITHDRAWAL, "transaction_type")} | {"day": "date"}
-    movements = warehouse.table("state.large_movements", columns)
+    movements = warehouse.table("state.large_movements", columns, cluster_by="day")
     is_deposit, is_withdrawal = (F.col("transaction_type") == kind for kind in ("DEPOSIT", "WITHDRAWAL"))
     amount = F.col("amount")
 
     def handle(rows: DataFrame, run: Run) -> None:
-        added = movements.append(rows, run.id)["row_count"]
+        movements.append(rows, run.id)
         neighbouring_days = F.array(*(F.date_add("day", offset) for offset in (-1, 0, 1)))
         touched = movements.changes(run.id).select(*_WALLET, F.explode(neighbouring_days).alias("day")).distinct()
-        nearby = movements.read(matching=touched, at_most=3 * added)
+        nearby = stage(movements.read(matching=touched))
         alert_table(warehouse).upsert(match_deposits(nearby.where(is_withdrawal), nearby.where(is_deposit)), run.id)
 
     large = (
@@ -68,40 +75,45 @@ def match_deposits(withdrawals: DataFrame, deposits: DataFrame) -> DataFrame:
 
     No withdrawal is paired with deposits. Those are reduced to their least and greatest amount per band of
     amounts and stretch of time. A band is narrower than the range that a withdrawal accepts, so it holds a
-    match exactly if one of the two does. The latest hour with a match is found first, then the instant in it.
+    match exactly if one of the two does. A withdrawal then descends through ever shorter stretches, each a
+    single row that lists its parts, so the rows of every join are in proportion to the withdrawals.
     """
-    time, amount = F.col("transaction_date"), F.col("amount")
-    hour = period_number(time, timedelta(hours=1))
+    amount, micros = F.col("amount"), F.col("micros")
+
+    def searched(bits: int) -> tuple[Column, Column]:
+        """The first and the last stretch of this length that a withdrawal looks back on."""
+        return F.shiftright(micros - in_micros(timedelta(hours=24)), bits), F.shiftright(micros, bits)
 
     def band(value: Column) -> Column:
         return F.floor(F.log(_BAND_RATIO, value))
 
-    def accepts(deposit: str) -> Column:
-        return amount.between(F.col(deposit) * LEAST_SHARE_WITHDRAWN, F.col(deposit))
+    def holds_match(part: Column) -> Column:
+        least, greatest = (
+            amount.between(part[end] * LEAST_SHARE_WITHDRAWN, part[end]) for end in ("least", "greatest")
+        )
+        return least | greatest
 
-    holds_match = accepts("least") | accepts("greatest")
-    accepted_bands = F.explode(F.sequence(band(amount), band(amount * _SEARCH_RATIO)))
-    instants = (
-        deposits.withColumns({"band": band(amount), "day": day_of(time), "hour": hour, "deposit_time": time})
-        .groupBy(*_WALLET, "band", "day", "hour", "deposit_time")
-        .agg(*named(least=F.min(amount), greatest=F.max(amount)))
-    )
-    extremes = named(least=F.min("least"), greatest=F.max("greatest"))
-    hours = instants.groupBy(*_WALLET, "band", "day", "hour").agg(*extremes)
-    # The withdrawal's own hour may match only after it, so it is searched besides the latest hour before.
-    narrowed = (
-        withdrawals.select(*_WITHDRAWAL, accepted_bands.alias("band"))
-        .withColumn("day", F.explode(F.array(day_of(time), F.date_sub(day_of(time), 1))))
-        .join(hours, [*_WALLET, "band", "day"])
-        .where(holds_match & F.col("hour").between(hour - 24, hour))
-        .groupBy(*_WITHDRAWAL)
-        .agg(F.max(F.when(F.col("hour") < hour, F.col("hour"))).alias("hour_before"))
-    )
-    return (
-        narrowed.withColumn("band", accepted_bands)
-        .withColumn("hour", F.explode(F.array(hour, "hour_before")))
-        .join(instants, [*_WALLET, "band", "hour"])
-        .where(holds_match & F.col("deposit_time").between(time - F.lit(timedelta(hours=24)), time))
-        .groupBy(*_WITHDRAWAL)
-        .agg(F.max("deposit_time").alias("deposit_time"))
+    banded = deposits.withColumns({"band": band(amount), "micros": epoch_micros("transaction_date")})
+    searches = (
+        withdrawals.select(*_WITHDRAWAL, epoch_micros("transaction_date").alias("micros"))
+        .withColumn("band", F.explode(F.sequence(band(amount), band(amount * _SEARCH_RATIO))))
+        .withColumn("stretch", F.explode(F.sequence(*searched(_STRETCH_BITS[0]))))
     )
+    for outer, inner in pairwise(_STRETCH_BITS):
+        numbers = named(stretch=F.shiftright(micros, outer), part=F.shiftright(micros, inner))
+        parts = banded.groupBy(*_WALLET, "band", *numbers).agg(*named(least=F.min(amount), greatest=F.max(amount)))
+        listed = F.collect_list(F.struct("part", "least", "greatest"))
+        stretches = totals_for_join(parts, [*_WALLET, "band", "stretch"], parts=listed)
+
+        # The withdrawal's own part may match only after it, so it is searched besides the latest one before.
+        first, own = searched(inner)
+        matching = F.filter("parts", lambda part: part["part"].between(first, own) & holds_match(part))["part"]
+        promising = F.array(F.array_max("matching"), F.array_max(F.array_remove("matching", own)))
+        searches = (
+            searches.join(stretches, [*_WALLET, "band", "stretch"])
+            .withColumn("matching", matching)
+            .withColumn("stretch", F.explode(F.array_distinct(F.array_compact(promising))))
+            .drop("parts", "matching")
+        )
+    before = (micros - F.col("stretch")) * F.expr("interval 1 microsecond")
+    return searches.groupBy(*_WITHDRAWAL).agg(F.max(F.col("transaction_date") - before).alias("deposit_time"))

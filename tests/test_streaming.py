@@ -25,6 +25,7 @@ from tallyhouse.warehouse.bronze import bronze_table
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.silver import rejected_table, silver_table
 from tests.builders import MORNING, history, land, record, values
+from tests.plan_checks import rows_made
 
 NEWER, OLDER = MORNING + timedelta(hours=1), MORNING - timedelta(hours=1)
 
@@ -130,11 +131,12 @@ def test_a_deposit_that_arrives_after_its_withdrawal_raises_and_then_updates_the
         assert values(alert_table(warehouse).read(), "deposit_time") == [deposit_time]
 
 
-def test_matching_without_pairs_equals_matching_all_pairs(spark):
+@pytest.mark.parametrize("step", [timedelta(minutes=20), timedelta(microseconds=7)], ids=["days", "one dense moment"])
+def test_matching_without_pairs_equals_matching_all_pairs(spark, step):
     rng = random.Random(7)
 
     def movement(number, amount):
-        time = MORNING + timedelta(minutes=20 * rng.randrange(300), seconds=rng.choice([0, 0, 1]))
+        time = MORNING + step * rng.randrange(300) + timedelta(seconds=rng.choice([0, 0, 1]))
         return record(CASH, reference_number=f"R{number:03d}", amount=amount, transaction_date=time)
 
     deposits = [movement(number, Decimal(int(5000 * 40 ** rng.random()))) for number in range(300)]
@@ -152,4 +154,5 @@ def test_matching_without_pairs_equals_matching_all_pairs(spark):
         ]
         expected += [(out["reference_number"], max(times))] if times else []
     matched = match_deposits(history(spark, CASH, *withdrawals), history(spark, CASH, *deposits))
-    assert values(matched, "reference_number", "deposit_time") == expected
+    assert sorted((row.reference_number, row.deposit_time) for row in matched.collect()) == expected
+    assert max(rows_made(matched, "Join")) <= 8 * len(withdrawals)
