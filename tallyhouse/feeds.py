@@ -1,4 +1,4 @@
-"""The six CSV feeds: where each one lands and which fields it has."""
+"""CSV feeds: where each one lands and which fields it has. Six are built in; any other `Feed` loads into bronze too."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -30,9 +30,11 @@ class Feed:
     name: its table name in the bronze, silver and quarantine layers.
     folder: its folder in the landing area.
     history: the table that holds every typed row delivered so far. Reports call the feed by this name.
-    fields: its fields in file order, the business id first.
+    fields: its fields in file order.
     lenient: fields that become null when unparsable, where any other field would fail the record.
     iso_dates: date fields that may also be written as yyyy-MM-dd.
+    business_key: the field that identifies a record; by default the first.
+    hashed: the fields whose text tells a record's versions apart; by default its id and both timestamps.
     """
 
     name: str
@@ -41,11 +43,21 @@ class Feed:
     fields: dict[str, str]
     lenient: tuple[str, ...] = ()
     iso_dates: tuple[str, ...] = ()
+    business_key: str | None = None
+    hashed: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if unknown := {self.key, *self.hash_fields, *self.lenient, *self.iso_dates} - set(self.fields):
+            raise ValueError(f"Feed {self.name} has no field {', '.join(sorted(unknown))}")
 
     @property
     def key(self) -> str:
         """The business id."""
-        return next(iter(self.fields))
+        return self.business_key or next(iter(self.fields))
+
+    @property
+    def hash_fields(self) -> tuple[str, ...]:
+        return tuple(self.hashed) or (self.key, "created_at", "updated_at")
 
 
 CUSTOMERS = Feed(

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 SEPARATOR = "|"
 
 
-def delivery_hash(key: str) -> Column:
-    """Bronze: MD5 of the id and both timestamps as the file spelled them. Null if any is missing."""
-    return F.md5(F.concat(key, "created_at", "updated_at"))
+def delivery_hash(fields: Iterable[str]) -> Column:
+    """Bronze: MD5 of some fields as the file spelled them. Null if any is missing."""
+    return F.md5(F.concat(*fields))
 
 
 def version_hash(key: str) -> Column:

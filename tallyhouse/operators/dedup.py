@@ -20,9 +20,13 @@ def by_key(rows: DataFrame, keys: Sequence[ColumnOrName]) -> tuple[DataFrame, Wi
     return rows.withColumn(KEY_HASH, F.xxhash64(*keys)), Window.partitionBy(KEY_HASH, *keys)
 
 
+def last_delivered_first() -> list[Column]:
+    return [F.desc("source_file_name"), F.desc("file_row_number")]
+
+
 def newest_first() -> list[Column]:
     """The order of a record's versions: latest `updated_at` (nulls last), then last file, then last row."""
-    return [F.desc("updated_at"), F.desc("source_file_name"), F.desc("file_row_number")]
+    return [F.desc("updated_at"), *last_delivered_first()]
 
 
 def top_per_key(
@@ -47,5 +51,5 @@ def first_per_key(rows: DataFrame, keys: Sequence[ColumnOrName], order: Sequence
 
 
 def dedup_latest(rows: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
-    """The newest version per key. Lineage breaks ties, so the choice does not depend on partitioning."""
-    return first_per_key(rows, keys, newest_first())
+    """The newest version per key. Lineage breaks ties, and decides alone where rows have no `updated_at`."""
+    return first_per_key(rows, keys, newest_first() if "updated_at" in rows.columns else last_delivered_first())

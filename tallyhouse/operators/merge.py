@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import KEY_HASH, by_key, newest_first
+from tallyhouse.operators.dedup import KEY_HASH, by_key, last_delivered_first, newest_first
 
 INSERT = "INSERT"
 UPDATE = "UPDATE"
@@ -25,7 +25,8 @@ def timeline(stored: DataFrame, batches: DataFrame, key: str) -> tuple[DataFrame
         stored.withColumn(STORED, F.lit(True)), allowMissingColumns=True
     )
     hashed, group = by_key(rows, [key])
-    return hashed, group.orderBy(F.desc(STORED), "load_date", *newest_first())
+    within_day = newest_first() if "updated_at" in rows.columns else last_delivered_first()
+    return hashed, group.orderBy(F.desc(STORED), "load_date", *within_day)
 
 
 def next_non_null(name: str, history: WindowSpec) -> Column:

@@ -3,26 +3,24 @@
 It can be parsed in place for reports, or restored to files so that a warehouse can be rebuilt from it.
 """
 
-import math
-import re
+import uuid
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions import named
 from tallyhouse.functions.checks import check_required
-from tallyhouse.functions.dates import day_of, epoch_micros
+from tallyhouse.functions.dates import day_of
 from tallyhouse.operators.ordered import OrderedGroups, Running
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.landing import PIECES_SUFFIX
+from tallyhouse.sources.landing import RESTORED_SUFFIX, restored_label
+from tallyhouse.sources.tables import stage_measured
 
-# A file with more records than this is written by several tasks.
-RECORDS_PER_PIECE = 500_000
+# File systems allow about 255 characters in a name, so a longer label becomes nested folders.
+_NAME_CHARACTERS = 200
 
 
 def records_of(records: DataFrame, feed: Feed) -> DataFrame:
@@ -37,47 +35,29 @@ def number_records(records: DataFrame, keep: Sequence[str] = ("record_text",)) -
     return counted.rows.where(F.col("_place") > 1).withColumn("file_row_number", F.col("_place") - 1).drop("_place")
 
 
-def restore_landing_files(records: DataFrame, root: str, records_per_piece: int = RECORDS_PER_PIECE) -> list[date]:
-    """Write archived records back under `root` as the files they were; returns their landing days.
+def restore_landing_files(records: DataFrame, root: str) -> list[date]:
+    """Write archived records back under `root` as CSV files that all land at once; returns their landing days.
 
-    Executors write the text, a very long file in several pieces. Only names and times are set from here.
+    Executors write even shares of the records, so a long file comes in several pieces.
     """
-    spark, landed = records.sparkSession, F.max("last_modified")
-    labelled = records.withColumn("label", F.md5("relative_path"))
-    described = named(records=F.count("*"), landed_micros=epoch_micros(landed), landing_day=day_of(landed))
-    files = labelled.groupBy("relative_path", "label").agg(*described).collect()
-    landing = Folder(spark, root)
+    landed = F.max("last_modified")
+    labels = records.groupBy("relative_path").agg(*named(label=restored_label(landed), day=day_of(landed)))
+    files, found = stage_measured(labels, days=F.collect_set("day"), longest=F.max(F.length("label")))
+    landing = Folder(records.sparkSession, root)
     landing.make()
+    if not found["row_count"]:
+        return []
+
+    names = {
+        f"name{level}": F.concat(F.lit("x"), F.substring("label", start + 1, _NAME_CHARACTERS))
+        for level, start in enumerate(range(0, found["longest"], _NAME_CHARACTERS))
+    }
+    # A final carriage return would be read as part of the line end, so it gets one after it.
+    text = F.col("record_text")
+    line = F.when(text.endswith("\r"), F.concat(text, F.lit("\r"))).otherwise(text)
+    spread = records.join(files, "relative_path").repartitionByRange("relative_path", "record_no")
+    lines = spread.withColumns(names).sortWithinPartitions(*names, "record_no").select(*names, line.alias("line"))
     with landing.staging() as staged:
-        lines = _spread(labelled, files, records_per_piece).sortWithinPartitions("label", "record_no")
-        writer = lines.select("label", "record_text").write.option("maxRecordsPerFile", 0)
-        writer.partitionBy("label").text(staged, compression="none")
-        in_parallel(
-            spark, lambda file: _put_in_place(file, Folder(spark, f"{staged}/label={file.label}"), landing), files
-        )
-    return sorted({file.landing_day for file in files})
-
-
-def _spread(records: DataFrame, files: list[Row], records_per_piece: int) -> DataFrame:
-    """Give each file to one task, except that a very long one is cut into consecutive ranges."""
-    long_files = [file.label for file in files if file.records > records_per_piece]
-    if not long_files:
-        return records.repartition("label")
-    tasks = math.ceil(sum(file.records for file in files) / records_per_piece)
-    return records.repartitionByRange(tasks, "label", F.when(F.col("label").isin(long_files), F.col("record_no")))
-
-
-def _put_in_place(file: Row, written: Folder, landing: Folder) -> None:
-    """Give what the tasks wrote for one file its landing time, and then its name in a single rename."""
-    written.set_modified(file.landed_micros // 1000)
-    name, (first_piece, *more_pieces) = _encoded(file.relative_path), written.names()
-    if more_pieces:
-        landing.move_in(written.path, name + PIECES_SUFFIX)
-    else:
-        landing.move_in(f"{written.path}/{first_piece}", name)
-
-
-def _encoded(relative_path: str) -> str:
-    """A path under which Spark lists the file and reads it as plain text, whatever its name."""
-    hidden_or_other_suffix = r"(?<![^/])[_./]|\.(?!csv\Z)|[_/]\Z"
-    return re.sub(hidden_or_other_suffix, lambda found: f"%{ord(found[0]):02X}", quote(relative_path))
+        lines.write.option("maxRecordsPerFile", 0).partitionBy(*names).text(staged, compression="none")
+        landing.move_in(staged, f"{uuid.uuid4().hex}{RESTORED_SUFFIX}")
+    return sorted(found["days"])

@@ -1,6 +1,11 @@
-"""Reading a feed's CSV files as numbered records.
+"""Reading a feed's CSV files as numbered records, by one rule whatever their size.
 
-Blank lines are ignored, the first record is the header, and the others are numbered from 1.
+A record is a line. It goes on over the next lines only if it leaves a quoted field open and they close that
+field properly within `MAX_RECORD_LINES`. A line whose quote is never closed thus fails alone, and the records
+after it load. Lines of only spaces are ignored, the first record is the header, and the others count from 1.
+
+Spark's CSV reader gives a file with line breaks in fields to a single task. Here every file is read in
+blocks of lines, and one row per block is enough to put the blocks together.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -8,73 +13,116 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import Feed
 from tallyhouse.functions import named
-from tallyhouse.operators import union_all
-from tallyhouse.sources.csv_records import CSV_OPTIONS, split_fields, text_schema
+from tallyhouse.operators.merge import next_non_null
+from tallyhouse.session import stage
+from tallyhouse.sources.csv_records import closes_quote, leaves_quote_open, split_fields
 from tallyhouse.sources.files import literal_path
+from tallyhouse.sources.tables import stage_measured
+
+MAX_RECORD_LINES = 100_000
 
-# Files up to the first size are always read whole, and those above the second never.
-_SMALL_FILE_BYTES = 8 * 1024 * 1024
-_LARGE_FILE_BYTES = 128 * 1024 * 1024
+# Spaces, and the first half of a Windows line end.
+BLANK_LINE = r"\A *\r?\z"
 
-# A line that starts outside quotes and ends inside a quoted field.
-_QUOTED = r'\s*+"(?:[^"]++|"")*+'
-_LEAVES_QUOTE_OPEN = rf'\A(?:(?:{_QUOTED}"|(?!\s*+"))[^,]*+,)*+{_QUOTED}\z'
+_BLOCK = ["uri", "file_block_start"]
+_FEW_BLANKS = 16
+_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 
 
-def read_landing_csv(files: DataFrame, feed: Feed, whole_file_bytes: int | None = None) -> DataFrame:
-    """The records of `files` as untyped fields, with `file_row_number` and their file's own columns.
+def read_landing_csv(files: DataFrame, feed: Feed, max_record_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """The records of `files`: their file's own columns, `file_row_number`, `record_text` and the untyped fields.
 
-    `files` has one row per file: its `pieces`, and other columns that tell it from the rest. Because a field
-    may hold a line break, Spark's CSV reader gives each file to one task. A file above `whole_file_bytes` is
-    cut into blocks instead, at twice the work. By default that is a file twice a core's share of the batch.
+    `files` has one row per file: its `pieces`, and other columns that tell it from the rest. Where no record
+    spans lines and few lines are blank, the number follows from a line's place, and no record is shuffled.
     """
-    spark = files.sparkSession
     file_columns = [name for name in files.columns if name != "pieces"]
-    pieces = files.select(*file_columns, F.size("pieces").alias("piece_count"), F.inline("pieces"))
-    listed = pieces.select("path", "bytes", "piece_count").collect()
-    if whole_file_bytes is None:
-        share = sum(piece.bytes for piece in listed) // spark.sparkContext.defaultParallelism
-        whole_file_bytes = min(max(2 * share, _SMALL_FILE_BYTES), _LARGE_FILE_BYTES)
-    whole, cut = [], []
-    for path, size, piece_count in listed:
-        (whole if piece_count == 1 and size <= whole_file_bytes else cut).append(literal_path(path))
-
-    def placed(scan: DataFrame) -> DataFrame:
-        """Each row with its file, its block, and a position that rises in reading order."""
-        place = named(uri=F.col("_metadata.file_path"), _position=F.monotonically_increasing_id())
-        return scan.select("*", "_metadata.file_block_start", *place).join(pieces.select("uri", *file_columns), "uri")
-
-    reader = spark.read.schema(text_schema(feed.fields)).options(**CSV_OPTIONS)
-    row_number = F.row_number().over(Window.partitionBy(*file_columns).orderBy("_position")).cast("bigint")
-    records = placed(reader.csv(whole, header=True, multiLine=True, lineSep="\n"))
-    parts = [records.withColumn("file_row_number", row_number)]
-    if cut:
-        lines = placed(spark.read.text(cut, lineSep="\n"))
-        parts.append(split_fields(_records_from_blocks(lines, file_columns), feed))
-    return union_all(part.select(*feed.fields, *file_columns, "file_row_number") for part in parts)
-
-
-def _records_from_blocks(lines: DataFrame, file_columns: list[str]) -> DataFrame:
+    pieces = files.select(*file_columns, F.inline("pieces"))
+    lines = _read_lines(pieces)
+    blocks, counts = stage_measured(
+        _describe_blocks(lines, pieces, file_columns), tangled=F.count_if(~F.col("_is_plain"))
+    )
+
+    numbered = [*file_columns, "file_row_number", "record_text"]
+    records = _single_lines(lines, blocks.where("_is_plain")).select(numbered)
+    if counts["tangled"]:
+        joined = _joined_lines(lines, blocks.where(~F.col("_is_plain")), file_columns, max_record_lines)
+        records = records.union(joined.select(numbered))
+    return split_fields(records, feed)
+
+
+def _read_lines(pieces: DataFrame) -> DataFrame:
+    """Every line with its block, a `_position` that counts up within it, and what it does to quotes.
+
+    The lines are stored, because a second scan might cut the blocks differently.
+    """
+    paths = [literal_path(path) for (path,) in pieces.select("path").collect()]
+    line = F.col("value")
+    marks = named(
+        uri=F.col("_metadata.file_path"),
+        _position=F.monotonically_increasing_id(),
+        _is_blank=line.rlike(BLANK_LINE),
+        _opens=leaves_quote_open(line),
+        _closes=closes_quote(line),
+    )
+    return stage(pieces.sparkSession.read.text(paths, lineSep="\n").select(line, "_metadata.file_block_start", *marks))
+
+
+def _describe_blocks(lines: DataFrame, pieces: DataFrame, file_columns: list[str]) -> DataFrame:
+    """One row per block. A line's number in its file, from 0, is its `_position` plus the block's `_shift`."""
+    position = F.col("_position")
+    blocks = lines.groupBy(*_BLOCK).agg(
+        *named(
+            _first=F.min(position),
+            _lines=F.count("*"),
+            _blanks=F.collect_list(F.when(F.col("_is_blank"), position)),
+            _any_opens=F.bool_or("_opens"),
+            _first_end=F.min(F.when(F.isnotnull("_closes"), F.struct(position, "_closes"))),
+        )
+    )
+    in_file, blanks = _in_file(file_columns), F.size("_blanks")
+    is_plain = ~F.col("_any_opens") & (blanks <= _FEW_BLANKS)
+    placed = blocks.join(pieces.select("uri", *file_columns), "uri").withColumns(
+        {
+            "_shift": F.sum("_lines").over(in_file) - F.col("_lines") - F.col("_first"),
+            "_blanks_before": F.sum(blanks).over(in_file) - blanks,
+            "_is_plain": F.bool_and(is_plain).over(Window.partitionBy(*file_columns)),
+        }
+    )
+    return placed.withColumn("_end", _end_of_quote(F.col("_first_end._position"), F.col("_first_end._closes"))).select(
+        *(*_BLOCK, *file_columns, "_shift", "_blanks_before", "_is_plain"),
+        *named(_blanks=F.when(F.col("_is_plain"), F.col("_blanks")), _end_after_block=next_non_null("_end", in_file)),
+    )
+
+
+def _single_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    blanks_before = F.col("_blanks_before") + F.size(F.filter("_blanks", lambda blank: blank < F.col("_position")))
+    number = F.col("_position") + F.col("_shift") - blanks_before
+    placed = lines.where(~F.col("_is_blank")).join(blocks, _BLOCK)
+    return placed.withColumns({"file_row_number": number, "record_text": F.col("value")}).where("file_row_number > 0")
+
+
+def _joined_lines(lines: DataFrame, blocks: DataFrame, file_columns: list[str], max_record_lines: int) -> DataFrame:
     """Join lines into numbered records, with no task seeing more than one block of a file.
 
     A block cannot know whether it starts inside a quoted field, so it counts its records for both cases.
     One row per block is then enough to settle which case holds and how many records came before.
     """
-    block = [*file_columns, "uri", "file_block_start"]
-    in_block = Window.partitionBy(*block).orderBy("_position")
-    # Shorter names first, so that piece 10 follows piece 9.
-    block_order = [F.length("uri"), "uri", "file_block_start"]
-    in_file = Window.partitionBy(*file_columns).orderBy(*block_order)
+    in_block, in_file = Window.partitionBy(*_BLOCK).orderBy("_position"), _in_file(file_columns)
 
     def records_so_far(quote_open: str, at_block_start: bool) -> Column:
-        starts_record = ~F.lag(quote_open, default=at_block_start).over(in_block) & F.col("value").rlike(r"\S")
-        return F.count_if(starts_record).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
-
-    single_lines = lines.withColumns(
-        {
-            "_open_if_closed": F.col("value").rlike(_LEAVES_QUOTE_OPEN),
-            "_open_if_open": F.concat(F.lit('"'), "value").rlike(_LEAVES_QUOTE_OPEN),
-        }
+        starts_record = ~F.lag(quote_open, default=at_block_start).over(in_block) & ~F.col("_is_blank")
+        return F.count_if(starts_record).over(in_block.rowsBetween(*_SO_FAR))
+
+    def as_settled(outcome: str) -> Column:
+        return F.when(F.col("_starts_open"), F.col(f"{outcome}_if_open")).otherwise(F.col(f"{outcome}_if_closed"))
+
+    line, end = F.col("_position") + F.col("_shift"), F.col("_next_end")
+    goes_on = F.coalesce(F.col("_opens") & end["is_proper"] & (end["line"] - line < max_record_lines), F.lit(False))
+    single_lines = (
+        lines.join(blocks, _BLOCK)
+        .withColumn("_end", _end_of_quote(F.col("_position"), F.col("_closes")))
+        .withColumn("_next_end", F.coalesce(next_non_null("_end", in_block), "_end_after_block"))
+        .withColumns({"_open_if_closed": goes_on, "_open_if_open": F.isnull("_closes")})
     )
     counted = _chain_quote_states(single_lines, in_block).withColumns(
         {
@@ -83,30 +131,41 @@ def _records_from_blocks(lines: DataFrame, file_columns: list[str]) -> DataFrame
         }
     )
     outcomes = ("_open_if_closed", "_open_if_open", "_count_if_closed", "_count_if_open")
-    block_ends = counted.groupBy(*block).agg(*(F.max_by(name, "_position").alias(name) for name in outcomes))
-    count = F.when(F.col("_starts_open"), F.col("_count_if_open")).otherwise(F.col("_count_if_closed"))
+    block_ends = counted.groupBy(*_BLOCK, *file_columns).agg(
+        *(F.max_by(name, "_position").alias(name) for name in outcomes)
+    )
+    count = as_settled("_count")
     settled = (
         _chain_quote_states(block_ends, in_file)
         .withColumn("_starts_open", F.lag("_open_if_closed", default=False).over(in_file))
-        .select(*block, "_starts_open", (F.sum(count).over(in_file) - count).alias("_before"))
+        .select(*_BLOCK, "_starts_open", (F.sum(count).over(in_file) - count).alias("_before"))
     )
-    ordered_lines = F.sort_array(F.collect_list(F.struct(*block_order, "_position", "value")))
+    ordered_lines = F.sort_array(F.collect_list(F.struct(line, "value")))
     return (
-        counted.join(settled, block)
+        counted.join(settled, _BLOCK)
         .withColumn("file_row_number", F.col("_before") + count - 1)
-        .where(F.col("file_row_number") > 0)
+        .where((F.col("file_row_number") > 0) & (~F.col("_is_blank") | as_settled("_open")))
         .groupBy(*file_columns, "file_row_number")
         .agg(F.array_join(ordered_lines["value"], "\n").alias("record_text"))
     )
 
 
+def _in_file(file_columns: list[str]) -> WindowSpec:
+    """A file's blocks in order. Shorter names come first, so that piece 10 follows piece 9."""
+    return Window.partitionBy(*file_columns).orderBy(F.length("uri"), *_BLOCK)
+
+
+def _end_of_quote(position: Column, closes: Column) -> Column:
+    return F.when(F.isnotnull(closes), F.struct(*named(line=position + F.col("_shift"), is_proper=closes)))
+
+
 def _chain_quote_states(spans: DataFrame, order: WindowSpec) -> DataFrame:
     """Extend what each span of text does to the quote state to all text from the window's start through it.
 
     `_open_if_closed` and `_open_if_open` tell whether a quote is open after a span, given the state before.
     A span thus keeps the state, flips it or forces it; a series gives the last forced state, flipped since.
     """
-    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    so_far = order.rowsBetween(*_SO_FAR)
     if_closed, if_open, flipped = F.col("_open_if_closed"), F.col("_open_if_open"), F.col("_flipped")
     forced = F.last(F.when(if_closed == if_open, if_closed != flipped), ignorenulls=True).over(so_far)
     return spans.withColumn("_flipped", F.count_if(if_closed & ~if_open).over(so_far) % 2 == 1).withColumns(

@@ -1,7 +1,8 @@
 """Splitting CSV records into a feed's fields, typing them, and finding those that cannot be typed.
 
 Fields bind by position; missing ones are null and extra ones ignored. A field in double quotes may hold
-commas, line breaks and doubled quotes. White space outside quotes is dropped.
+commas, line breaks and doubled quotes. White space outside quotes is dropped. A record that ends inside quotes
+fails as a whole.
 """
 
 from collections.abc import Callable, Iterable
@@ -17,6 +18,29 @@ from tallyhouse.functions.parsing import field_text, parse_field
 
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
 
+UNCLOSED_QUOTE = "unclosed_quote"
+"""The `error_field` of a record that ends inside a quoted field. Its `error_value` is the whole record."""
+
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_QUOTED = rf'\s*+"{_INSIDE_QUOTES}'
+
+
+def leaves_quote_open(text: Column) -> Column:
+    """Whether text that starts outside quotes ends inside a quoted field."""
+    return text.contains('"') & text.rlike(rf'\A(?:(?:{_QUOTED}"|(?!\s*+"))[^,]*+,)*+{_QUOTED}\z')
+
+
+def closes_quote(line: Column) -> Column:
+    """For a line met inside a quoted field: true if it ends the record, and null if a quote is open after it too.
+
+    False means that it cannot belong to the field, since its closing quote has more text after it.
+    """
+    return (
+        F.when(~line.contains('"') | line.rlike(rf"\A{_INSIDE_QUOTES}\z"), None)
+        .when(~line.rlike(rf'\A{_INSIDE_QUOTES}"\s*+(?:,|\z)'), False)
+        .when(~leaves_quote_open(F.concat(F.lit('"'), line)), True)
+    )
+
 
 def text_schema(names: Iterable[str]) -> str:
     """Fields are read as text first: the hash is taken of that text, and a bad value must be named."""
@@ -47,11 +71,12 @@ def _strict_layouts(feed: Feed) -> dict[str, tuple[str, bool]]:
 def _parsing_steps(feed: Feed) -> tuple[dict[str, Column], ...]:
     texts = {name: F.col(f"_{name}_text") for name in _strict_layouts(feed)}
     is_bad = {name: F.isnull(name) & F.isnotnull(text) for name, text in texts.items()}
+    texts, is_bad = {UNCLOSED_QUOTE: F.col("record_text")} | texts, {UNCLOSED_QUOTE: F.col("_is_unclosed")} | is_bad
     return (
-        {name: field_text(name) for name in feed.fields},
+        {name: field_text(name) for name in feed.fields} | {"_is_unclosed": leaves_quote_open(F.col("record_text"))},
         {name: parse_field(name, kind, name in feed.iso_dates) for name, kind in feed.fields.items()}
-        | {f"_{name}_text": F.col(name) for name in texts}
-        | {"record_hash": delivery_hash(feed.key)},
+        | {f"_{name}_text": F.col(name) for name in _strict_layouts(feed)}
+        | {"record_hash": delivery_hash(feed.hash_fields)},
         {
             "error_field": F.coalesce(*(F.when(bad, name) for name, bad in is_bad.items())),
             "error_value": F.coalesce(*(F.when(bad, texts[name]) for name, bad in is_bad.items())),
@@ -67,7 +92,7 @@ def parse_typed(raw: DataFrame, feed: Feed) -> DataFrame:
     both are null for a good record. `bad_fields` counts such fields.
     """
     parsed = reduce(lambda rows, step: rows.withColumns(step), _parsing_steps(feed), raw)
-    return parsed.drop(*(f"_{name}_text" for name in _strict_layouts(feed)))
+    return parsed.drop("record_text", "_is_unclosed", *(f"_{name}_text" for name in _strict_layouts(feed)))
 
 
 def parse_errors(records: DataFrame) -> DataFrame:
@@ -80,7 +105,7 @@ def parse_errors(records: DataFrame) -> DataFrame:
     layouts = sorted({layout for feed in FEEDS for layout in _strict_layouts(feed).values()})
 
     def per_field(describe: Callable[[Feed, str], object]) -> Column:
-        lists = {feed.history: [describe(feed, name) for name in feed.fields] for feed in FEEDS}
+        lists = {feed.history: [describe(feed, name) for name in (UNCLOSED_QUOTE, *feed.fields)] for feed in FEEDS}
         return F.coalesce(*(F.when(F.col("feed") == name, F.lit(each)) for name, each in lists.items()))
 
     def layout_number(feed: Feed, name: str) -> int:
@@ -90,11 +115,12 @@ def parse_errors(records: DataFrame) -> DataFrame:
         (F.get("_layouts", "_place") == number) & F.isnull(parse_field("_text", *layout))
         for number, layout in enumerate(layouts)
     )
+    unclosed = F.when(leaves_quote_open(F.col("record_text")), F.col("record_text"))
     leftmost = F.min(F.struct("_place", "_name", "_text"))
     return (
         _split(records.withColumn("_layouts", per_field(layout_number)), cells)
-        .select("*", F.posexplode(F.array(*cells)).alias("_place", "_text"))
-        .where(F.isnotnull(field_text("_text")) & is_bad)
+        .select("*", F.posexplode(F.array(unclosed, *cells)).alias("_place", "_text"))
+        .where(F.isnotnull(field_text("_text")) & ((F.col("_place") == 0) | is_bad))
         .withColumn("_name", F.get(per_field(lambda _, name: name), "_place"))
         .groupBy(*records.columns)
         .agg(*named(error_field=leftmost["_name"], error_value=leftmost["_text"], bad_fields=F.count("*").cast("int")))

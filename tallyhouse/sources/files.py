@@ -21,7 +21,10 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 class Folder:
-    """A folder that need not exist yet. Methods take names relative to it."""
+    """A folder that need not exist yet. Methods take names relative to it.
+
+    PySpark has no public way to list or rename files, so this class, and no other, goes through its JVM gateway.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
@@ -37,10 +40,13 @@ class Folder:
         """The names of the files and folders directly inside, sorted."""
         if not self._fs.exists(self._root):
             return []
-        # Fetched as one text, "{path,path}", so that the calls into the JVM do not grow with the folder.
+        # Fetched as one text, so that the calls into the JVM do not grow with the folder. No name holds a NUL.
         paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._root))
-        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return sorted(f",{listing[1:-1]}".split(f",{self.path}/")[1:])
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(posixpath.basename(path) for path in listing.split("\0") if path)
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
 
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
@@ -72,11 +78,6 @@ class Folder:
             stream.close()
         self.move_in(f"{self.path}/{hidden}", name)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time of every file directly inside."""
-        for status in self._fs.listStatus(self._root):
-            self._fs.setTimes(status.getPath(), epoch_millis, -1)
-
     @contextmanager
     def staging(self) -> Iterator[str]:
         """The path of a new folder inside, hidden from Spark's listings and removed afterwards."""

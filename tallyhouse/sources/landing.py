@@ -3,21 +3,26 @@
 A path's first folder names the feed. Two conventions cover what a plain file cannot do. A very large file
 may come as a folder `NAME.parts` whose numbered pieces make up the file. And since Spark hides names
 that start with `_` or `.`, names are read as percent-encoded.
+
+Files restored from the archive come as one folder `NAME.restored`. Each is a subfolder of pieces there, whose
+name spells out its landing time and path, so that executors can write them all and one rename publishes them.
 """
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import FEEDS
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.functions import named
-from tallyhouse.functions.dates import utc_wall_clock
+from tallyhouse.functions.dates import epoch_micros, utc_wall_clock
 from tallyhouse.operators.dedup import first_per_key
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.sources.files import Folder, literal_path
 
 PIECES_SUFFIX = ".parts"
+RESTORED_SUFFIX = ".restored"
 FILE_IDENTITY = ("feed", "source_file_name")
 
 # What a reader needs to know of each physical file behind a delivered one.
@@ -42,27 +47,34 @@ def _listing(reader, root: str) -> DataFrame:
     below_root = F.substr("path", F.lit(len(root) + 2))
     encoded = F.regexp_replace(below_root, rf"{re.escape(PIECES_SUFFIX)}/[^/]+\z", "")
     decoded = F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    folders = F.regexp_extract(below_root, rf"\A[^/]+{re.escape(RESTORED_SUFFIX)}((?:/name\d+=x[^/]*)+)/[^/]+\z", 1)
+    label = F.split(F.nullif(F.regexp_replace(folders, r"/name\d+=x", ""), F.lit("")), "_")
     return files.load(literal_path(root)).select(
         *named(
-            relative_path=F.coalesce(decoded, encoded),
-            last_modified=utc_wall_clock("modificationTime"),
+            relative_path=F.coalesce(F.unhex(label[1]).cast("string"), decoded, encoded),
+            last_modified=utc_wall_clock(F.coalesce(F.timestamp_micros(label[0].cast("bigint")), "modificationTime")),
             piece=F.struct("path", F.col("_metadata.file_path").alias("uri"), F.col("length").alias("bytes")),
         )
     )
 
 
-def feed_of_path() -> Column:
+def restored_label(landing_time: Column) -> Column:
+    """What the subfolders of a restored file spell out: its landing time, and its `relative_path` in hexadecimal."""
+    return F.concat_ws("_", epoch_micros(landing_time), F.hex("relative_path"))
+
+
+def feed_of_path(feeds: Sequence[Feed] = FEEDS) -> Column:
     """The feed that `relative_path` belongs to, by its history table's name; null for any other folder."""
-    return F.coalesce(*(F.when(F.col("relative_path").startswith(f"{feed.folder}/"), feed.history) for feed in FEEDS))
+    return F.coalesce(*(F.when(F.col("relative_path").startswith(f"{feed.folder}/"), feed.history) for feed in feeds))
 
 
-def delivered_files(listing: DataFrame) -> DataFrame:
+def delivered_files(listing: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """One row per `relative_path` of a listing or an archive, with `feed`, base name and `landing_time`."""
     pieces = [F.collect_set("piece").alias("pieces")] if "piece" in listing.columns else []
     return (
         listing.groupBy("relative_path")
         .agg(F.max("last_modified").alias("landing_time"), *pieces)
-        .withColumns({"feed": feed_of_path(), "source_file_name": F.substring_index("relative_path", "/", -1)})
+        .withColumns({"feed": feed_of_path(feeds), "source_file_name": F.substring_index("relative_path", "/", -1)})
     )
 
 
