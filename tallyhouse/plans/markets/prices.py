@@ -42,23 +42,24 @@ def price_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF, min_week
     return gaps.where(F.col("missing_weekdays") >= min_weekdays)
 
 
-def suspect_prices(spark: SparkSession, data_dir: str, as_of: date = AS_OF, factor: int = 3) -> DataFrame:
+def suspect_prices(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, factor: int = 3, neighbours: int = 3
+) -> DataFrame:
     """Quotes that pass every quality rule and still distort valuations.
 
     FUTURE_DATED lies after `as_of`, and so outranks the true latest price. SPIKE is more than `factor` times
-    above or below all its neighbours, of which the last quote has only the one before it.
+    above or below the median of itself and its `neighbours` on either side. Where there are two medians it must
+    stand out from both, so a lasting change of level, such as a split, is no spike.
     """
-    history = Window.partitionBy("security_id").orderBy("price_date")
-    price, neighbours = F.col("adjusted_close_price"), ("previous_close", "next_close")
-    stands_out = (price > F.greatest(*neighbours) * factor) | (price * factor < F.least(*neighbours))
-    finding = F.when(F.col("price_date") > F.lit(as_of), "FUTURE_DATED").when(
-        F.isnotnull("previous_close") & stands_out, "SPIKE"
-    )
+    price, is_future = F.col("adjusted_close_price"), F.col("price_date") > F.lit(as_of)
+    around = Window.partitionBy("security_id", is_future).orderBy("price_date").rowsBetween(-neighbours, neighbours)
+    lower, upper = (F.get("nearby", ((F.size("nearby") - shift) / 2).cast("int")) for shift in (1, 0))
+    stands_out = (price > F.col("upper_median") * factor) | (price * factor < F.col("lower_median"))
     return (
         valid(spark, data_dir, PRICES)
-        .select("price_id", "security_id", "price_date", price)
-        .withColumns({"previous_close": F.lag(price).over(history), "next_close": F.lead(price).over(history)})
-        .withColumn("finding", finding)
+        .withColumn("nearby", F.sort_array(F.collect_list(price).over(around)))
+        .select("price_id", "security_id", "price_date", price, *named(lower_median=lower, upper_median=upper))
+        .withColumn("finding", F.when(is_future, "FUTURE_DATED").when(stands_out, "SPIKE"))
         .where(F.isnotnull("finding"))
     )
 
