@@ -1,9 +1,8 @@
 """What trading amounts to: turnover in the base currency, the firm's revenue, and what must settle."""
 
-from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import PRICES, SECURITIES, TRADES
@@ -12,26 +11,27 @@ from tallyhouse.functions.amounts import by_side, is_buy, is_sell, rounded_trade
 from tallyhouse.functions.cleaning import UNKNOWN
 from tallyhouse.functions.dates import day_of, month_start
 from tallyhouse.functions.decimals import rounded_product, total
-from tallyhouse.operators.calendars import on_each_day, until_superseded
 from tallyhouse.operators.ordered import order_statistics, place_of
 from tallyhouse.plans.inputs import AS_OF, completed_trades, valid
 from tallyhouse.session import stage
 from tallyhouse.sources.history import read_history
+from tallyhouse.warehouse.cleansing import standardise
 
 
-def exchange_rates(prices: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Each `currency`'s latest `rate` on each `day`. A date's rate is the lower median of its quotes."""
-    quotes = prices.withColumnRenamed("price_currency", "currency")
-    rates = order_statistics(quotes, ["currency", "price_date"], "fx_rate_to_base", rate=place_of(1, 2))
-    return on_each_day(until_superseded(rates, ["currency"], "price_date"), days, "day").select(
-        "currency", "day", "rate"
-    )
+def exchange_rates(prices: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The latest `rate` for each `currency` and `day` that is wanted. A date's rate is its quotes' lower median."""
+    quotes = prices.withColumnsRenamed({"price_currency": "currency", "price_date": "day"})
+    rates = order_statistics(quotes, ["currency", "day"], "fx_rate_to_base", rate=place_of(1, 2))
+    latest = F.last("rate", ignorenulls=True).over(Window.partitionBy("currency").orderBy("day"))
+    return rates.join(wanted.distinct(), ["currency", "day"], "full").withColumn("rate", latest)
 
 
 def base_currency_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purchases and sales per account and month, each converted at the latest rate on its trade day."""
-    (trade_days,) = read_history(spark, data_dir, TRADES).agg(F.collect_set(day_of("trade_date"))).first()
-    rates = stage(exchange_rates(valid(spark, data_dir, PRICES), trade_days))
+    # Rates are looked up for every delivered version, which saves cleansing the trades twice.
+    delivered = standardise(read_history(spark, data_dir, TRADES), TRADES)
+    wanted = delivered.select(*named(currency=F.col("trade_currency"), day=day_of("trade_date")))
+    rates = stage(exchange_rates(valid(spark, data_dir, PRICES), wanted))
     return (
         completed_trades(spark, data_dir)
         .withColumns({"currency": F.col("trade_currency"), "day": day_of("trade_date")})
