@@ -27,6 +27,7 @@ _MONTH_END_COLUMNS = {
     "price_date": "date",
     "market_price": PRICE,
     "market_value": TOTAL,
+    "superseded": "boolean",
 }
 
 
@@ -53,8 +54,10 @@ def month_end_position_backfill(
         .withColumn("market_value", F.coalesce(rounded_product("net_quantity", "unit_value"), F.lit(ZERO)))
     )
     table = warehouse.periodic_table("reports.month_end_positions", _MONTH_END_COLUMNS, "position_date")
-    table.upsert(valued, Run().id)
-    return table.read()
+    # A hidden row for each rebuilt day replaces that day's old rows even if it has no new ones.
+    rebuilt = spark.range(1).select(*named(position_date=F.explode(date_array(days)), superseded=F.lit(True)))
+    table.upsert(valued.withColumn("superseded", F.lit(False)).unionByName(rebuilt, allowMissingColumns=True), Run().id)
+    return table.read().drop("superseded")
 
 
 def daily_account_value(
