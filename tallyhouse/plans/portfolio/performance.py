@@ -1,17 +1,19 @@
 """Return and risk per account."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import PRICES, TOTAL, TRADES
 from tallyhouse.functions import named
-from tallyhouse.functions.amounts import signed_quantity
+from tallyhouse.functions.amounts import is_buy, is_sell, signed_quantity
 from tallyhouse.functions.dates import day_of
-from tallyhouse.functions.decimals import ZERO
+from tallyhouse.functions.decimals import ZERO, total
 from tallyhouse.functions.solvers import bisect_root
+from tallyhouse.operators.calendars import on_each_day, until_superseded
+from tallyhouse.operators.groups import gather, totals_for_join
 from tallyhouse.plans.inputs import AS_OF, completed_trades, valid
 from tallyhouse.plans.markets.returns import daily_returns
 from tallyhouse.session import checkpoint
@@ -77,20 +79,91 @@ def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_O
     Purchases are paid in, sales are taken out, and what is left is sold on `as_of` at the latest price.
     Securities without a price are left out. The rate is null unless it is bracketed by 2% a day either way.
     """
-    today = F.lit(as_of)
-    quotes = latest_price(valid(spark, data_dir, PRICES).where(F.col("price_date") <= today))
-    trades = completed_trades(spark, data_dir).where(day_of("trade_date").between(F.trunc(today, "year"), today))
+    trades, prices = _year_to_date(spark, data_dir, as_of)
     low, high = -_DAILY_RATE_LIMIT, _DAILY_RATE_LIMIT
     sign_at_low, sign_at_high = (F.signum(_future_value(F.lit(rate))) for rate in (low, high))
     rate = bisect_root(_future_value, F.col("rising"), low, high, tolerance=1e-11)
     return (
-        _cash_flows(trades.join(quotes, "security_id"), as_of)
+        _cash_flows(trades.join(latest_price(prices), "security_id"), as_of)
         .withColumn("rising", F.when(sign_at_low * sign_at_high < 0, sign_at_low < 0))
         .withColumn("daily_rate", F.when(F.isnotnull("rising"), rate))
         .select("account_id", "trade_currency", "trades", F.col("closing_value").cast(TOTAL), "daily_rate")
     )
 
 
+def time_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Each account's daily returns chained over the year to `as_of`, so that the timing of its trades cancels out.
+
+    A day starts with the last day's value plus purchases, and ends with its own value plus sales. It counts as
+    invested if both are above 0. `growth_factor` is the product of end over start on those days, and
+    `daily_factor` their geometric mean. The trades are those of `money_weighted_return`.
+    """
+    portfolio = ["account_id", "trade_currency"]
+    previous_value = F.coalesce(F.lag("value").over(Window.partitionBy(*portfolio).orderBy("place")), F.lit(ZERO))
+    start, end = F.col("start"), F.col("end")
+    log_growth = F.when((start > 0) & (end > 0), F.log(end.cast("double") / start.cast("double")))
+    return (
+        _daily_values(*_year_to_date(spark, data_dir, as_of), as_of)
+        .withColumns({"start": previous_value + F.col("purchases"), "end": F.col("value") + F.col("sales")})
+        .groupBy(*portfolio)
+        .agg(
+            *named(
+                trades=F.sum("trades"),
+                invested_days=F.count(log_growth).cast("int"),
+                growth_factor=F.exp(F.sum(log_growth)),
+                daily_factor=F.exp(F.avg(log_growth)),
+            )
+        )
+    )
+
+
+def _year_to_date(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """The year's completed trades, and all prices, up to `as_of`."""
+    today = F.lit(as_of)
+    trades = completed_trades(spark, data_dir).where(day_of("trade_date").between(F.trunc(today, "year"), today))
+    return trades, valid(spark, data_dir, PRICES).where(F.col("price_date") <= today)
+
+
+def _in_millionths(price: str) -> Column:
+    """A whole number, since Spark would round a wide product of decimals, and amounts that cancel must give 0."""
+    return (F.col(price) * 1_000_000).cast("decimal(18,0)")
+
+
+def _daily_values(trades: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
+    """Per account, currency and day of the year (`place`): `value`, `purchases` and `sales` in millionths.
+
+    Each spell of constant quantity takes its stretch of the security's daily prices as an array. Days are only
+    unrolled once an account's spells lie together, straight into partial sums. A security's first price also
+    holds for the days before it, and one without any is left out.
+    """
+    days = [as_of - timedelta(days=back) for back in range(as_of.timetuple().tm_yday)]
+    is_first = F.lag("price_date").over(Window.partitionBy("security_id").orderBy("price_date")).isNull()
+    quotes = until_superseded(prices, ["security_id"], "price_date").withColumn(
+        "effective_start_date", F.when(is_first, F.lit(min(days))).otherwise(F.col("price_date"))
+    )
+    by_day = F.sort_array(F.collect_list(F.struct("day", _in_millionths("adjusted_close_price").alias("price"))))
+    daily_prices = totals_for_join(on_each_day(quotes, days, "day"), ["security_id"], prices=by_day["price"])
+
+    holding, amount = ["account_id", "trade_currency", "security_id"], F.col("quantity") * _in_millionths("trade_price")
+    flows = {"trades": F.count("*"), "purchases": total(amount, is_buy()), "sales": total(amount, is_sell())}
+    in_order = Window.partitionBy(*holding).orderBy("first")
+    return (
+        trades.groupBy(*holding, F.dayofyear(day_of("trade_date")).alias("first"))
+        .agg(*named(change=F.sum(signed_quantity()), **flows))
+        .withColumn("held", F.sum("change").over(in_order))
+        .withColumn("days", F.lead("first", default=len(days) + 1).over(in_order) - F.col("first"))
+        .join(daily_prices, "security_id")
+        .withColumn("prices", F.slice("prices", F.col("first"), F.col("days")))
+        .transform(gather, "account_id")
+        .select("*", F.posexplode("prices").alias("offset", "price"))
+        .groupBy("account_id", "trade_currency", (F.col("first") + F.col("offset")).alias("place"))
+        .agg(
+            total(F.col("held") * F.col("price")).alias("value"),
+            *(F.sum(F.when(F.col("offset") == 0, F.col(name)).otherwise(0)).alias(name) for name in flows),
+        )
+    )
+
+
 def _cash_flows(priced_trades: DataFrame, as_of: date) -> DataFrame:
     """Per account and currency: each earlier day's net flow with its age, and the `final_flow` on `as_of`."""
     daily = priced_trades.groupBy(
