@@ -1,19 +1,31 @@
 """Run the warehouse from the command line."""
 
 import argparse
+import json
 from collections.abc import Sequence
 from datetime import date
 from inspect import signature
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tallyhouse.catalog import catalog
+from tallyhouse.feeds import Feed
 from tallyhouse.session import build_session
+from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.streaming.loads import refresh_on_arrival
 from tallyhouse.warehouse.audit import utc_now
+from tallyhouse.warehouse.bronze import known_feeds, register_feed
 from tallyhouse.warehouse.core import Warehouse
-from tallyhouse.warehouse.housekeeping import compact_tables, export_history, register_views, table_sizes
-from tallyhouse.warehouse.refresh import refresh
+from tallyhouse.warehouse.housekeeping import (
+    all_tables,
+    compact_tables,
+    export_history,
+    register_views,
+    skip_reasons,
+    table_sizes,
+)
+from tallyhouse.warehouse.refresh import ingest, refresh
 
 _SHOWN_ROWS = 50
 
@@ -30,9 +42,11 @@ def _parser() -> argparse.ArgumentParser:
 
     refreshing = command("refresh", "load new files and take them through to positions", "landing", "warehouse")
     refreshing.add_argument("--date", type=date.fromisoformat, help="run date (default: today in UTC)")
+    ingesting = command("ingest", "load new files into bronze only, added feeds too", "landing", "warehouse")
+    ingesting.add_argument("--add-feed", type=Path, metavar="JSON_FILE", help="the settings of a feed to add first")
     watching = command("watch", "keep refreshing as files land", "landing", "warehouse")
     watching.add_argument("--every", default="2 minutes", help="how often to look for files")
-    command("status", "show table sizes and the latest jobs", "warehouse")
+    command("status", "show table sizes, the latest jobs and why records were skipped", "warehouse")
     command("compact", "merge the commits of tables that have many", "warehouse")
     command("sql", "query the tables, such as gold_fact_trade", "warehouse").add_argument("statement")
     command("export", "write the warehouse's history as a new data folder for the reports", "warehouse", "data")
@@ -62,13 +76,19 @@ def main(argv: Sequence[str] | None = None) -> None:
     match arguments.command:
         case "refresh":
             refresh(spark, arguments.landing, arguments.warehouse, arguments.date or utc_now().date())
+        case "ingest":
+            warehouse = Warehouse(spark, arguments.warehouse)
+            if arguments.add_feed:
+                register_feed(warehouse, Feed(**json.loads(arguments.add_feed.read_text())))
+            ingest(warehouse, list_landing_files(spark, arguments.landing), utc_now().date(), known_feeds(warehouse))
         case "watch":
             job = refresh_on_arrival(Warehouse(spark, arguments.warehouse), arguments.landing)
             job.trigger(processingTime=arguments.every).start().awaitTermination()
         case "status":
             warehouse = Warehouse(spark, arguments.warehouse)
-            _show(table_sizes(warehouse).orderBy("layer", "table_name"))
+            _show(table_sizes(all_tables(warehouse)).orderBy("layer", "table_name"))
             _show(warehouse.log.read().orderBy("start_time", ascending=False).drop("job_id", "layer_name"))
+            _show(skip_reasons(warehouse).orderBy("records", ascending=False))
         case "compact":
             compact_tables(Warehouse(spark, arguments.warehouse))
         case "sql":

@@ -34,9 +34,9 @@ def fill_defaults(defaults: Mapping[str, object]) -> dict[str, Column]:
     return {name: F.coalesce(name, F.lit(value)) for name, value in defaults.items()}
 
 
-def default_as_null(name: str, defaults: Mapping[str, object]) -> Column:
-    """The column with its default, if it has one, read as null; once stored, the two cannot be told apart."""
-    return F.nullif(name, F.lit(defaults[name])) if name in defaults else F.col(name)
+def unknown_as_null(text: ColumnOrName) -> Column:
+    """The text, with UNKNOWN read as missing."""
+    return F.nullif(text, F.lit(UNKNOWN))
 
 
 def fill_when(value: ColumnOrName, condition: Column, default: object) -> Column:

@@ -30,8 +30,9 @@ def totals_through(
 ) -> DataFrame:
     """Sum values per key as they stood on each of `days`, which the result has in column `name`.
 
-    Rows are summed per period first, so only those sums are repeated for the later days.
+    Rows are summed per period first. Each running total is then repeated only until the key's next change.
     """
+    days = sorted(set(days))
     periods = (
         rows.withColumn(name, first_on_or_after(day, days))
         .groupBy(*keys, name)
@@ -40,8 +41,15 @@ def totals_through(
     )
     if len(days) == 1:
         return periods
-    repeated = periods.withColumn(name, F.explode(F.filter(date_array(days), lambda each: each >= F.col(name))))
-    return repeated.groupBy(*keys, name).agg(*(F.sum(total).alias(total) for total in sums))
+    in_order = Window.partitionBy(*keys).orderBy("_place")
+    running = {total: F.sum(total).over(in_order) for total in sums}
+    unchanged_for = F.lead("_place", default=len(days) + 1).over(in_order) - F.col("_place")
+    return (
+        periods.withColumn("_place", F.array_position(date_array(days), F.col(name)).cast("int"))
+        .withColumns(running | {"_days": unchanged_for})
+        .withColumn(name, F.explode(F.slice(date_array(days), F.col("_place"), F.col("_days"))))
+        .drop("_place", "_days")
+    )
 
 
 def trailing_activity(

@@ -26,12 +26,11 @@ def merge_versions(current: DataFrame, batches: DataFrame, key: str) -> DataFram
     rows, history = timeline(current.drop("effective_end_date", "is_current"), batches, key)
     keyed = F.isnotnull(key)
     repeated = keyed & F.equal_null(F.lag("load_date").over(history), "load_date") & ~F.col(STORED)
-    previous_hash = F.when(keyed, F.lag("record_hash").over(history))
-    opens = ~F.col(STORED) & ~F.equal_null("_previous_hash", "record_hash")
+    previous_hash = F.when(keyed, F.expr("lag(if(_repeated, null, record_hash)) ignore nulls").over(history))
+    opens = ~F.col(STORED) & ~F.col("_repeated") & ~F.equal_null("_previous_hash", "record_hash")
     next_opening = F.when(keyed, next_non_null("_opened_on", history))
     dated = (
         rows.withColumn("_repeated", repeated)
-        .where(~F.col("_repeated"))
         .withColumn("_previous_hash", previous_hash)
         .withColumn("_opened_on", F.when(opens, F.col("load_date")))
         .withColumn("effective_end_date", F.date_sub(next_opening, 1))

@@ -1,6 +1,5 @@
 """Rebuilding a whole warehouse from the archive of its landing area, and a drill of its recovery."""
 
-from collections.abc import Sequence
 from contextlib import suppress
 from datetime import timedelta
 
@@ -14,7 +13,7 @@ from tallyhouse.sources.history import read_landing_records
 from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.core import Warehouse
-from tallyhouse.warehouse.housekeeping import table_sizes
+from tallyhouse.warehouse.housekeeping import data_tables, table_sizes
 from tallyhouse.warehouse.positions import position_table
 from tallyhouse.warehouse.refresh import refresh, refresh_from_listing
 
@@ -38,9 +37,9 @@ class _UnwritableTable(Table):
 class WarehouseWithoutFacts(Warehouse):
     """A warehouse whose fact tables are out of service, so that a run stops after its dimensions."""
 
-    def table(self, name: str, columns: Columns, key: Sequence[str] = (), partition_by: Sequence[str] = ()) -> Table:
+    def table(self, name: str, columns: Columns, **layout) -> Table:
         kind = _UnwritableTable if name.startswith("gold.fact_") else Table
-        return kind(self.spark, self.path(name), columns, key, partition_by)
+        return kind(self.spark, self.path(name), columns, **layout)
 
 
 def refresh_warehouse_restart(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -53,4 +52,4 @@ def refresh_warehouse_restart(spark: SparkSession, data_dir: str, warehouse_dir:
     refresh(spark, landing_dir, root, last_day - timedelta(days=1))
     with suppress(DrillOutage):
         refresh_from_listing(WarehouseWithoutFacts(spark, root), list_landing_files(spark, landing_dir), last_day)
-    return table_sizes(refresh(spark, landing_dir, root, last_day))
+    return table_sizes(data_tables(refresh(spark, landing_dir, root, last_day)))

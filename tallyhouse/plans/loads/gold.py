@@ -1,36 +1,52 @@
 """Filling the star schema from the feeds' delivery history, and correcting it afterwards."""
 
-from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import PRICES, TOTAL, TRADES
+from tallyhouse.feeds import FEEDS, PRICES, SECURITIES, TOTAL, TRADES
 from tallyhouse.functions import named
+from tallyhouse.functions.checks import check_pattern
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators import union_all
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
-from tallyhouse.session import in_parallel
 from tallyhouse.sources.history import read_history
 from tallyhouse.sources.tables import Table
-from tallyhouse.warehouse.cleansing import valid_rows
+from tallyhouse.warehouse.cleansing import ISIN_PATTERN, valid_rows
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.corrections import RELINKED_DIMENSIONS, earliest_versions, repair_late_links, restate_trades
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, Dimension
 from tallyhouse.warehouse.facts import FACT_CASH, FACT_TRADE, UNLINKED, Fact
 from tallyhouse.warehouse.positions import load_positions, position_table
-from tallyhouse.warehouse.replay import replay_dimension, replay_fact
+from tallyhouse.warehouse.quarantine import release_quarantine, review_quarantine
+from tallyhouse.warehouse.replay import extend_gold, replay_dimension, replay_silver, replay_with_dimensions
+from tallyhouse.warehouse.valuation import POSITION_MEASURES
 
 
 def build_dimension(warehouse: Warehouse, data_dir: str, dimension: Dimension) -> Table:
     return replay_dimension(warehouse, dimension, read_history(warehouse.spark, data_dir, dimension.feed))
 
 
-def build_fact(warehouse: Warehouse, data_dir: str, fact: Fact, dimensions: Sequence[Dimension]) -> Table:
-    """Replay the given dimensions and then the fact. Links to any other dimension use what is stored."""
-    in_parallel(warehouse.spark, lambda dimension: build_dimension(warehouse, data_dir, dimension), dimensions)
-    return replay_fact(warehouse, fact, read_history(warehouse.spark, data_dir, fact.feed))
+def build_fact(warehouse: Warehouse, data_dir: str, fact: Fact) -> Table:
+    """Replay a fact after all its dimensions, since its links are set once and for all."""
+    return replay_with_dimensions(warehouse, fact, partial(read_history, warehouse.spark, data_dir))
+
+
+def last_price_batch(spark: SparkSession, data_dir: str, position_date: date) -> DataFrame:
+    """The valid prices of the last load day, which alone value the snapshot of `position_date`."""
+    prices = read_history(spark, data_dir, PRICES)
+    last_load_day = prices.agg(F.max("load_date")).first()[0] or position_date
+    last_batch = valid_rows(prices.where(F.col("load_timestamp") >= timestamp(last_load_day)), PRICES)
+    return last_batch.withColumn("position_date", F.lit(position_date))
+
+
+def gold_run(warehouse: Warehouse, data_dir: str, delivered: Column, position_date: date) -> DataFrame:
+    """Extend gold by the feed rows that meet `delivered`, and return the snapshot rows that this adds."""
+    rows = {feed: read_history(warehouse.spark, data_dir, feed).where(delivered) for feed in FEEDS}
+    run = extend_gold(warehouse, rows, position_date)
+    return in_business_terms(position_table(warehouse).changes(run.id))
 
 
 def in_business_terms(facts: DataFrame) -> DataFrame:
@@ -56,13 +72,13 @@ def dim_security(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 def fact_trade(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each trade as it first arrived valid, with its links, gross amount, charges and net amount."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    return in_business_terms(build_fact(warehouse, data_dir, FACT_TRADE, FACT_TRADE.dimensions).read())
+    return in_business_terms(build_fact(warehouse, data_dir, FACT_TRADE).read())
 
 
 def fact_cash_transaction(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each cash movement as it first arrived valid, with its links, net amount and signed flow."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    return in_business_terms(build_fact(warehouse, data_dir, FACT_CASH, FACT_CASH.dimensions).read())
+    return in_business_terms(build_fact(warehouse, data_dir, FACT_CASH).read())
 
 
 def fact_portfolio_position(
@@ -70,21 +86,55 @@ def fact_portfolio_position(
 ) -> DataFrame:
     """Append the snapshot of `as_of`: all stored trades, valued at the prices of the last load day."""
     warehouse = open_warehouse(spark, warehouse_dir)
-    build_fact(warehouse, data_dir, FACT_TRADE, FACT_TRADE.dimensions)
-    prices = read_history(spark, data_dir, PRICES)
-    last_load_day = prices.agg(F.max("load_date")).first()[0] or as_of
-    last_batch = valid_rows(prices.where(F.col("load_timestamp") >= timestamp(last_load_day)), PRICES)
-    load_positions(warehouse, last_batch.withColumn("position_date", F.lit(as_of)), [as_of], Run())
+    build_fact(warehouse, data_dir, FACT_TRADE)
+    load_positions(warehouse, last_price_batch(spark, data_dir, as_of), [as_of], Run())
     return in_business_terms(position_table(warehouse).read())
 
 
+def incremental_gold_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Build gold in three runs, and show each snapshot row with the number of the run that stored it.
+
+    The first two both take the snapshot of the day before `as_of`, before and after that day's deliveries, so
+    the second adds only holdings that are new. The third takes all later rows and the snapshot of `as_of`.
+    """
+    warehouse, eve, loaded = open_warehouse(spark, None), as_of - timedelta(days=1), F.col("load_timestamp")
+    runs = [
+        (loaded < timestamp(eve), eve),
+        ((loaded >= timestamp(eve)) & (loaded < timestamp(as_of)), eve),
+        (loaded >= timestamp(as_of), as_of),
+    ]
+    stored = union_all(
+        gold_run(warehouse, data_dir, delivered, day).withColumn("run_no", F.lit(number))
+        for number, (delivered, day) in enumerate(runs, start=1)
+    )
+    return stored.select(*stored.drop(*POSITION_MEASURES).columns, *POSITION_MEASURES)
+
+
+def quarantine_release(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, isin_pattern: str = f"{ISIN_PATTERN}[0-9]?"
+) -> DataFrame:
+    """Judge the quarantined securities by a wider ISIN rule, and release those that pass into the dimension.
+
+    By default an ISIN may now end in its check digit. The release is dated the day after the last load.
+    """
+    warehouse, history = open_warehouse(spark, warehouse_dir), read_history(spark, data_dir, SECURITIES)
+    replay_silver(warehouse, SECURITIES, history)
+    replay_dimension(warehouse, DIM_SECURITY, history)
+    rules = {"INVALID_ISIN_CODE": check_pattern("isin_code", isin_pattern)}
+    day = history.agg(F.date_add(F.max("load_date"), 1)).first()[0]
+    release_quarantine(warehouse, DIM_SECURITY, rules, day, Run())
+    return review_quarantine(warehouse, SECURITIES, rules).select(
+        "load_date", "security_id", "isin_code", "old_reason", "new_reason", "outcome", "version_since"
+    )
+
+
 def late_dimension_repair(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Relink trades that came before their account or security, and list every link that was missing.
 
     `repaired_since` and `days_waited` are null where the id has still not reached its dimension.
     """
     warehouse = open_warehouse(spark, warehouse_dir)
-    before = build_fact(warehouse, data_dir, FACT_TRADE, RELINKED_DIMENSIONS).read()
+    before = build_fact(warehouse, data_dir, FACT_TRADE).read()
     repair_late_links(warehouse, Run())
     return union_all(
         before.where(F.col(dimension.surrogate_key) == UNLINKED)
@@ -106,7 +156,7 @@ def late_dimension_repair(spark: SparkSession, data_dir: str, warehouse_dir: str
 def fact_trade_restatement(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Bring stored trades up to date with later status changes and amendments, and list what changed."""
     warehouse, run = open_warehouse(spark, warehouse_dir), Run()
-    table = build_fact(warehouse, data_dir, FACT_TRADE, dimensions=())
+    table = build_fact(warehouse, data_dir, FACT_TRADE)
     before = table.read()
     restate_trades(warehouse, valid(spark, data_dir, TRADES), run)
     shown = {"trade_status": "status", "quantity": "quantity", "trade_price": "price", "net_trade_amount": "net_amount"}

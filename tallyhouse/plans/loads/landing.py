@@ -6,14 +6,27 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, FEEDS, LINEAGE, PRICES, SECURITIES, TRADES, Feed
+from tallyhouse.feeds import (
+    ACCOUNTS,
+    AMOUNT,
+    CASH,
+    CUSTOMERS,
+    FEEDS,
+    LINEAGE,
+    PRICE,
+    PRICES,
+    SECURITIES,
+    TIMESTAMP,
+    TRADES,
+    Feed,
+)
 from tallyhouse.functions import named
 from tallyhouse.functions.checks import check_required
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.functions.hashing import version_stamp
 from tallyhouse.operators import union_all
 from tallyhouse.plans.inputs import open_warehouse
-from tallyhouse.session import scratch_folder, stage
+from tallyhouse.session import local_table, scratch_folder, stage
 from tallyhouse.sources.archive import number_records, records_of, restore_landing_files
 from tallyhouse.sources.csv_records import parse_errors
 from tallyhouse.sources.history import read_history, read_job_events, read_landing_records
@@ -26,7 +39,7 @@ from tallyhouse.sources.landing import (
     new_files,
 )
 from tallyhouse.warehouse.audit import NEVER_LOADED, fold_job_events, load_watermark
-from tallyhouse.warehouse.bronze import bronze_table, load_files, seed_bronze
+from tallyhouse.warehouse.bronze import bronze_table, claimed_files_table, load_files, seed_bronze
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.refresh import ingest
 
@@ -40,6 +53,25 @@ _PARSE_ERROR_COLUMNS = {
     "record_text": "string",
 }
 
+# An added feed: nothing in the library knows it but by these settings.
+TRADE_TICKETS = Feed(
+    name="trade_tickets",
+    folder="TradesArchive",
+    history="ticket_feed",
+    fields={
+        "ticket_id": "string",
+        "book_id": "string",
+        "instrument_id": "string",
+        "executed_at": TIMESTAMP,
+        "settles_on": "date",
+        "side": "string",
+        "units": AMOUNT,
+        "unit_price": PRICE,
+    },
+    business_key="ticket_id",
+    hashed=("ticket_id", "units", "unit_price"),
+)
+
 
 def restored_landing(records: DataFrame) -> tuple[str, date]:
     """Restore archived records to a new landing folder; returns it and its last landing day."""
@@ -89,6 +121,45 @@ def bronze_load_market_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_load(spark, data_dir, PRICES)
 
 
+def onboard_new_feed(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, feed: Feed = TRADE_TICKETS
+) -> DataFrame:
+    """Load a feed that is given by its settings alone from the common landing folder, and return its bronze table."""
+    warehouse = open_warehouse(spark, warehouse_dir)
+    landing_dir, last_day = restored_landing(read_landing_records(spark, data_dir))
+    ingest(warehouse, list_landing_files(spark, landing_dir), last_day, [feed])
+    return bronze_table(warehouse, feed).read().select(*feed.fields, *LINEAGE, "record_hash", "load_date")
+
+
+def audited_bronze_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load all feeds into bronze with a run per landing day, and return the log of the jobs that had files.
+
+    A job counts what it inserted, replaced and skipped, and names the fields at which its files first failed.
+    """
+    warehouse, landing_dir = open_warehouse(spark, warehouse_dir), scratch_folder(spark, "landing")
+    days = restore_landing_files(read_landing_records(spark, data_dir), landing_dir)
+    listing = list_landing_files(spark, landing_dir)
+    for day in days:
+        ingest(warehouse, listing, day)
+
+    claimed = claimed_files_table(warehouse)
+    claims = {commit.run_id: claimed.summary(commit.run_id) for commit in claimed.commits()}
+    batches = [
+        (feed.history, date.fromisoformat(claim["run_date"]), run_id, f"bronze.{feed.name}")
+        for run_id, claim in claims.items()
+        for feed in FEEDS
+        if feed.history in claim["feeds"]
+    ]
+    return (
+        local_table(spark, batches, "feed string, load_date date, load_batch_id string, target_object string")
+        .join(warehouse.log.read(), ["load_batch_id", "target_object"])
+        .select(
+            *("feed", "load_date", "job_id", "load_batch_id", "job_status", "start_time", "end_time"),
+            *("rows_processed", "rows_inserted", "rows_updated", "rows_failed", "error_message"),
+        )
+    )
+
+
 def loaded_files(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The base name of every file that a feed's history has rows from."""
     return union_all(

@@ -13,16 +13,22 @@ from tallyhouse.functions.hashing import version_stamp
 from tallyhouse.operators import union_all
 from tallyhouse.operators.dedup import dedup_latest, first_per_key
 from tallyhouse.operators.merge import INSERT, UPDATE, merge_upsert, table_changes
-from tallyhouse.operators.ordered import OrderedGroups, Running
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.versions import OPENED, UNCHANGED
-from tallyhouse.plans.inputs import valid
+from tallyhouse.plans.inputs import open_warehouse, valid
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.history import read_history
 from tallyhouse.sources.tables import empty_frame
 from tallyhouse.warehouse.cleansing import valid_rows
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, DIMENSIONS, Dimension
-from tallyhouse.warehouse.facts import FACTS, Fact
-from tallyhouse.warehouse.replay import cleanse_daily, replayed_arrivals, replayed_outcomes, replayed_versions
+from tallyhouse.warehouse.facts import FACTS, Fact, fact_table
+from tallyhouse.warehouse.replay import (
+    cleanse_daily,
+    replay_fact,
+    replayed_arrivals,
+    replayed_outcomes,
+    replayed_versions,
+)
 
 _BUSINESS_DATES = {TRADES: "trade_date", CASH: "transaction_date", PRICES: "price_date"}
 
@@ -83,6 +89,7 @@ def bronze_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("load_date")
         .agg(
             *named(
+                feed=F.first(F.lit(TRADES.history)),
                 kept=F.count("*"),
                 inserted=F.count_if(change == INSERT),
                 updated=F.count_if(change == UPDATE),
@@ -91,8 +98,8 @@ def bronze_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
             )
         )
     )
-    days = OrderedGroups.of(_received_per_day(history).join(outcomes, "load_date"), [], ["load_date"])
-    return days.with_running(table_rows=Running(F.sum, "inserted")).rows.select(
+    days = _received_per_day(history).join(outcomes, "load_date")
+    return days.select(
         "load_date",
         "received",
         (F.col("received") - F.col("kept")).alias("duplicates"),
@@ -100,15 +107,17 @@ def bronze_merge_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "updated",
         "ignored",
         "went_back",
-        "table_rows",
+        _to_date(F.col("inserted"), "feed").alias("table_rows"),
     )
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Per load day, split the delivered trade and cash rows by where they ended up.
 
-    Cleansing and the fact load are counted separately. The query fails if they leave a row unaccounted for.
+    `inserted` is counted in the stored facts: those of `warehouse_dir`, which stay as they are, or else of a
+    load into a scratch folder. The query fails if they and the cleansing leave a row unaccounted for.
     """
+    warehouse = open_warehouse(spark, warehouse_dir)
 
     def counts(fact: Fact) -> DataFrame:
         history = read_history(spark, data_dir, fact.feed)
@@ -117,15 +126,20 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
             .groupBy("load_date")
             .agg(*named(kept=F.count("*"), rejected=F.count_if(~is_valid())))
         )
-        offered = replayed_arrivals(fact, history).groupBy("load_date").agg(
-            *named(inserted=F.count_if("is_new"), already_stored=F.count_if(~F.col("is_new")))
+        table = fact_table(warehouse, fact) if warehouse_dir else replay_fact(warehouse, fact, history)
+        stored = table.read().groupBy("load_date").agg(F.count("*").alias("inserted"))
+        repeats = replayed_arrivals(fact, history).where(~F.col("is_new"))
+        days = (
+            _received_per_day(history)
+            .join(cleansed, "load_date", "left")
+            .join(repeats.groupBy("load_date").agg(F.count("*").alias("already_stored")), "load_date", "left")
+            .join(stored, "load_date", "left")
         )
-        days = _received_per_day(history).join(cleansed, "load_date", "left").join(offered, "load_date", "left")
         return days.fillna(0).withColumns(
             {"feed": F.lit(fact.feed.history), "duplicates": F.col("received") - F.col("kept")}
         )
 
-    return require_balanced(union_all(counts(fact) for fact in FACTS)).select(
+    return require_balanced(union_all(in_parallel(spark, counts, FACTS))).select(
         "feed",
         "load_date",
         "received",

@@ -11,12 +11,15 @@ from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.decimals import total
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
-from tallyhouse.plans.loads.gold import fact_portfolio_position
+from tallyhouse.plans.loads.gold import build_fact, fact_portfolio_position, last_price_batch
 from tallyhouse.sources.history import read_history
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.cleansing import valid_rows
 from tallyhouse.warehouse.core import Run, Warehouse
-from tallyhouse.warehouse.valuation import POSITION_MEASURES, priced_holdings, value_portfolios, value_positions
+from tallyhouse.warehouse.dimensions import DIM_SECURITY, dimension_table
+from tallyhouse.warehouse.facts import FACT_TRADE
+from tallyhouse.warehouse.positions import attach_latest_price
+from tallyhouse.warehouse.valuation import POSITION_MEASURES, QUOTE, priced_holdings, value_portfolios, value_positions
 
 
 def positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +57,40 @@ def snapshot_valuation_gap(
     )
 
 
+def snapshot_price_coverage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """For each traded security version, the quote that the snapshot values it at, or why it is valued at 0.
+
+    The reason is UNLINKED (one row for all such trades), EXPIRED, or NO_QUOTE in the last price batch.
+    """
+    warehouse = open_warehouse(spark, warehouse_dir)
+    trades = build_fact(warehouse, data_dir, FACT_TRADE).read()
+    securities = dimension_table(warehouse, DIM_SECURITY).read()
+    traded = trades.groupBy("security_sk").agg(
+        *named(trades=F.count("*"), net_quantity=total("signed_quantity"), position_date=F.lit(as_of))
+    )
+    status = (
+        F.when(F.isnull("is_current"), "UNLINKED")
+        .when(~F.col("is_current"), "EXPIRED")
+        .when(F.isnull("adjusted_close_price"), "NO_QUOTE")
+        .otherwise("PRICED")
+    )
+    return (
+        attach_latest_price(traded, securities, last_price_batch(spark, data_dir, as_of), as_of)
+        .join(securities.withColumnRenamed("effective_start_date", "security_since"), "security_sk", "left")
+        .select(
+            "security_id",
+            "security_since",
+            "trades",
+            "net_quantity",
+            status.alias("price_status"),
+            "price_date",
+            *QUOTE,
+        )
+    )
+
+
 def valuation_snapshot_table(warehouse: Warehouse) -> Table:
     measures = ("net_quantity", "market_price", "market_value", "portfolio_weight_pct")
     identity = {"position_date": "date", "account_id": "string", "security_id": "string", "run_no": "int"}

@@ -9,6 +9,7 @@ from tallyhouse.operators.dedup import dedup_latest
 from tallyhouse.operators.merge import merge_upsert
 from tallyhouse.plans.inputs import open_warehouse
 from tallyhouse.plans.loads.landing import loaded_files, restored_landing
+from tallyhouse.session import stage
 from tallyhouse.sources.archive import number_records, records_of
 from tallyhouse.sources.csv_files import read_landing_csv
 from tallyhouse.sources.csv_records import parse_typed, split_fields
@@ -18,7 +19,7 @@ from tallyhouse.sources.tables import empty_frame
 from tallyhouse.streaming.loads import ingest_on_arrival
 from tallyhouse.streaming.replays import replay_files
 from tallyhouse.warehouse.audit import fold_job_events, load_watermark
-from tallyhouse.warehouse.bronze import bronze_table, with_lineage
+from tallyhouse.warehouse.bronze import bronze_table, stamped_records
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.refresh import ingest
 
@@ -56,7 +57,8 @@ def customer_field_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer files as the CSV reader splits them, before any typing."""
     landing_dir, _ = restored_landing(records_of(read_landing_records(spark, data_dir), CUSTOMERS))
     files = delivered_files(list_landing_files(spark, landing_dir)).select("relative_path", "pieces")
-    return read_landing_csv(files, CUSTOMERS).withColumns({name: field_text(name) for name in CUSTOMERS.fields})
+    texts = (field_text(name).alias(name) for name in CUSTOMERS.fields)
+    return read_landing_csv(files, CUSTOMERS).select(*texts, "relative_path", "file_row_number")
 
 
 def typed_security_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,11 +68,15 @@ def typed_security_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cash_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lineage that a run starting now would give every cash record."""
-    stamped = with_lineage(_typed_archive(spark, data_dir, CASH), Run(), job_id="PREVIEW")
-    return stamped.select(
-        CASH.key, "relative_path", "file_row_number", "record_hash", "load_batch_id", "audit_job_id", "load_timestamp"
+    """Every cash record with the file, row, hash, batch, job and load time that a logged job stamps on it."""
+    landing_dir, _ = restored_landing(records_of(read_landing_records(spark, data_dir), CASH))
+    files = delivered_files(list_landing_files(spark, landing_dir)).select(
+        "relative_path", "source_file_name", "pieces"
     )
+    run = Run()
+    with open_warehouse(spark, None).log.job(f"{CASH.folder}/", f"bronze.{CASH.name}", run.id, action="trace") as job:
+        stamps = ("record_hash", "load_batch_id", "audit_job_id", "load_timestamp")
+        return stage(stamped_records(files, CASH, run, job).select(CASH.key, "relative_path", *LINEAGE, *stamps))
 
 
 def daily_newest_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,16 @@ from tallyhouse.feeds import ACCOUNTS, AMOUNT, CASH, PRICES, TOTAL, TRADES, Feed
 from tallyhouse.functions import named
 from tallyhouse.functions.amounts import cash_amounts, signed_quantity, trade_amounts, trade_value
 from tallyhouse.functions.dates import timestamp
-from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.operators.versions import ENDED, OPENED, assign_surrogate_keys
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
-from tallyhouse.plans.loads.gold import build_dimension
+from tallyhouse.plans.loads.gold import build_dimension, gold_run, last_price_batch
 from tallyhouse.plans.portfolio.valuation import positions
 from tallyhouse.sources.history import read_history
 from tallyhouse.warehouse.cleansing import DAILY, valid_rows
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, Dimension, version_outcomes
 from tallyhouse.warehouse.facts import FACT_TRADE, link_dimensions
+from tallyhouse.warehouse.positions import attach_latest_price
 from tallyhouse.warehouse.replay import replayed_arrivals, replayed_versions, valid_batches
 from tallyhouse.warehouse.valuation import latest_price, position_quantities, priced_holdings, with_portfolio_weight
 
@@ -86,13 +86,13 @@ def trade_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdings_new_on_day(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The holdings that a second snapshot may add to one taken before the load of `as_of`."""
-    history = read_history(spark, data_dir, TRADES)
-    before, after = (
-        valid_rows(rows, TRADES).select(*_HOLDING).distinct()
-        for rows in (history.where(F.col("load_timestamp") < timestamp(as_of)), history)
-    )
-    return insert_new_only(before, after, _HOLDING)
+    """The rows that a second snapshot of `as_of` adds to the stored one, taken before that day's load.
+
+    A row is held back if its date, account version and security version are stored, even with other measures.
+    """
+    warehouse, is_earlier = open_warehouse(spark, None), F.col("load_timestamp") < timestamp(as_of)
+    gold_run(warehouse, data_dir, is_earlier, as_of)
+    return gold_run(warehouse, data_dir, ~is_earlier, as_of)
 
 
 def trade_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +121,12 @@ def latest_price_per_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_price(valid_rows(read_history(spark, data_dir, PRICES), PRICES, DAILY), DAILY)
 
 
-def holding_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quote at which each holding is valued."""
-    return positions(spark, data_dir).select(*_HOLDING, "adjusted_close_price", "fx_rate_to_base", "price_currency")
+def security_version_quotes(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Every security version with the quote that a snapshot attaches to its key: none once it has ended."""
+    securities = build_dimension(open_warehouse(spark, None), data_dir, DIM_SECURITY).read()
+    versions = securities.select("security_sk", "security_id", "effective_start_date", "is_current")
+    dated = versions.withColumn("position_date", F.lit(as_of))
+    return attach_latest_price(dated, securities, last_price_batch(spark, data_dir, as_of), as_of).drop("position_date")
 
 
 def holding_average_prices(spark: SparkSession, data_dir: str) -> DataFrame:

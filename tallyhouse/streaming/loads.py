@@ -1,13 +1,13 @@
 """The warehouse's load jobs, driven by arriving data instead of a timetable."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.feeds import Feed
+from tallyhouse.feeds import FEEDS, Feed
 from tallyhouse.functions.dates import day_of
 from tallyhouse.sources.landing import watch_landing_files
 from tallyhouse.streaming.batches import for_each_run
@@ -19,9 +19,14 @@ from tallyhouse.warehouse.replay import valid_batches
 from tallyhouse.warehouse.silver import load_silver
 
 
-def ingest_on_arrival(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
-    """Load the files of all six feeds into bronze as they land."""
-    return _on_arrival(warehouse, landing_dir, "ingest", ingest)
+def ingest_on_arrival(warehouse: Warehouse, landing_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataStreamWriter:
+    """Load the files of the feeds into bronze as they land."""
+
+    def ingest_and_compact(target: Warehouse, listing: DataFrame, run_date: date) -> None:
+        ingest(target, listing, run_date, feeds)
+        compact_tables(target)
+
+    return _on_arrival(warehouse, landing_dir, "ingest", ingest_and_compact)
 
 
 def refresh_on_arrival(warehouse: Warehouse, landing_dir: str) -> DataStreamWriter:
@@ -40,7 +45,6 @@ def _on_arrival(
     def handle(listing: DataFrame, _: Run) -> None:
         if last_day := listing.agg(F.max(day_of("last_modified"))).first()[0]:
             load(warehouse, listing, last_day)
-            compact_tables(warehouse)
 
     return for_each_run(watch_landing_files(warehouse.spark, landing_dir), warehouse, name, handle)
 

@@ -1,19 +1,24 @@
 """Bronze: the current row per business id, typed but otherwise as delivered, with its lineage."""
 
+import json
+from collections.abc import Sequence
 from contextlib import AbstractContextManager
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import LINEAGE, TIMESTAMP, Feed, ddl
+from tallyhouse.feeds import FEEDS, LINEAGE, TIMESTAMP, Feed, ddl
 from tallyhouse.functions import ColumnOrName, column
+from tallyhouse.functions.cleaning import UNKNOWN
 from tallyhouse.functions.dates import day_of, timestamp
 from tallyhouse.operators.dedup import dedup_latest
 from tallyhouse.operators.merge import INSERT, UPDATE, merge_upsert
+from tallyhouse.session import in_parallel
 from tallyhouse.sources.csv_files import read_landing_csv
 from tallyhouse.sources.csv_records import parse_typed
-from tallyhouse.sources.files import read_parquet
+from tallyhouse.sources.files import Folder, read_parquet
 from tallyhouse.sources.landing import PIECES_TYPE, delivered_files, new_files
 from tallyhouse.sources.tables import APPEND, Table, conform, write_measured
 from tallyhouse.warehouse.audit import Job
@@ -26,7 +31,7 @@ def bronze_table(warehouse: Warehouse, feed: Feed) -> Table:
     """A run's commit holds exactly the rows it inserted or replaced, which are silver's next batch."""
     change = {"change_type": "string", "superseded": "boolean"}
     columns = {**feed.fields, **LINEAGE, "record_hash": "string", **_LOAD_COLUMNS, **change}
-    return warehouse.table(f"bronze.{feed.name}", columns, key=[feed.key])
+    return warehouse.table(f"bronze.{feed.name}", columns, key=[feed.key], cluster_by=feed.key)
 
 
 def unparsable_table(warehouse: Warehouse, feed: Feed) -> Table:
@@ -48,15 +53,35 @@ def claimed_files_table(warehouse: Warehouse) -> Table:
     return warehouse.table("control.claimed_files", columns)
 
 
-def claim_files(warehouse: Warehouse, listing: DataFrame, run_date: date, run: Run) -> int:
-    """Record the new files that landed up to `run_date` as the work of `run`, and return their number.
+def known_feeds(warehouse: Warehouse) -> list[Feed]:
+    """The built-in feeds, and those that callers have loaded into this warehouse by their own settings."""
+    folder = _feed_settings(warehouse)
+    return [*FEEDS, *(Feed(**json.loads(folder.read_text(name))) for name in folder.names() if name.endswith(".json"))]
+
+
+def register_feed(warehouse: Warehouse, feed: Feed) -> None:
+    """Keep a new feed's settings with the warehouse, so that its tables are shown and looked after."""
+    if feed not in FEEDS and not _feed_settings(warehouse).has(f"{feed.name}.json"):
+        _feed_settings(warehouse).write_text(f"{feed.name}.json", json.dumps(asdict(feed)))
+
+
+def last_claim(warehouse: Warehouse, feed: Feed) -> Run | None:
+    """The latest run that claimed files of the feed."""
+    run_id = claimed_files_table(warehouse).summary().get(f"last run of {feed.history}")
+    return Run(run_id) if run_id else None
+
+
+def claim_files(
+    warehouse: Warehouse, listing: DataFrame, run_date: date, run: Run, feeds: Sequence[Feed] = FEEDS
+) -> int:
+    """Record the feeds' new files that landed up to `run_date` as the work of `run`, and return their number.
 
     Each file gets the load day it would have had with a run at the end of every day since the last one.
     Catching up on a week therefore gives the same warehouse as seven daily runs. Load days never go back.
     """
     claimed = claimed_files_table(warehouse)
     landing_day = load_date = day_of("landing_time")
-    files = new_files(delivered_files(listing).where(landing_day <= F.lit(run_date)), claimed.read())
+    files = new_files(delivered_files(listing, feeds).where(landing_day <= F.lit(run_date)), claimed.read())
     if last_run_date := claimed.summary().get("run_date"):
         run_date = max(run_date, date.fromisoformat(last_run_date))
         load_date = F.least(F.greatest(landing_day, F.date_add(F.lit(last_run_date), 1)), F.lit(run_date))
@@ -64,7 +89,8 @@ def claim_files(warehouse: Warehouse, listing: DataFrame, run_date: date, run: R
         dated = conform(files.withColumn("load_date", load_date), claimed.columns)
         summary = write_measured(dated, staged, (), feeds=F.collect_set("feed"))
         if summary["row_count"]:
-            claimed.publish(staged, run.id, APPEND, summary | {"run_date": run_date})
+            last_runs = {f"last run of {feed}": run.id for feed in summary["feeds"]}
+            claimed.publish(staged, run.id, APPEND, summary | last_runs | {"run_date": run_date})
     return summary["row_count"]
 
 
@@ -75,6 +101,11 @@ def with_lineage(rows: DataFrame, run: Run, job_id: str) -> DataFrame:
     )
 
 
+def stamped_records(files: DataFrame, feed: Feed, run: Run, job: Job) -> DataFrame:
+    """The typed records of `files`, each with its file, row, hash and errors, and the run and job that read it."""
+    return with_lineage(parse_typed(read_landing_csv(files, feed), feed), run, job.job_id)
+
+
 def load_bronze(warehouse: Warehouse, feed: Feed, run: Run) -> None:
     """Load the feed's files that `run` has claimed. Without any, the job succeeds and changes nothing."""
     claimed = claimed_files_table(warehouse)
@@ -97,26 +128,33 @@ def load_files(
 
     Only the stored rows of the batches' ids are looked at, and only changed rows are written. Two versions
     differ if their `fingerprint` does. Rows without an id are always inserted, unless `require_id` is set.
+    The log counts the other records as processed, and names the fields at which files first failed.
     """
     table, unparsable = bronze_table(warehouse, feed), unparsable_table(warehouse, feed)
     if table.commit_of(run.id):
         return
     with _job(warehouse, feed, run) as job, table.folder.staging() as staged:
-        records = read_landing_csv(files.select("source_file_name", "load_date", "pieces"), feed)
-        parsed = parse_typed(records, feed).withColumn("failed", F.isnotnull("error_field"))
+        records = stamped_records(files.select("source_file_name", "load_date", "pieces"), feed, run, job)
         # The text is parsed once, into Parquet: the merge reads the batch twice and needs to know its size.
-        read = write_measured(with_lineage(parsed, run, job.job_id), staged, ["failed"], failed=F.count_if("failed"))
+        parsed = records.withColumn("failed", F.isnotnull("error_field"))
+        read = write_measured(parsed, staged, ["failed"], failed=F.count_if("failed"))
         unparsable.publish(f"{staged}/failed=true", run.id, APPEND, {"row_count": read["failed"]})
 
-        typed = read_parquet(warehouse.spark, staged, ddl({**table.columns, "failed": "boolean"}))
-        good = (typed.dropna(subset=feed.key) if require_id else typed).where(~F.col("failed"))
-        stored = table.read(matching=good.select(feed.key), at_most=read["row_count"])
-        batches, change = dedup_latest(good, [feed.key, "load_date"]), F.col("change_type")
-        changes = merge_upsert(stored, batches, feed.key, column(fingerprint)).where(change.isNotNull())
-        written = table.upsert(
-            changes, run.id, inserted=F.count_if(change == INSERT), updated=F.count_if(change == UPDATE)
-        )
-        job.count(read["row_count"], written["inserted"], written["updated"], read["failed"])
+        def merge() -> dict:
+            typed = read_parquet(warehouse.spark, staged, ddl({**table.columns, "failed": "boolean"}))
+            good = (typed.dropna(subset=feed.key) if require_id else typed).where(~F.col("failed"))
+            stored = table.read(matching=good.select(feed.key))
+            batches, change = dedup_latest(good, [feed.key, "load_date"]), F.col("change_type")
+            changes = merge_upsert(stored, batches, feed.key, column(fingerprint)).where(change.isNotNull())
+            counts = {"inserted": F.count_if(change == INSERT), "updated": F.count_if(change == UPDATE)}
+            unknown_ids = F.count_if(F.col(feed.key).cast("string") == UNKNOWN)
+            return table.upsert(changes, run.id, **counts, unknown_ids=unknown_ids)
+
+        def explain() -> str | None:
+            return _first_errors(unparsable.changes(run.id)) if read["failed"] else None
+
+        written, job.error_message = in_parallel(warehouse.spark, lambda step: step(), [merge, explain])
+        job.count(read["row_count"] - read["failed"], written["inserted"], written["updated"], read["failed"])
 
 
 def seed_bronze(warehouse: Warehouse, feed: Feed, history: DataFrame, run: Run) -> None:
@@ -137,3 +175,12 @@ def seed_bronze(warehouse: Warehouse, feed: Feed, history: DataFrame, run: Run)
 
 def _job(warehouse: Warehouse, feed: Feed, run: Run) -> AbstractContextManager[Job]:
     return warehouse.log.job(f"{feed.folder}/", f"bronze.{feed.name}", run.id)
+
+
+def _feed_settings(warehouse: Warehouse) -> Folder:
+    return Folder(warehouse.spark, warehouse.path("control.feeds"))
+
+
+def _first_errors(skipped: DataFrame) -> str:
+    firsts = skipped.groupBy("source_file_name").agg(F.min_by("error_field", "file_row_number").alias("field"))
+    return "; ".join(sorted(firsts.agg(F.collect_set("field")).first()[0]))

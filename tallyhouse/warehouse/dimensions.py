@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, LINEAGE, SECURITIES, Feed
-from tallyhouse.functions.cleaning import UNKNOWN, customer_display_name, default_as_null, fill_defaults
+from tallyhouse.functions.cleaning import UNKNOWN, customer_display_name, fill_defaults, unknown_as_null
 from tallyhouse.functions.decimals import ZERO
 from tallyhouse.functions.hashing import attribute_hash
 from tallyhouse.operators.versions import OPENED, UNCHANGED, assign_surrogate_keys, merge_versions
@@ -30,6 +30,7 @@ class Dimension:
     tracked: the columns whose change opens a version.
     defaults: what a null is stored as. The hash is taken before they apply.
     derived: attributes that are no field of the feed.
+    unknown_is_null: whether an id spelled UNKNOWN is read as missing, in cleansing and in the hash.
     """
 
     entity: str
@@ -38,6 +39,7 @@ class Dimension:
     tracked: tuple[str, ...]
     defaults: dict[str, object]
     derived: Callable[[], dict[str, Column]] = dict
+    unknown_is_null: bool = False
 
     @property
     def name(self) -> str:
@@ -145,6 +147,7 @@ DIM_SECURITY = Dimension(
         "face_value": ZERO,
         "coupon_rate": ZERO,
     },
+    unknown_is_null=True,
 )
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_ACCOUNT, DIM_SECURITY)
@@ -158,23 +161,29 @@ def dimension_table(warehouse: Warehouse, dimension: Dimension) -> Table:
 def version_outcomes(dimension: Dimension, current: DataFrame, batches: DataFrame) -> DataFrame:
     """What daily batches of valid silver rows do to the `current` versions; see `merge_versions`."""
     attributes = {"record_hash": attribute_hash(dimension.tracked)} | dimension.derived()
-    candidates = (
-        batches.withColumn(dimension.key, default_as_null(dimension.key, dimension.defaults))
-        .withColumns(attributes | fill_defaults(dimension.defaults))
-        .select(dimension.key, *dimension.attributes, "record_hash", "load_date", "updated_at", *LINEAGE)
+    if dimension.unknown_is_null:
+        batches = batches.withColumn(dimension.key, unknown_as_null(dimension.key))
+    candidates = batches.withColumns(attributes | fill_defaults(dimension.defaults)).select(
+        dimension.key, *dimension.attributes, "record_hash", "load_date", "updated_at", *LINEAGE
     )
     return merge_versions(current, candidates, dimension.key)
 
 
+def stored_outcomes(warehouse: Warehouse, dimension: Dimension, batches: DataFrame) -> DataFrame:
+    """What the batches would do to the stored dimension. Only the versions of their ids are read."""
+    ids = batches.withColumns(fill_defaults(dimension.defaults)).select(dimension.key)
+    current = dimension_table(warehouse, dimension).read(matching=ids).where("is_current")
+    return version_outcomes(dimension, current, batches)
+
+
 def load_dimension(warehouse: Warehouse, dimension: Dimension, batches: DataFrame, run: Run) -> None:
     """Merge valid silver rows, one batch per `load_date`, into the stored dimension."""
     table = dimension_table(warehouse, dimension)
     if table.commit_of(run.id):
         return
     with warehouse.log.job(f"silver.{dimension.feed.name}", f"gold.{dimension.name}", run.id) as job:
-        ids = batches.withColumns(fill_defaults(dimension.defaults)).select(dimension.key)
         outcomes, counts = measured(
-            version_outcomes(dimension, table.read(matching=ids).where("is_current"), batches),
+            stored_outcomes(warehouse, dimension, batches),
             processed=F.count("load_date"),
             inserted=F.count_if(F.col("outcome") == OPENED),
             updated=F.count_if("replaces"),

@@ -15,9 +15,9 @@ from tallyhouse.functions.amounts import cash_amounts, trade_amounts
 from tallyhouse.functions.cleaning import UNKNOWN, fill_defaults
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.decimals import ZERO
-from tallyhouse.operators.merge import mark_new
+from tallyhouse.operators.merge import insert_new_only, mark_new
 from tallyhouse.operators.versions import assign_surrogate_keys, lookup_version
-from tallyhouse.sources.tables import BROADCAST_ROWS, Table, measured
+from tallyhouse.sources.tables import BROADCAST_ROWS, Table, empty_frame, measured, stage_measured
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, Dimension, dimension_table
 
@@ -42,6 +42,7 @@ class Fact:
     measures: the stored columns after the links. A timestamp declared as a date is cut to its day.
     defaults: what a null is stored as.
     amounts: the measures that are computed.
+    unknown_is_null: whether an id spelled UNKNOWN is read as missing, in cleansing too.
     """
 
     entity: str
@@ -50,6 +51,7 @@ class Fact:
     measures: dict[str, str]
     defaults: dict[str, object]
     amounts: Callable[[], dict[str, Column]]
+    unknown_is_null: bool = False
 
     @property
     def name(self) -> str:
@@ -120,13 +122,14 @@ FACT_CASH = Fact(
         "transaction_status": UNKNOWN,
     },
     amounts=cash_amounts,
+    unknown_is_null=True,
 )
 
 FACTS = (FACT_TRADE, FACT_CASH)
 
 
 def fact_table(warehouse: Warehouse, fact: Fact) -> Table:
-    return warehouse.table(f"gold.{fact.name}", fact.columns, key=[fact.surrogate_key])
+    return warehouse.table(f"gold.{fact.name}", fact.columns, key=[fact.surrogate_key], cluster_by=fact.feed.key)
 
 
 def link_dimensions(rows: DataFrame, versions: Mapping[Dimension, DataFrame], day: str = "load_date") -> DataFrame:
@@ -163,14 +166,16 @@ def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) ->
     if table.commit_of(run.id):
         return
     with warehouse.log.job(f"silver.{fact.feed.name}", f"gold.{fact.name}", run.id) as job:
-        rows = batches.withColumns(fill_defaults(fact.defaults))
-        # A first load takes a whole history, so only later ones are worth counting.
-        row_count = rows.count() if table.commits() else None
-        stored = table.read(matching=rows.select(key), at_most=row_count)
-        versions = _linkable_versions(warehouse, fact, rows, row_count)
-        # Linking comes first so that the last shuffle is by id: a hot account then makes no oversized file.
+        rows, offered, unknown = batches.withColumns(fill_defaults(fact.defaults)), None, None
+        # A first load takes a whole history and has nothing to look up. Later ones link only the ids that are new.
+        if table.commits():
+            offered = rows.count()
+            rows, staged = stage_measured(insert_new_only(table.read(matching=rows.select(key)), rows, [key]))
+            unknown = staged["row_count"]
+        linked = link_dimensions(rows, _linkable_versions(warehouse, fact, rows, unknown))
+        # The last shuffle is by ranges of ids: a lookup can then skip whole files, and a hot account bloats none.
         marked, counts = measured(
-            mark_new(stored, link_dimensions(rows, versions), key),
+            mark_new(empty_frame(warehouse.spark, fact.columns), linked.repartitionByRange(key), key),
             processed=F.count("is_new"),
             inserted=F.count_if("is_new"),
         )
@@ -181,4 +186,4 @@ def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) ->
             last_key=F.max(fact.surrogate_key),
             loaded_through=F.max("load_date"),
         )
-        job.count(**counts.get)
+        job.count(offered or counts.get["processed"], counts.get["inserted"])

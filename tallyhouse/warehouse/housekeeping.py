@@ -1,5 +1,7 @@
 """Looking into a warehouse, and looking after it between runs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,11 +10,12 @@ from tallyhouse.functions import named
 from tallyhouse.operators import union_all
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.tables import FRAGMENTED, Table
-from tallyhouse.warehouse.bronze import bronze_table, claimed_files_table, unparsable_table
+from tallyhouse.warehouse.bronze import bronze_table, claimed_files_table, known_feeds, unparsable_table
 from tallyhouse.warehouse.core import Warehouse
 from tallyhouse.warehouse.dimensions import DIMENSIONS, dimension_table
 from tallyhouse.warehouse.facts import FACTS, fact_table
-from tallyhouse.warehouse.positions import FACT_POSITION, position_table
+from tallyhouse.warehouse.positions import FACT_POSITION, holdings_table, position_table
+from tallyhouse.warehouse.quarantine import released_table
 from tallyhouse.warehouse.silver import rejected_table, silver_table
 
 
@@ -25,19 +28,44 @@ def data_tables(warehouse: Warehouse) -> dict[tuple[str, str], Table]:
     return tables | {("gold", FACT_POSITION): position_table(warehouse)}
 
 
-def table_sizes(warehouse: Warehouse) -> DataFrame:
-    """The number of current rows in each data table."""
+def all_tables(warehouse: Warehouse) -> dict[tuple[str, str], Table]:
+    """The data tables, the bronze tables of added feeds, and the records that were skipped or released."""
+    layers = {"bronze": bronze_table, "unparsable": unparsable_table}
+    feeds = known_feeds(warehouse)
+    tables = {(layer, feed.name): table(warehouse, feed) for layer, table in layers.items() for feed in feeds}
+    released = {("released", each.feed.name): released_table(warehouse, each.feed) for each in DIMENSIONS}
+    return data_tables(warehouse) | tables | released
+
+
+def table_sizes(tables: Mapping[tuple[str, str], Table]) -> DataFrame:
+    """The number of current rows in each of the tables."""
     return union_all(
         table.read().select(*named(layer=F.lit(layer.upper()), table_name=F.lit(name), row_count=F.count("*")))
-        for (layer, name), table in data_tables(warehouse).items()
+        for (layer, name), table in tables.items()
     )
 
 
+def skipped_records(warehouse: Warehouse) -> DataFrame:
+    """Every record that a load could not type: its `feed`, file and row, the offending field, and the job."""
+    return union_all(
+        unparsable_table(warehouse, feed).read().select(F.lit(feed.name).alias("feed"), "*")
+        for feed in known_feeds(warehouse)
+    )
+
+
+def skip_reasons(warehouse: Warehouse) -> DataFrame:
+    """Per feed and offending field: how many records were skipped, and where the latest of them is."""
+    latest = F.max(F.struct("load_date", *LINEAGE, "error_value"))
+    reasons = skipped_records(warehouse).groupBy("feed", "error_field").agg(*named(records=F.count("*"), latest=latest))
+    return reasons.select("feed", "error_field", "records", "latest.*")
+
+
 def register_views(warehouse: Warehouse) -> None:
-    """Offer the tables as they are now to SQL, as `<layer>_<name>`, and the job log as `job_log`."""
-    for (layer, name), table in data_tables(warehouse).items():
+    """Offer the tables as they are now to SQL, as `<layer>_<name>`, with `job_log` and `skipped_records`."""
+    for (layer, name), table in all_tables(warehouse).items():
         table.read().createOrReplaceTempView(f"{layer}_{name}")
     warehouse.log.read().createOrReplaceTempView("job_log")
+    skipped_records(warehouse).createOrReplaceTempView("skipped_records")
 
 
 def export_history(warehouse: Warehouse, data_dir: str) -> None:
@@ -53,7 +81,6 @@ def export_history(warehouse: Warehouse, data_dir: str) -> None:
 
 
 def compact_tables(warehouse: Warehouse, min_commits: int = FRAGMENTED) -> None:
-    """Compact the tables whose rows have come to lie in many commits. No load may run meanwhile."""
-    bookkeeping = [claimed_files_table(warehouse), *(unparsable_table(warehouse, feed) for feed in FEEDS)]
-    tables = [*data_tables(warehouse).values(), *bookkeeping]
+    """Merge the small recent commits of each table that has many. No load may run meanwhile."""
+    tables = [*all_tables(warehouse).values(), claimed_files_table(warehouse), holdings_table(warehouse)]
     in_parallel(warehouse.spark, lambda table: table.compact(min_commits), tables)

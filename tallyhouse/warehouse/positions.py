@@ -3,20 +3,23 @@
 A position is one combination of linked account, customer and security versions, so a new version splits a
 holding and unlinked trades pool. It is priced from the latest price batch alone, and only while its
 security version is current.
+
+Each holding's totals are kept in a table of their own, to which a run adds what has changed in the trade
+fact since the last one. A snapshot therefore reads the holdings and the new trades, not all trades.
 """
 
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import TIMESTAMP
-from tallyhouse.functions.dates import timestamp
+from tallyhouse.feeds import TIMESTAMP, TOTAL
+from tallyhouse.functions.dates import first_on_or_after, timestamp
 from tallyhouse.operators.calendars import totals_through
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.operators.versions import assign_surrogate_keys, in_effect
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import Table, stage_measured
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_SECURITY, dimension_table
 from tallyhouse.warehouse.facts import FACT_TRADE, fact_table, link_columns
@@ -34,6 +37,8 @@ FACT_POSITION = "fact_portfolio_position"
 _SURROGATE_KEY = "portfolio_position_sk"
 _LINKS = link_columns(FACT_TRADE.dimensions)
 _ONCE_PER = ("position_date", "account_sk", "security_sk")
+_HOLDING_KEY = [dimension.surrogate_key for dimension in FACT_TRADE.dimensions]
+_TOTALS = {"trades": "bigint", "bought": TOTAL, "sold": TOTAL, "paid": TOTAL}
 
 
 def position_table(warehouse: Warehouse) -> Table:
@@ -47,43 +52,71 @@ def position_table(warehouse: Warehouse) -> Table:
     return warehouse.table(f"gold.{FACT_POSITION}", columns, partition_by=["position_date"])
 
 
-def snapshot_positions(trades: DataFrame, securities: DataFrame, prices: DataFrame, days: Sequence[date]) -> DataFrame:
-    """Value the trade fact on each of `days`. `prices` has each day's price batch under its `position_date`.
+def holdings_table(warehouse: Warehouse) -> Table:
+    """Each holding's totals, up to the commit of the trade fact that the summary names as `fact_commit`."""
+    return warehouse.table("state.holdings", _LINKS | _TOTALS, key=_HOLDING_KEY)
+
+
+def attach_latest_price(holdings: DataFrame, securities: DataFrame, prices: DataFrame, last_day: date) -> DataFrame:
+    """Add the quote that values each row's `security_sk` on its `position_date`; nulls if there is none.
 
-    The last day sees all trades and the current security versions. Earlier days, which a catch-up run has,
-    see the warehouse as it stood then.
+    `prices` has each day's price batch under its `position_date`. A quote counts only for the version of its
+    security that was in effect then, which on `last_day` is the current one.
     """
-    last_day = F.lit(max(days))
-    pooled = trades.withColumns(
-        {each.key: F.when(F.isnotnull(each.since), F.col(each.key)) for each in FACT_TRADE.dimensions}
-    )
-    holdings = totals_through(
-        pooled, list(_LINKS), F.least("load_date", last_day), days, "position_date", **holding_terms()
-    )
-    was_current = F.when(F.col("position_date") == last_day, F.col("is_current")).otherwise(in_effect("position_date"))
+    is_last_day = F.col("position_date") == F.lit(last_day)
     quotes = (
         latest_price(prices, ["position_date"])
         .join(securities, "security_id")
-        .where(was_current)
-        .select("position_date", "security_sk", *QUOTE)
+        .where(F.when(is_last_day, F.col("is_current")).otherwise(in_effect("position_date")))
+        .select("position_date", "security_sk", "price_date", *QUOTE)
     )
-    priced = holdings.join(quotes, ["position_date", "security_sk"], "left")
-    return value_positions(with_portfolio_weight(priced, ["position_date", "account_sk"]))
+    return holdings.join(quotes, ["position_date", "security_sk"], "left")
 
 
 def load_positions(warehouse: Warehouse, prices: DataFrame, days: Sequence[date], run: Run) -> None:
     """Append the snapshots of `days`. The trade fact must be loaded first.
 
+    The last day sees all trades. Earlier days, which a catch-up run has, see those loaded by then.
     The first row of a day wins: a later run on the same day only adds account and security pairs.
     """
-    table = position_table(warehouse)
+    table, holdings, fact = position_table(warehouse), holdings_table(warehouse), fact_table(warehouse, FACT_TRADE)
     if table.commit_of(run.id):
         return
     with warehouse.log.job(f"gold.{FACT_TRADE.name}", f"gold.{FACT_POSITION}", run.id) as job:
-        trades, securities = fact_table(warehouse, FACT_TRADE).read(), dimension_table(warehouse, DIM_SECURITY).read()
-        positions = snapshot_positions(trades, securities, prices, days)
+        last_day, fact_commit = max(days), max((commit.number for commit in fact.commits()), default=0)
+        trades = fact.differences(since=holdings.summary().get("fact_commit", 0))
+        changes, counts = stage_measured(_holding_changes(trades, days), trades=F.sum(F.abs("trades")))
+
+        # If the day has its snapshot, only an account with new trades can add to it.
+        is_repeat = table.summary().get("position_date") == min(days).isoformat() == last_day.isoformat()
+        held = holdings.read(changes.select("account_sk") if is_repeat else None, counts["row_count"])
+        movements = held.withColumn("position_date", F.lit(min(days))).unionByName(changes)
+        sums = {name: F.col(name) for name in _TOTALS}
+        daily = totals_through(movements, list(_LINKS), "position_date", days, "position_date", **sums)
+        securities = dimension_table(warehouse, DIM_SECURITY).read()
+        priced = attach_latest_price(daily.where(F.col("trades") > 0), securities, prices, last_day)
+        positions = value_positions(with_portfolio_weight(priced, ["position_date", "account_sk"]))
+
         stored = table.read().where(F.col("position_date").isin(list(days)))
         new = insert_new_only(stored, positions, _ONCE_PER).withColumn("load_timestamp", timestamp(run.started_at))
         keyed = assign_surrogate_keys(new, _SURROGATE_KEY, table.summary().get("last_key", 0))
-        written = table.append(keyed, run.id, last_key=F.max(_SURROGATE_KEY))
-        job.count(processed=trades.count(), inserted=written["row_count"])
+        written = table.append(keyed, run.id, last_key=F.max(_SURROGATE_KEY), position_date=F.lit(last_day))
+
+        # Should the run stop here, the next one takes these changes again, together with its own.
+        touched = holdings.read(changes.select(*_HOLDING_KEY), counts["row_count"])
+        by_holding = touched.unionByName(changes.drop("position_date")).groupBy(*_LINKS)
+        holdings.upsert(by_holding.agg(*_summed()), run.id, fact_commit=F.lit(fact_commit))
+        job.count(processed=counts["trades"] or 0, inserted=written["row_count"])
+
+
+def _holding_changes(trades: DataFrame, days: Sequence[date]) -> DataFrame:
+    """What fact rows that came or went (`sign`) do to each holding, by the first of `days` that sees them."""
+    pooled = {each.key: F.when(F.isnotnull(each.since), F.col(each.key)) for each in FACT_TRADE.dimensions}
+    signed = {name: F.when(F.col("sign") > 0, term).otherwise(-term) for name, term in holding_terms().items()}
+    seen_on = F.coalesce(first_on_or_after("load_date", days), F.lit(max(days)))
+    terms = trades.withColumns(pooled | signed | {"trades": F.col("sign"), "position_date": seen_on})
+    return terms.groupBy(*_LINKS, "position_date").agg(*_summed())
+
+
+def _summed() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _TOTALS]

@@ -8,6 +8,7 @@ That is all a restart needs: it carries out the unfinished runs again, and only
 from collections.abc import Sequence
 from datetime import date
 from functools import partial
+from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,23 @@ from tallyhouse.functions.dates import first_on_or_after
 from tallyhouse.operators.calendars import on_each_day
 from tallyhouse.session import in_parallel
 from tallyhouse.sources.files import Folder
-from tallyhouse.sources.landing import feed_of_path, list_landing_files
+from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
-from tallyhouse.warehouse.bronze import bronze_table, claim_files, claimed_files_table, load_bronze
+from tallyhouse.warehouse.bronze import (
+    bronze_table,
+    claim_files,
+    claimed_files_table,
+    last_claim,
+    load_bronze,
+    register_feed,
+)
 from tallyhouse.warehouse.cleansing import DAILY, cleanse_unique
 from tallyhouse.warehouse.core import Run, Warehouse
-from tallyhouse.warehouse.dimensions import DIMENSIONS, load_dimension
+from tallyhouse.warehouse.dimensions import DIMENSIONS, Dimension, load_dimension
 from tallyhouse.warehouse.facts import FACTS, Fact, load_fact
+from tallyhouse.warehouse.housekeeping import compact_tables
 from tallyhouse.warehouse.positions import load_positions
+from tallyhouse.warehouse.replay import valid_batches
 from tallyhouse.warehouse.silver import batch_days, run_audited_transform, silver_table
 
 
@@ -37,24 +47,35 @@ def refresh(spark: SparkSession, landing_dir: str, warehouse_dir: str, run_date:
 
 def refresh_from_listing(warehouse: Warehouse, listing: DataFrame, run_date: date) -> None:
     """Finish any run that stopped midway, then make one run for the new files in `listing`."""
-    finished = set(_finished_runs(warehouse).names())
-    for claim in claimed_files_table(warehouse).commits():
-        if claim.run_id not in finished:
-            _carry_out(warehouse, Run(claim.run_id))
+    finished = _finished_runs(warehouse)
+    # Runs finish in order, so only the latest claims can be open.
+    open_claims = takewhile(
+        lambda claim: not finished.has(claim.run_id), reversed(claimed_files_table(warehouse).commits())
+    )
+    for claim in reversed(list(open_claims)):
+        _carry_out(warehouse, Run(claim.run_id))
     run = Run()
     if claim_files(warehouse, listing, run_date, run):
         _carry_out(warehouse, run)
+        compact_tables(warehouse)
+
+
+def ingest(warehouse: Warehouse, listing: DataFrame, run_date: date, feeds: Sequence[Feed] = FEEDS) -> Run:
+    """Load the new files of `feeds` into bronze only, after finishing any such load that stopped midway.
+
+    A feed need not be built in. A later refresh takes the changes of those that are further.
+    """
 
+    def resume(feed: Feed) -> None:
+        register_feed(warehouse, feed)
+        if earlier_run := last_claim(warehouse, feed):
+            load_bronze(warehouse, feed, earlier_run)
 
-def ingest(warehouse: Warehouse, listing: DataFrame, run_date: date, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Load the new files of `feeds` into bronze only. A later refresh takes their changes further."""
-    claimed = claimed_files_table(warehouse)
-    for claim in claimed.commits()[-1:]:
-        its_feeds = [feed for feed in FEEDS if feed.history in claimed.summary(claim.run_id)["feeds"]]
-        in_parallel(warehouse.spark, lambda feed: load_bronze(warehouse, feed, Run(claim.run_id)), its_feeds)
+    in_parallel(warehouse.spark, resume, feeds)
     run = Run()
-    claim_files(warehouse, listing.where(feed_of_path().isin([feed.history for feed in feeds])), run_date, run)
+    claim_files(warehouse, listing, run_date, run, feeds)
     in_parallel(warehouse.spark, lambda feed: load_bronze(warehouse, feed, run), feeds)
+    return run
 
 
 def _finished_runs(warehouse: Warehouse) -> Folder:
@@ -65,22 +86,33 @@ def _has_rows(table: Table, run: Run) -> bool:
     return table.summary(run.id).get("row_count", 0) > 0
 
 
+def _gold_batches(warehouse: Warehouse, target: Dimension | Fact, run: Run) -> DataFrame | None:
+    """The run's valid rows for a gold table, if it has any.
+
+    Silver tells an id spelled UNKNOWN from a missing one. For a table that does not, a batch with such an id
+    is cleansed again, as a replay would cleanse it.
+    """
+    bronze, silver = bronze_table(warehouse, target.feed), silver_table(warehouse, target.feed)
+    if target.unknown_is_null and bronze.summary(run.id).get("unknown_ids"):
+        return valid_batches(bronze.changes(run.id), target)
+    return silver.changes(run.id) if _has_rows(silver, run) else None
+
+
 def _carry_out(warehouse: Warehouse, run: Run) -> None:
     def load_feed(feed: Feed) -> None:
-        bronze, silver = bronze_table(warehouse, feed), silver_table(warehouse, feed)
+        bronze = bronze_table(warehouse, feed)
         load_bronze(warehouse, feed, run)
         if _has_rows(bronze, run):
             run_audited_transform(
                 warehouse, feed, bronze.changes(run.id), partial(cleanse_unique, feed=feed, per=DAILY), run
             )
         for dimension in DIMENSIONS:
-            if dimension.feed is feed and _has_rows(silver, run):
-                load_dimension(warehouse, dimension, silver.changes(run.id), run)
+            if dimension.feed is feed and (batches := _gold_batches(warehouse, dimension, run)) is not None:
+                load_dimension(warehouse, dimension, batches, run)
 
     def load_new_facts(fact: Fact) -> None:
-        silver = silver_table(warehouse, fact.feed)
-        if _has_rows(silver, run):
-            load_fact(warehouse, fact, silver.changes(run.id), run)
+        if (batches := _gold_batches(warehouse, fact, run)) is not None:
+            load_fact(warehouse, fact, batches, run)
 
     in_parallel(warehouse.spark, load_feed, FEEDS)
     in_parallel(warehouse.spark, load_new_facts, FACTS)

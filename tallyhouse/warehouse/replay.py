@@ -1,27 +1,46 @@
-"""Building gold straight from a feed's delivery history, with each load day as one batch.
+"""Building tables straight from a feed's delivery history, with each load day as one batch.
 
-This is how a warehouse is first filled. All days are handled in one pass, and a second replay only takes
-the days after those already loaded.
+This is how a warehouse is first filled. All days are handled in one pass. Each table has a ledger of the
+delivered rows that it has taken, so a later replay loads just the others, whatever their dates.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.cleaning import default_as_null, fill_defaults
+from tallyhouse.feeds import PRICES, Feed
+from tallyhouse.functions import named
+from tallyhouse.functions.cleaning import fill_defaults, unknown_as_null
 from tallyhouse.operators.merge import mark_new
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.versions import OPENED
+from tallyhouse.session import in_parallel, stage
 from tallyhouse.sources.tables import Table, empty_frame
 from tallyhouse.warehouse.cleansing import DAILY, cleanse
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import Dimension, dimension_table, load_dimension, version_outcomes
-from tallyhouse.warehouse.facts import Fact, fact_table, load_fact
+from tallyhouse.warehouse.facts import FACT_TRADE, Fact, fact_table, load_fact
+from tallyhouse.warehouse.positions import load_positions
+from tallyhouse.warehouse.silver import load_silver, silver_table
+
+# Each ledger row has a bit for each of 64 consecutive rows of a file.
+_LEDGER_KEY = ["load_date", "source_file_name", "word"]
+_LEDGER_COLUMNS = {
+    "load_date": "date",
+    "source_file_name": "string",
+    "word": "bigint",
+    "bits": "bigint",
+    "run_id": "string",
+}
 
 
 def cleanse_daily(history: DataFrame, target: Dimension | Fact) -> DataFrame:
-    """Cleanse each load day alone. Where `target` stores a null id as a default, the two are one id."""
-    key = target.feed.key
-    return cleanse(history.withColumn(key, default_as_null(key, target.defaults)), target.feed, DAILY)
+    """Cleanse each load day alone, reading ids as `target` does."""
+    if target.unknown_is_null:
+        history = history.withColumn(target.feed.key, unknown_as_null(target.feed.key))
+    return cleanse(history, target.feed, DAILY)
 
 
 def valid_batches(history: DataFrame, target: Dimension | Fact) -> DataFrame:
@@ -30,23 +49,58 @@ def valid_batches(history: DataFrame, target: Dimension | Fact) -> DataFrame:
 
 
 def replay_dimension(warehouse: Warehouse, dimension: Dimension, history: DataFrame) -> Table:
-    """Load the days of `history` that the stored dimension lacks."""
-    table = dimension_table(warehouse, dimension)
-    load_dimension(warehouse, dimension, _pending_batches(history, dimension, table), Run())
+    """Load the rows of `history` that the stored dimension has not had.
+
+    Stored versions keep their place in time, so a late row of an earlier day takes effect with the latest change.
+    """
+    table, run = dimension_table(warehouse, dimension), Run()
+    batches = _pending_batches(warehouse, dimension, table, history, run)
+    if table.commits():
+        batches = batches.withColumn("load_date", F.greatest("load_date", _loaded_through(table)))
+    load_dimension(warehouse, dimension, batches, run)
     return table
 
 
 def replay_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> Table:
-    """Load the days of `history` that the stored fact lacks. Replay its dimensions first."""
-    table = fact_table(warehouse, fact)
-    load_fact(warehouse, fact, _pending_batches(history, fact, table), Run())
+    """Load the rows of `history` that the stored fact has not had. Replay its dimensions first."""
+    table, run = fact_table(warehouse, fact), Run()
+    load_fact(warehouse, fact, _pending_batches(warehouse, fact, table, history, run), run)
     return table
 
 
-def _pending_batches(history: DataFrame, target: Dimension | Fact, table: Table) -> DataFrame:
-    if loaded_through := table.summary().get("loaded_through"):
-        history = history.where(F.col("load_date") > F.lit(loaded_through).cast("date"))
-    return valid_batches(history, target)
+def replay_with_dimensions(warehouse: Warehouse, fact: Fact, history_of: Callable[[Feed], DataFrame]) -> Table:
+    """Replay all of a fact's dimensions, and then the fact."""
+    table, run = fact_table(warehouse, fact), Run()
+
+    def prepare(target: Dimension | Fact) -> Table | DataFrame:
+        if target is fact:
+            return _pending_batches(warehouse, fact, table, history_of(fact.feed), run)
+        return replay_dimension(warehouse, target, history_of(target.feed))
+
+    batches, *_ = in_parallel(warehouse.spark, prepare, [fact, *fact.dimensions])
+    load_fact(warehouse, fact, batches, run)
+    return table
+
+
+def replay_silver(warehouse: Warehouse, feed: Feed, history: DataFrame) -> Table:
+    """Cleanse the rows of `history` that silver and its quarantine have not had."""
+    table, run = silver_table(warehouse, feed), Run()
+    load_silver(warehouse, feed, _claim(warehouse, f"silver_{feed.name}", table, history, run).where("is_pending"), run)
+    return table
+
+
+def extend_gold(warehouse: Warehouse, delivered: Mapping[Feed, DataFrame], position_date: date) -> Run:
+    """Take newly delivered rows through the dimensions and the trade fact, and add to a day's snapshot.
+
+    Positions are priced from the latest price batch, which silver keeps between runs. Rows that were taken
+    before are ignored, so repeating a call changes nothing. Returns the run of the snapshot.
+    """
+    replay_with_dimensions(warehouse, FACT_TRADE, delivered.__getitem__)
+    last_price_day = delivered[PRICES].agg(F.max("load_date")).first()[0]
+    prices = replay_silver(warehouse, PRICES, delivered[PRICES].where(F.col("load_date") == F.lit(last_price_day)))
+    run = Run()
+    load_positions(warehouse, prices.read().withColumn("position_date", F.lit(position_date)), [position_date], run)
+    return run
 
 
 def replayed_outcomes(dimension: Dimension, history: DataFrame) -> DataFrame:
@@ -64,3 +118,47 @@ def replayed_arrivals(fact: Fact, history: DataFrame) -> DataFrame:
     """Each day's valid rows, with `is_new` on those that a replay inserts. Nothing is stored."""
     batches = valid_batches(history, fact).withColumns(fill_defaults(fact.defaults))
     return mark_new(empty_frame(history.sparkSession, fact.columns), batches, fact.feed.key)
+
+
+def _pending_batches(
+    warehouse: Warehouse, target: Dimension | Fact, table: Table, history: DataFrame, run: Run
+) -> DataFrame:
+    """The valid rows to offer. A day with new rows is cleansed whole, as a first load would cleanse it.
+
+    The last loaded day's earlier rows are offered again, as a new row may have removed their rival. That is
+    harmless where they have an id to be known by.
+    """
+    batches = valid_batches(_claim(warehouse, target.name, table, history, run), target)
+    if not table.commits():
+        return batches
+    is_repeatable = F.isnotnull(target.feed.key) & (F.col("load_date") >= _loaded_through(table))
+    return stage(batches.where(F.col("is_pending") | is_repeatable))
+
+
+def _loaded_through(table: Table) -> Column:
+    return F.lit(table.summary().get("loaded_through", date.min.isoformat())).cast("date")
+
+
+def _claim(warehouse: Warehouse, name: str, table: Table, history: DataFrame, run: Run) -> DataFrame:
+    """Enter the rows that `table` has not had in its ledger; returns their days' rows, these with `is_pending`.
+
+    Entries count only once the table has a commit of their run, so a load that fails loses nothing.
+    """
+    ledger = warehouse.table(f"control.taken.{name}", _LEDGER_COLUMNS, cluster_by="load_date")
+    rows = history.withColumns({"word": F.shiftright("file_row_number", 6), "is_pending": F.lit(True)})
+    bit = F.expr("shiftleft(1L, int(file_row_number & 63))")
+    loaded_runs = {commit.run_id for commit in table.commits()}
+    if loaded_runs:
+        failed_runs = [commit.run_id for commit in ledger.commits() if commit.run_id not in loaded_runs]
+        entries = ledger.read(matching=history.select("load_date").distinct()).where(~F.col("run_id").isin(failed_runs))
+        taken = entries.groupBy(*_LEDGER_KEY).agg(F.bit_or("bits").alias("bits"))
+        rows = rows.join(taken, _LEDGER_KEY, "left").withColumn(
+            "is_pending", ~F.col("bits").bitwiseAND(bit).eqNullSafe(bit)
+        )
+
+    claimed = rows.where("is_pending").groupBy(*_LEDGER_KEY).agg(*named(bits=F.bit_or(bit), run_id=F.lit(run.id)))
+    days = ledger.append(claimed, run.id, load_dates=F.collect_set("load_date"))["load_dates"]
+    ledger.compact()
+    if loaded_runs:
+        rows = rows.where(F.col("load_date").isin(list(map(date.fromisoformat, days))))
+    return rows.select(*history.columns, "is_pending")

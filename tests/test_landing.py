@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import ACCOUNTS, SECURITIES, TRADES
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.parsing import field_text
+from tallyhouse.plans.loads.landing import audited_bronze_load, landing_load_summary
 from tallyhouse.sources.archive import number_records, restore_landing_files
 from tallyhouse.sources.csv_files import read_landing_csv
-from tallyhouse.sources.csv_records import parse_typed, split_fields
+from tallyhouse.sources.csv_records import UNCLOSED_QUOTE, parse_typed, split_fields
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.history import LANDING_RECORD_COLUMNS
 from tallyhouse.sources.landing import delivered_files, list_landing_files, new_files
-from tests.builders import frame, land, record, values
+from tests.builders import frame, land, record, values, write_data
+from tests.plan_checks import physical_plan
 
 WIDTH = len(ACCOUNTS.fields)
 LANDED = datetime(2024, 3, 10, 2, 30, 1)
@@ -45,9 +48,9 @@ def archive(spark, files):
     return frame(spark, LANDING_RECORD_COLUMNS, rows)
 
 
-def read(spark, folder, feed, whole_file_bytes=None):
+def read(spark, folder, feed, **options):
     files = delivered_files(list_landing_files(spark, folder)).select("relative_path", "pieces")
-    return read_landing_csv(files, feed, whole_file_bytes)
+    return read_landing_csv(files, feed, **options)
 
 
 def numbered_texts(raw):
@@ -56,31 +59,90 @@ def numbered_texts(raw):
     )
 
 
-@pytest.mark.parametrize("way", ["in place", "whole", "in blocks", "in pieces"])
-def test_every_way_of_reading_gives_the_same_records(spark, tmp_path, configure, scattered, way):
+@pytest.fixture(params=["in place", "whole", "in blocks", "in pieces"])
+def read_lines(request, spark, tmp_path, configure, scattered):
+    """One of the four ways in which the records of a file come to be read."""
+
+    def read_them(lines):
+        records = archive(spark, {"Accounts/a.csv": lines})
+        if request.param == "in place":
+            return split_fields(number_records(records), ACCOUNTS)
+        if request.param == "in pieces":
+            restore_landing_files(records, tmp_path)
+            assert len(list(tmp_path.rglob("part-*"))) > 1
+        else:
+            write_file(tmp_path, "\n".join(lines).encode())
+        if request.param != "whole":
+            configure({"spark.sql.files.maxPartitionBytes": str(max(len("".join(lines)) // 40, 9))})
+        return read(spark, tmp_path, ACCOUNTS)
+
+    return read_them
+
+
+def write_file(landing, content):
+    (landing / "Accounts").mkdir()
+    (landing / "Accounts/a.csv").write_bytes(content)
+
+
+def test_every_way_of_reading_gives_the_same_records(read_lines):
     lines, expected = zip(*random_records(400))
-    records = archive(spark, {"Accounts/a.csv": ["", '"head\ner",x', *lines[:50], "  ", *lines[50:], ""]})
-    if way == "in place":
-        raw = split_fields(number_records(records), ACCOUNTS)
-    else:
-        restore_landing_files(records, tmp_path, records_per_piece=37 if way == "in pieces" else 1000)
-        assert (tmp_path / "Accounts/a.csv.parts").is_dir() == (way == "in pieces")
-        configure({"spark.sql.files.maxPartitionBytes": "300"})
-        raw = read(spark, tmp_path, ACCOUNTS, 0 if way == "in blocks" else None)
+    raw = read_lines(["", '"head\ner",x', *lines[:50], "  ", "\t", "\x1a", *lines[50:], ""])
+    expected = [*expected[:50], (None,) * WIDTH, (None,) * WIDTH, *expected[50:]]
     assert numbered_texts(raw) == [(number, *texts) for number, texts in enumerate(expected, start=1)]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [0, None])
-def test_a_stray_quote_or_windows_line_end_spoils_no_other_record(spark, tmp_path, whole_file_bytes):
-    (tmp_path / "Accounts").mkdir()
-    (tmp_path / "Accounts/a.csv").write_bytes(b'id,owner\r\n1,O"Test\r\n2,"two\r\nlines"\r\n\r\n3,12"\r\n4,last')
-    found = values(read(spark, tmp_path, ACCOUNTS, whole_file_bytes), "file_row_number", "customer_id")
+def test_only_lines_of_spaces_are_blank(read_lines):
+    raw = read_lines([" ", "header", "a", "\t", "", "\x1a", "\x00", "  ", '"b"', ""])
+    assert values(raw, "file_row_number", "account_id") == [(1, "a"), (2, None), (3, None), (4, None), (5, "b")]
+
+
+def test_an_unclosed_quote_fails_alone(read_lines):
+    lines = ["id,owner", '1,"open', "2,fine", "", '3,"quoted"', '4,"open', '5,"two\nlines"', '6,"open', "7,last"]
+    parsed = parse_typed(read_lines(lines), ACCOUNTS)
+    assert values(parsed, "file_row_number", "account_id", "error_field", "error_value") == [
+        (number, str(number), *((UNCLOSED_QUOTE, f'{number},"open') if number in (1, 4, 6) else (None, None)))
+        for number in range(1, 8)
+    ]
+
+
+def test_a_quote_that_closes_too_late_gathers_no_text(spark, tmp_path):
+    write_file(tmp_path, b'id,owner\n1,"a\nb\nc"\n2,"open\n3\n4\n5,12"\n')
+    assert values(read(spark, tmp_path, ACCOUNTS, max_record_lines=3), "account_id") == list("12345")
+
+
+def test_records_of_one_line_each_are_numbered_without_a_shuffle(spark, tmp_path):
+    write_file(tmp_path, b'id,owner\n1,"a, b"\n\n2,c\n')
+    assert "Exchange hashpartitioning" not in physical_plan(read(spark, tmp_path, ACCOUNTS))
+
+
+@pytest.mark.parametrize("block_bytes", ["9", "128m"])
+def test_a_stray_quote_or_windows_line_end_spoils_no_other_record(spark, tmp_path, configure, block_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": block_bytes})
+    write_file(tmp_path, b'id,owner\r\n1,O"Test\r\n2,"two\r\nlines"\r\n\r\n3,12"\r\n4,last')
+    found = values(read(spark, tmp_path, ACCOUNTS), "file_row_number", "customer_id")
     assert found == [(1, 'O"Test'), (2, "two\r\nlines"), (3, '12"'), (4, "last")]
 
 
+def test_bronze_and_the_summary_agree_on_odd_records(spark, tmp_path):
+    lines = ["header", "T1,A1", "\t", 'T2,"open', "T3,A1,S1,never", "T4,A1"]
+    data_dir = write_data(
+        tmp_path, landing_records=[row.asDict() for row in archive(spark, {"Trades/t.csv": lines}).collect()]
+    )
+    logged = values(audited_bronze_load(spark, data_dir), "rows_inserted", "rows_failed", "error_message")
+    assert logged == values(landing_load_summary(spark, data_dir), "rows_loaded", "rows_failed", "first_errors")
+    assert logged == [(3, 2, UNCLOSED_QUOTE)]
+
+
+def test_any_number_of_files_is_restored_with_one_rename(spark, tmp_path, monkeypatch):
+    renames, move_in = [], Folder.move_in
+    monkeypatch.setattr(Folder, "move_in", lambda *arguments: renames.append(move_in(*arguments)))
+    restore_landing_files(archive(spark, {f"Accounts/{number}.csv": ["id"] for number in range(100)}), tmp_path)
+    assert len(renames) == 1 and delivered_files(list_landing_files(spark, tmp_path)).count() == 100
+
+
 def test_any_path_survives_the_round_trip_and_stays_inside_the_folder(spark, tmp_path):
     names = ["_a.csv", ".b/c.csv", "../../up.csv", "d//e.csv", "f [1]*{x}.csv", "g+%20:é.csv", "h.csv.gz", "i.parts/0"]
-    paths = sorted(f"Accounts/{name}" for name in names)
+    paths = sorted(f"Accounts/{name}" for name in [*names, "long" * 200])
     landing = tmp_path / "deep/landing"
     assert restore_landing_files(archive(spark, {path: ["id", path] for path in paths}), landing) == [LANDED.date()]
     assert values(read(spark, landing, ACCOUNTS), "relative_path", "account_id") == list(zip(paths, paths))

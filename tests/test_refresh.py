@@ -1,5 +1,7 @@
 """A few days in the life of a warehouse, from CSV files to positions."""
 
+import json
+import re
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,13 +15,15 @@ from tallyhouse.plans.loads.gold import fact_trade, in_business_terms
 from tallyhouse.sources.landing import list_landing_files
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.bronze import bronze_table, unparsable_table
-from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIMENSIONS, dimension_table
+from tallyhouse.warehouse.core import Warehouse
+from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, DIMENSIONS, dimension_table
 from tallyhouse.warehouse.facts import FACT_CASH, FACT_TRADE, FACTS, fact_table
 from tallyhouse.warehouse.housekeeping import compact_tables
 from tallyhouse.warehouse.positions import position_table
 from tallyhouse.warehouse.refresh import ingest, refresh, refresh_from_listing
+from tallyhouse.warehouse.replay import replay_dimension, replay_fact
 from tallyhouse.warehouse.silver import rejected_table, silver_table
-from tests.builders import land, record, values
+from tests.builders import history, land, record, values
 from tests.comparing import assert_same_rows
 
 MONDAY, TUESDAY, WEDNESDAY, THURSDAY = (date(2024, 3, day) for day in (4, 5, 6, 7))
@@ -154,7 +158,7 @@ def test_the_log_has_true_counts_and_no_job_without_input(daily):
     logged = {}
     for target, _, *found in values(daily.log.read(), "target_object", "start_time", *counts):
         logged.setdefault(target, []).append(tuple(found))
-    assert logged["bronze.trades"] == [(5, 4, 0, 1), (1, 0, 1, 0), (0, 0, 0, 0), (1, 1, 0, 0)]
+    assert logged["bronze.trades"] == [(4, 4, 0, 1), (1, 0, 1, 0), (0, 0, 0, 0), (1, 1, 0, 0)]
     assert logged["silver.trades"] == [(4, 3, 0, 1), (1, 1, 0, 0), (1, 1, 0, 0)]
     assert logged["gold.dim_customer"] == [(2, 2, 0, 0), (2, 1, 1, 0)]
     assert logged["gold.fact_trade"] == [(3, 3, 0, 0), (1, 0, 0, 0), (1, 1, 0, 0)]
@@ -171,7 +175,8 @@ def test_catching_up_from_the_command_line_equals_daily_runs(landing, warehouse,
     main(["refresh", "--landing", landing, "--warehouse", warehouse.root, "--date", str(THURSDAY)])
     assert contents(warehouse) == expected
     main(["status", "--warehouse", warehouse.root])
-    assert "load_gold_fact_portfolio_position" in capsys.readouterr().out
+    status = capsys.readouterr().out
+    assert "load_gold_fact_portfolio_position" in status and re.search(r"trades *\|quantity.*\|ten", status)
 
 
 def test_the_tables_can_be_queried_and_their_history_replayed(spark, daily, tmp_path, capsys):
@@ -231,3 +236,43 @@ def test_a_second_run_on_the_same_day(spark, tmp_path, warehouse):
     assert values(position_table(warehouse).read(), "account_id", "net_quantity") == [(None, 10), ("A1", 10)]
     versions = values(dimension_table(warehouse, DIM_CUSTOMER).read(), "effective_start_date", "effective_end_date")
     assert versions == [(MONDAY, None), (MONDAY, date(2024, 3, 3))]
+
+
+def test_refresh_and_replay_agree_on_missing_ids_and_ids_spelled_unknown(spark, tmp_path, warehouse):
+    """Each feed has a valid row spelled UNKNOWN, and a newer, rejected one without an id."""
+    rejected = {
+        DIM_ACCOUNT: {"account_number": "N2", "base_currency": "?"},
+        DIM_SECURITY: {"isin_code": "?"},
+        FACT_CASH: {"reference_number": "R2", "amount": 0},
+    }
+    replayed, kept = Warehouse(spark, tmp_path / "replayed"), {}
+    for target, fault in rejected.items():
+        feed = target.feed
+        rows = [record(feed, **{feed.key: "UNKNOWN"}), record(feed, **{feed.key: None}, **fault, **NEWER)]
+        land(tmp_path / "landing", feed, "file.csv", MONDAY, *rows)
+        replay = replay_fact if target is FACT_CASH else replay_dimension
+        kept[target] = values(replay(replayed, target, history(spark, feed, *rows)).read(), feed.key)
+    assert list(kept.values()) == [["UNKNOWN"], [], []]
+
+    refresh(spark, tmp_path / "landing", warehouse.root, MONDAY)
+    for target, ids in kept.items():
+        table = fact_table if target is FACT_CASH else dimension_table
+        assert values(table(warehouse, target).read(), target.feed.key) == ids
+
+
+def test_a_feed_is_added_by_its_settings_alone(spark, tmp_path, warehouse, capsys):
+    fields = {"rate": "decimal(10,4)", "code": "string"}
+    settings = {"name": "fees", "folder": "Fees", "history": "fee_feed", "fields": fields}
+    (tmp_path / "fees.json").write_text(json.dumps(settings | {"business_key": "code", "hashed": ["rate"]}))
+    folder = tmp_path / "landing/Fees"
+    folder.mkdir(parents=True)
+    command = ["ingest", "--landing", str(folder.parent), "--warehouse", warehouse.root]
+    (folder / "1.csv").write_text("rate,code\n1,a\n2,a\n3,b\nfree,c\n")
+    main([*command, "--add-feed", str(tmp_path / "fees.json")])
+    (folder / "2.csv").write_text("rate,code\n4,b\n")
+    main(command)
+    main(command)
+
+    main(["sql", "--warehouse", warehouse.root, "SELECT feed, error_field, error_value FROM skipped_records"])
+    assert re.search(r"fees *\|rate *\|free", capsys.readouterr().out)
+    assert values(spark.table("bronze_fees"), "code", "rate") == [("a", 2), ("b", 4)]

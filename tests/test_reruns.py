@@ -6,19 +6,20 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, TRADES
+from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, SECURITIES, TRADES
 from tallyhouse.plans.ledger.cash import monthly_account_statements
-from tallyhouse.plans.loads.gold import fact_trade_restatement, late_dimension_repair
+from tallyhouse.plans.loads.gold import fact_trade, fact_trade_restatement, late_dimension_repair, quarantine_release
 from tallyhouse.plans.loads.landing import bronze_load, bronze_upsert_delta
 from tallyhouse.plans.loads.silver import audited_silver_load
-from tallyhouse.plans.monitoring.lineage import require_balanced
+from tallyhouse.plans.monitoring.lineage import layer_reconciliation, require_balanced
 from tallyhouse.plans.portfolio.past_values import month_end_position_backfill
 from tallyhouse.plans.portfolio.valuation import position_snapshot_rerun
 from tallyhouse.sources.history import read_history
 from tallyhouse.sql_definitions import sql_definition
 from tallyhouse.warehouse.core import Run
-from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, dimension_table, load_dimension
+from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, dimension_table, load_dimension
 from tallyhouse.warehouse.facts import FACT_CASH, FACT_TRADE, fact_table
+from tallyhouse.warehouse.quarantine import released_table
 from tallyhouse.warehouse.replay import replay_dimension, replay_fact
 from tallyhouse.warehouse.silver import load_silver, rejected_table, run_audited_transform, silver_table
 from tests.builders import frame, history, record, values, write_data
@@ -75,14 +76,18 @@ def test_an_id_spelled_unknown_is_the_missing_id(spark, warehouse):
     accounts = history(
         spark, ACCOUNTS, record(ACCOUNTS, account_id=None), record(ACCOUNTS, account_id="UNKNOWN", **NEXT_DAY)
     )
-    assert values(
-        replay_dimension(warehouse, DIM_ACCOUNT, accounts).read(), "account_id", "is_current"
-    ) == [("UNKNOWN", True)]
+    # An account's id is hashed as it is spelled, so the second row is a new version. A security's is not.
+    versions = replay_dimension(warehouse, DIM_ACCOUNT, accounts).read()
+    assert values(versions, "account_id", "is_current") == [("UNKNOWN", False), ("UNKNOWN", True)]
+    securities = [record(SECURITIES, security_id=None), record(SECURITIES, security_id="UNKNOWN", **NEXT_DAY)]
+    versions = replay_dimension(warehouse, DIM_SECURITY, history(spark, SECURITIES, *securities)).read()
+    assert values(versions, "security_id", "is_current") == [("UNKNOWN", True)]
     load_dimension(warehouse, DIM_ACCOUNT, accounts.where("account_id = 'UNKNOWN'"), Run())
-    assert dimension_table(warehouse, DIM_ACCOUNT).read().count() == 1
+    assert dimension_table(warehouse, DIM_ACCOUNT).read().count() == 2
     rivals = [record(ACCOUNTS, account_id=each, account_number=str(each), **NEXT_DAY) for each in ("UNKNOWN", None)]
     load_dimension(warehouse, DIM_ACCOUNT, history(spark, ACCOUNTS, *rivals), Run())
     assert values(dimension_table(warehouse, DIM_ACCOUNT).read(), "account_number", "is_current") == [
+        ("N1", False),
         ("N1", False),
         ("None", True),
     ]
@@ -140,6 +145,48 @@ def test_rebuilding_one_month_end_leaves_the_others(spark, warehouse, tmp_path_f
         data_dir = write_data(tmp_path_factory.mktemp("data"), {TRADES: [record(TRADES, account_id=account)]})
         stored = month_end_position_backfill(spark, data_dir, warehouse.root, days)
     assert values(stored, "position_date", "account_id") == [(march, "A1"), (april, "A2")]
+    emptied = month_end_position_backfill(spark, write_data(tmp_path_factory.mktemp("data")), warehouse.root, [april])
+    assert values(emptied, "position_date", "account_id") == [(march, "A1")]
+
+
+@pytest.mark.parametrize("correction", [fact_trade_restatement, late_dimension_repair])
+def test_running_a_correction_first_costs_no_link(spark, warehouse, tmp_path, correction):
+    data_dir = write_data(tmp_path, {feed: [record(feed)] for feed in (CUSTOMERS, ACCOUNTS, SECURITIES, TRADES)})
+    correction(spark, data_dir, warehouse.root)
+    links = values(fact_trade(spark, data_dir, warehouse.root), "account_since", "customer_since", "security_since")
+    assert links == [(date(2024, 3, 4),) * 3]
+
+
+def test_a_release_keeps_keys_and_happens_once(spark, warehouse, tmp_path):
+    securities = [
+        record(SECURITIES),
+        record(SECURITIES, isin_code="XS0000000017", **NEXT_DAY),
+        record(SECURITIES, security_id="S2", isin_code="XS0000000025"),
+        record(SECURITIES, security_id="S2", isin_code="XS000000002", **NEXT_DAY),
+        record(SECURITIES, security_id="S3", isin_code="XS0000000033", face_value=0),
+    ]
+    data_dir, release_day = write_data(tmp_path, {SECURITIES: securities}), date(2024, 3, 6)
+    dimension = replay_dimension(warehouse, DIM_SECURITY, read_history(spark, data_dir, SECURITIES))
+    keys = values(dimension.read(), "security_sk", "isin_code")
+    for _ in range(2):
+        outcomes = quarantine_release(spark, data_dir, warehouse.root)
+        assert values(outcomes, "security_id", "new_reason", "outcome", "version_since") == [
+            ("S1", None, "RELEASED", release_day),
+            ("S2", None, "SUPERSEDED", None),
+            ("S3", "INVALID_FACE_VALUE", "STILL_REJECTED", None),
+        ]
+    assert set(keys) < set(values(dimension.read(), "security_sk", "isin_code")) and dimension.read().count() == 3
+    (job_id,) = values(released_table(warehouse, SECURITIES).read(), "audit_job_id")
+    assert values(
+        warehouse.log.read().where(F.col("job_id") == job_id), "job_status", "rows_inserted"
+    ) == [("SUCCESS", 1)]
+
+
+def test_reconciliation_notices_a_row_missing_from_the_stored_fact(spark, warehouse, tmp_path):
+    trades = [record(TRADES), record(TRADES, trade_id="T2")]
+    replay_fact(warehouse, FACT_TRADE, history(spark, TRADES, trades[0]))
+    with pytest.raises(PySparkException, match="trade_feed 2024-03-04"):
+        layer_reconciliation(spark, write_data(tmp_path, {TRADES: trades}), warehouse.root).collect()
 
 
 def test_reconciliation_fails_on_a_day_that_does_not_add_up(spark):
