@@ -1,10 +1,32 @@
-"""Flattening a page into text blocks, each with a few measures of its text and of the markup around it."""
+"""Flattening a page into text blocks, each with a few measures of its text and of the markup around it.
+
+Tags are found with one pattern, because `html.parser` raises errors on some malformed pages and takes
+quadratic time on others.
+"""
 
 import re
 from collections import defaultdict
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
+# A comment, a tag (its slash, name and attributes) or a declaration. One that is never closed runs to the end.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--(?:-?>|.*?(?:-->|\Z))
+        | (/?) ([a-zA-Z][^\s/>]*+) ((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+) >?
+        | [!?/][^>]*+>?
+    )""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Elements whose content is not markup, each with the pattern of its end.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*+>?|\Z", re.IGNORECASE)
+    for tag in "iframe noembed noframes script style textarea title".split()
+}
+# Python refuses to read a number of thousands of digits. Eight already lie beyond Unicode.
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p blockquote pre figcaption caption dd dt".split())
 _OTHER_BLOCKS = frozenset(
@@ -13,10 +35,7 @@ _OTHER_BLOCKS = frozenset(
 )
 _BLOCKS = _HEADINGS | _PROSE | _OTHER_BLOCKS
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = frozenset(
-    "audio button canvas datalist iframe noembed noframes noscript object script select style svg template "
-    "textarea title video".split()
-)
+_NOT_TEXT = frozenset("audio button canvas datalist noscript object select svg template video".split())
 # Elements that end, without an end tag, where the next of their kind starts.
 _ENDED_BY_SIBLING = {"li": ("li",), "a": ("a",), "dd": ("dd", "dt"), "dt": ("dd", "dt")} | dict.fromkeys(
     ("td", "th", "tr"), ("td", "th")
@@ -66,7 +85,7 @@ class _Scope(NamedTuple):
     is_heading: bool = False
     is_prose: bool = False
 
-    def enter(self, tag: str, attributes: dict[str, str | None]) -> "_Scope":
+    def enter(self, tag: str, attributes: dict[str, str]) -> "_Scope":
         names = _names(tag, attributes)
         is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
         is_main = tag == "main" or attributes.get("role") == "main"
@@ -74,7 +93,7 @@ class _Scope(NamedTuple):
         is_comment = tag == "article" and self.container == IN_ARTICLE
         is_furniture = is_comment or tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
         container = IN_ARTICLE if is_article else IN_MAIN if is_main or names & _MAIN_WORDS else UNMARKED
-        hides = tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style") or "")
+        hides = tag in _NOT_TEXT or "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
         # Whole pages come wrapped in a form, or in a menu or header that was never closed.
         return _Scope(
             tag,
@@ -90,7 +109,7 @@ class _Scope(NamedTuple):
         )
 
 
-def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
+def _names(tag: str, attributes: dict[str, str]) -> set[str]:
     """The words of an element's role, classes and id. Those of the whole page or of a heading say nothing."""
     given = " ".join(filter(None, map(attributes.get, ("role", "class", "id"))))
     if not given or tag in ("html", "body") or tag in _HEADINGS:
@@ -98,15 +117,16 @@ def _names(tag: str, attributes: dict[str, str | None]) -> set[str]:
     return {word.lower() for word in _NAME_WORDS.findall(_ABOUT_THE_PAGE.sub("", given))}
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader:
+    """Follows the open elements of a page, and gathers its text into `blocks`."""
+
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._scopes = [_Scope()]
         self._opened_at: dict[str, list[int]] = defaultdict(list)
         self._runs: list[tuple[str, _Scope]] = []
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_element(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             if tag != "br" and not (self._scopes[-1].hidden and self._scopes[-1].tag != "p"):
                 self._close("p", across_blocks=False)
@@ -115,16 +135,16 @@ class _BlockReader(HTMLParser):
             self._close(sibling, across_blocks=False)
         if tag not in _VOID:
             self._opened_at[tag].append(len(self._scopes))
-            self._scopes.append(self._scopes[-1].enter(tag, dict(attrs)))
+            self._scopes.append(self._scopes[-1].enter(tag, attributes))
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_element(self, tag: str) -> None:
         self._close(tag, across_blocks=tag in _BLOCKS or tag in _NOT_TEXT or tag == "a")
         if tag in _BLOCKS:
             self._end_visible_block()
 
-    def handle_data(self, data: str) -> None:
-        if not self._scopes[-1].hidden:
-            self._runs.append((data, self._scopes[-1]))
+    def add_text(self, source: str) -> None:
+        if source and not self._scopes[-1].hidden:
+            self._runs.append((unescape(_LONG_NUMBER.sub(r"&#\1", source)), self._scopes[-1]))
 
     def end_block(self) -> None:
         runs, self._runs = self._runs, []
@@ -152,8 +172,18 @@ class _BlockReader(HTMLParser):
 
 def read_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in order, with references decoded and each run of white space as one space."""
-    reader = _BlockReader()
-    reader.feed(html)
-    reader.close()
+    reader, position = _BlockReader(), 0
+    while markup := _MARKUP.search(html, position):
+        reader.add_text(html[position : markup.start()])
+        is_end, name, attributes = markup.groups("")
+        tag, position = name.lower(), markup.end()
+        if tag in _RAW_TEXT_ENDS and not (is_end or attributes.endswith("/")):
+            position = _RAW_TEXT_ENDS[tag].search(html, position).end()
+        elif tag and not is_end:
+            given = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
+            reader.start_element(tag, given)
+        if is_end or attributes.endswith("/") and tag not in _BLOCKS and tag != "a":
+            reader.end_element(tag)
+    reader.add_text(html[position:])
     reader.end_block()
     return reader.blocks

@@ -45,7 +45,8 @@ def train_tree(examples: DataFrame, max_depth: int = 10) -> Trees:
     blocks = pages.select("wanted", F.inline(_described(F.col("blocks"))))
     labelled = stage(blocks.select("features", F.array_contains("wanted", F.col("text")).cast("int").alias("label")))
     classifier = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=3, impurity="entropy", seed=0)
-    return Trees.of_tree(examples.sparkSession, classifier.fit(labelled.withColumn("features", array_to_vector("features"))))
+    fitted = classifier.fit(labelled.withColumn("features", array_to_vector("features")))
+    return Trees.of_tree(examples.sparkSession, fitted)
 
 
 @cache
