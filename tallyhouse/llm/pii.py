@@ -9,7 +9,7 @@ Whole texts are read, and nothing is shuffled. A null or empty text has no spans
 itself, repeated or not.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import cache
 
@@ -84,8 +84,8 @@ def redact_pii(documents: DataFrame, model: PiiModel | None = None, text_column:
     A null text becomes empty. All other columns are unchanged.
     """
     spans = spare_name(documents, "spans")
-    marked = F.struct(*named(text=readable_text(text_column), spans=F.col(spans)))
-    redacted = map_slices(marked, lambda rows: pa.array([_redact(**row) for row in rows.to_pylist()]), "string")
+    text = readable_text(text_column)
+    redacted = F.when(F.size(spans) > 0, _redacted(text, F.col(spans))).otherwise(text)
     return _with_spans(documents, model, text_column, spans).withColumn(text_column, redacted).drop(spans)
 
 
@@ -132,7 +132,9 @@ def _with_spans(documents: DataFrame, model: PiiModel | None, text_column: str,
         return let(reach, lambda ends: F.filter(spans, lambda span, at: span["certain"] | (span["end"] > ends[at])))
 
     taken = F.array_compact(F.zip_with(found, model.trees.score_each(found), accepted))
-    longest_first = _sorted_by(taken, lambda span: [span["start"], -span["end"], ~span["certain"], -span["probability"]])
+    longest_first = _sorted_by(
+        taken, lambda span: [span["start"], -span["end"], ~span["certain"], -span["probability"]]
+    )
     spans = _sorted_by(let(longest_first, outermost), lambda span: [span["start"], _kind_number(span["kind"])])
     described = documents.withColumn(found, _candidates(text_column)).withColumn(found, _described(F.col(found)))
     return described.withColumn(name, spans).drop(found)
@@ -191,14 +193,25 @@ def _kind_number(kind: Column) -> Column:
     return F.array_position(F.lit(list(KINDS)), kind).cast("int") - 1
 
 
-def _sorted_by(items: Column, keys) -> Column:
+def _sorted_by(items: Column, keys: Callable[[Column], list[Column]]) -> Column:
     return F.sort_array(F.transform(items, lambda item: F.struct(*keys(item), item.alias("item"))))["item"]
 
 
-def _redact(text: str, spans: list[dict]) -> str:
-    pieces, reach = [], 0
-    for span in spans:
-        if span["start"] >= reach:
-            pieces += [text[reach : span["start"]], f"[{span['kind'].upper()}]"]
-        reach = max(reach, span["end"])
-    return "".join([*pieces, text[reach:]])
+def _redacted(text: Column, spans: Column) -> Column:
+    """The text is cut as an array of characters, since each `substr` would count them from its start again."""
+
+    def splice(characters: Column, reach: Column) -> Column:
+        def kept(at: Column, end: Column) -> Column:
+            start = F.greatest(reach[at], F.lit(0))
+            return F.array_join(F.slice(characters, start + 1, end - start), "")
+
+        def up_to_mark(span: Column, at: Column) -> Column:
+            mark = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
+            return F.when(span["start"] >= reach[at], F.concat(kept(at, span["start"]), mark))
+
+        return F.concat(F.array_join(F.transform(spans, up_to_mark), ""), kept(F.size(spans), F.size(characters)))
+
+    ends = F.array_append(spans["end"], 0)
+    return let(
+        F.split(text, ""), lambda characters: let(furthest_before(ends), lambda reach: splice(characters, reach))
+    )
