@@ -56,7 +56,8 @@ class BloomFilter:
     @classmethod
     def _from_bits(cls, bits: DataFrame, max_words: int) -> BloomFilter:
         size = 1 << (max_words.bit_length() - 1)
-        return cls(stage(bits.groupBy(_word(F.col("hash"), size).alias("word")).agg(F.bit_or("bits").alias("bits"))), size)
+        words = bits.groupBy(_word(F.col("hash"), size).alias("word")).agg(F.bit_or("bits").alias("bits"))
+        return cls(stage(words), size)
 
     def mark(self, rows: DataFrame, key: ColumnOrName, name: str) -> DataFrame:
         """Add column `name`: false if the row's key is certainly not in the filter."""

@@ -47,7 +47,9 @@ def format_chats(
 
 def events_from_turns(turns: DataFrame) -> DataFrame:
     """The log of a table of finished messages (`conv_id`, `turn`, `role`, `text`). Every row stays a message."""
-    return turns.select("conv_id", "turn", "role", "text", *named(seq=F.lit(None).cast("bigint"), kind=F.lit("message")))
+    return turns.select(
+        "conv_id", "turn", "role", "text", *named(seq=F.lit(None).cast("bigint"), kind=F.lit("message"))
+    )
 
 
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:

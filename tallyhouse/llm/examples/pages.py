@@ -66,7 +66,9 @@ class _Page:
     def _some(self, parts: list[str]) -> str:
         # Long texts of others can be told from the article only if one of the two is declared.
         possible = [part for part in parts if part != "comments" or self.declares_furniture or self.declares_article]
-        return "".join(self._furniture(part, self.declares_furniture) for part in possible if self.random.random() < 0.6)
+        return "".join(
+            self._furniture(part, self.declares_furniture) for part in possible if self.random.random() < 0.6
+        )
 
     def _furniture(self, part: str, declared: bool) -> str:
         random, longest = self.random, 60 if declared or self.declares_article else 12

@@ -45,8 +45,12 @@ _CASES = (
     _Case("email", "|mail me: |contact ", "<w>.<w>@<w>.example|<w> [at] <w> [dot] org|<w><d2>(at)<w>.com"),
     _Case("email", "|email |write to |reach me: ", "<w> at <w> dot com|<w>.<w> at <w> dot co dot uk"),
     _Case(None, "(1) |see 2: ", "<w> at <w>.com|<w> at <w>.org"),
-    _Case("ip", "|client |IP: |host ", "2001:db8:<x4>::<x3>|fe80::<x4>:<x4>:<x4>|2001:db8:<x4>:<x2>:<x4>:<x4>:<x4>:<x4>"),
-    _Case(None, "|at |version |build ", "1<d1>:<n1><d1>:<d2>|<n1>:<d2>:<d2>|<n1>.<d1>.<n4>.<d2>|<n4>.<d3>.<d3>.<d3>|a::b"),
+    _Case(
+        "ip", "|client |IP: |host ", "2001:db8:<x4>::<x3>|fe80::<x4>:<x4>:<x4>|2001:db8:<x4>:<x2>:<x4>:<x4>:<x4>:<x4>"
+    ),
+    _Case(
+        None, "|at |version |build ", "1<d1>:<n1><d1>:<d2>|<n1>:<d2>:<d2>|<n1>.<d1>.<n4>.<d2>|<n4>.<d3>.<d3>.<d3>|a::b"
+    ),
     _Case("card", "|card |Visa |paid with ", _CARDS, passes_luhn),
     _Case("card", "<d4> |<d2> ", "4<d15>|5<d15>", passes_luhn),
     _Case("card", "card number |credit card: |Visa ", _CARDS, _fails_luhn),
@@ -58,7 +62,9 @@ _CASES = (
     _Case(None, "order |invoice |part no. |SKU |ISBN ", "<n3>-<d3>-<d4>|<n3>-<d2>-<d4>|0<d2>-<d7>"),
     _Case("national_id", "|SSN |social security number: ", "<n3>-<n2>-<n4>"),
     _Case("national_id", "SSN: |ssn |tax id |social security no. ", "<n9>|<n3> <n2> <n4>"),
-    _Case("iban", "|IBAN |account: ", "DE<d20>|DE<d2> <d4> <d4> <d4> <d4> <d2>|GB<d2> TEST <d4> <d4> <d4> <d2>", is_iban),
+    _Case(
+        "iban", "|IBAN |account: ", "DE<d20>|DE<d2> <d4> <d4> <d4> <d4> <d2>|GB<d2> TEST <d4> <d4> <d4> <d2>", is_iban
+    ),
     _Case(None, _HARMLESS_LEADS, "AB<d10>|XK<d2><u8>|RR<d18>", lambda value: not is_iban(value)),
     _Case("secret", "||key |export ID=", "AKIA<u16>|ghp_<a36>|xoxb-<d12>-<a24>|sk_live_<a24>|AIza<a35>"),
     _Case("secret", _ASSIGNMENTS, f"<p8>|<p12>|<x18>|<W><W><d2>|<w>_<d4>|{_HASHES}"),
@@ -69,7 +75,9 @@ _CASES = (
     _Case("birth_date", "born |born on |date of birth: |DOB |birthday is ", _DATES),
     _Case(None, "||on |since |published |updated: |until ", _DATES),
     _Case("address", "|lives at |address: |ship to ", "<n1><d1> <W><w> Street|<n3> <W><w> <W><w> Ave|<n1> <W><w> Road"),
-    _Case(None, "|about |after ", "<n1> minutes down the road|<n2> mile drive|<n1> steps along the way|<n4> took place"),
+    _Case(
+        None, "|about |after ", "<n1> minutes down the road|<n2> mile drive|<n1> steps along the way|<n4> took place"
+    ),
 )
 
 

@@ -27,7 +27,7 @@ YEAR = "(?:19|20)[0-9]{2}"
 
 # Sentences of the licences themselves, and of the notices that they prescribe.
 _LICENSE_TEXTS = (
-    ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    ("mit", "hereby", "hereby granted free of charge to any person obtaining a copy of this software"),
     ("mit", "substantial", "this permission notice shall be included in all copies or substantial portions"),
     ("x11", "consortium", "the name of the x consortium shall not be used in advertising"),
     ("isc", "fee", "distribute this software for any purpose with or without fee is hereby granted provided that"),
@@ -272,13 +272,25 @@ _NAMES = (
 
 # Statements that grant or withhold rights without naming a licence.
 _STATEMENTS = (
-    ("no-ai-training", "train training", "not be used (?:to train|for training) (?:any )?(?:ai|artificial intelligence)"),
+    (
+        "no-ai-training",
+        "train training",
+        "not be used (?:to train|for training) (?:any )?(?:ai|artificial intelligence)",
+    ),
     ("no-ai-training", "mining", "(?:including those|reserved) for text and data mining"),
-    ("confidential", "confidential", "(?:proprietary|private|privileged) and confidential|confidential and proprietary"),
+    (
+        "confidential",
+        "confidential",
+        "(?:proprietary|private|privileged) and confidential|confidential and proprietary",
+    ),
     ("confidential", "internal", "for internal use only"),
     ("no-redistribution", "reproduced", "no part of this (?:[^ ]+ ){1,3}may be reproduced"),
     ("no-redistribution", "redistributed", "may not be (?:[^ ]+ ){0,5}redistributed"),
-    ("no-redistribution", "prohibited", "unauthori[sz]ed (?:copying|reproduction|distribution) (?:[^ ]+ ){0,9}prohibited"),
+    (
+        "no-redistribution",
+        "prohibited",
+        "unauthori[sz]ed (?:copying|reproduction|distribution) (?:[^ ]+ ){0,9}prohibited",
+    ),
     ("non-commercial", "commercial noncommercial", f"for (?:personal (?:and )?)?{NC} (?:use|purposes) only"),
     ("non-commercial", "commercial", "not for commercial use|commercial use is (?:not permitted|prohibited)"),
     ("research-only", "research academic", "for (?:research|academic) (?:use|purposes) only"),

@@ -90,7 +90,9 @@ GENERATORS = (
     _Generator("ip", re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ipv4, strict=True),
     _Generator("card", re.compile(r"[0-9](?:[ -]?[0-9]){11,}+"), _is_card, strict=True),
     _Generator("phone", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, strict=True),
-    _Generator("email", re.compile(rf"(?i)\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:(?:{_DOT}|\.)[a-z-]{{2,63}}){{1,4}}\b")),
+    _Generator(
+        "email", re.compile(rf"(?i)\b[\w.+-]{{1,64}}{_AT}[\w-]{{1,63}}(?:(?:{_DOT}|\.)[a-z-]{{2,63}}){{1,4}}\b")
+    ),
     _Generator("ip", re.compile(r"(?i)(?<![\w:])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?![\w:])"), _is_ipv6),
     _Generator("card", re.compile(r"(?<![0-9])(?=([0-9]{4}(?:[ .-]?[0-9]{4}){3})(?![0-9]))"), _is_card),
     _Generator(

@@ -99,9 +99,9 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, chu
         .agg(F.collect_list("fingerprint").alias("members"))
     )
     ours, theirs = chunks.toDF("bucket", "our_chunk", "ours"), chunks.toDF("bucket", "their_chunk", "theirs")
-    meetings = ours.join(theirs, "bucket").where("our_chunk < their_chunk or our_chunk = their_chunk and size(ours) > 1")
-    spread = meetings.select("ours", "theirs").hint("rebalance")
-    return spread.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    has_pairs = F.expr("our_chunk < their_chunk or (our_chunk = their_chunk and size(ours) > 1)")
+    meetings = ours.join(theirs, "bucket").where(has_pairs).select("ours", "theirs").hint("rebalance")
+    return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
 
 
 def block_masks(fingerprints: int, max_distance: int, bucket_size: int) -> list[int]:
