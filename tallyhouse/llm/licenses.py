@@ -93,9 +93,8 @@ def _resolved(matches: Column) -> Column:
 
     def by_priority(outer: Column) -> Column:
         def judged(match: Column, at: Column) -> Column:
-            return match.withField(
-                "suppressed", beats(F.get(outer, at - 1), match) | beats(F.get(outer, at + 1), match)
-            )
+            is_beaten = beats(F.get(outer, at - 1), match) | beats(F.get(outer, at + 1), match)
+            return match.withField("suppressed", is_beaten)
 
         return F.transform(outer, judged)
 

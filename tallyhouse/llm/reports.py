@@ -118,13 +118,9 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     """
     turns = F.transform(read_turns("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     trained = F.array_join(read_trained_texts(F.col("text"), "loss_spans"), "")
-    parts = formatted.select(
-        "conv_id", F.struct(
-            "part", *named(turns=turns, trained=trained)
-        ).alias("read"), F.length("text").alias("length")
-    )
+    parts = formatted.withColumn("read", F.struct("part", *named(turns=turns, trained=trained)))
     whole = parts.groupBy("conv_id").agg(
-        *named(read=F.sort_array(F.collect_list("read")), formatted_chars=F.sum("length"))
+        *named(read=F.sort_array(F.collect_list("read")), formatted_chars=F.sum(F.length("text")))
     )
     all_turns, all_trained = F.flatten("read.turns"), F.array_join("read.trained", "")
     return whole.select(
