@@ -30,6 +30,7 @@ RECOMMENDED_SETTINGS = {
 
 _ARCHIVE = "tallyhouse.zip"
 _setting_up = threading.RLock()
+_own_folders: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -57,8 +58,14 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a new, unused folder in the shared scratch space."""
-    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """The path of a new, unused folder in the shared scratch space. It is removed when the application ends."""
+    root = scratch_root(spark)
+    with _setting_up:
+        if root not in _own_folders:
+            folder = Folder(spark, f"{root}/tallyhouse-{uuid.uuid4().hex}")
+            folder.make_temporary()
+            _own_folders[root] = folder.path
+    return f"{_own_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -51,6 +51,13 @@ class Folder:
     def make(self, name: str = "") -> None:
         self._fs.mkdirs(self._child(name))
 
+    def make_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the JVM ends."""
+        if self.has(""):
+            raise FileExistsError(self.path)
+        self.make()
+        self._fs.deleteOnExit(self._root)
+
     def move_in(self, source: str, name: str) -> None:
         """Rename the file or folder at `source` to `name`, which must be free."""
         self.make(posixpath.dirname(name))
