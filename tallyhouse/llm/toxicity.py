@@ -30,10 +30,15 @@ NGRAM_SIZES = (4, 6, 8)
 MAX_TRAINING_ROWS = 50_000
 MAX_FEATURES = 20_000
 
-# An n-gram is a feature only if its ratio is this far from 0 and its G statistic rules out chance (p < 0.0001).
-_MIN_LOG_RATIO = 1.0
-_MIN_EVIDENCE = 15.0
-_L2_PENALTY = 0.5
+# Each n-gram's counts are smoothed with this many texts, split between the classes as all texts are. That shrinks
+# the ratios of rare n-grams without favouring the smaller class.
+_SMOOTHING_TEXTS = 50
+
+# An n-gram is a feature only if it leans this far towards toxic and its G statistic makes chance unlikely (p < 0.05).
+# Those that lean towards clean are left out, so that harmless words cannot outweigh an insult.
+_MIN_LOG_RATIO = 0.3
+_MIN_EVIDENCE = 4.0
+_L2_PENALTY = 0.02
 
 _SPACE = np.uint32(ord(" "))
 _ENDS_A_WORD = np.array([chr(code).isspace() or chr(code) in '.,;:!?"()[]<>|/' for code in range(128)])
@@ -146,7 +151,7 @@ def _examples(texts: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
 
 def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, sizes: Sequence[int]) -> DataFrame:
-    """The n-grams that lean clearly to one class: `ngram`, its `ratio`, and the `evidence` for it."""
+    """The n-grams that lean towards toxic: `ngram`, its `ratio`, and the `evidence` for it."""
     partial_counts = examples.mapInArrow(partial(_count_ngrams, sizes=sizes), "ngram bigint, label int, texts bigint")
     counts = partial_counts.groupBy("ngram").agg(
         *named(in_toxic=F.sum(F.col("texts") * F.col("label")), in_any=F.sum("texts"))
@@ -157,11 +162,11 @@ def _log_count_ratios(examples: DataFrame, toxic: int, clean: int, sizes: Sequen
         cells = ((toxic_texts, texts * share), (texts - toxic_texts, texts * (1 - share)))
         return 2 * sum(F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0) for seen, expected in cells)
 
-    # One more text, split between the classes as all texts are, smooths the ratio without favouring the rare class.
-    ratio = F.log((in_toxic + share) / toxic) - F.log((in_any - in_toxic + 1 - share) / clean)
+    smoothed_toxic, smoothed_any = in_toxic + _SMOOTHING_TEXTS * share, in_any + _SMOOTHING_TEXTS
+    ratio = F.log(smoothed_toxic / toxic) - F.log((smoothed_any - smoothed_toxic) / clean)
     evidence = surprise(in_toxic, in_any) + surprise(toxic - in_toxic, toxic + clean - in_any)
     rated = counts.select("ngram", *named(ratio=ratio, evidence=evidence))
-    return rated.where((F.abs("ratio") >= _MIN_LOG_RATIO) & (F.col("evidence") >= _MIN_EVIDENCE))
+    return rated.where((F.col("ratio") >= _MIN_LOG_RATIO) & (F.col("evidence") >= _MIN_EVIDENCE))
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch], sizes: Sequence[int]) -> Iterator[pa.RecordBatch]:
