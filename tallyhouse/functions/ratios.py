@@ -42,8 +42,8 @@ class Ratio:
 def exactly(formula: Callable[..., Mapping[str, Ratio]], inputs: Sequence[Column], results: Columns) -> Column:
     """A struct of what `formula` makes of the `inputs`, which are decimals and never null.
 
-    Each result is rounded once to its decimal type, halves away from zero. It is null if it does not fit, or
-    if something was divided by zero on the way.
+    Each result is rounded once to its decimal type of up to 18 digits, halves away from zero. It is null if it
+    does not fit, or if something was divided by zero on the way.
     """
     ship_package(SparkSession.active())
     schema = StructType.fromDDL(ddl(results))
@@ -60,15 +60,18 @@ def exactly(formula: Callable[..., Mapping[str, Ratio]], inputs: Sequence[Column
 
 
 def _from_decimals(values: pa.Decimal128Array) -> Ratio:
-    """Arrow holds each decimal's digits as a 128-bit integer, the low half first."""
-    halves = np.frombuffer(values.buffers()[1], "<u8, <i8", len(values), 16 * values.offset)
-    return Ratio(halves["f0"].astype(object) + (halves["f1"].astype(object) << 64), 10**values.type.scale)
+    """Arrow holds each decimal's digits as a 128-bit integer, the low half first. Few need the high half."""
+    low, high = np.frombuffer(values.buffers()[1], "<i8", 2 * len(values), 16 * values.offset).reshape(-1, 2).T
+    digits, excess = low.astype(object), high + (low < 0)
+    digits[excess != 0] += excess[excess != 0].astype(object) << 64
+    return Ratio(digits, 10**values.type.scale)
 
 
 def _to_decimals(ratio: Ratio, kind: pa.Decimal128Type) -> pa.Array:
     divisor = abs(ratio.denominator)
-    size = (2 * 10**kind.scale * abs(ratio.numerator) + divisor) // (2 * divisor + (divisor == 0))
-    fits = (divisor != 0) & (size < 10**kind.precision)
-    digits = np.where((ratio.numerator < 0) != (ratio.denominator < 0), -size, size) * fits
-    halves = np.column_stack([digits % 2**64, (digits >> 64) % 2**64]).astype("<u8")
-    return pa.Array.from_buffers(kind, len(digits), [pa.array(fits).buffers()[1], pa.py_buffer(halves)])
+    halves = 2 * 10**kind.scale * abs(ratio.numerator) // (divisor + (divisor == 0))
+    fits = (divisor != 0) & (halves < 2 * 10**kind.precision - 1)
+    size = (np.where(fits, halves, 0).astype(np.int64) + 1) // 2
+    digits = np.where((ratio.numerator < 0) != (ratio.denominator < 0), -size, size)
+    data = np.column_stack([digits, digits >> 63]).astype("<i8")
+    return pa.Array.from_buffers(kind, len(digits), [pa.array(fits).buffers()[1], pa.py_buffer(data)])

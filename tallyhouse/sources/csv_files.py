@@ -124,13 +124,13 @@ def _joined_lines(lines: DataFrame, blocks: DataFrame, file_columns: list[str],
         .withColumn("_next_end", F.coalesce(next_non_null("_end", in_block), "_end_after_block"))
         .withColumns({"_open_if_closed": goes_on, "_open_if_open": F.isnull("_closes")})
     )
-    counted = _chain_quote_states(single_lines, in_block).withColumns(
-        {
-            "_count_if_closed": records_so_far("_open_if_closed", False),
-            "_count_if_open": records_so_far("_open_if_open", True),
-        }
-    )
-    outcomes = ("_open_if_closed", "_open_if_open", "_count_if_closed", "_count_if_open")
+    counts = {
+        "_count_if_closed": records_so_far("_open_if_closed", False),
+        "_count_if_open": records_so_far("_open_if_open", True),
+    }
+    outcomes = ("_open_if_closed", "_open_if_open", *counts)
+    chained = _chain_quote_states(single_lines, in_block).withColumns(counts)
+    counted = stage(chained.select(*_BLOCK, *file_columns, "_position", "_shift", "_is_blank", "value", *outcomes))
     block_ends = counted.groupBy(*_BLOCK, *file_columns).agg(
         *(F.max_by(name, "_position").alias(name) for name in outcomes)
     )

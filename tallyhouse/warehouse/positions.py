@@ -89,10 +89,7 @@ def load_positions(warehouse: Warehouse, prices: DataFrame, days: Sequence[date]
 
         # If the day has its snapshot, only an account with new trades can add to it.
         is_repeat = table.summary().get("position_date") == min(days).isoformat() == last_day.isoformat()
-        held = holdings.read(changes.select("account_sk") if is_repeat else None, counts["row_count"])
-        movements = held.withColumn("position_date", F.lit(min(days))).unionByName(changes)
-        sums = {name: F.col(name) for name in _TOTALS}
-        daily = totals_through(movements, list(_LINKS), "position_date", days, "position_date", **sums)
+        daily = _daily_holdings(holdings, changes, days, changed_accounts_only=is_repeat)
         securities = dimension_table(warehouse, DIM_SECURITY).read()
         priced = attach_latest_price(daily.where(F.col("trades") > 0), securities, prices, last_day)
         positions = value_positions(with_portfolio_weight(priced, ["position_date", "account_sk"]))
@@ -118,5 +115,17 @@ def _holding_changes(trades: DataFrame, days: Sequence[date]) -> DataFrame:
     return terms.groupBy(*_LINKS, "position_date").agg(*_summed())
 
 
+def _daily_holdings(
+    holdings: Table, changes: DataFrame, days: Sequence[date], changed_accounts_only: bool
+) -> DataFrame:
+    """Each holding's totals on each of `days`: those stored, plus the changes up to then."""
+    if len(days) == 1 and not holdings.commits():
+        return changes
+    held = holdings.read(changes.select("account_sk") if changed_accounts_only else None)
+    movements = held.withColumn("position_date", F.lit(min(days))).unionByName(changes)
+    sums = {name: F.col(name) for name in _TOTALS}
+    return totals_through(movements, list(_LINKS), "position_date", days, "position_date", **sums)
+
+
 def _summed() -> list[Column]:
     return [F.sum(name).alias(name) for name in _TOTALS]

@@ -6,6 +6,7 @@ price's exchange rate; cost is not. Each measure is rounded once, and is null if
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,10 @@ POSITION_MEASURES = {
     "base_currency": "string",
 }
 
-# A holding's exact value has 18 decimals and can have 74 digits. Spark sums it as three decimals of 25 each.
+# A holding's exact value has 18 decimals and can have 74 digits. Spark sums it in five parts of 17 digits.
 _VALUE_DECIMALS = 18
-_PART_BASE = 10**25
-_VALUE_PARTS = dict.fromkeys(("low", "middle", "high"), "decimal(28,0)")
+_PART_BASE = 10**17
+_VALUE_PARTS = {f"part{place}": "decimal(18,0)" for place in range(5)}
 
 _COMPUTED = (
     "average_buy_price", "cost_basis_amount", "market_value", "unrealized_gain_loss", "unrealized_gain_loss_pct"
@@ -111,8 +112,10 @@ def _measures(paid: Ratio, bought: Ratio, sold: Ratio, price: Ratio, rate: Ratio
 def _value_in_parts(bought: Ratio, sold: Ratio, price: Ratio, rate: Ratio) -> dict[str, Ratio]:
     value = (bought - sold) * price * rate
     digits = value.numerator * 10**_VALUE_DECIMALS // value.denominator
-    parts = (digits % _PART_BASE, digits // _PART_BASE % _PART_BASE, digits // _PART_BASE**2)
-    return dict(zip(_VALUE_PARTS, map(Ratio, parts)))
+    rest, sign, parts = abs(digits), np.where(digits < 0, -1, 1), {}
+    for name in _VALUE_PARTS:
+        parts[name], rest = Ratio(sign * (rest % _PART_BASE).astype(np.int64)), rest // _PART_BASE
+    return parts
 
 
 def _weight(*parts: Ratio) -> dict[str, Ratio]:
