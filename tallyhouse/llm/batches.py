@@ -12,6 +12,18 @@ from tallyhouse.session import ship_package
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the package to the Python workers, and have texts reach them in small batches.
+
+    Spark's default batch of 64 MB is held several times over outside the heap. A session's own setting stays.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
 
 def slices[T: (pa.Array, pa.RecordBatch)](values: T, most_bytes: int = SLICE_BYTES) -> Iterator[T]:
     """The values in order, in slices of at most `most_bytes`; a larger value is a slice of its own."""
@@ -24,7 +36,7 @@ def slices[T: (pa.Array, pa.RecordBatch)](values: T, most_bytes: int = SLICE_BYT
 
 def map_slices(values: Column, compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """The column that `compute` makes of `values`, a slice at a time, so memory does not follow the batch size."""
-    ship_package(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:

@@ -21,9 +21,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions import ColumnOrName, named
-from tallyhouse.llm.batches import map_slices, readable_text, slices
+from tallyhouse.llm.batches import map_slices, prepare_workers, readable_text, slices
 from tallyhouse.operators.dedup import first_per_key
-from tallyhouse.session import ship_package, stage
+from tallyhouse.session import stage
 
 THRESHOLD = 0.7
 NGRAM_SIZES = (4, 6, 8)
@@ -44,7 +44,7 @@ _SPACE = np.uint32(ord(" "))
 _ENDS_A_WORD = np.array([chr(code).isspace() or chr(code) in '.,;:!?"()[]<>|/' for code in range(128)])
 _HASH_MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARACTERS_AT_ONCE = 1 << 20
-_COUNTED_BYTES = 1 << 22
+_COUNTED_BYTES = 1 << 23
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def train_toxicity_model(
     At most `max_rows` labels are used, picked by a hash of the id. Rows with a null id or label teach nothing.
     Copies of a text count once, as toxic if any is. Without examples of both kinds, every text scores 0.5.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     examples = _examples(documents.select(id_column, text_column), labels.select(id_column, label_column), max_rows)
     toxic, clean = examples.agg(F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)).first()
     if not (toxic and clean):
