@@ -100,8 +100,10 @@ def link_fingerprints(distinct: DataFrame, max_distance: int = MAX_DISTANCE, chu
     )
     ours, theirs = chunks.toDF("bucket", "our_chunk", "ours"), chunks.toDF("bucket", "their_chunk", "theirs")
     has_pairs = F.expr("our_chunk < their_chunk or (our_chunk = their_chunk and size(ours) > 1)")
-    meetings = ours.join(theirs, "bucket").where(has_pairs).select("ours", "theirs").hint("rebalance")
-    return meetings.mapInArrow(partial(_verify, max_distance=max_distance), "a bigint, b bigint")
+    meetings = ours.join(theirs, "bucket").where(has_pairs).hint("rebalance", "bucket", "our_chunk", "their_chunk")
+    # A retried task may choose another forest. Stored before any shuffle, parts of two can never be mixed.
+    verify = partial(_verify, max_distance=max_distance)
+    return stage(meetings.select("ours", "theirs").mapInArrow(verify, "a bigint, b bigint"))
 
 
 def block_masks(fingerprints: int, max_distance: int, bucket_size: int) -> list[int]:
