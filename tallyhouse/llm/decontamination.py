@@ -16,6 +16,7 @@ words than a window is one window. Repeated items count once, and one without an
 listed. Every document row gets its own result, even with a null or repeated id. Other columns play no part.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -39,10 +40,13 @@ class Overlap:
         if min(self.window_words, self.shingle_words) < 1 or not 0 < self.containment <= 1:
             raise ValueError("Windows and shingles need a word at least, and containment lies above 0 and up to 1")
 
+    def shingles(self, window: Column) -> Column:
+        """How many shingles a window has. One that is shorter than a shingle counts as one."""
+        return F.greatest(F.size(window) - self.shingle_words + 1, F.lit(1))
+
     def may_miss(self, window: Column) -> Column:
         """How many of a window's shingles a document may lack."""
-        shingles = F.greatest(F.size(window) - self.shingle_words + 1, F.lit(1))
-        return shingles - F.ceil(F.round(shingles * self.containment, 9))
+        return self.shingles(window) - F.ceil(F.round(self.shingles(window) * self.containment, 9))
 
 
 def find_contamination(
@@ -104,6 +108,22 @@ def _runs(words: Column, length: int) -> Column:
     return let(words, cut)
 
 
+def _shingle_hashes(words: Column, lengths: Sequence[int]) -> Column:
+    """For each length in turn, a hash of the shingle that starts at each word. Each word is hashed only once."""
+
+    def combined(word_hashes: Column, length: int) -> Column:
+        def from_word(hashed: Column, at: Column) -> Column:
+            for step in range(1, length):
+                following = F.coalesce(F.get(word_hashes, at + step), F.lit(0))
+                hashed = hashed.bitwiseXOR(F.shiftrightunsigned(following, step))
+            return hashed
+
+        return F.transform(word_hashes, from_word)
+
+    hashed_words = F.transform(words, lambda word: F.xxhash64(word))
+    return let(hashed_words, lambda word_hashes: F.concat(*(combined(word_hashes, length) for length in lengths)))
+
+
 def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     windows = benchmark.select("item_id", F.explode(_runs(words_of("text"), overlap.window_words)).alias("window"))
     return stage(windows.where(F.size("window") > 0).distinct())
@@ -112,8 +132,9 @@ def _item_windows(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
 def _search(texts: DataFrame, item_windows: DataFrame, overlap: Overlap) -> tuple[DataFrame, DataFrame]:
     """Each row's `key` and `n_words`; and each occurrence as `key`, `start` and `window`."""
     windows = item_windows.select("window").distinct()
-    cut = windows.select("window", F.posexplode(_runs(F.col("window"), overlap.shingle_words)).alias("offset", "words"))
-    shingles = stage(cut.select("window", "offset", *named(shingle=F.xxhash64("words"), length=F.size("words"))))
+    hashes = F.slice(_shingle_hashes(F.col("window"), [overlap.shingle_words]), 1, overlap.shingles(F.col("window")))
+    length = F.least(F.size("window"), F.lit(overlap.shingle_words))
+    shingles = stage(windows.select("window", length.alias("length"), F.posexplode(hashes).alias("offset", "shingle")))
 
     scanned = _scan(texts, shingles)
     postings = scanned.where("is_known")
@@ -131,12 +152,7 @@ def _scan(texts: DataFrame, shingles: DataFrame) -> DataFrame:
     Only an item too short for a whole shingle adds to the lengths hashed, so they are few.
     """
     lengths = shingles.agg(F.collect_set("length")).first()[0] or [1]
-
-    def hashes(words: Column, length: int) -> Column:
-        return F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, length)))
-
-    all_hashes = let(words_of("text"), lambda words: F.concat(*(hashes(words, length) for length in lengths)))
-    hashed = texts.select("key", all_hashes.alias("hashes"))
+    hashed = texts.select("key", _shingle_hashes(words_of("text"), lengths).alias("hashes"))
     sized = hashed.withColumn("n_words", (F.size("hashes") / len(lengths)).cast("int"))
     rows = sized.select("key", "n_words", F.posexplode_outer("hashes").alias("number", "shingle"))
     marked = BloomFilter.of(shingles, "shingle").mark(rows, "shingle", "is_known")
