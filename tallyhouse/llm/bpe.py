@@ -33,7 +33,8 @@ from tallyhouse.llm.columns import spare_name
 # The pieces within which tokens may form: English contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED_PIECES = 1 << 18
+# These bounds keep what a worker remembers to about 120 MB.
+_REMEMBERED_PIECES = 1 << 19
 _REMEMBERED_PAIRS = 1 << 17
 _LONGEST_REMEMBERED = 64
 
@@ -80,7 +81,7 @@ class Codec:
     def _pieces(self, text: str) -> Iterator[str] | list[str]:
         """Listing the pieces is faster, but takes many times the memory of a long text."""
         if len(text) <= SLICE_BYTES and not self._pattern.groups:
-            return self._pattern.findall(text)
+            return self._pattern.findall(text, concurrent=False)
         return (match[0] for match in self._pattern.finditer(text))
 
     def _learn(self, piece: str) -> bytes:
@@ -90,17 +91,16 @@ class Codec:
         packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
         if len(data) <= _LONGEST_REMEMBERED:
             if len(self._known_pieces) >= _REMEMBERED_PIECES:
-                self._known_pieces.clear()
+                # The pieces met first are mostly the frequent ones, so the latest quarter is forgotten.
+                for _ in range(_REMEMBERED_PIECES // 4):
+                    self._known_pieces.popitem()
             self._known_pieces[piece] = packed
         return packed
 
     def _backtrack(self, data: str) -> list[str]:
-        longest = [0] * (len(data) + 1)
-        for last, length in self._automaton.iter(data):
-            if length > longest[last + 1]:
-                longest[last + 1] = length
-
-        chosen, end, length = [""], len(data), longest[-1]
+        # Matches are (last byte, length). Sorted, the longest for each byte comes last and stays in the dictionary.
+        longest = dict(sorted(self._automaton.iter(data)))
+        chosen, end, length = [""], len(data), longest[len(data) - 1]
         while end:
             if not length:
                 given_up = len(chosen.pop())
@@ -108,7 +108,7 @@ class Codec:
             elif (token := data[end - length : end]) in self._ranks and self._compatible(token, chosen[-1]):
                 chosen.append(token)
                 end -= length
-                length = longest[end]
+                length = longest.get(end - 1)
             else:
                 length -= 1
         return chosen[:0:-1]
@@ -164,5 +164,5 @@ def tokenize(documents: DataFrame, tokenizer: Tokenizer, text_column: str = "tex
     """
     both = spare_name(documents, "round_trip")
     ids, decoded = F.col(both)["token_ids"], F.col(both)["decoded"]
-    encoded = documents.withColumn(both, tokenizer.round_trip(text_column))
-    return encoded.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded": decoded}).drop(both)
+    added = {"token_ids": ids, "n_tokens": F.size(ids).cast("bigint"), "decoded": decoded}
+    return documents.withColumn(both, tokenizer.round_trip(text_column)).withColumns(added).drop(both)
