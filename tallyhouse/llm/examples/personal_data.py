@@ -52,7 +52,7 @@ _CASES = (
         None, "|at |version |build ", "1<d1>:<n1><d1>:<d2>|<n1>:<d2>:<d2>|<n1>.<d1>.<n4>.<d2>|<n4>.<d3>.<d3>.<d3>|a::b"
     ),
     _Case("card", "|card |Visa |paid with ", _CARDS, passes_luhn),
-    _Case("card", "<d4> |<d2> ", "4<d15>|5<d15>", passes_luhn),
+    _Case("card", "<d4> |<d2> |<n2>.<d2> ", "4<d15>|5<d15>", passes_luhn),
     _Case("card", "card number |credit card: |Visa ", _CARDS, _fails_luhn),
     _Case(None, _HARMLESS_LEADS, f"{_CARDS}|<d16>|<d13>|<d22>|978-<d1>-<d4>-<d4>-<d1>", _fails_luhn),
     _Case("phone", "||call |tel. |phone: ", "(<n3>) 555-<d4>|<n3>-555-<d4>|<n3>.555.<d4>|+1 (<n3>) 555-<d4>"),
@@ -66,7 +66,11 @@ _CASES = (
         "iban", "|IBAN |account: ", "DE<d20>|DE<d2> <d4> <d4> <d4> <d4> <d2>|GB<d2> TEST <d4> <d4> <d4> <d2>", is_iban
     ),
     _Case(None, _HARMLESS_LEADS, "AB<d10>|XK<d2><u8>|RR<d18>", lambda value: not is_iban(value)),
-    _Case("secret", "||key |export ID=", "AKIA<u16>|ghp_<a36>|xoxb-<d12>-<a24>|sk_live_<a24>|AIza<a35>"),
+    _Case(
+        "secret",
+        f"key |export ID=|hash |{_HARMLESS_LEADS}",
+        "AKIA<u16>|ghp_<a36>|xoxb-<d12>-<a24>|sk_live_<a24>|AIza<a35>",
+    ),
     _Case("secret", _ASSIGNMENTS, f"<p8>|<p12>|<x18>|<W><W><d2>|<w>_<d4>|{_HASHES}"),
     _Case("secret", "the token is |my API key is |secret ", _HASHES),
     _Case(None, _ASSIGNMENTS, "get_<w>()|${<w>_<w>}|********|xxxxxxxx|self.<w>|os.environ[<w>]|required|{{<w>_id}}"),
