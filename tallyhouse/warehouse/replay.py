@@ -96,8 +96,9 @@ def extend_gold(warehouse: Warehouse, delivered: Mapping[Feed, DataFrame], posit
     before are ignored, so repeating a call changes nothing. Returns the run of the snapshot.
     """
     replay_with_dimensions(warehouse, FACT_TRADE, delivered.__getitem__)
-    last_price_day = delivered[PRICES].agg(F.max("load_date")).first()[0]
-    prices = replay_silver(warehouse, PRICES, delivered[PRICES].where(F.col("load_date") == F.lit(last_price_day)))
+    held_days = map(date.fromisoformat, silver_table(warehouse, PRICES).summary().get("load_dates", ()))
+    last_price_day = max([delivered[PRICES].agg(F.max("load_date")).first()[0] or date.min, *held_days])
+    prices = replay_silver(warehouse, PRICES, delivered[PRICES].where(F.col("load_date") == last_price_day.isoformat()))
     run = Run()
     load_positions(warehouse, prices.read().withColumn("position_date", F.lit(position_date)), [position_date], run)
     return run

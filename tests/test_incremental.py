@@ -91,7 +91,8 @@ def test_snapshots_follow_new_trades_repairs_and_restatements(spark, warehouse,
     assert deliver(
         warehouse, 5, {TRADES: [record(TRADES, trade_id="T2", **second, **on(5))]}
     ) == [("A1", "S2", 10, 60, 25)]
-    assert deliver(warehouse, 6, {}) == [("A1", "S1", 30, 180, 75), ("A1", "S2", 10, 60, 25)]
+    stale_quote = record(PRICES, adjusted_close_price=99, **on(1))
+    assert deliver(warehouse, 6, {PRICES: [stale_quote]}) == [("A1", "S1", 30, 180, 75), ("A1", "S2", 10, 60, 25)]
 
 
 def test_a_small_load_does_not_read_the_whole_fact(spark, warehouse):
