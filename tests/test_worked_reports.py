@@ -6,6 +6,7 @@ from itertools import count
 
 import pytest
 
+from tallyhouse.catalog import catalog
 from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, PRICES, SECURITIES, TRADES
 from tallyhouse.plans.compliance.surveillance import off_market_trades, trades_point_in_time
 from tallyhouse.plans.ledger.trading import unsettled_trade_aging
@@ -17,6 +18,7 @@ from tallyhouse.plans.portfolio.performance import account_value_at_risk, time_w
 from tallyhouse.plans.portfolio.valuation import snapshot_price_coverage, snapshot_valuation_gap
 from tallyhouse.plans.steps.ingestion import cash_record_lineage
 from tallyhouse.plans.steps.modelling import holdings_new_on_day, security_version_quotes
+from tallyhouse.session import in_parallel
 from tests.builders import MORNING, record, values, write_data
 
 NUMBERS = count()
@@ -231,3 +233,10 @@ def test_lineage_names_the_file_row_batch_and_job(spark, tmp_path):
     ) == [("M1", "a.csv", 1), ("M2", "a.csv", 2)]
     ((batch_id, job_id),) = set(values(rows, "load_batch_id", "audit_job_id"))
     assert batch_id.startswith("BATCH_") and job_id.startswith("JOB_")
+
+
+def test_empty_feeds_give_empty_results(spark, tmp_path):
+    loads = ["audited_bronze_load", "onboard_new_feed", "incremental_gold_load", "quarantine_release"]
+    reports = ["cash_record_lineage", "snapshot_price_coverage", "time_weighted_return", "moving_average_cost"]
+    jobs, data_dir = catalog(), write_data(tmp_path)
+    assert not any(in_parallel(spark, lambda name: jobs[name](spark, data_dir).collect(), loads + reports))
