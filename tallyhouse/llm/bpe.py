@@ -33,9 +33,9 @@ from tallyhouse.llm.columns import spare_name
 # The pieces within which tokens may form: English contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# These bounds keep what a worker remembers to about 120 MB.
-_REMEMBERED_PIECES = 1 << 19
-_REMEMBERED_PAIRS = 1 << 17
+# These bounds keep what a worker remembers to about 60 MB.
+_REMEMBERED_PIECES = 1 << 18
+_REMEMBERED_PAIRS = 1 << 18
 _LONGEST_REMEMBERED = 64
 
 
@@ -48,14 +48,15 @@ class Codec:
         if not all(chr(byte) in self._ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
         by_rank = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        self._tokens = pa.array([by_rank.get(rank) for rank in range(max(by_rank) + 1)], pa.binary())
+        self._id_count = max(by_rank) + 1
+        self._tokens = pa.array([by_rank.get(rank) for rank in range(self._id_count)], pa.binary())
 
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
         for token in self._ranks:
             self._automaton.add_word(token)
         self._automaton.make_automaton()
         self._pattern = regex.compile(pattern)
-        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._survive_merging)
+        self._known_pairs: dict[int, bool] = {}
         self._known_pieces: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -70,7 +71,7 @@ class Codec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; null if one of them is null or not in the vocabulary."""
         flat = ids.flatten()
-        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(self._tokens)))
+        in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self._id_count))
         tokens = self._tokens.take(pc.if_else(in_range, flat, None))
         return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens), b"")
 
@@ -90,11 +91,7 @@ class Codec:
         tokens = [data] if data in self._ranks else self._backtrack(data)
         packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
         if len(data) <= _LONGEST_REMEMBERED:
-            if len(self._known_pieces) >= _REMEMBERED_PIECES:
-                # The pieces met first are mostly the frequent ones, so the latest quarter is forgotten.
-                for _ in range(_REMEMBERED_PIECES // 4):
-                    self._known_pieces.popitem()
-            self._known_pieces[piece] = packed
+            _remember(self._known_pieces, piece, packed, _REMEMBERED_PIECES)
         return packed
 
     def _backtrack(self, data: str) -> list[str]:
@@ -113,6 +110,13 @@ class Codec:
                 length -= 1
         return chosen[:0:-1]
 
+    def _compatible(self, left: str, right: str) -> bool:
+        """`_survive_merging`, remembered under one integer, which takes a quarter of the room of two strings."""
+        pair = self._ranks[left] + self._id_count * (self._ranks[right] if right else -1)
+        if (answer := self._known_pairs.get(pair)) is None:
+            answer = _remember(self._known_pairs, pair, self._survive_merging(left, right), _REMEMBERED_PAIRS)
+        return answer
+
     def _survive_merging(self, left: str, right: str) -> bool:
         """Whether merging the bytes of two tokens by rank gives these tokens. `right` is empty at the end."""
         parts, ranks = list(left + right), self._ranks
@@ -122,6 +126,15 @@ class Codec:
         return parts == ([left, right] if right else [left])
 
 
+def _remember[Key, Value](memo: dict[Key, Value], key: Key, value: Value, most: int) -> Value:
+    """What is met first is mostly what is frequent, so a full memo forgets its latest quarter."""
+    if len(memo) >= most:
+        for _ in range(most // 4):
+            memo.popitem()
+    memo[key] = value
+    return value
+
+
 # Python workers outlive their tasks, so each builds the automaton once and keeps what it has remembered.
 _codec_for = lru_cache(maxsize=2)(Codec)
 
