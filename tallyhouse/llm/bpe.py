@@ -3,19 +3,21 @@
 BPE is defined by merging the adjacent pair of lowest rank until none is left, which is slow on long pieces.
 But a row of tokens is what merging gives exactly if each two neighbours are compatible: merged alone, their
 bytes give the same two tokens (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So an
-Aho-Corasick automaton finds the longest token that ends at each byte, and a search from the end of the piece
-takes the longest compatible token, backing up when it finds none. Every tail has just one encoding, so the
-search reaches each byte at most once.
+Aho-Corasick automaton finds the longest token that starts at each byte, and a search from the start of the piece
+takes the longest compatible token, backing up when it finds none. Every prefix has just one encoding, so the
+search tries each match at most once.
 
 The automaton matches strings, so bytes are held as the Latin-1 characters of the same numbers.
 """
 
 import base64
 import os
+import sys
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import batched, pairwise
 
 import ahocorasick
 import numpy as np
@@ -27,16 +29,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, column
-from tallyhouse.llm.batches import SLICE_BYTES, map_slices, readable_text
+from tallyhouse.llm.batches import map_slices, readable_text
 from tallyhouse.llm.columns import spare_name
 
 # The pieces within which tokens may form: English contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# These bounds keep what a worker remembers to about 60 MB.
+# These bounds keep what a worker remembers to about 50 MB.
 _REMEMBERED_PIECES = 1 << 18
-_REMEMBERED_PAIRS = 1 << 18
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_PAIRS = 1 << 16
+_REMEMBERED_HISTORIES = 1 << 14
+_LONGEST_REMEMBERED = 32
+
+_LISTED_AT_ONCE = 1 << 16
+_NO_TOKEN = -1
+_NEVER = sys.maxsize
+
+
+class _Memo[Key, Value](dict[Key, Value]):
+    """A dictionary that computes what it lacks, and keeps `most` entries of those that are `worth_keeping`."""
+
+    def __init__(self, compute: Callable[[Key], Value], most: int, worth_keeping: Callable[[Key], bool] | None = None):
+        self._compute, self._most, self._worth_keeping = compute, most, worth_keeping
+
+    def __missing__(self, key: Key) -> Value:
+        value = self._compute(key)
+        if self._worth_keeping is None or self._worth_keeping(key):
+            if len(self) >= self._most:
+                # What is met first is mostly what is frequent, so the latest quarter goes.
+                for _ in range(self._most // 4):
+                    self.popitem()
+            self[key] = value
+        return value
 
 
 class Codec:
@@ -47,24 +71,28 @@ class Codec:
         self._ranks = {base64.b64decode(token).decode("latin-1"): int(rank) for token, rank in entries}
         if not all(chr(byte) in self._ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-        by_rank = {rank: token.encode("latin-1") for token, rank in self._ranks.items()}
-        self._id_count = max(by_rank) + 1
-        self._tokens = pa.array([by_rank.get(rank) for rank in range(self._id_count)], pa.binary())
-
-        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-        for token in self._ranks:
-            self._automaton.add_word(token)
+        self._id_count = max(self._ranks.values()) + 1
+        self._spelling, self._next_shorter = [""] * self._id_count, [_NO_TOKEN] * self._id_count
+        self._automaton = ahocorasick.Automaton()
+        for token, rank in self._ranks.items():
+            prefixes = (token[:length] for length in reversed(range(1, len(token))))
+            self._next_shorter[rank] = next((self._ranks[each] for each in prefixes if each in self._ranks), _NO_TOKEN)
+            self._spelling[rank] = token
+            self._automaton.add_word(token[::-1], rank)
         self._automaton.make_automaton()
+        self._bytes = pa.array([token.encode("latin-1") or None for token in self._spelling], pa.binary())
+
         self._pattern = regex.compile(pattern)
-        self._known_pairs: dict[int, bool] = {}
-        self._known_pieces: dict[str, bytes] = {}
+        self._packed_ids = _Memo(self._encode_piece, _REMEMBERED_PIECES, lambda key: len(key) <= _LONGEST_REMEMBERED)
+        self._compatible = _Memo(self._survive_merging, _REMEMBERED_PAIRS)
+        self._history = _Memo(self._merge_alone, _REMEMBERED_HISTORIES)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        packed, offsets, known = bytearray(), [0], self._known_pieces.get
+        packed, offsets = bytearray(), [0]
         for text in texts.to_pylist():
-            for piece in self._pieces(text):
-                packed += known(piece) or self._learn(piece)
+            for pieces in self._pieces(text):
+                packed += b"".join(map(self._packed_ids.__getitem__, pieces))
             offsets.append(len(packed) // 4)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(packed, np.int32))
 
@@ -72,67 +100,73 @@ class Codec:
         """The bytes of each list of ids; null if one of them is null or not in the vocabulary."""
         flat = ids.flatten()
         in_range = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self._id_count))
-        tokens = self._tokens.take(pc.if_else(in_range, flat, None))
+        tokens = self._bytes.take(pc.if_else(in_range, flat, None))
         return pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, ids.offsets[0]), tokens), b"")
 
     def round_trip(self, texts: pa.Array) -> pa.StructArray:
         ids = self.encode(texts)
         return pa.StructArray.from_arrays([ids, self.decode(ids)], ["token_ids", "decoded"])
 
-    def _pieces(self, text: str) -> Iterator[str] | list[str]:
-        """Listing the pieces is faster, but takes many times the memory of a long text."""
-        if len(text) <= SLICE_BYTES and not self._pattern.groups:
-            return self._pattern.findall(text, concurrent=False)
-        return (match[0] for match in self._pattern.finditer(text))
+    def _pieces(self, text: str) -> Iterable[Sequence[str]]:
+        """The pieces in batches. Listing them at once is faster, but takes many times the memory of a long text."""
+        if len(text) <= _LISTED_AT_ONCE and not self._pattern.groups:
+            return [self._pattern.findall(text, concurrent=False)]
+        return batched((match[0] for match in self._pattern.finditer(text)), _LISTED_AT_ONCE)
 
-    def _learn(self, piece: str) -> bytes:
-        """The ids of a piece as packed 32-bit integers, remembered if the piece is short."""
+    def _encode_piece(self, piece: str) -> bytes:
+        """The ids of a piece as packed 32-bit integers."""
         data = piece.encode().decode("latin-1")
-        tokens = [data] if data in self._ranks else self._backtrack(data)
-        packed = array("i", map(self._ranks.__getitem__, tokens)).tobytes()
-        if len(data) <= _LONGEST_REMEMBERED:
-            _remember(self._known_pieces, piece, packed, _REMEMBERED_PIECES)
-        return packed
-
-    def _backtrack(self, data: str) -> list[str]:
-        # Matches are (last byte, length). Sorted, the longest for each byte comes last and stays in the dictionary.
-        longest = dict(sorted(self._automaton.iter(data)))
-        chosen, end, length = [""], len(data), longest[len(data) - 1]
-        while end:
-            if not length:
-                given_up = len(chosen.pop())
-                end, length = end + given_up, given_up - 1
-            elif (token := data[end - length : end]) in self._ranks and self._compatible(token, chosen[-1]):
+        return array("i", [self._ranks[data]] if data in self._ranks else self._backtrack(data)).tobytes()
+
+    def _backtrack(self, data: str) -> list[int]:
+        # Places count from the last byte, as the automaton reads backwards. It gives a place's longest match first.
+        longest = [_NO_TOKEN] * len(data)
+        for place, token in self._automaton.iter(data[::-1]):
+            if longest[place] == _NO_TOKEN:
+                longest[place] = token
+
+        spelling, next_shorter, compatible, ids = self._spelling, self._next_shorter, self._compatible, self._id_count
+        chosen, place = [_NO_TOKEN], len(data) - 1
+        while place >= 0:
+            if (token := longest[place]) == _NO_TOKEN:
+                place += len(spelling[chosen.pop()])
+                continue
+            longest[place] = next_shorter[token]
+            if compatible[chosen[-1] * ids + token]:
                 chosen.append(token)
-                end -= length
-                length = longest.get(end - 1)
+                place -= len(spelling[token])
+        return chosen[1:]
+
+    def _survive_merging(self, pair: int) -> bool:
+        """Whether merging the bytes of two tokens by rank gives these tokens. The first of a piece has no left one.
+
+        Each side merges as it would alone, unless the parts that meet at the seam ever have the lowest rank.
+        The pair is given as one integer, which takes less room in the memo.
+        """
+        left, right = divmod(pair, self._id_count)
+        ours, theirs, i, j = self._history[left], self._history[right], 0, 0
+        if theirs[-1][1] != self._spelling[right]:
+            return False
+        while left != _NO_TOKEN:
+            (our_next, _, last), (their_next, first, _) = ours[i], theirs[j]
+            if our_next > self._ranks.get(last + first, _NEVER) <= their_next:
+                return False
+            if their_next < our_next:
+                j += 1
+            elif our_next != _NEVER:
+                i += 1
             else:
-                length -= 1
-        return chosen[:0:-1]
-
-    def _compatible(self, left: str, right: str) -> bool:
-        """`_survive_merging`, remembered under one integer, which takes a quarter of the room of two strings."""
-        pair = self._ranks[left] + self._id_count * (self._ranks[right] if right else -1)
-        if (answer := self._known_pairs.get(pair)) is None:
-            answer = _remember(self._known_pairs, pair, self._survive_merging(left, right), _REMEMBERED_PAIRS)
-        return answer
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank gives these tokens. `right` is empty at the end."""
-        parts, ranks = list(left + right), self._ranks
-        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ranks]:
-            _, at = min(merges)
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts == ([left, right] if right else [left])
-
-
-def _remember[Key, Value](memo: dict[Key, Value], key: Key, value: Value, most: int) -> Value:
-    """What is met first is mostly what is frequent, so a full memo forgets its latest quarter."""
-    if len(memo) >= most:
-        for _ in range(most // 4):
-            memo.popitem()
-    memo[key] = value
-    return value
+                break
+        return True
+
+    def _merge_alone(self, token: int) -> list[tuple[int, str, str]]:
+        """Each state of a token's bytes as they merge: the rank of the next merge, the first part and the last."""
+        parts, ranks, states = [""] if token == _NO_TOKEN else list(self._spelling[token]), self._ranks, []
+        while merges := [(ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks]:
+            rank, at = min(merges)
+            states.append((rank, parts[0], parts[-1]))
+            parts[at : at + 2] = [self._spelling[rank]]
+        return [*states, (_NEVER, parts[0], parts[-1])]
 
 
 # Python workers outlive their tasks, so each builds the automaton once and keeps what it has remembered.

@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyhouse.llm import corpus
+from tallyhouse.llm import bpe, corpus
 from tallyhouse.llm.bpe import SPLIT_PATTERN, Codec, tokenize
 from tallyhouse.llm.reports import token_digests
 from tallyhouse.session import local_table
@@ -50,6 +50,19 @@ def test_backtracking_gives_what_merging_gives(encoders, text):
     assert ours(text) == theirs(text)
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_any_order_of_ranks_gives_what_merging_gives_however_little_is_remembered(seed, monkeypatch):
+    for memo in ("_REMEMBERED_PIECES", "_REMEMBERED_PAIRS", "_REMEMBERED_HISTORIES"):
+        monkeypatch.setattr(bpe, memo, 8)
+    # A vocabulary made up for the test: a token may outrank its own parts, or have none to be merged from.
+    random = Random(seed)
+    longer = dict.fromkeys(bytes(random.choices(b"abc", k=random.randint(2, 5))) for _ in range(80))
+    tokens = [bytes([byte]) for byte in range(256)] + list(longer)
+    content = b"".join(b"%s %d\n" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens))
+    texts = ["".join(random.choices("aabc", k=random.randint(1, 30))) for _ in range(300)]
+    assert Codec(content).encode(pa.array(texts)).to_pylist() == list(map(merging_encoder(content), texts))
+
+
 @pytest.mark.parametrize("signs", ["a", "-", "ab", "etaoinshr", "0123456789", " ", "漢字"])
 def test_one_endless_piece_takes_linear_time(encoders, signs):
     ours, theirs = encoders
