@@ -52,14 +52,15 @@ def events_from_turns(turns: DataFrame) -> DataFrame:
     )
 
 
+def split_conversations(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """The `conv_id` of each conversation that has events in several parts. No text is read."""
+    extents = _placed_events(events, turns_per_part).groupBy("conv_id")
+    return extents.agg((F.min("part") < F.max("part")).alias("is_split")).where("is_split").select("conv_id")
+
+
 def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """The final messages: `conv_id`, `part`, `turn`, `message_no` (their order in the turn), `role` and `text`."""
-    kind, turn = F.col("kind"), F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
-    log = events.where(kind.isin(*KINDS)).select(
-        *("conv_id", "seq", "kind", "role"),
-        *named(turn=turn, part=F.call_function("div", turn, F.lit(turns_per_part)), text=text_of("text")),
-        F.array_position(F.lit(list(KINDS)), kind).alias("kind_no"),
-    )
+    log, kind = _placed_events(events, turns_per_part), F.col("kind")
     in_order = Window.partitionBy(*_PART, "turn").orderBy(F.asc_nulls_last("seq"), "kind_no", "role", "text")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     event = F.struct("seq", "kind", "role", "text")
@@ -140,3 +141,13 @@ def read_trained_texts(rendered: Column, loss_spans: ColumnOrName) -> Column:
         return unescape(F.substr(text, span["start"] + 1, span["end"] - span["start"]))
 
     return let(rendered, lambda text: F.transform(loss_spans, lambda span: read(text, span)))
+
+
+def _placed_events(events: DataFrame, turns_per_part: int) -> DataFrame:
+    """The events of known kinds, each with its `part` and the `kind_no` that breaks ties."""
+    kind, turn = F.col("kind"), F.coalesce(F.col("turn").cast("bigint"), F.lit(_LAST_TURN))
+    return events.where(kind.isin(*KINDS)).select(
+        *("conv_id", "seq", "kind", "role"),
+        *named(turn=turn, part=F.call_function("div", turn, F.lit(turns_per_part)), text=text_of("text")),
+        F.array_position(F.lit(list(KINDS)), kind).alias("kind_no"),
+    )

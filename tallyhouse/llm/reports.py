@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import named
 from tallyhouse.llm import corpus
+from tallyhouse.llm.bloom import BloomFilter
 from tallyhouse.llm.bpe import tokenize
-from tallyhouse.llm.chat import read_trained_texts, read_turns
+from tallyhouse.llm.chat import TURNS_PER_PART, format_chats, read_trained_texts, read_turns, split_conversations
 from tallyhouse.llm.columns import sha256
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.decontamination import find_contamination
@@ -110,22 +111,34 @@ def with_token_digests(tokenized: DataFrame) -> DataFrame:
     return tokenized.withColumns({"ids_sha256": sha256(ids), "decoded_sha256": sha256("decoded")}).drop("decoded")
 
 
-def chat_digests(formatted: DataFrame) -> DataFrame:
-    """What a trainer would read from rendered conversations: their turns, and the text under the loss mask.
+def chat_digests(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format a chat log, and digest what a trainer would read back: the turns, and the text under the loss mask.
 
-    Each part is read back where it lies. SHA-256 cannot be put together from pieces, so this check, unlike the
-    formatting, ends with a conversation's parts in one row.
+    A conversation of one part is digested where it was rendered, so its text is shuffled only once. SHA-256
+    cannot be put together from pieces: for the others this check, unlike the formatting, joins the parts in one row.
     """
-    turns = F.transform(read_turns("text"), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
-    trained = F.array_join(read_trained_texts(F.col("text"), "loss_spans"), "")
-    parts = formatted.withColumn("read", F.struct("part", *named(turns=turns, trained=trained)))
-    whole = parts.groupBy("conv_id").agg(
-        *named(read=F.sort_array(F.collect_list("read")), formatted_chars=F.sum(F.length("text")))
+    is_split = F.col("is_split")
+
+    def piece(texts: Column) -> Column:
+        return F.when(is_split, F.array_join(texts, "")).otherwise(sha256(F.array_join(texts, "")))
+
+    def digest(pieces: str) -> Column:
+        return F.when(is_split, sha256(F.array_join(pieces, ""))).otherwise(F.col(pieces)[0])
+
+    split = BloomFilter.of(split_conversations(events, turns_per_part), "conv_id")
+    parts = split.mark(format_chats(events, turns_per_part=turns_per_part), "conv_id", "is_split")
+    turns = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    read = parts.withColumns({"turns": read_turns("text"), "trained": read_trained_texts(F.col("text"), "loss_spans")})
+    measured = read.select(
+        *("conv_id", "is_split"),
+        *named(n_turns=F.size("turns"), loss_chars=F.length(F.array_join("trained", "")), chars=F.length("text")),
+        F.struct("part", *named(turns=piece(turns), trained=piece(F.col("trained")))).alias("piece"),
+    )
+    whole = measured.groupBy("conv_id", "is_split").agg(
+        *named(n_turns=F.sum("n_turns"), loss_chars=F.sum("loss_chars"), formatted_chars=F.sum("chars")),
+        F.sort_array(F.collect_list("piece")).alias("pieces"),
     )
-    all_turns, all_trained = F.flatten("read.turns"), F.array_join("read.trained", "")
     return whole.select(
-        "conv_id",
-        *named(n_turns=F.size(all_turns).cast("bigint"), turns_sha256=sha256(F.array_join(all_turns, ""))),
-        *named(loss_chars=F.length(all_trained).cast("bigint"), loss_sha256=sha256(all_trained)),
-        "formatted_chars",
+        *("conv_id", "n_turns", digest("pieces.turns").alias("turns_sha256")),
+        *("loss_chars", digest("pieces.trained").alias("loss_sha256"), "formatted_chars"),
     )

@@ -3,7 +3,7 @@
 from hashlib import sha256
 from itertools import groupby, product
 
-from tallyhouse.llm.chat import events_from_turns, fold_events, format_chats, read_turns, render
+from tallyhouse.llm.chat import events_from_turns, fold_events, format_chats, read_turns, render, split_conversations
 from tallyhouse.llm.corpus import read_table
 from tallyhouse.llm.reports import chat_digests
 from tallyhouse.session import local_table
@@ -70,13 +70,23 @@ def test_no_text_or_role_can_break_out_of_its_turn(spark):
 
 def test_a_long_conversation_is_cut_into_parts_that_change_nothing(spark, scattered):
     log = turns(spark, [(1, turn, ("user", "assistant")[turn % 2], f"turn {turn}") for turn in range(100)])
-    cut, whole = format_chats(log, turns_per_part=7), format_chats(log)
+    cut = format_chats(log, turns_per_part=7)
     assert physical_plan(cut).count("Exchange") == 1
-    assert cut.count() == 15 and chat_digests(cut).collect() == chat_digests(whole).collect()
+    assert cut.count() == 15 and chat_digests(log, turns_per_part=7).collect() == chat_digests(log).collect()
+
+
+def test_split_and_whole_conversations_are_digested_alike(spark):
+    places = {1: [0, 1], 2: [3, 4], 3: [8, 9], 4: [0, None], None: [0, 5, 5]}
+    log = turns(spark, [(key, turn, "assistant", f"<|{turn}") for key, each in places.items() for turn in each])
+    assert set(by_id(split_conversations(log, turns_per_part=4))) == {2, 4, None}
+    digests = by_id(chat_digests(log, turns_per_part=4))
+    assert digests == by_id(chat_digests(log))
+    for key, each in places.items():
+        assert digests[key].loss_sha256 == sha256("".join(f"<|{turn}" for turn in each).encode()).hexdigest()
 
 
 def test_every_conversation_is_read_back_as_it_went_in(spark, corpus_dir):
-    digests = chat_digests(format_chats(events_from_turns(read_table(spark, corpus_dir, "conversations"))))
+    digests = chat_digests(events_from_turns(read_table(spark, corpus_dir, "conversations")))
     assert_native(digests)
     rows = sorted(tuple(row.values()) for row in read_rows(corpus_dir, "conversations"))
     expected = {}
@@ -90,4 +100,4 @@ def test_every_conversation_is_read_back_as_it_went_in(spark, corpus_dir):
 
 
 def test_an_empty_log_gives_no_rows(spark):
-    assert chat_digests(format_chats(events(spark, []))).collect() == []
+    assert chat_digests(events(spark, [])).collect() == []
