@@ -111,7 +111,7 @@ GENERATORS = (
         "secret",
         re.compile(r"""(?i)(?:(?:password|passwd|pwd|secret|token|key)["']? ?[:=] ?["']?|bearer )([^\s"',;]{6,}+)"""),
     ),
-    _Generator("secret", re.compile(r"(?<![\w+/-])[A-Za-z0-9_+/-]{24,}+={0,2}"), lambda value: bool(_digits(value))),
+    _Generator("secret", re.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{24,}+={0,2}")),
     _Generator(
         "birth_date",
         re.compile(
@@ -124,7 +124,9 @@ GENERATORS = (
 
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
 
-_SIGNS = re.compile(r"[0-9@=:_\[(]")
+# Every match of every generator holds one of these signs, or one of these words in some case.
+_SIGNS = re.compile(r"[0-9@=:_\[(]|\.\S")
+_TELLTALES = (" dot ", "bearer ", "akia", "asia", "aiza", "xox", "sk-")
 
 
 def propose(text: str) -> list[Candidate]:
@@ -141,7 +143,8 @@ def _lines_with_signs(text: str) -> Iterator[tuple[int, str]]:
     """Most lines are plain words, which one quick search shows."""
     offset = 0
     for line in text.split("\n"):
-        if _SIGNS.search(line) or " dot " in line or "AKIA" in line or "ASIA" in line:
+        lowered = line.lower()
+        if _SIGNS.search(line) or any(word in lowered for word in _TELLTALES):
             yield offset, line
         offset += len(line) + 1
 
