@@ -27,7 +27,7 @@ from tallyhouse.functions.hashing import version_stamp
 from tallyhouse.operators import union_all
 from tallyhouse.plans.inputs import open_warehouse
 from tallyhouse.session import local_table, scratch_folder, stage
-from tallyhouse.sources.archive import number_records, records_of, restore_landing_files
+from tallyhouse.sources.archive import number_among, records_of, restore_landing_files
 from tallyhouse.sources.csv_records import parse_errors
 from tallyhouse.sources.history import read_history, read_job_events, read_landing_records
 from tallyhouse.sources.landing import (
@@ -245,8 +245,8 @@ def landing_parse_errors(spark: SparkSession, data_dir: str, warehouse_dir: str
         "reports.parse_errors", _PARSE_ERROR_COLUMNS, partition_by=["feed"]
     )
     records = read_landing_records(spark, data_dir)
-    numbered = _failed_records(records).join(number_records(records, keep=()), ["relative_path", "record_no"])
-    table.replace(numbered, Run().id)
+    failed = _failed_records(records.where(check_required("record_text")))
+    table.replace(number_among(failed, records), Run().id)
     return table.read()
 
 

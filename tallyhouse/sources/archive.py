@@ -14,6 +14,7 @@ from tallyhouse.feeds import Feed
 from tallyhouse.functions import named
 from tallyhouse.functions.checks import check_required
 from tallyhouse.functions.dates import day_of
+from tallyhouse.operators.bitsets import members_from, packed, word_of
 from tallyhouse.operators.ordered import OrderedGroups, Running
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.landing import RESTORED_SUFFIX, restored_label
@@ -35,6 +36,24 @@ def number_records(records: DataFrame, keep: Sequence[str] = ("record_text",)) -
     return counted.rows.where(F.col("_place") > 1).withColumn("file_row_number", F.col("_place") - 1).drop("_place")
 
 
+def number_among(chosen: DataFrame, records: DataFrame) -> DataFrame:
+    """Give some `chosen` records, none of them blank, the `file_row_number` that they have among all `records`.
+
+    Headers are dropped. The other records are only counted, as one bit each, so they are neither sorted nor joined.
+    """
+    words = packed(records.where(check_required("record_text")), "record_no", per=["relative_path"])
+    counted = OrderedGroups.of(words, ["relative_path"], ["word"]).with_running(
+        _through=Running(F.sum, F.bit_count("bits"))
+    )
+    # The words compress so well that Spark would take any number of them for few enough to broadcast.
+    return (
+        chosen.withColumn("word", word_of("record_no"))
+        .join(counted.rows.hint("shuffle_merge"), ["relative_path", "word"])
+        .select(*chosen.columns, (F.col("_through") - members_from("record_no")).alias("file_row_number"))
+        .where(F.col("file_row_number") > 0)
+    )
+
+
 def restore_landing_files(records: DataFrame, root: str) -> list[date]:
     """Write archived records back under `root` as CSV files that all land at once; returns their landing days.
 
