@@ -50,7 +50,7 @@ def exactly(formula: Callable[..., Mapping[str, Ratio]], inputs: Sequence[Column
     fields = list(to_arrow_type(schema))
 
     def evaluate(*columns: pa.Array) -> pa.Array:
-        exact = formula(*map(_from_decimals, columns))
+        exact = formula(*map(from_decimals, columns))
         return pa.StructArray.from_arrays(
             [_to_decimals(exact[field.name], field.type) for field in fields], fields=fields
         )
@@ -59,7 +59,7 @@ def exactly(formula: Callable[..., Mapping[str, Ratio]], inputs: Sequence[Column
     return F.arrow_udf(evaluate, schema).asNondeterministic()(*inputs)
 
 
-def _from_decimals(values: pa.Decimal128Array) -> Ratio:
+def from_decimals(values: pa.Decimal128Array) -> Ratio:
     """Arrow holds each decimal's digits as a 128-bit integer, the low half first. Few need the high half."""
     low, high = np.frombuffer(values.buffers()[1], "<i8", 2 * len(values), 16 * values.offset).reshape(-1, 2).T
     digits, excess = low.astype(object), high + (low < 0)

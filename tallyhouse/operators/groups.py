@@ -23,10 +23,10 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     return rows.join(totals_for_join(rows, keys, **totals), list(keys), "left")
 
 
-def gather(rows: DataFrame, key: str) -> DataFrame:
+def gather(rows: DataFrame, *keys: str) -> DataFrame:
     """Put each key's rows next to each other, so that partial sums absorb them, but split a hot key.
 
     Rebalancing by the key itself would let a later aggregate skip its shuffle, and so forbid the split.
     """
-    hashed = rows.withColumn("_spread", F.xxhash64(key))
+    hashed = rows.withColumn("_spread", F.xxhash64(*keys))
     return hashed.hint("rebalance", "_spread").sortWithinPartitions("_spread").drop("_spread")

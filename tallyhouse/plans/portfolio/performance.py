@@ -1,6 +1,7 @@
 """Return and risk per account."""
 
 import math
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,7 +14,8 @@ from tallyhouse.functions.dates import day_of
 from tallyhouse.functions.decimals import ZERO, total
 from tallyhouse.functions.solvers import bisect_root
 from tallyhouse.operators.calendars import on_each_day, until_superseded
-from tallyhouse.operators.groups import gather, totals_for_join
+from tallyhouse.operators.groups import totals_for_join
+from tallyhouse.operators.growth import chained_growth
 from tallyhouse.plans.inputs import AS_OF, completed_trades, valid
 from tallyhouse.plans.markets.returns import daily_returns
 from tallyhouse.session import checkpoint
@@ -99,21 +101,13 @@ def time_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     `daily_factor` their geometric mean. The trades are those of `money_weighted_return`.
     """
     portfolio = ["account_id", "trade_currency"]
-    previous_value = F.coalesce(F.lag("value").over(Window.partitionBy(*portfolio).orderBy("place")), F.lit(ZERO))
-    start, end = F.col("start"), F.col("end")
-    log_growth = F.when((start > 0) & (end > 0), F.log(end.cast("double") / start.cast("double")))
-    return (
-        _daily_values(*_year_to_date(spark, data_dir, as_of), as_of)
-        .withColumns({"start": previous_value + F.col("purchases"), "end": F.col("value") + F.col("sales")})
-        .groupBy(*portfolio)
-        .agg(
-            *named(
-                trades=F.sum("trades"),
-                invested_days=F.count(log_growth).cast("int"),
-                growth_factor=F.exp(F.sum(log_growth)),
-                daily_factor=F.exp(F.avg(log_growth)),
-            )
-        )
+    days = [as_of - timedelta(days=back) for back in range(as_of.timetuple().tm_yday)]
+    spells = _priced_spells(*_year_to_date(spark, data_dir, as_of), days)
+    return chained_growth(spells, portfolio, len(days)).select(
+        *portfolio,
+        "trades",
+        "invested_days",
+        *named(growth_factor=F.exp("log_growth"), daily_factor=F.exp(F.try_divide("log_growth", "invested_days"))),
     )
 
 
@@ -129,19 +123,18 @@ def _in_millionths(price: str) -> Column:
     return (F.col(price) * 1_000_000).cast("decimal(18,0)")
 
 
-def _daily_values(trades: DataFrame, prices: DataFrame, as_of: date) -> DataFrame:
-    """Per account, currency and day of the year (`place`): `value`, `purchases` and `sales` in millionths.
+def _priced_spells(trades: DataFrame, prices: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The spells in which a quantity is `held`, from day `first` of the year on, with amounts in millionths.
 
-    Each spell of constant quantity takes its stretch of the security's daily prices as an array. Days are only
-    unrolled once an account's spells lie together, straight into partial sums. A security's first price also
+    Each spell takes its stretch of the security's daily `prices` as an array. A security's first price also
     holds for the days before it, and one without any is left out.
     """
-    days = [as_of - timedelta(days=back) for back in range(as_of.timetuple().tm_yday)]
     is_first = F.lag("price_date").over(Window.partitionBy("security_id").orderBy("price_date")).isNull()
     quotes = until_superseded(prices, ["security_id"], "price_date").withColumn(
         "effective_start_date", F.when(is_first, F.lit(min(days))).otherwise(F.col("price_date"))
     )
-    by_day = F.sort_array(F.collect_list(F.struct("day", _in_millionths("adjusted_close_price").alias("price"))))
+    price = _in_millionths("adjusted_close_price").cast("bigint")
+    by_day = F.sort_array(F.collect_list(F.struct("day", price.alias("price"))))
     daily_prices = totals_for_join(on_each_day(quotes, days, "day"), ["security_id"], prices=by_day["price"])
 
     holding, amount = ["account_id", "trade_currency", "security_id"], F.col("quantity") * _in_millionths("trade_price")
@@ -154,13 +147,6 @@ def _daily_values(trades: DataFrame, prices: DataFrame, as_of: date) -> DataFram
         .withColumn("days", F.lead("first", default=len(days) + 1).over(in_order) - F.col("first"))
         .join(daily_prices, "security_id")
         .withColumn("prices", F.slice("prices", F.col("first"), F.col("days")))
-        .transform(gather, "account_id")
-        .select("*", F.posexplode("prices").alias("offset", "price"))
-        .groupBy("account_id", "trade_currency", (F.col("first") + F.col("offset")).alias("place"))
-        .agg(
-            total(F.col("held") * F.col("price")).alias("value"),
-            *(F.sum(F.when(F.col("offset") == 0, F.col(name)).otherwise(0)).alias(name) for name in flows),
-        )
     )
 
 

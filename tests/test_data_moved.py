@@ -1,11 +1,14 @@
 """Jobs move no more rows and bytes than their results need, even where Spark broadcasts nothing by itself."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.feeds import TRADES
+from tallyhouse.feeds import PRICES, TRADES
+from tallyhouse.operators.growth import chained_growth
 from tallyhouse.plans.loads.landing import landing_parse_errors
+from tallyhouse.plans.portfolio.performance import time_weighted_return
 from tests.builders import MORNING, csv_line, record, values, write_data
-from tests.plan_checks import rows_moved
+from tests.plan_checks import physical_plan, rows_moved
 
 
 @pytest.fixture(autouse=True)
@@ -24,3 +27,28 @@ def test_failed_records_are_numbered_without_shuffling_the_good_ones(spark, tmp_
     expected = [(number, "quantity") for number, text in enumerate(filter(str.strip, texts)) if text == bad]
     assert values(failed, "file_row_number", "error_field") == expected
     assert 0 < moved["shuffled"] < len(texts) / 5
+
+
+def test_returns_are_chained_without_shuffling_a_row_per_day(spark, tmp_path):
+    trades = [record(TRADES, trade_id=f"T{n}", account_id=f"A{n}") for n in range(100)]
+    folder = write_data(tmp_path, {TRADES: trades, PRICES: [record(PRICES)]})
+    with rows_moved(spark) as moved:
+        returns = values(time_weighted_return(spark, folder), "trades", "invested_days", "growth_factor")
+    assert returns == [(1, 114, pytest.approx(6 / 5))] * 100
+    assert 0 < moved["shuffled"] < 10 * len(trades)
+
+
+def test_huge_amounts_cancel_across_the_parts_of_a_hot_portfolio(spark, configure, scattered):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "100"})
+    spells = spark.range(201, numPartitions=8).selectExpr(
+        "'A1' as account_id",
+        "1L as trades",
+        "if(id = 200, 2, 1) as first",
+        "cast(case when id < 100 then 1e30BD when id < 200 then -1e30BD else 1 end as decimal(38,4)) as held",
+        "if(id = 200, array(6L, 9L), array(7L, 8L, 999999999999L)) as prices",
+        "cast(if(id = 200, 5, 0) as decimal(38,4)) as purchases",
+        "cast(0 as decimal(38,4)) as sales",
+    )
+    growth = chained_growth(spells, ["account_id"], 3).select("trades", "invested_days", F.exp("log_growth"))
+    assert list(map(tuple, growth.collect())) == [(201, 2, pytest.approx(9 / 5))]
+    assert "skewed" in physical_plan(growth)
