@@ -66,10 +66,17 @@ def merge_upsert(stored: DataFrame, batches: DataFrame, key: str, fingerprint: C
     )
 
 
-def mark_new(stored: DataFrame, batches: DataFrame, key: str) -> DataFrame:
-    """Add `is_new` for an insert-only table: true the first time a key comes, and for every null key."""
+def mark_new(stored: DataFrame, batches: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
+    """Add `is_new` for an insert-only table: true the first time a key comes, and for every null key.
+
+    Column `count_as` tells how many batch rows a new row stands for, so the others can be dropped uncounted.
+    """
     rows, history = timeline(stored.select(key), batches, key)
-    marked = rows.withColumn("is_new", F.isnull(key) | (F.row_number().over(history) == 1))
+    marks = {"is_new": F.isnull(key) | (F.row_number().over(history) == 1)}
+    if count_as:
+        all_days = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        marks[count_as] = F.when(F.isnull(key), 1).otherwise(F.count_if(~F.col(STORED)).over(all_days))
+    marked = rows.withColumns(marks)
     return marked.where(~F.col(STORED)).drop(STORED, KEY_HASH)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import ColumnOrName, column
 from tallyhouse.operators.dedup import KEY_HASH
+from tallyhouse.operators.groups import totals_for_join
 from tallyhouse.operators.merge import STORED, next_non_null, timeline
 
 OPENED = "OPENED"
@@ -75,3 +76,20 @@ def lookup_version(rows: DataFrame, versions: DataFrame, key: str, day: str, **w
     )
     joined = rows.join(offered, (F.col(key) == F.col("_version_of")) & in_effect(day), "left")
     return joined.drop("_version_of", "effective_start_date", "effective_end_date")
+
+
+def with_version_list(rows: DataFrame, versions: DataFrame, key: str, name: str, **wanted: str) -> DataFrame:
+    """The join of `lookup_version` alone: add all versions of `key` as a list in column `name`."""
+    values = F.struct(*(F.col(source).alias(each) for each, source in wanted.items()))
+    listed = F.collect_list(F.struct("effective_start_date", "effective_end_date", values.alias("wanted")))
+    return rows.join(totals_for_join(versions.where(F.isnotnull(key)), [key], **{name: listed}), key, "left")
+
+
+def pick_version(rows: DataFrame, name: str, day: str) -> DataFrame:
+    """Replace the list in column `name` by the columns of the version in effect on `day`, or by nulls."""
+
+    def covers_day(version: Column) -> Column:
+        return F.col(day).between(version["effective_start_date"], F.coalesce(version["effective_end_date"], day))
+
+    picked = rows.withColumn(name, F.explode_outer(F.filter(name, covers_day)))
+    return picked.select("*", f"{name}.wanted.*").drop(name)

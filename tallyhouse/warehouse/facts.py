@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import AMOUNT, CASH, PRICE, TIMESTAMP, TRADES, Feed
+from tallyhouse.feeds import AMOUNT, CASH, LINEAGE, PRICE, TIMESTAMP, TRADES, Feed
 from tallyhouse.functions.amounts import cash_amounts, trade_amounts
 from tallyhouse.functions.cleaning import UNKNOWN, fill_defaults
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.functions.decimals import ZERO
 from tallyhouse.operators.merge import insert_new_only, mark_new
-from tallyhouse.operators.versions import assign_surrogate_keys, lookup_version
+from tallyhouse.operators.versions import assign_surrogate_keys, lookup_version, pick_version, with_version_list
 from tallyhouse.sources.tables import BROADCAST_ROWS, Table, empty_frame, measured, stage_measured
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, Dimension, dimension_table
@@ -135,15 +135,25 @@ def fact_table(warehouse: Warehouse, fact: Fact) -> Table:
 def link_dimensions(rows: DataFrame, versions: Mapping[Dimension, DataFrame], day: str = "load_date") -> DataFrame:
     """Add each dimension's link columns for the version in effect on `day`.
 
-    The customer is the owner named by the account's version, and its id is only kept if it links too.
+    The customer is the owner named by the account's version, and its id is only kept if it links too. Accounts
+    bring their owners' versions along, so the rows are not shuffled by customer.
     """
+
+    def links(dimension: Dimension) -> dict[str, str]:
+        return {dimension.surrogate_key: dimension.surrogate_key, dimension.since: "effective_start_date"}
+
     for dimension, stored in versions.items():
-        wanted = {dimension.surrogate_key: dimension.surrogate_key, dimension.since: "effective_start_date"}
+        if dimension is DIM_CUSTOMER:
+            rows = pick_version(rows, "_owner", day)
+            rows = rows.withColumn("customer_id", F.when(F.isnotnull(dimension.since), F.col("customer_id")))
+            continue
+        wanted = links(dimension)
         if dimension is DIM_ACCOUNT:
             wanted["customer_id"] = "customer_id"
+        if dimension is DIM_ACCOUNT and DIM_CUSTOMER in versions:
+            stored = with_version_list(stored, versions[DIM_CUSTOMER], "customer_id", "_owner", **links(DIM_CUSTOMER))
+            wanted["_owner"] = "_owner"
         rows = lookup_version(rows, stored, dimension.key, day, **wanted)
-        if dimension is DIM_CUSTOMER:
-            rows = rows.withColumn("customer_id", F.when(F.isnotnull(dimension.since), F.col("customer_id")))
     return rows.withColumns(fill_defaults({dimension.surrogate_key: UNLINKED for dimension in versions}))
 
 
@@ -172,14 +182,16 @@ def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) ->
             offered = rows.count()
             rows, staged = stage_measured(insert_new_only(table.read(matching=rows.select(key)), rows, [key]))
             unknown = staged["row_count"]
-        linked = link_dimensions(rows, _linkable_versions(warehouse, fact, rows, unknown))
+        # Rows and values that will not be stored are dropped before the joins shuffle them.
+        marked = mark_new(empty_frame(warehouse.spark, fact.columns), rows, key, count_as="arrivals")
+        days = {name: F.col(name).cast(kind) for name, kind in fact.measures.items() if kind == "date"}
+        first = marked.where("is_new").withColumns(days).drop("is_new", "created_at", "updated_at", *LINEAGE)
+        linked = link_dimensions(first, _linkable_versions(warehouse, fact, rows, unknown))
         # The last shuffle is by ranges of ids: a lookup can then skip whole files, and a hot account bloats none.
-        marked, counts = measured(
-            mark_new(empty_frame(warehouse.spark, fact.columns), linked.repartitionByRange(key), key),
-            processed=F.count("is_new"),
-            inserted=F.count_if("is_new"),
+        ranged, counts = measured(
+            linked.repartitionByRange(key), processed=F.coalesce(F.sum("arrivals"), F.lit(0)), inserted=F.count("*")
         )
-        new = marked.where("is_new").withColumns(fact.amounts() | {"load_timestamp": timestamp(run.started_at)})
+        new = ranged.withColumns(fact.amounts() | {"load_timestamp": timestamp(run.started_at)})
         table.append(
             assign_surrogate_keys(new, fact.surrogate_key, table.summary().get("last_key", 0)),
             run.id,

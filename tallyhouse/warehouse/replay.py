@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from tallyhouse.feeds import PRICES, Feed
 from tallyhouse.functions import named
 from tallyhouse.functions.cleaning import fill_defaults, unknown_as_null
+from tallyhouse.operators.dedup import dedup_latest
 from tallyhouse.operators.merge import mark_new
 from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.versions import OPENED
 from tallyhouse.session import in_parallel, stage
 from tallyhouse.sources.tables import Table, empty_frame
-from tallyhouse.warehouse.cleansing import DAILY, cleanse
+from tallyhouse.warehouse.cleansing import CLEANSERS, DAILY, cleanse
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import Dimension, dimension_table, load_dimension, version_outcomes
 from tallyhouse.warehouse.facts import FACT_TRADE, Fact, fact_table, load_fact
@@ -35,6 +36,11 @@ _LEDGER_COLUMNS = {
     "run_id": "string",
 }
 
+# An id is hot from about this many rows on. Past the most frequent ones, none has a thousandth of all rows.
+_HOT_ROWS = 10_000
+_HOT_IDS = 1000
+_SAMPLED_SHARE = 0.001
+
 
 def cleanse_daily(history: DataFrame, target: Dimension | Fact) -> DataFrame:
     """Cleanse each load day alone, reading ids as `target` does."""
@@ -129,11 +135,26 @@ def _pending_batches(
     The last loaded day's earlier rows are offered again, as a new row may have removed their rival. That is
     harmless where they have an id to be known by.
     """
-    batches = valid_batches(_claim(warehouse, target.name, table, history, run), target)
+    claimed = _claim(warehouse, target.name, table, history, run)
     if not table.commits():
-        return batches
+        return valid_batches(_partitioned_by_id(claimed, target.feed), target)
     is_repeatable = F.isnotnull(target.feed.key) & (F.col("load_date") >= _loaded_through(table))
-    return stage(batches.where(F.col("is_pending") | is_repeatable))
+    return stage(valid_batches(claimed, target).where(F.col("is_pending") | is_repeatable))
+
+
+def _partitioned_by_id(history: DataFrame, feed: Feed) -> DataFrame:
+    """Let one shuffle serve both the cleansing of each day and the merging of days, where both go by id alone.
+
+    Rows without an id, or with one that is frequent in a sample, are cut to each day's newest beforehand, as
+    cleansing would cut them, so that they swamp no task. A miss only costs time.
+    """
+    if CLEANSERS[feed].same_record:
+        return history
+    counts = history.select(feed.key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(feed.key).count()
+    frequent = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).take(_HOT_IDS)
+    is_hot = F.isnull(feed.key) | F.col(feed.key).isin([row[feed.key] for row in frequent])
+    reduced = dedup_latest(history.where(is_hot), [feed.key, *DAILY])
+    return history.where(~is_hot).unionByName(reduced).repartition(feed.key)
 
 
 def _loaded_through(table: Table) -> Column:

@@ -1,13 +1,17 @@
 """Jobs move no more rows and bytes than their results need, even where Spark broadcasts nothing by itself."""
 
+from datetime import date, datetime
+
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import PRICES, TRADES
+from tallyhouse.feeds import CUSTOMERS, PRICES, TRADES
 from tallyhouse.operators.growth import chained_growth
 from tallyhouse.plans.loads.landing import landing_parse_errors
 from tallyhouse.plans.portfolio.performance import time_weighted_return
-from tests.builders import MORNING, csv_line, record, values, write_data
+from tallyhouse.warehouse.facts import FACT_TRADE
+from tallyhouse.warehouse.replay import replay_dimension, replay_fact
+from tests.builders import MORNING, csv_line, history, record, values, write_data
 from tests.plan_checks import physical_plan, rows_moved
 
 
@@ -52,3 +56,45 @@ def test_huge_amounts_cancel_across_the_parts_of_a_hot_portfolio(spark, configur
     growth = chained_growth(spells, ["account_id"], 3).select("trades", "invested_days", F.exp("log_growth"))
     assert list(map(tuple, growth.collect())) == [(201, 2, pytest.approx(9 / 5))]
     assert "skewed" in physical_plan(growth)
+
+
+def on(day):
+    """The columns of a record that is loaded on this day of March."""
+    return {"load_timestamp": datetime(2024, 3, day), "source_file_name": f"{day}.csv"}
+
+
+def repeated(rows, times, **columns):
+    """Each delivered row so many `times`, with `columns` worked out from its number `n`."""
+    numbered = rows.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(times))))
+    columns["file_row_number"] = "bigint(n)"
+    return numbered.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def test_only_first_arrivals_are_shuffled_to_be_linked(spark, warehouse):
+    emails = [record(CUSTOMERS, **on(5)), record(CUSTOMERS, email="new@example.com", **on(6))]
+    for dimension in FACT_TRADE.dimensions:
+        records = emails if dimension.feed is CUSTOMERS else [record(dimension.feed)]
+        replay_dimension(warehouse, dimension, history(spark, dimension.feed, *records))
+    sent = [
+        record(TRADES, trade_id=f"T{first}-", **on(day) | {"source_file_name": f"{day}-{first}.csv"})
+        for first in (4, 5, 6)
+        for day in (first, 7)
+    ]
+    trades = repeated(history(spark, TRADES, *sent), 500, trade_id="trade_id || n")
+    with rows_moved(spark) as moved:
+        table = replay_fact(warehouse, FACT_TRADE, trades)
+    links = table.read().groupBy("customer_id", "customer_since").count()
+    assert values(links, *links.columns) == [
+        (None, None, 500), ("C1", date(2024, 3, 5), 500), ("C1", date(2024, 3, 6), 500)
+    ]
+    job = warehouse.log.read().where("target_object = 'gold.fact_trade'")
+    assert values(job, "rows_processed", "rows_inserted") == [(3000, 1500)]
+    assert 0 < moved["shuffled"] < 3000 + 3.5 * 1500
+
+
+def test_rows_with_a_hot_or_missing_id_are_reduced_before_the_shuffle(spark, warehouse):
+    trades = repeated(history(spark, TRADES, record(TRADES)), 80_000, trade_id="if(n % 2 = 0, 'T1', null)")
+    with rows_moved(spark) as moved:
+        table = replay_fact(warehouse, FACT_TRADE, trades.withColumn("quantity", F.col("n").cast("decimal(18,4)")))
+    assert values(table.read(), "trade_id", "quantity") == [(None, 79_999), ("T1", 80_000)]
+    assert 0 < moved["shuffled"] < 2000
