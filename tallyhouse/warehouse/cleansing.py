@@ -228,18 +228,21 @@ def cleanse_each(rows: DataFrame, feed: Feed) -> DataFrame:
 def cleanse(rows: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
     """Keep the newest row per id and then per record, standardised and with its `dq_status` and reason.
 
-    Rows are reduced before they are classified, so a bad correction hides the good version before it.
-    Rows that differ in the columns `per` belong to different batches and do not compete.
+    Rows compete whatever their status, so a bad correction hides the good version before it. Rows that differ
+    in the columns `per` belong to different batches and do not compete. Each row is judged before the shuffles,
+    which then need not carry the fields that only the rules read.
     """
-    return cleanse_unique(dedup_latest(rows, [feed.key, *per]), feed, per)
+    return _newest_per_record(dedup_latest(cleanse_each(rows, feed), [feed.key, *per]), feed, per)
 
 
 def cleanse_unique(rows: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:
     """`cleanse` with one shuffle less, for batches that hold each id once, as bronze's changes do."""
-    cleanser, kept = CLEANSERS[feed], standardise(rows, feed)
-    if cleanser.same_record:
-        kept = dedup_latest(kept, [*cleanser.record_key(), *per])
-    return classify_quality(kept, cleanser.rules())
+    return _newest_per_record(cleanse_each(rows, feed), feed, per)
+
+
+def _newest_per_record(rows: DataFrame, feed: Feed, per: Sequence[str]) -> DataFrame:
+    cleanser = CLEANSERS[feed]
+    return dedup_latest(rows, [*cleanser.record_key(), *per]) if cleanser.same_record else rows
 
 
 def valid_rows(rows: DataFrame, feed: Feed, per: Sequence[str] = ()) -> DataFrame:

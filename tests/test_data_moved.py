@@ -1,5 +1,6 @@
 """Jobs move no more rows and bytes than their results need, even where Spark broadcasts nothing by itself."""
 
+import re
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, PRICES, TRADES
 from tallyhouse.operators.growth import chained_growth
+from tallyhouse.plans.inputs import valid
 from tallyhouse.plans.loads.landing import landing_parse_errors
 from tallyhouse.plans.portfolio.performance import time_weighted_return
 from tallyhouse.warehouse.facts import FACT_TRADE
@@ -98,3 +100,11 @@ def test_rows_with_a_hot_or_missing_id_are_reduced_before_the_shuffle(spark, war
         table = replay_fact(warehouse, FACT_TRADE, trades.withColumn("quantity", F.col("n").cast("decimal(18,4)")))
     assert values(table.read(), "trade_id", "quantity") == [(None, 79_999), ("T1", 80_000)]
     assert 0 < moved["shuffled"] < 2000
+
+
+def test_fields_that_only_the_rules_read_are_not_shuffled(spark, tmp_path):
+    spoilt = [record(PRICES, price_id="P2", security_id="S2", low_price=low) for low in (5, 99)]
+    prices = valid(spark, write_data(tmp_path, {PRICES: [record(PRICES), *spoilt]}), PRICES).select("security_id")
+    shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(prices, "formatted"))
+    assert shuffled and not any("low_price" in columns for columns in shuffled)
+    assert values(prices, "security_id") == ["S1"]
