@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.tables import stage_measured
+
+# The most words that are broadcast. They are 64 MB of numbers, and cover up to 256 million rows.
+BROADCAST_WORDS = 4_000_000
+
 
 def word_of(name: str) -> Column:
     """The word in which the number in column `name` has its bit."""
@@ -20,3 +25,14 @@ def packed(rows: DataFrame, name: str, per: Sequence[str] = ()) -> DataFrame:
 def members_from(name: str) -> Column:
     """How many members of its word are at least as great as the number in column `name`."""
     return F.expr(f"bit_count(shiftrightunsigned(bits, int({name} & 63)))")
+
+
+def only_members(rows: DataFrame, wanted: DataFrame, name: str) -> DataFrame:
+    """The rows whose number in column `name` is among those of `wanted`.
+
+    Packed, far more surrogate keys can be broadcast than as rows, so `rows` are picked without a shuffle.
+    """
+    words, counts = stage_measured(packed(wanted, name))
+    strategy = "broadcast" if counts["row_count"] <= BROADCAST_WORDS else "shuffle_merge"
+    is_member = (word_of(name) == F.col("word")) & F.expr(f"getbit(bits, int({name} & 63)) = 1")
+    return rows.join(words.hint(strategy), is_member, "left_semi")

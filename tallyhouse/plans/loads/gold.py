@@ -11,6 +11,7 @@ from tallyhouse.functions import named
 from tallyhouse.functions.checks import check_pattern
 from tallyhouse.functions.dates import timestamp
 from tallyhouse.operators import union_all
+from tallyhouse.operators.bitsets import only_members
 from tallyhouse.plans.inputs import AS_OF, open_warehouse, valid
 from tallyhouse.sources.history import read_history
 from tallyhouse.sources.tables import Table
@@ -160,9 +161,11 @@ def fact_trade_restatement(spark: SparkSession, data_dir: str, warehouse_dir: st
     before = table.read()
     restate_trades(warehouse, valid(spark, data_dir, TRADES), run)
     shown = {"trade_status": "status", "quantity": "quantity", "trade_price": "price", "net_trade_amount": "net_amount"}
+    restated = table.changes(run.id)
     return (
-        before.alias("old")
-        .join(table.changes(run.id).alias("new"), ["trade_id", "load_date"])
+        only_members(before, restated, FACT_TRADE.surrogate_key)
+        .alias("old")
+        .join(restated.alias("new"), ["trade_id", "load_date"])
         .select(
             "trade_id",
             "load_date",

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import any_of
 from tallyhouse.functions.amounts import trade_amounts
+from tallyhouse.operators.bitsets import only_members
 from tallyhouse.operators.dedup import first_per_key
+from tallyhouse.session import stage
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_SECURITY, Dimension, dimension_table
 from tallyhouse.warehouse.facts import FACT_TRADE, UNLINKED, fact_table
@@ -49,15 +51,19 @@ def repair_late_links(warehouse: Warehouse, run: Run) -> None:
 
 
 def restate_trades(warehouse: Warehouse, latest: DataFrame, run: Run) -> None:
-    """Give stored trades the status and amounts of their `latest` valid version, one row per trade id."""
+    """Give stored trades the status and amounts of their `latest` valid version, one row per trade id.
+
+    Only the compared values of all trades are shuffled. Whole rows are fetched for those that differ.
+    """
     table = fact_table(warehouse, FACT_TRADE)
     with warehouse.log.job("silver.trades", _TARGET, run.id, action="restate") as job:
         amounts = trade_amounts()
         replaced = list(dict.fromkeys([*RESTATED_FOR, "trade_type", "exchange_fee", *amounts]))
-        offered = latest.withColumns(amounts).select(
-            "trade_id", *(F.col(name).alias(f"new_{name}") for name in replaced)
-        )
-        differs = any_of(~F.equal_null(name, f"new_{name}") for name in RESTATED_FOR)
-        changed = table.read().join(offered, "trade_id").where(differs)
-        restated = table.upsert(changed.withColumns({name: F.col(f"new_{name}") for name in replaced}), run.id)
+        key = FACT_TRADE.surrogate_key
+        stored = table.read().select(key, "trade_id", *(F.col(name).alias(f"old_{name}") for name in RESTATED_FOR))
+        compared = latest.drop(key).join(stored, "trade_id").withColumns(amounts)
+        differs = any_of(~F.equal_null(name, f"old_{name}") for name in RESTATED_FOR)
+        news = stage(compared.where(differs).select(key, *replaced))
+        changed = only_members(table.read(), news, key).drop(*replaced).join(news, key)
+        restated = table.upsert(changed, run.id)
         job.count(restated["row_count"], updated=restated["row_count"])

@@ -29,7 +29,7 @@ def rows_made(rows, operator):
 
 @contextmanager
 def rows_moved(spark):
-    """Counts the rows that the block's jobs have `read` from files and `shuffled`."""
+    """Counts the rows that the block's jobs have `read` from files and `shuffled`, and the `shuffled_bytes`."""
     context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -42,3 +42,4 @@ def rows_moved(spark):
         if tracker.getStageInfo(stage):
             attempt = store.lastStageAttempt(stage)
             moved.update(read=attempt.inputRecords(), shuffled=attempt.shuffleWriteRecords())
+            moved.update(shuffled_bytes=attempt.shuffleWriteBytes())

@@ -7,10 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.feeds import CUSTOMERS, PRICES, TRADES
+from tallyhouse.operators.bitsets import only_members
 from tallyhouse.operators.growth import chained_growth
 from tallyhouse.plans.inputs import valid
 from tallyhouse.plans.loads.landing import landing_parse_errors
 from tallyhouse.plans.portfolio.performance import time_weighted_return
+from tallyhouse.warehouse.core import Run
+from tallyhouse.warehouse.corrections import restate_trades
 from tallyhouse.warehouse.facts import FACT_TRADE
 from tallyhouse.warehouse.replay import replay_dimension, replay_fact
 from tests.builders import MORNING, csv_line, history, record, values, write_data
@@ -108,3 +111,21 @@ def test_fields_that_only_the_rules_read_are_not_shuffled(spark, tmp_path):
     shuffled = re.findall(r"\) Exchange\nInput .*", physical_plan(prices, "formatted"))
     assert shuffled and not any("low_price" in columns for columns in shuffled)
     assert values(prices, "security_id") == ["S1"]
+
+
+def test_a_restatement_shuffles_whole_rows_only_of_changed_trades(spark, warehouse):
+    trade = history(spark, TRADES, record(TRADES))
+    trades = repeated(trade, 3000, trade_id="'T' || n", account_id="sha2(string(n), 512)")
+    table, run = replay_fact(warehouse, FACT_TRADE, trades), Run()
+    kept = values(table.read().where("trade_id = 'T64'"), "trade_sk", "account_id")
+    with rows_moved(spark) as moved:
+        restate_trades(warehouse, trades.withColumn("quantity", F.expr("if(n = 64, 30, quantity)")), run)
+    assert values(table.changes(run.id), "trade_sk", "account_id", "net_trade_amount") == [(*kept[0], 150)]
+    assert 0 < moved["shuffled_bytes"] < 3000 * 64
+
+
+@pytest.mark.parametrize("most_words", [0, 100])
+def test_packed_keys_pick_exactly_their_rows(spark, monkeypatch, most_words):
+    monkeypatch.setattr("tallyhouse.operators.bitsets.BROADCAST_WORDS", most_words)
+    rows, wanted = spark.range(-70, 200).union(spark.range(2**40, 2**40 + 70)), [-65, -1, 0, 63, 64, 2**40 + 63]
+    assert values(only_members(rows, rows.where(F.col("id").isin(wanted)), "id"), "id") == wanted
