@@ -92,10 +92,16 @@ def load_positions(warehouse: Warehouse, prices: DataFrame, days: Sequence[date]
         daily = _daily_holdings(holdings, changes, days, changed_accounts_only=is_repeat)
         securities = dimension_table(warehouse, DIM_SECURITY).read()
         priced = attach_latest_price(daily.where(F.col("trades") > 0), securities, prices, last_day)
-        positions = value_positions(with_portfolio_weight(priced, ["position_date", "account_sk"]))
-
-        stored = table.read().where(F.col("position_date").isin(list(days)))
-        new = insert_new_only(stored, positions, _ONCE_PER).withColumn("load_timestamp", timestamp(run.started_at))
+        weighted = with_portfolio_weight(priced, ["position_date", "account_sk"])
+
+        # Only rows that get past the stored ones are valued. A day's first snapshot needs no join for that.
+        accounts = changes.select("account_sk") if is_repeat else None
+        is_same_day = F.col("position_date").isin(list(days))
+        stored = table.read(accounts, counts["row_count"]).where(is_same_day)
+        if not is_repeat and stored.isEmpty():
+            stored = stored.limit(0)
+        positions = value_positions(insert_new_only(stored, weighted, _ONCE_PER))
+        new = positions.withColumn("load_timestamp", timestamp(run.started_at))
         keyed = assign_surrogate_keys(new, _SURROGATE_KEY, table.summary().get("last_key", 0))
         written = table.append(keyed, run.id, last_key=F.max(_SURROGATE_KEY), position_date=F.lit(last_day))
 

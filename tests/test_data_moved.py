@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import CUSTOMERS, PRICES, TRADES
+from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, FEEDS, PRICES, TRADES
 from tallyhouse.operators.bitsets import only_members
 from tallyhouse.operators.growth import chained_growth
 from tallyhouse.plans.inputs import valid
@@ -15,7 +15,8 @@ from tallyhouse.plans.portfolio.performance import time_weighted_return
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.corrections import restate_trades
 from tallyhouse.warehouse.facts import FACT_TRADE
-from tallyhouse.warehouse.replay import replay_dimension, replay_fact
+from tallyhouse.warehouse.positions import load_positions, position_table
+from tallyhouse.warehouse.replay import replay_dimension, replay_fact, replay_with_dimensions
 from tests.builders import MORNING, csv_line, history, record, values, write_data
 from tests.plan_checks import physical_plan, rows_moved
 
@@ -129,3 +130,28 @@ def test_packed_keys_pick_exactly_their_rows(spark, monkeypatch, most_words):
     monkeypatch.setattr("tallyhouse.operators.bitsets.BROADCAST_WORDS", most_words)
     rows, wanted = spark.range(-70, 200).union(spark.range(2**40, 2**40 + 70)), [-65, -1, 0, 63, 64, 2**40 + 63]
     assert values(only_members(rows, rows.where(F.col("id").isin(wanted)), "id"), "id") == wanted
+
+
+def load_accounts_with_a_trade_each(warehouse, count):
+    rows = {feed: history(warehouse.spark, feed, record(feed)) for feed in FEEDS}
+    rows[ACCOUNTS] = repeated(rows[ACCOUNTS], count, account_id="'A' || n", account_number="'N' || n")
+    rows[TRADES] = repeated(rows[TRADES], count, trade_id="'T' || n", account_id="'A' || n")
+    replay_with_dimensions(warehouse, FACT_TRADE, rows.__getitem__)
+
+
+def take_snapshot(warehouse):
+    """The rows that a snapshot adds, and how many were shuffled for it."""
+    run, prices = Run(), history(warehouse.spark, PRICES, record(PRICES))
+    with rows_moved(warehouse.spark) as moved:
+        load_positions(warehouse, prices.withColumn("position_date", F.col("load_date")), [MORNING.date()], run)
+    added = position_table(warehouse).changes(run.id)
+    return values(added, "security_id", "market_value", "portfolio_weight_pct"), moved["shuffled"]
+
+
+def test_a_repeated_snapshot_shuffles_only_the_changed_accounts(spark, warehouse):
+    load_accounts_with_a_trade_each(warehouse, 2000)
+    take_snapshot(warehouse)
+    later = [record(TRADES, trade_id=f"T-{security}", security_id=security, **on(5)) for security in ("S1", "S2")]
+    replay_fact(warehouse, FACT_TRADE, history(spark, TRADES, *later))
+    added, shuffled = take_snapshot(warehouse)
+    assert added == [(None, 0, 0)] and 0 < shuffled < 200
