@@ -19,7 +19,7 @@ from tallyhouse.functions.dates import first_on_or_after, timestamp
 from tallyhouse.operators.calendars import totals_through
 from tallyhouse.operators.merge import insert_new_only
 from tallyhouse.operators.versions import assign_surrogate_keys, in_effect
-from tallyhouse.sources.tables import Table, stage_measured
+from tallyhouse.sources.tables import BROADCAST_ROWS, Table, stage_measured
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import DIM_SECURITY, dimension_table
 from tallyhouse.warehouse.facts import FACT_TRADE, fact_table, link_columns
@@ -61,16 +61,18 @@ def attach_latest_price(holdings: DataFrame, securities: DataFrame, prices: Data
     """Add the quote that values each row's `security_sk` on its `position_date`; nulls if there is none.
 
     `prices` has each day's price batch under its `position_date`. A quote counts only for the version of its
-    security that was in effect then, which on `last_day` is the current one.
+    security that was in effect then, which on `last_day` is the current one. The quotes are counted, and if they
+    are few enough to broadcast, the holdings are not shuffled.
     """
     is_last_day = F.col("position_date") == F.lit(last_day)
-    quotes = (
+    quotes, counts = stage_measured(
         latest_price(prices, ["position_date"])
         .join(securities, "security_id")
         .where(F.when(is_last_day, F.col("is_current")).otherwise(in_effect("position_date")))
         .select("position_date", "security_sk", "price_date", *QUOTE)
     )
-    return holdings.join(quotes, ["position_date", "security_sk"], "left")
+    strategy = "broadcast" if counts["row_count"] <= BROADCAST_ROWS else "shuffle_merge"
+    return holdings.join(quotes.hint(strategy), ["position_date", "security_sk"], "left")
 
 
 def load_positions(warehouse: Warehouse, prices: DataFrame, days: Sequence[date], run: Run) -> None:
@@ -106,9 +108,8 @@ def load_positions(warehouse: Warehouse, prices: DataFrame, days: Sequence[date]
         written = table.append(keyed, run.id, last_key=F.max(_SURROGATE_KEY), position_date=F.lit(last_day))
 
         # Should the run stop here, the next one takes these changes again, together with its own.
-        touched = holdings.read(changes.select(*_HOLDING_KEY), counts["row_count"])
-        by_holding = touched.unionByName(changes.drop("position_date")).groupBy(*_LINKS)
-        holdings.upsert(by_holding.agg(*_summed()), run.id, fact_commit=F.lit(fact_commit))
+        totals = _new_totals(holdings, changes, days, counts["row_count"])
+        holdings.upsert(totals, run.id, fact_commit=F.lit(fact_commit))
         job.count(processed=counts["trades"] or 0, inserted=written["row_count"])
 
 
@@ -133,5 +134,13 @@ def _daily_holdings(
     return totals_through(movements, list(_LINKS), "position_date", days, "position_date", **sums)
 
 
+def _new_totals(holdings: Table, changes: DataFrame, days: Sequence[date], change_count: int) -> DataFrame:
+    """The totals of the changed holdings. The changes of a single first day are those totals already."""
+    if len(days) == 1 and not holdings.commits():
+        return changes
+    touched = holdings.read(changes.select(*_HOLDING_KEY), change_count)
+    return touched.unionByName(changes.drop("position_date")).groupBy(*_LINKS).agg(*_summed())
+
+
 def _summed() -> list[Column]:
     return [F.sum(name).alias(name) for name in _TOTALS]

@@ -155,3 +155,9 @@ def test_a_repeated_snapshot_shuffles_only_the_changed_accounts(spark, warehouse
     replay_fact(warehouse, FACT_TRADE, history(spark, TRADES, *later))
     added, shuffled = take_snapshot(warehouse)
     assert added == [(None, 0, 0)] and 0 < shuffled < 200
+
+
+def test_a_first_snapshot_shuffles_holdings_only_to_sum_and_weigh_them(warehouse):
+    load_accounts_with_a_trade_each(warehouse, 2000)
+    added, shuffled = take_snapshot(warehouse)
+    assert added == [("S1", 60, 100)] * 2000 and 0 < shuffled < 4.5 * 2000
