@@ -100,11 +100,21 @@ def extend_gold(warehouse: Warehouse, delivered: Mapping[Feed, DataFrame], posit
 
     Positions are priced from the latest price batch, which silver keeps between runs. Rows that were taken
     before are ignored, so repeating a call changes nothing. Returns the run of the snapshot.
+
+    A load reads its rows several times, so new deliveries are picked out of their feed once and staged. A first
+    call takes whole histories, of which only the last price batch is worth a copy.
     """
-    replay_with_dimensions(warehouse, FACT_TRADE, delivered.__getitem__)
+    is_first = not fact_table(warehouse, FACT_TRADE).commits()
+
+    def rows_of(feed: Feed) -> DataFrame:
+        return delivered[feed] if is_first else stage(delivered[feed])
+
+    replay_with_dimensions(warehouse, FACT_TRADE, rows_of)
+    quotes = rows_of(PRICES)
     held_days = map(date.fromisoformat, silver_table(warehouse, PRICES).summary().get("load_dates", ()))
-    last_price_day = max([delivered[PRICES].agg(F.max("load_date")).first()[0] or date.min, *held_days])
-    prices = replay_silver(warehouse, PRICES, delivered[PRICES].where(F.col("load_date") == last_price_day.isoformat()))
+    last_price_day = max([quotes.agg(F.max("load_date")).first()[0] or date.min, *held_days])
+    last_batch = quotes.where(F.col("load_date") == last_price_day.isoformat())
+    prices = replay_silver(warehouse, PRICES, stage(last_batch) if is_first else last_batch)
     run = Run()
     load_positions(warehouse, prices.read().withColumn("position_date", F.lit(position_date)), [position_date], run)
     return run
@@ -145,14 +155,16 @@ def _pending_batches(
 def _partitioned_by_id(history: DataFrame, feed: Feed) -> DataFrame:
     """Let one shuffle serve both the cleansing of each day and the merging of days, where both go by id alone.
 
-    Rows without an id, or with one that is frequent in a sample, are cut to each day's newest beforehand, as
-    cleansing would cut them, so that they swamp no task. A miss only costs time.
+    Rows whose id is frequent in a sample, be it null, are cut to each day's newest beforehand, as cleansing would
+    cut them, so that they swamp no task. Only then is the history read in two parts. A miss only costs time.
     """
     if CLEANSERS[feed].same_record:
         return history
-    counts = history.select(feed.key).dropna().sample(_SAMPLED_SHARE, seed=0).groupBy(feed.key).count()
+    counts = history.select(feed.key).sample(_SAMPLED_SHARE, seed=0).groupBy(feed.key).count()
     frequent = counts.where(F.col("count") >= _HOT_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count")).take(_HOT_IDS)
-    is_hot = F.isnull(feed.key) | F.col(feed.key).isin([row[feed.key] for row in frequent])
+    if not frequent:
+        return history.repartition(feed.key)
+    is_hot = F.isnull(feed.key) | F.col(feed.key).isin([key for key, _ in frequent if key is not None])
     reduced = dedup_latest(history.where(is_hot), [feed.key, *DAILY])
     return history.where(~is_hot).unionByName(reduced).repartition(feed.key)
 
@@ -172,7 +184,11 @@ def _claim(warehouse: Warehouse, name: str, table: Table, history: DataFrame, ru
     loaded_runs = {commit.run_id for commit in table.commits()}
     if loaded_runs:
         failed_runs = [commit.run_id for commit in ledger.commits() if commit.run_id not in loaded_runs]
-        entries = ledger.read(matching=history.select("load_date").distinct()).where(~F.col("run_id").isin(failed_runs))
+        delivered_days = history.agg(F.collect_set("load_date")).first()[0]
+        entries = ledger.read().where(F.col("load_date").isin(delivered_days) & ~F.col("run_id").isin(failed_runs))
+        # Rows of days that are new to the ledger need no join.
+        if entries.isEmpty():
+            entries = entries.limit(0)
         taken = entries.groupBy(*_LEDGER_KEY).agg(F.bit_or("bits").alias("bits"))
         rows = rows.join(taken, _LEDGER_KEY, "left").withColumn(
             "is_pending", ~F.col("bits").bitwiseAND(bit).eqNullSafe(bit)

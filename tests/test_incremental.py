@@ -15,7 +15,7 @@ from tallyhouse.warehouse.dimensions import DIM_CUSTOMER, DIMENSIONS
 from tallyhouse.warehouse.facts import FACT_TRADE, FACTS, fact_table
 from tallyhouse.warehouse.positions import position_table
 from tallyhouse.warehouse.replay import extend_gold, replay_dimension, replay_fact, valid_batches
-from tests.builders import history, record, values
+from tests.builders import history, record, values, write_data
 from tests.plan_checks import rows_moved
 
 
@@ -106,3 +106,28 @@ def test_a_small_load_does_not_read_the_whole_fact(spark, warehouse):
         assert deliver(warehouse, 5, {TRADES: [resent, new]}) == [("A1", "S1", 1_500_010, 9_000_060, 100)]
     assert 0 < moved["read"] < 150_000 / 3 and moved["shuffled"] < 1000
     assert fact_table(warehouse, FACT_TRADE).read().count() == 150_001
+
+
+def test_a_later_run_picks_its_rows_out_of_each_feed_once(spark, warehouse, tmp_path):
+    deliver(warehouse, 4, {feed: [record(feed)] for feed in FEEDS})
+    new = {
+        TRADES: [record(TRADES, trade_id=trade_id, **on(5)) for trade_id in ("T1", "T2", "T2", None, None)],
+        PRICES: [record(PRICES, adjusted_close_price=7, **on(5))],
+    }
+    folder = write_data(tmp_path, {feed: [record(feed)] * 5000 + records for feed, records in new.items()})
+    rows = {feed: read_history(spark, folder, feed).where("load_date = '2024-03-05'") for feed in FEEDS}
+    for expected in ([(30, 210)], []):
+        with rows_moved(spark) as moved:
+            run = extend_gold(warehouse, rows, date(2024, 3, 5))
+        assert values(position_table(warehouse).changes(run.id), "net_quantity", "market_value") == expected
+        assert 0 < moved["read"] < 2.5 * 5000
+
+
+def test_a_first_load_without_hot_ids_reads_its_history_in_one_part(spark, warehouse, tmp_path):
+    odd = [record(TRADES, trade_id=trade_id, quantity=quantity) for trade_id in (None, "", "T1") for quantity in (1, 2)]
+    trades = [*(record(TRADES, trade_id=f"T{n}") for n in range(1000)), *odd]
+    rows = read_history(spark, write_data(tmp_path, {TRADES: trades}), TRADES)
+    with rows_moved(spark) as moved:
+        table = replay_fact(warehouse, FACT_TRADE, rows)
+    assert values(table.read().where("quantity < 10"), "trade_id", "quantity") == [(None, 2), ("", 2), ("T1", 2)]
+    assert 0 < moved["read"] < 3.5 * len(trades)
