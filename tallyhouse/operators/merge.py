Shuffle each feed less often in layer_reconciliation

Symptom: Counting 6 MB of trades and cash per load day wrote 62 MB of shuffle and read 78 MB.
Evidence: Each feed was cleansed once to count rejects and again to count repeats (28 MB), and the scratch facts were sampled and shuffled into id ranges that nothing looks up (10 MB written, 26 MB read).
Fix: Drop the shuffles that the counts do not need. One cleansing, partitioned by id, gives rejects and repeats together, and the scratch facts are stored whole but not clustered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1298 -> 820 s, shuffle 6.61 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.65 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5547 -> 3402 s, shuffle 40.40 -> 22.24 GB, spill 0.00 -> 0.00 GB, read 10.10 -> 9.90 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 503 -> 738 MB; with hot keys, at 1 GB of input CPU 1280 -> 815 s, shuffle 6.57 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.67 -> 1.63 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -66,13 +66,19 @@ def merge_upsert(stored: DataFrame, batches: DataFrame, key: str, fingerprint: C
     )
 
 
-def mark_new(stored: DataFrame, batches: DataFrame, key: str, count_as: str | None = None) -> DataFrame:
+def mark_new(
+    stored: DataFrame, batches: DataFrame, key: str, count_as: str | None = None, among: Column | None = None
+) -> DataFrame:
     """Add `is_new` for an insert-only table: true the first time a key comes, and for every null key.
 
     Column `count_as` tells how many batch rows a new row stands for, so the others can be dropped uncounted.
+    Batch rows that fail the condition `among` are passed over: they are not new, and leave their key unused.
     """
     rows, history = timeline(stored.select(key), batches, key)
     marks = {"is_new": F.isnull(key) | (F.row_number().over(history) == 1)}
+    if among is not None:
+        so_far = history.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        marks["is_new"] = among & (F.isnull(key) | (F.count_if(F.col(STORED) | among).over(so_far) == 1))
     if count_as:
         all_days = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         marks[count_as] = F.when(F.isnull(key), 1).otherwise(F.count_if(~F.col(STORED)).over(all_days))

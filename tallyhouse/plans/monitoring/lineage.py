@@ -22,13 +22,7 @@ from tallyhouse.sources.tables import empty_frame
 from tallyhouse.warehouse.cleansing import valid_rows
 from tallyhouse.warehouse.dimensions import DIM_ACCOUNT, DIM_CUSTOMER, DIM_SECURITY, DIMENSIONS, Dimension
 from tallyhouse.warehouse.facts import FACTS, Fact, fact_table
-from tallyhouse.warehouse.replay import (
-    cleanse_daily,
-    replay_fact,
-    replayed_arrivals,
-    replayed_outcomes,
-    replayed_versions,
-)
+from tallyhouse.warehouse.replay import replay_fact, replayed_arrivals, replayed_outcomes, replayed_versions
 
 _BUSINESS_DATES = {TRADES: "trade_date", CASH: "transaction_date", PRICES: "price_date"}
 
@@ -121,20 +115,15 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, warehouse_dir: str
 
     def counts(fact: Fact) -> DataFrame:
         history = read_history(spark, data_dir, fact.feed)
+        is_repeat = is_valid() & ~F.col("is_new")
         cleansed = (
-            cleanse_daily(history, fact)
+            replayed_arrivals(fact, history, with_rejected=True)
             .groupBy("load_date")
-            .agg(*named(kept=F.count("*"), rejected=F.count_if(~is_valid())))
+            .agg(*named(kept=F.count("*"), rejected=F.count_if(~is_valid()), already_stored=F.count_if(is_repeat)))
         )
-        table = fact_table(warehouse, fact) if warehouse_dir else replay_fact(warehouse, fact, history)
+        table = fact_table(warehouse, fact) if warehouse_dir else replay_fact(warehouse, fact, history, clustered=False)
         stored = table.read().groupBy("load_date").agg(F.count("*").alias("inserted"))
-        repeats = replayed_arrivals(fact, history).where(~F.col("is_new"))
-        days = (
-            _received_per_day(history)
-            .join(cleansed, "load_date", "left")
-            .join(repeats.groupBy("load_date").agg(F.count("*").alias("already_stored")), "load_date", "left")
-            .join(stored, "load_date", "left")
-        )
+        days = _received_per_day(history).join(cleansed, "load_date", "left").join(stored, "load_date", "left")
         return days.fillna(0).withColumns(
             {"feed": F.lit(fact.feed.history), "duplicates": F.col("received") - F.col("kept")}
         )

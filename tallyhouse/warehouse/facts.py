@@ -128,8 +128,9 @@ FACT_CASH = Fact(
 FACTS = (FACT_TRADE, FACT_CASH)
 
 
-def fact_table(warehouse: Warehouse, fact: Fact) -> Table:
-    return warehouse.table(f"gold.{fact.name}", fact.columns, key=[fact.surrogate_key], cluster_by=fact.feed.key)
+def fact_table(warehouse: Warehouse, fact: Fact, clustered: bool = True) -> Table:
+    cluster_by = fact.feed.key if clustered else None
+    return warehouse.table(f"gold.{fact.name}", fact.columns, key=[fact.surrogate_key], cluster_by=cluster_by)
 
 
 def link_dimensions(rows: DataFrame, versions: Mapping[Dimension, DataFrame], day: str = "load_date") -> DataFrame:
@@ -170,9 +171,12 @@ def _linkable_versions(
     return versions
 
 
-def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) -> None:
-    """Append the ids not yet stored from valid silver rows. The dimensions must be loaded first."""
-    table, key = fact_table(warehouse, fact), fact.feed.key
+def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run, clustered: bool = True) -> None:
+    """Append the ids not yet stored from valid silver rows. The dimensions must be loaded first.
+
+    A fact in which no id will be looked up need not be `clustered`, which saves a shuffle and a sort.
+    """
+    table, key = fact_table(warehouse, fact, clustered), fact.feed.key
     if table.commit_of(run.id):
         return
     with warehouse.log.job(f"silver.{fact.feed.name}", f"gold.{fact.name}", run.id) as job:
@@ -188,10 +192,12 @@ def load_fact(warehouse: Warehouse, fact: Fact, batches: DataFrame, run: Run) ->
         first = marked.where("is_new").withColumns(days).drop("is_new", "created_at", "updated_at", *LINEAGE)
         linked = link_dimensions(first, _linkable_versions(warehouse, fact, rows, unknown))
         # The last shuffle is by ranges of ids: a lookup can then skip whole files, and a hot account bloats none.
-        ranged, counts = measured(
-            linked.repartitionByRange(key), processed=F.coalesce(F.sum("arrivals"), F.lit(0)), inserted=F.count("*")
+        laid_out, counts = measured(
+            linked.repartitionByRange(key) if clustered else linked,
+            processed=F.coalesce(F.sum("arrivals"), F.lit(0)),
+            inserted=F.count("*"),
         )
-        new = ranged.withColumns(fact.amounts() | {"load_timestamp": timestamp(run.started_at)})
+        new = laid_out.withColumns(fact.amounts() | {"load_timestamp": timestamp(run.started_at)})
         table.append(
             assign_surrogate_keys(new, fact.surrogate_key, table.summary().get("last_key", 0)),
             run.id,

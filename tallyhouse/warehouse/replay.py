@@ -19,7 +19,7 @@ from tallyhouse.operators.quality import is_valid
 from tallyhouse.operators.versions import OPENED
 from tallyhouse.session import in_parallel, stage
 from tallyhouse.sources.tables import Table, empty_frame
-from tallyhouse.warehouse.cleansing import CLEANSERS, DAILY, cleanse
+from tallyhouse.warehouse.cleansing import CLEANSERS, DAILY, cleanse, cleanse_each
 from tallyhouse.warehouse.core import Run, Warehouse
 from tallyhouse.warehouse.dimensions import Dimension, dimension_table, load_dimension, version_outcomes
 from tallyhouse.warehouse.facts import FACT_TRADE, Fact, fact_table, load_fact
@@ -42,11 +42,18 @@ _HOT_IDS = 1000
 _SAMPLED_SHARE = 0.001
 
 
-def cleanse_daily(history: DataFrame, target: Dimension | Fact) -> DataFrame:
-    """Cleanse each load day alone, reading ids as `target` does."""
+def cleanse_daily(history: DataFrame, target: Dimension | Fact, by_id: bool = False) -> DataFrame:
+    """Cleanse each load day alone, reading ids as `target` does.
+
+    `by_id` leaves all days of an id in one partition, where ids alone tell records apart. Rows are judged before
+    that shuffle, so it carries only the fields that the caller goes on to read.
+    """
+    feed = target.feed
     if target.unknown_is_null:
-        history = history.withColumn(target.feed.key, unknown_as_null(target.feed.key))
-    return cleanse(history, target.feed, DAILY)
+        history = history.withColumn(feed.key, unknown_as_null(feed.key))
+    if by_id and not CLEANSERS[feed].same_record:
+        return dedup_latest(_partitioned_by_id(cleanse_each(history, feed), feed), [feed.key, *DAILY])
+    return cleanse(history, feed, DAILY)
 
 
 def valid_batches(history: DataFrame, target: Dimension | Fact) -> DataFrame:
@@ -67,10 +74,10 @@ def replay_dimension(warehouse: Warehouse, dimension: Dimension, history: DataFr
     return table
 
 
-def replay_fact(warehouse: Warehouse, fact: Fact, history: DataFrame) -> Table:
+def replay_fact(warehouse: Warehouse, fact: Fact, history: DataFrame, clustered: bool = True) -> Table:
     """Load the rows of `history` that the stored fact has not had. Replay its dimensions first."""
-    table, run = fact_table(warehouse, fact), Run()
-    load_fact(warehouse, fact, _pending_batches(warehouse, fact, table, history, run), run)
+    table, run = fact_table(warehouse, fact, clustered), Run()
+    load_fact(warehouse, fact, _pending_batches(warehouse, fact, table, history, run), run, clustered)
     return table
 
 
@@ -131,10 +138,14 @@ def replayed_versions(dimension: Dimension, history: DataFrame) -> DataFrame:
     return replayed_outcomes(dimension, history).where(F.col("outcome") == OPENED).select(*dimension.columns)
 
 
-def replayed_arrivals(fact: Fact, history: DataFrame) -> DataFrame:
-    """Each day's valid rows, with `is_new` on those that a replay inserts. Nothing is stored."""
-    batches = valid_batches(history, fact).withColumns(fill_defaults(fact.defaults))
-    return mark_new(empty_frame(history.sparkSession, fact.columns), batches, fact.feed.key)
+def replayed_arrivals(fact: Fact, history: DataFrame, with_rejected: bool = False) -> DataFrame:
+    """Each day's valid rows, with `is_new` on those that a replay inserts. Nothing is stored.
+
+    `with_rejected` keeps the rejected rows too, so that one cleansing tells what became of every row.
+    """
+    batches = cleanse_daily(history, fact, by_id=True) if with_rejected else valid_batches(history, fact)
+    nothing, among = empty_frame(history.sparkSession, fact.columns), is_valid() if with_rejected else None
+    return mark_new(nothing, batches.withColumns(fill_defaults(fact.defaults)), fact.feed.key, among=among)
 
 
 def _pending_batches(

@@ -2,15 +2,19 @@
 
 import re
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.feeds import ACCOUNTS, CUSTOMERS, FEEDS, PRICES, TRADES
+from tallyhouse.feeds import ACCOUNTS, CASH, CUSTOMERS, FEEDS, PRICES, TRADES
+from tallyhouse.functions.dates import weekdays
 from tallyhouse.operators.bitsets import only_members
 from tallyhouse.operators.growth import chained_growth
-from tallyhouse.plans.inputs import valid
+from tallyhouse.plans.inputs import AS_OF, valid
 from tallyhouse.plans.loads.landing import landing_parse_errors
+from tallyhouse.plans.monitoring.lineage import layer_reconciliation
+from tallyhouse.plans.portfolio.past_values import daily_account_value
 from tallyhouse.plans.portfolio.performance import time_weighted_return
 from tallyhouse.warehouse.core import Run
 from tallyhouse.warehouse.corrections import restate_trades
@@ -106,6 +110,40 @@ def test_rows_with_a_hot_or_missing_id_are_reduced_before_the_shuffle(spark, war
     assert 0 < moved["shuffled"] < 2000
 
 
+def test_reconciling_shuffles_trades_once_to_load_and_once_to_count_them(spark, tmp_path):
+    trades = [record(TRADES, trade_id=f"T{n}", **on(day)) for day in (4, 5) for n in range(100 * day)]
+    with rows_moved(spark) as moved:
+        days = layer_reconciliation(spark, write_data(tmp_path, {TRADES: trades}))
+        assert values(days, "received", "already_stored", "fact_rows") == [(400, 0, 400), (500, 400, 500)]
+    assert 0 < moved["shuffled"] < 2.5 * len(trades)
+
+
+def test_reconciling_follows_rejected_repeated_and_missing_ids(spark, tmp_path):
+    sent = {
+        4: [("1", 0), ("2", 1), (None, 1), (None, 1)],
+        5: [("1", 1), ("2", 1), ("2", 0), (None, 1)],
+        6: [("1", 1), ("2", 1), ("UNKNOWN", 1), ("", 1)],
+        7: [(None, None)],
+    }
+    rows = [(key, amount, on(day)) for day, batch in sent.items() for key, amount in batch]
+    trades = [record(TRADES, trade_id=key, quantity=amount, **day) for key, amount, day in rows]
+    cash = [
+        record(CASH, cash_transaction_id=key, reference_number=f"R{key}", amount=amount, **day)
+        for key, amount, day in rows
+    ]
+    days = layer_reconciliation(spark, write_data(tmp_path, {TRADES: trades, CASH: cash}))
+    assert values(days, "feed", F.day("load_date"), "duplicates", "rejected", "already_stored", "inserted") == [
+        ("cash_feed", 4, 1, 1, 0, 2),
+        ("cash_feed", 5, 1, 1, 1, 1),
+        ("cash_feed", 6, 0, 0, 3, 1),
+        ("cash_feed", 7, 0, 1, 0, 0),
+        ("trade_feed", 4, 1, 1, 0, 2),
+        ("trade_feed", 5, 1, 1, 0, 2),
+        ("trade_feed", 6, 0, 0, 2, 2),
+        ("trade_feed", 7, 0, 1, 0, 0),
+    ]
+
+
 def test_fields_that_only_the_rules_read_are_not_shuffled(spark, tmp_path):
     spoilt = [record(PRICES, price_id="P2", security_id="S2", low_price=low) for low in (5, 99)]
     prices = valid(spark, write_data(tmp_path, {PRICES: [record(PRICES), *spoilt]}), PRICES).select("security_id")
